@@ -158,7 +158,7 @@ def name_headers(rejected: DataFrame, lines: DataFrame) -> DataFrame:
     headers = _first_lines(rejected).join(first_ids, [*FILE_KEY, "_header_id"], "left_semi")
     marked = join_lookup(_with_text(rejected), headers, FILE_KEY)
     reason = F.when(F.col("_text") == F.col("_header"), "header").otherwise(F.col("reason"))
-    return marked.select(*LINES.names, "field_count", reason.alias("reason"))
+    return marked.select(*LINES.names, reason.alias("reason"), "field_count")
 
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:
