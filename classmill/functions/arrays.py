@@ -6,9 +6,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Any number would do here; one that few arrays hold is the fastest.
+_PROBE = -1
+
 
 def constant_array(values: Iterable, element_type: str) -> Column:
-    """An array literal that is one node in the plan, however many elements it has."""
+    """An array literal that is one node in the plan, however many elements it has.
+
+    An element of a struct type is given as a dictionary.
+    """
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
@@ -18,17 +24,36 @@ def weighted_sum(names: Iterable[str], weights: Iterable[float]) -> Column:
     return F.expr(" + ".join(f"`{name}` * double('{float(weight)!r}')" for name, weight in pairs))
 
 
+def array_total(numbers: Column | str) -> Column:
+    """The sum of a numeric array, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def dot_product(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two numeric arrays; null if their lengths differ."""
+    return array_total(F.zip_with(left, right, lambda a, b: a * b))
+
+
+def vector_length(vector: Column | str) -> Column:
+    """The Euclidean length of a numeric array."""
+    return F.sqrt(dot_product(vector, vector))
+
+
 def is_complete(numbers: Column, length: int) -> Column:
     """Whether a numeric array has exactly ``length`` elements, none of them null."""
     # A search for an absent value gives null just when an element is null. Unlike ``exists``,
     # this is compiled with the rest of the stage.
-    has_no_null = F.array_contains(F.array_remove(numbers, 0), 0).isNotNull()
+    others = F.when(F.array_contains(numbers, _PROBE), F.array_remove(numbers, _PROBE))
+    has_no_null = F.array_contains(others.otherwise(numbers), _PROBE).isNotNull()
     return F.array_size(numbers).eqNullSafe(length) & has_no_null
 
 
 def reshape(values: Column, height: int, width: int) -> Column:
     """A flat array as ``height`` rows of ``width`` values. Any other length is an error."""
-    rows = F.array(*(F.slice(values, row * width + 1, width) for row in range(height)))
+    rows = F.transform(
+        constant_array(range(1, height * width + 1, width), "int"),
+        lambda start: F.slice(values, start, width),
+    )
     size = F.array_size(values)
     complaint = F.format_string(f"cannot reshape %d values to {height} by {width}", size)
     return F.when(size == height * width, rows).when(size.isNotNull(), F.raise_error(complaint))
@@ -37,7 +62,5 @@ def reshape(values: Column, height: int, width: int) -> Column:
 def unit_vector(position: Column, width: int) -> Column:
     """``width`` integers, 1 at the 0-based position and else 0. A null position sets none."""
     zero = F.lit(0)
-    with_one = F.concat(
-        F.array_repeat(zero, position), F.array(F.lit(1)), F.array_repeat(zero, width - 1 - position)
-    )
-    return F.coalesce(with_one, F.array_repeat(zero, width))
+    before, after = F.array_repeat(zero, position), F.array_repeat(zero, width - 1 - position)
+    return F.coalesce(F.concat(before, F.array(F.lit(1)), after), F.array_repeat(zero, width))

@@ -1,4 +1,6 @@
-"""Values derived from a row's key or time, the same under any session settings."""
+"""Values derived from a row's key, time or content, the same under any session settings."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +15,16 @@ def uniform(key: Column | str, seed: int = DEFAULT_SEED) -> Column:
     Unlike ``rand``, it does not change with partitioning, row order or task retries, and any
     other system can compute it.
     """
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / float(2**32)
+    hashed = F.md5(F.concat_ws(":", F.lit(str(seed)), key))
+    return F.conv(F.substring(hashed, 1, 8), 16, 10).cast("bigint") / float(2**32)
 
 
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp as text such as ``2025-01-31``, or ``unknown`` for null."""
     days = F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int")
     return F.coalesce(F.date_from_unix_date(days).cast("string"), F.lit("unknown"))
+
+
+def digest(names: Sequence[str]) -> Column:
+    """An aggregate that is a short text, the same for the same rows in any order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*names).cast("decimal(38,0)")))

@@ -3,49 +3,60 @@
 An iterative fit reads the same rows many times. They are converted once, so that each later pass
 is a few matrix products per block and sends back only sums of a model's size. Every pass starts
 from the same cached DataFrame: plans do not grow, and Spark rebuilds a lost block from its input.
+
+A *packed* table has one row per block and one binary column, in NumPy's own format, per array.
 """
 
-import pickle
+import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Block = dict[str, np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 
-# No task, and no collect, takes in more partial results per key than this.
+# Up to this many partitions, partial results go straight to where they are needed. More of them
+# are first added up by a shuffle.
 FAN_IN = 128
-_VALUES_PER_BLOCK = 2_000_000
 
+# A block of doubles fits in a processor's cache, and a bundle easily in a task's memory.
+_VALUES_PER_BLOCK = 1 << 18
+_VALUES_PER_BUNDLE = 1 << 23
 
-class Blocks:
-    """The cached blocks of a table of non-null numbers and equally long numeric arrays.
 
-    ``convert`` may re-encode each block before it is cached. Use it in a ``with`` statement, which
-    releases the cache.
-    """
+def pack(frame: DataFrame) -> DataFrame:
+    """Pack a table of non-null numbers and equally long numeric arrays. No row moves."""
 
-    def __init__(self, frame: DataFrame, convert: Callable[[Block], Block] | None = None):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in _cut_into_blocks(batch):
-                    block = convert(block) if convert else block
-                    compact = {name: narrow(values) for name, values in block.items()}
-                    yield pa.record_batch({"payload": [dump(compact)]})
+    def convert(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from _cut({name: to_numpy(batch[name]) for name in batch.schema.names})
 
-        self.frame = frame.mapInArrow(pack, "payload binary").persist(StorageLevel.MEMORY_AND_DISK)
-        self.partitions = self.frame.rdd.getNumPartitions()
+    return frame.mapInArrow(convert, ", ".join(f"{name} binary" for name in frame.columns))
 
-    def __enter__(self) -> "Blocks":
-        return self
 
-    def __exit__(self, *error) -> None:
-        self.release()
+def repack(packed: DataFrame, name: str, convert: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Replace one array of a packed table by what ``convert`` makes of it, row for row."""
+
+    def replace(batches: Batches) -> Batches:
+        for bundle in bundles(unpack(batches)):
+            yield from _cut({**bundle, name: convert(bundle[name])})
+
+    return packed.mapInArrow(replace, packed.schema)
+
+
+class Blocks(AbstractContextManager):
+    """A packed table, cached until the end of a ``with`` statement."""
 
-    def release(self) -> None:
+    def __init__(self, packed: DataFrame):
+        self.frame = packed.persist(StorageLevel.MEMORY_AND_DISK)
+        self.partitions = self.frame.rdd.getNumPartitions()
+
+    def __exit__(self, *error) -> None:
         self.frame.unpersist()
 
     def sum(self, kernel: Callable[[Block], np.ndarray], shape: int | tuple) -> np.ndarray:
@@ -55,35 +66,30 @@ class Blocks:
     def sum_partitions(
         self, kernel: Callable[[Iterator[Block]], np.ndarray], shape: int | tuple
     ) -> np.ndarray:
-        """The sum of ``kernel(the partition's blocks)``, added in a fixed order."""
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = kernel(payloads(batches))
-            yield pa.record_batch({"part": [partition_id()], "payload": [dump(total)]})
+        """The sum of ``kernel(the partition's blocks)`` over all partitions, in one pass."""
 
-        partials = self.frame.mapInArrow(add_up, "part bigint, payload binary")
-        rows = sorted(merge_partials(partials, [], self.partitions, sum).collect())
-        return sum((pickle.loads(row.payload) for row in rows), np.zeros(shape))
+        def add_up(batches: Batches) -> Batches:
+            yield pa.record_batch({"sums": [kernel(unpack(batches)).ravel()]})
 
+        partials = self.frame.mapInArrow(add_up, "sums array<double>")
+        total = np.zeros(shape).ravel()
+        if self.partitions <= FAN_IN:
+            for row in partials.collect():
+                total += row.sums
+        else:
+            entries = partials.select(F.posexplode("sums").alias("place", "value"))
+            for place, value in entries.groupBy("place").sum("value").collect():
+                total[place] = value
+        return total.reshape(shape)
 
-def merge_partials(
-    partials: DataFrame, keys: Sequence[str], parts: int, combine: Callable[[Iterable], object]
-) -> DataFrame:
-    """Combine rows of ``<keys>, part, payload`` in stages, until a key has at most ``FAN_IN`` parts.
 
-    ``part`` is the partition that a partial result comes from, and serves as the salt of its key.
-    """
+class BlockTrainer(AbstractContextManager):
+    """A trainer that keeps its ``blocks`` cached until the end of a ``with`` statement."""
 
-    def merge(group: pa.Table) -> pa.Table:
-        merged = combine(payloads([group.sort_by("part")]))
-        head = {name: group[name][:1] for name in keys}
-        return pa.table({**head, "part": group["bundle"][:1], "payload": [dump(merged)]})
+    blocks: Blocks
 
-    while parts > FAN_IN:
-        bundled = partials.withColumn("bundle", F.expr(f"part div {FAN_IN}"))
-        partials = bundled.groupBy(*keys, "bundle").applyInArrow(merge, partials.schema)
-        parts = -(-parts // FAN_IN)
-    return partials
+    def __exit__(self, *error) -> None:
+        self.blocks.__exit__(*error)
 
 
 def to_numpy(column: pa.Array) -> np.ndarray:
@@ -100,34 +106,56 @@ def to_numpy(column: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False).reshape(len(column), width)
 
 
-def narrow(values: np.ndarray) -> np.ndarray:
-    """Integers in the smallest type that holds them; other arrays as they are."""
-    if values.dtype.kind not in "iu" or not values.size:
-        return values
-    low, high = int(values.min()), int(values.max())
-    return values.astype(np.min_scalar_type(min(low, -high - 1) if low < 0 else high), copy=False)
+def packed_row(block: Block, **keys: int) -> pa.RecordBatch:
+    """One row of a packed table: ``int`` columns for the keys, then the block's arrays."""
+    columns = {name: pa.array([key], pa.int32()) for name, key in keys.items()}
+    for name, values in block.items():
+        stream = io.BytesIO()
+        np.save(stream, _narrow(values), allow_pickle=False)
+        columns[name] = pa.array([stream.getvalue()], pa.binary())
+    return pa.record_batch(columns)
 
 
-def dump(value: object) -> bytes:
-    """A block or partial result as the bytes of a ``payload`` column."""
-    return pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks in some rows of a packed table, one at a time."""
+    for batch in batches:
+        names = [field.name for field in batch.schema if not pa.types.is_integer(field.type)]
+        for row in range(batch.num_rows):
+            yield {name: np.load(io.BytesIO(batch[name][row].as_py())) for name in names}
 
 
-def payloads(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator:
-    """The values of the ``payload`` column, one at a time."""
-    for batch in batches:
-        for payload in batch["payload"]:
-            yield pickle.loads(payload.as_buffer())
+def concatenate(blocks: Sequence[Block]) -> Block:
+    """One block with the rows of all the given ones, of which there must be at least one."""
+    return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
 
 
-def partition_id() -> int:
-    """The partition that the running task works on."""
-    return TaskContext.get().partitionId()
+def bundles(blocks: Iterable[Block]) -> Iterator[Block]:
+    """The same rows in fewer, larger blocks, for work whose result shrinks the more it sees."""
+    waiting, values = [], 0
+    for block in blocks:
+        waiting.append(block)
+        values += sum(array.size for array in block.values())
+        if values >= _VALUES_PER_BUNDLE:
+            yield concatenate(waiting)
+            waiting, values = [], 0
+    if waiting:
+        yield concatenate(waiting)
 
 
-def _cut_into_blocks(batch: pa.RecordBatch) -> Iterator[Block]:
-    arrays = {name: to_numpy(batch[name]) for name in batch.schema.names}
+def _cut(arrays: Block) -> Batches:
+    """Any number of rows as blocks of bounded size."""
     width = sum(values[:1].size for values in arrays.values())
     rows = max(_VALUES_PER_BLOCK // max(width, 1), 1)
-    for start in range(0, batch.num_rows, rows):
-        yield {name: values[start : start + rows] for name, values in arrays.items()}
+    for start in range(0, max(map(len, arrays.values())), rows):
+        yield packed_row({name: values[start : start + rows] for name, values in arrays.items()})
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The numbers in a smaller type if one holds them exactly. Pixels take one byte each."""
+    for smaller in (np.uint8, np.int8, np.int16, np.int32):
+        if smaller().itemsize < values.itemsize:
+            with np.errstate(invalid="ignore"):
+                narrowed = values.astype(smaller)
+            if np.array_equal(narrowed, values):
+                return narrowed
+    return values

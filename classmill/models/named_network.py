@@ -4,47 +4,42 @@ Each row of its table is a link: ``link_name, layer, from_unit, to_unit, weight`
 the total of its links. ``bias`` has the value 1, and a name that the layer before lacks has 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from classmill.models.blocks import Block, Blocks
+from classmill.models.blocks import Block, Blocks, pack, repack
 from classmill.models.network import BIAS_INDEX, MOST_WEIGHTS, Adam, Network
 from classmill.sources.schemas import TABLES
-from classmill.sources.tables import collect_bounded, small_frame
+from classmill.sources.tables import collect_bounded, small_frame, spread
 
 BIAS = "bias"
 OUTPUT = "out"
 
 
 class NamedNetwork:
-    """The links, and where each of them lies in the matrices of a ``Network``."""
+    """The links, and where each of them lies among the parameters of a ``Network``."""
 
-    def __init__(self, links: Sequence[dict]):
+    def __init__(self, links: Iterable[dict]):
         self.links = sorted(links, key=lambda link: link["link_name"])
         self.weights = np.array([link["weight"] for link in self.links], float)
         self.inputs = self._names(1, "from_unit")
         units = [self.inputs, self._names(1, "to_unit"), self._names(2, "to_unit"), [OUTPUT]]
         self._sizes = tuple(map(len, units))
-        self._size = sum((len(units[layer]) + 1) * len(units[layer + 1]) for layer in range(3))
-
-        # Links that reach nothing share one spare slot beyond the parameters.
-        self._slots = np.full(len(self.links), self._size)
-        slots = Network(self._sizes, np.arange(self._size)).layers
-        index = [{name: place for place, name in enumerate(names)} for names in units]
-        for place, link in enumerate(self.links):
-            if 1 <= (layer := link["layer"]) <= 3:
-                source = BIAS_INDEX if link["from_unit"] == BIAS else index[layer - 1].get(link["from_unit"])
-                unit = index[layer].get(link["to_unit"])
-                if source is not None and unit is not None:
-                    self._slots[place] = slots[layer - 1][source, unit]
+        self._size = sum((before + 1) * after for before, after in pairwise(self._sizes))
+        self._slots = self._find_slots(units)
 
     @classmethod
-    def from_frame(cls, links: DataFrame) -> "NamedNetwork":
-        return cls([row.asDict() for row in collect_bounded(links, MOST_WEIGHTS, "links in a network")])
+    def from_frame(cls, links: DataFrame) -> Self:
+        """Load a table in the layout of ``network_weights``."""
+        rows = collect_bounded(links, MOST_WEIGHTS, "links in a network")
+        return cls(row.asDict() for row in rows)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The links in the layout of ``network_weights``."""
         return small_frame(spark, self.links, TABLES["network_weights"].toDDL())
 
     @property
@@ -54,7 +49,7 @@ class NamedNetwork:
 
     def fine_tune(
         self, examples: DataFrame, inputs: Column, steps: int = 15, rate: float = 0.001
-    ) -> "NamedNetwork":
+    ) -> Self:
         """Adapt layers 2 and 3 by full-batch Adam on the rows' ``label``; layer 1 stays.
 
         Layer 1's values are computed once and cached. Each step then sums the exact gradient over
@@ -62,33 +57,44 @@ class NamedNetwork:
         """
         stored = self.network
         frozen = stored.layers[0].size
-
-        def through_first_layer(block: Block) -> Block:
-            return {"hidden": stored.activations(block["inputs"])[1], "label": block["label"]}
-
+        packed = spread(pack(examples.select(inputs.alias("x"), "label")))
         weights, adam = self.weights, Adam()
-        with Blocks(examples.select(inputs.alias("inputs"), "label"), through_first_layer) as blocks:
+        with Blocks(repack(packed, "x", lambda x: stored.activations(x)[1])) as blocks:
             for _ in range(steps):
-                gradient, rows = _sum_gradient(blocks, Network.from_layers(self._dense(weights).layers[1:]))
-                if not rows:
-                    break
-                adam = adam.after(np.pad(gradient / rows, (frozen, 1))[self._slots])
+                gradient = _mean_gradient(blocks, self._dense(weights).layers[1:])
+                adam = adam.after(np.pad(gradient, (frozen, 1))[self._slots])
                 weights = weights + adam.change(rate)
         pairs = zip(self.links, weights.tolist(), strict=True)
-        return NamedNetwork([{**link, "weight": weight} for link, weight in pairs])
+        return NamedNetwork({**link, "weight": weight} for link, weight in pairs)
 
     def _names(self, layer: int, end: str) -> list[str]:
         return sorted({link[end] for link in self.links if link["layer"] == layer} - {BIAS})
 
+    def _find_slots(self, units: Sequence[list[str]]) -> np.ndarray:
+        """Each link's parameter. Links that reach nothing share one spare slot beyond the last."""
+        matrices = Network(self._sizes, np.arange(self._size)).layers
+        places = [{name: place for place, name in enumerate(names)} for names in units]
+
+        def slot(layer: int, from_unit: str, to_unit: str, **_) -> int:
+            if not 1 <= layer <= len(matrices) or to_unit not in places[layer]:
+                return self._size
+            row = BIAS_INDEX if from_unit == BIAS else places[layer - 1].get(from_unit)
+            return self._size if row is None else matrices[layer - 1][row, places[layer][to_unit]]
+
+        return np.array([slot(**link) for link in self.links], int)
+
     def _dense(self, weights: np.ndarray) -> Network:
         summed = np.bincount(self._slots, weights, minlength=self._size + 1)
         return Network(self._sizes, summed[:-1].astype(float))
 
 
-def _sum_gradient(blocks: Blocks, upper: Network) -> tuple[np.ndarray, int]:
+def _mean_gradient(blocks: Blocks, layers: Sequence[np.ndarray]) -> np.ndarray:
+    """The gradient of the mean cross-entropy over all rows; zeros if there are none."""
+    network = Network.from_layers(layers)
+
     def gradient_and_rows(block: Block) -> np.ndarray:
-        gradient, _ = upper.gradient(block["hidden"], block["label"])
+        gradient, _ = network.gradient(block["x"], block["label"])
         return np.append(gradient, len(block["label"]))
 
-    sums = blocks.sum(gradient_and_rows, len(upper.parameters) + 1)
-    return sums[:-1], int(sums[-1])
+    sums = blocks.sum(gradient_and_rows, len(network.parameters) + 1)
+    return sums[:-1] / max(sums[-1], 1)

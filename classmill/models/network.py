@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,12 @@ from classmill.sources.tables import collect_bounded, small_frame
 MOST_WEIGHTS = 2_000_000
 BIAS_INDEX = -1
 
-_INITIAL_RANGE = 0.05
+_INITIAL_RANGE = (-0.05, 0.05)
 _SMALLEST_PROBABILITY = 1e-300
 
+# Adam's decay rates for the first and second moment, and its epsilon (Kingma and Ba, 2015).
+_FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-8
+
 
 @dataclass(frozen=True)
 class Network:
@@ -28,20 +32,20 @@ class Network:
     parameters: np.ndarray
 
     @classmethod
-    def from_layers(cls, layers: Sequence[np.ndarray]) -> "Network":
+    def from_layers(cls, layers: Sequence[np.ndarray]) -> Self:
         """From one matrix per layer: a row per input, a last row of biases, a column per unit."""
         sizes = (len(layers[0]) - 1, *(layer.shape[1] for layer in layers))
         return cls(sizes, np.concatenate([layer.ravel() for layer in layers]))
 
     @classmethod
-    def initial(cls, sizes: Sequence[int], seed: int) -> "Network":
+    def initial(cls, sizes: Sequence[int], seed: int) -> Self:
         """Weights uniform in [-0.05, 0.05] and biases of 0."""
         random = np.random.default_rng(seed)
-        weights = [random.uniform(-_INITIAL_RANGE, _INITIAL_RANGE, shape) for shape in pairwise(sizes)]
+        weights = [random.uniform(*_INITIAL_RANGE, shape) for shape in pairwise(sizes)]
         return cls.from_layers([np.pad(layer, [(0, 1), (0, 0)]) for layer in weights])
 
     @classmethod
-    def from_frame(cls, weights: DataFrame) -> "Network":
+    def from_frame(cls, weights: DataFrame) -> Self:
         """Load the table that ``to_frame`` gives."""
         links = collect_bounded(weights, MOST_WEIGHTS, "weights in a network")
         layers = []
@@ -53,7 +57,7 @@ class Network:
         return cls.from_layers(layers)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """``layer, from_index, to_index, weight``; layers count from 1, and a bias comes from -1."""
+        """``layer, from_index, to_index, weight``. Layers count from 1; a bias comes from -1."""
         links = (
             (number, source if source < len(layer) - 1 else BIAS_INDEX, unit, float(weight))
             for number, layer in enumerate(self.layers, start=1)
@@ -108,19 +112,19 @@ class Network:
 
 @dataclass(frozen=True)
 class Adam:
-    """The state of the Adam optimizer (Kingma and Ba, 2015), with their decay rates and epsilon."""
+    """The state of the Adam optimizer: the running moments of the gradients that it has seen."""
 
     first: np.ndarray | float = 0.0
     second: np.ndarray | float = 0.0
     steps: int = 0
 
-    def after(self, gradient: np.ndarray) -> "Adam":
+    def after(self, gradient: np.ndarray) -> Self:
         """The state once it has seen one more gradient."""
-        first = 0.9 * self.first + (1 - 0.9) * gradient
-        second = 0.999 * self.second + (1 - 0.999) * gradient * gradient
+        first = _FIRST_DECAY * self.first + (1 - _FIRST_DECAY) * gradient
+        second = _SECOND_DECAY * self.second + (1 - _SECOND_DECAY) * gradient * gradient
         return Adam(first, second, self.steps + 1)
 
     def change(self, rate: float) -> np.ndarray:
         """What to add to the parameters for the last gradient seen."""
-        spread = np.sqrt(self.second / (1 - 0.999**self.steps)) + 1e-8
-        return -rate / (1 - 0.9**self.steps) * self.first / spread
+        scale = np.sqrt(self.second / (1 - _SECOND_DECAY**self.steps)) + _EPSILON
+        return -rate / (1 - _FIRST_DECAY**self.steps) * self.first / scale

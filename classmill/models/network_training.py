@@ -4,20 +4,26 @@ One Spark job per mini-batch would be far too slow. The rows are therefore shuff
 shards by a hash of their key. In each epoch every shard runs mini-batch Adam from the same state,
 and the shards' weights and moments are averaged by row count. Shards and batch order depend only
 on the rows and the seed, so a run can be repeated or resumed on a cluster of any size.
+
+An epoch is one pass, which also validates the weights that the epoch before ended with.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.keys import DEFAULT_SEED
-from classmill.models.blocks import Block, Blocks, partition_id
+from classmill.models.blocks import Block, Blocks, BlockTrainer, concatenate, pack
 from classmill.models.network import Adam, Network
 from classmill.operators.metrics import PROBABILITY_CLIP
 from classmill.operators.splits import in_split
+from classmill.sources.store import Progress
 
 # A shard needs enough rows to make progress in an epoch, and few enough values for one task.
 LEAST_SHARD_ROWS = 1_500
@@ -27,12 +33,35 @@ _SHARDS_BEFORE_GROWING = 8
 
 @dataclass(frozen=True)
 class NetworkSettings:
+    """The units per hidden layer, and how they are trained."""
+
     hidden: tuple[int, ...] = (40, 30)
     epochs: int = 15
     batch_size: int = 30
     rate: float = 0.001
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self):
+        if min(self.batch_size, self.rate, *self.hidden) <= 0 or min(self.epochs, self.seed) < 0:
+            raise ValueError(f"sizes and rate must be positive and nothing negative: {self}")
+
+
+@dataclass(frozen=True)
+class Epoch:
+    """An epoch's mean loss and accuracy.
+
+    Each fit row counts as it was predicted when its batch was trained on. The validation rows
+    count under the weights at the epoch's end, and have no figures until the next pass.
+    """
+
+    epoch: int
+    fit_rows: int
+    loss: float | None
+    acc: float | None
+    validation_rows: int | None = None
+    val_loss: float | None = None
+    val_acc: float | None = None
+
 
 @dataclass(frozen=True)
 class TrainingState:
@@ -40,38 +69,39 @@ class TrainingState:
 
     network: Network
     adam: Adam = Adam()
-    history: tuple[dict, ...] = ()
+    history: tuple[Epoch, ...] = ()
+
+    @classmethod
+    def from_document(cls, document: dict) -> Self:
+        network, adam = _from_vector(tuple(document["sizes"]), np.array(document["vector"]))
+        return cls(network, adam, tuple(Epoch(**epoch) for epoch in document["history"]))
 
     def to_document(self) -> dict:
-        vectors = np.broadcast_arrays(self.network.parameters, self.adam.first, self.adam.second)
         return {
             "sizes": self.network.sizes,
-            "vectors": [vector.tolist() for vector in vectors],
-            "steps": self.adam.steps,
-            "history": self.history,
+            "vector": _to_vector(self.network, self.adam).tolist(),
+            "history": [asdict(epoch) for epoch in self.history],
         }
 
-    @classmethod
-    def from_document(cls, document: dict) -> "TrainingState":
-        parameters, first, second = map(np.array, document["vectors"])
-        network = Network(tuple(document["sizes"]), parameters)
-        return cls(network, Adam(first, second, document["steps"]), tuple(document["history"]))
-
 
 def shard_count(rows: int, width: int) -> int:
     """How many shards this many fit rows are trained in."""
     to_share_the_work = min(max(rows // LEAST_SHARD_ROWS, 2), _SHARDS_BEFORE_GROWING)
-    return max(to_share_the_work, -(-rows * width // MOST_SHARD_VALUES))
+    return max(to_share_the_work, math.ceil(rows * width / MOST_SHARD_VALUES))
 
 
-class NetworkTrainer(Blocks):
+class NetworkTrainer(BlockTrainer):
     """Trains on the rows of split ``fit`` and watches those of split ``validation``.
 
-    ``examples`` has a unique ``key``, a 0/1 ``label`` and the array ``features`` of the given width.
+    ``examples`` has a unique ``key``, a 0/1 ``label`` and an array ``features`` of the given width.
     """
 
     def __init__(
-        self, examples: DataFrame, key: str, width: int, settings: NetworkSettings = NetworkSettings()
+        self,
+        examples: DataFrame,
+        key: str,
+        width: int,
+        settings: NetworkSettings = NetworkSettings(),
     ):
         self.settings = settings
         self._sizes = (width, *settings.hidden, 1)
@@ -80,55 +110,79 @@ class NetworkTrainer(Blocks):
             examples.where(in_split("fit", "validation"))
             .repartitionById(shards, F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
             .sortWithinPartitions(key)
+            .select("features", "label", in_split("fit").alias("is_fitted"))
         )
-        super().__init__(sharded.select("features", "label", in_split("fit").alias("is_fitted")))
-
-    def epochs(self, state: TrainingState | None = None) -> Iterator[TrainingState]:
-        """Continue from ``state``, or start afresh, and yield the state after each epoch."""
-        state = state or self.initial_state()
-        while len(state.history) < self.settings.epochs:
-            state = self._train_epoch(state)
-            yield state
-
-    def initial_state(self) -> TrainingState:
-        return TrainingState(Network.initial(self._sizes, self.settings.seed))
-
-    def _train_epoch(self, state: TrainingState) -> TrainingState:
-        settings, epoch = self.settings, len(state.history) + 1
-        size = 3 * len(state.network.parameters) + 4
+        self.blocks = Blocks(pack(sharded))
+
+    def fit(self, progress: Progress | None = None, stop_after: int | None = None) -> TrainingState:
+        """Train for the remaining epochs, but for at most ``stop_after`` of them.
+
+        With ``progress``, the state is saved after each epoch, and a saved state is continued.
+        """
+        if saved := progress and progress.load():
+            state = TrainingState.from_document(saved)
+        else:
+            state = TrainingState(Network.initial(self._sizes, self.settings.seed))
+        for epoch in range(len(state.history) + 1, self.settings.epochs + 1)[:stop_after]:
+            state = self._train_epoch(state, epoch)
+            if epoch == self.settings.epochs:
+                state = self._validate(state)
+            if progress:
+                progress.save(state.to_document())
+        return state
+
+    def _train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
+        settings = self.settings
+        size = len(_to_vector(state.network, state.adam))
 
         def train_shard(blocks: Iterator[Block]) -> np.ndarray:
-            fitted = [(b["features"][b["is_fitted"]], b["label"][b["is_fitted"]]) for b in blocks]
-            if not sum(len(labels) for _, labels in fitted):
-                return np.zeros(size)
-            inputs, labels = map(np.concatenate, zip(*fitted, strict=True))
-            order = np.random.default_rng([settings.seed, epoch, partition_id()]).permutation(len(labels))
-            network, adam = state.network, state.adam
-            predicted = np.empty(len(labels))
-            for start in range(0, len(order), settings.batch_size):
-                batch = order[start : start + settings.batch_size]
-                gradient, predicted[batch] = network.gradient(inputs[batch], labels[batch])
-                adam = adam.after(gradient / len(batch))
-                network = Network(network.sizes, network.parameters + adam.change(settings.rate))
-            learned = np.concatenate([network.parameters, adam.first, adam.second, [adam.steps]])
-            return np.concatenate([_scores(predicted, labels), len(labels) * learned])
-
-        sums = self.sum_partitions(train_shard, size)
-        network, adam = state.network, state.adam
-        if rows := sums[0]:
-            parameters, first, second = np.split(sums[3:-1] / rows, 3)
-            network, adam = Network(network.sizes, parameters), Adam(first, second, int(sums[-1] / rows))
-
-        def validate(block: Block) -> np.ndarray:
-            held_out = ~block["is_fitted"]
-            return _scores(network.activations(block["features"][held_out])[-1], block["label"][held_out])
-
-        entry = {
-            "epoch": epoch,
-            **dict(zip(("fit_rows", "loss", "acc"), _means(sums[:3]), strict=True)),
-            **dict(zip(("validation_rows", "val_loss", "val_acc"), _means(self.sum(validate, 3)), strict=True)),
-        }
-        return TrainingState(network, adam, (*state.history, entry))
+            validation, fitted = np.zeros(3), []
+            for block in blocks:
+                validation += _validation_scores(state.network, block)
+                if block["is_fitted"].any():
+                    fitted.append({name: block[name][block["is_fitted"]] for name in block})
+            if not fitted:
+                return np.pad(validation, (0, 3 + size))
+            random = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
+            scores, learned = _run_batches(state, concatenate(fitted), random, settings)
+            return np.concatenate([validation, scores, scores[0] * learned])
+
+        sums = self.blocks.sum_partitions(train_shard, 6 + size)
+        validation, scores, learned = np.split(sums, [3, 6])
+        history = (*_with_validation(state.history, validation), Epoch(epoch, *_means(scores)))
+        if not history[-1].fit_rows:
+            return replace(state, history=history)
+        network, adam = _from_vector(self._sizes, learned / history[-1].fit_rows)
+        return TrainingState(network, adam, history)
+
+    def _validate(self, state: TrainingState) -> TrainingState:
+        scores = self.blocks.sum(lambda block: _validation_scores(state.network, block), 3)
+        return replace(state, history=_with_validation(state.history, scores))
+
+
+def _run_batches(
+    state: TrainingState, rows: Block, random: np.random.Generator, settings: NetworkSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """One epoch of mini-batch Adam on a shard: its scores, and the new state as a vector."""
+    network, adam = state.network, state.adam
+    inputs, labels = rows["features"], rows["label"]
+    order = random.permutation(len(labels))
+    predicted = np.empty(len(labels))
+    for start in range(0, len(order), settings.batch_size):
+        batch = order[start : start + settings.batch_size]
+        gradient, predicted[batch] = network.gradient(inputs[batch], labels[batch])
+        adam = adam.after(gradient / len(batch))
+        network = Network(network.sizes, network.parameters + adam.change(settings.rate))
+    return _scores(predicted, labels), _to_vector(network, adam)
+
+
+def _to_vector(network: Network, adam: Adam) -> np.ndarray:
+    return np.append(np.broadcast_arrays(network.parameters, adam.first, adam.second), adam.steps)
+
+
+def _from_vector(sizes: tuple[int, ...], vector: np.ndarray) -> tuple[Network, Adam]:
+    parameters, first, second = np.split(vector[:-1], 3)
+    return Network(sizes, parameters), Adam(first, second, int(vector[-1]))
 
 
 def _scores(probability: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -138,6 +192,19 @@ def _scores(probability: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array([len(labels), loss, np.count_nonzero((probability > 0.5) == labels)])
 
 
+def _validation_scores(network: Network, block: Block) -> np.ndarray:
+    held_out = ~block["is_fitted"]
+    return _scores(network.activations(block["features"][held_out])[-1], block["label"][held_out])
+
+
 def _means(scores: np.ndarray) -> tuple[int, float | None, float | None]:
     rows, loss, correct = scores.tolist()
     return (int(rows), loss / rows, correct / rows) if rows else (0, None, None)
+
+
+def _with_validation(history: tuple[Epoch, ...], scores: np.ndarray) -> tuple[Epoch, ...]:
+    """The history with the last epoch's validation figures filled in."""
+    if not history:
+        return history
+    rows, loss, acc = _means(scores)
+    return *history[:-1], replace(history[-1], validation_rows=rows, val_loss=loss, val_acc=acc)

@@ -8,29 +8,29 @@ With z = +1 or -1 for a row's class, w starts at zero and iteration t does::
 It stops early after an iteration t > 1 that moves w by less than 0.001 * max(|w|, 1). Nothing is
 sampled, so a fit is deterministic. While ``rate * regularization`` exceeds 2 the weights flip sign
 and grow; that is part of the rule, and they are not limited.
+
+``fit_svm`` trains one model on a few columns. ``svm_trainer`` trains many models at once, or on
+wide vectors, and ``svm_groups`` one model for each group of rows.
 """
 
 import math
-from collections.abc import Hashable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from time import perf_counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import weighted_sum
-from classmill.models.blocks import Block, Blocks, to_numpy
-from classmill.operators.joins import join_lookup
-from classmill.operators.metrics import Confusion
-from classmill.session import checkpoint
 
 CONVERGENCE_TOLERANCE = 0.001
 
 
 @dataclass(frozen=True)
 class SvmSettings:
+    """The greatest number of iterations, the first step size, and the weight of the L2 penalty."""
+
     iterations: int = 3
     step: float = 50.0
     regularization: float = 1.0
@@ -39,14 +39,24 @@ class SvmSettings:
         if self.iterations < 0 or self.step <= 0 or self.regularization < 0:
             raise ValueError(f"the step must be positive and nothing negative: {self}")
 
+    def rate(self, iteration: int) -> float:
+        """The step size of an iteration, counted from 1."""
+        return self.step / math.sqrt(iteration)
+
 
 @dataclass(frozen=True)
-class SvmRun:
-    """One model to train: its settings, its target, and the feature positions it may use."""
+class Hinge:
+    """What one pass finds under given weights. ``pull`` sums z * x over the violating rows."""
+
+    pull: np.ndarray
+    violations: int
+    rows: int
 
-    settings: SvmSettings = SvmSettings()
-    target: Hashable = "train"
-    positions: tuple[int, ...] | None = None
+    def loss(self, weights: Sequence[float]) -> float | None:
+        """The mean hinge loss. Each violating row loses 1 - z * (w . x), so the sums give it."""
+        if not self.rows:
+            return None
+        return float(self.violations - np.dot(weights, self.pull)) / self.rows
 
 
 @dataclass(frozen=True)
@@ -60,234 +70,58 @@ class SvmState:
     rows: int = 0
     seconds: float = 0.0
 
+    @classmethod
+    def initial(cls, width: int) -> Self:
+        return cls([0.0] * width)
+
     @property
     def weight_length(self) -> float:
         return math.hypot(*self.weights)
 
+    def is_final(self, settings: SvmSettings) -> bool:
+        """Whether training under these settings ends here."""
+        return self.converged or self.iteration >= settings.iterations
 
-@dataclass(frozen=True)
-class Hinge:
-    """What one pass finds under given weights. ``pull`` sums z * x over the violating rows."""
-
-    pull: np.ndarray
-    violations: int
-    rows: int
-    loss: float | None
-
-
-def target(rows: Column, is_positive: Column | None = None) -> Column:
-    """z for the chosen rows, and 0 for all others. By default label 1 is the positive class."""
-    is_positive = F.col("label") == 1 if is_positive is None else is_positive
-    return F.when(rows, F.when(is_positive, 1).otherwise(-1)).otherwise(0).cast("tinyint")
-
-
-class SvmTrainer(Blocks):
-    """Trains and evaluates any number of SVMs on one cached table, all in the same passes.
-
-    ``features`` is an array column of the given width, to be divided by ``divisor``. ``targets``
-    names the sets of labeled rows (see ``target``) that models are trained or evaluated on.
-    """
-
-    def __init__(
-        self,
-        frame: DataFrame,
-        features: Column,
-        width: int,
-        targets: Mapping[Hashable, Column],
-        divisor: float = 1.0,
-    ):
-        super().__init__(frame.select(features.alias("x"), F.array(*targets.values()).alias("z")))
-        self.width = width
-        self._divisor = divisor
-        self._targets = list(targets)
-
-    def fit(self, runs: Sequence[SvmRun]) -> list[SvmState]:
-        """Each run's final state, as if it were trained alone, in as many passes as the longest.
-
-        A short run is the beginning of a longer one with the same settings, so they are one descent.
-        """
-        descent_of = [replace(run, settings=replace(run.settings, iterations=0)) for run in runs]
-        states = {descent: [SvmState([0.0] * self.width)] for descent in descent_of}
-        for done in range(max((run.settings.iterations for run in runs), default=0)):
-            unfinished = (
-                descent
-                for descent, run in zip(descent_of, runs, strict=True)
-                if done < run.settings.iterations and not states[descent][-1].converged
-            )
-            active = list(dict.fromkeys(unfinished))
-            if not active:
-                break
-            started = perf_counter()
-            hinges = self._hinges([(states[run][-1].weights, run.target) for run in active])
-            seconds = (perf_counter() - started) / len(active)
-            for run, hinge in zip(active, hinges, strict=True):
-                states[run].append(_advance(states[run][-1], run, hinge, seconds))
-        return [
-            states[descent][: run.settings.iterations + 1][-1]
-            for descent, run in zip(descent_of, runs, strict=True)
-        ]
-
-    def descend(self, run: SvmRun, state: SvmState | None = None) -> Iterator[tuple[SvmState, Hinge]]:
-        """Continue one run from ``state``; yield each new state with the hinge figures under it."""
-        state = state or SvmState([0.0] * self.width)
-        hinge = None
-        while state.iteration < run.settings.iterations and not state.converged:
-            started = perf_counter()
-            hinge = hinge or self._hinges([(state.weights, run.target)])[0]
-            state = _advance(state, run, hinge, 0.0)
-            hinge = self._hinges([(state.weights, run.target)])[0]
-            state = replace(state, seconds=state.seconds + perf_counter() - started)
-            yield state, hinge
-
-    def evaluate(self, cases: Sequence[tuple[Sequence[float], Hashable]]) -> list[Confusion]:
-        """The confusion counts for each pair of weights and target, in one pass."""
-        weights, columns = self._arrange(cases)
-
-        def count(block: Block) -> np.ndarray:
-            z = block["z"].T[columns]
-            says_one = weights @ block["x"].T > 0
-            cells = ((z > 0) & says_one, (z < 0) & says_one, (z < 0) & ~says_one, (z > 0) & ~says_one)
-            return np.column_stack([np.count_nonzero(cell, axis=1) for cell in cells])
-
-        return [Confusion(*map(int, cells)) for cells in self.sum(count, (len(cases), 4))]
-
-    def evaluate_each(
-        self, states: Sequence[SvmState], targets: Sequence[Hashable]
-    ) -> list[dict[Hashable, Confusion]]:
-        """Each model's confusion counts on each of the targets, in one pass."""
-        results = iter(self.evaluate([(state.weights, name) for state in states for name in targets]))
-        return [{name: next(results) for name in targets} for _ in states]
-
-    def _hinges(self, cases: Sequence[tuple[Sequence[float], Hashable]]) -> list[Hinge]:
-        weights, columns = self._arrange(cases)
-
-        def add_up(block: Block) -> np.ndarray:
-            x, z = block["x"].astype(float, copy=False), block["z"].T[columns]
-            pulling = z * (z * (weights @ x.T) < 1)
-            counts = [np.count_nonzero(signs, axis=1) for signs in (pulling, z)]
-            return np.column_stack([pulling.astype(float) @ x, *counts])
-
-        hinges = []
-        for own, sums in zip(weights, self.sum(add_up, (len(cases), self.width + 2)), strict=True):
-            pull, violations, rows = sums[:-2], int(sums[-2]), int(sums[-1])
-            # Each violating row loses 1 - z * (w . x), so the total follows from the two sums.
-            loss = float(violations - own @ pull) / rows if rows else None
-            hinges.append(Hinge(pull / self._divisor, violations, rows, loss))
-        return hinges
-
-    def _arrange(self, cases) -> tuple[np.ndarray, list[int]]:
-        weights = np.array([weights for weights, _ in cases], float).reshape(-1, self.width)
-        return weights / self._divisor, [self._targets.index(name) for _, name in cases]
-
-
-def _advance(state: SvmState, run: SvmRun, hinge: Hinge, seconds: float) -> SvmState:
-    iteration = state.iteration + 1
-    rate = run.settings.step / math.sqrt(iteration)
-    pull = hinge.pull
-    if run.positions is not None:
-        pull = np.where(np.isin(np.arange(len(pull)), run.positions), pull, 0.0)
-    old = np.array(state.weights)
-    new = old * (1 - rate * run.settings.regularization) + rate / max(hinge.rows, 1) * pull
-    change = math.hypot(*(new - old))
-    converged = iteration > 1 and change < CONVERGENCE_TOLERANCE * max(math.hypot(*new), 1.0)
-    return SvmState(new.tolist(), iteration, change, converged, hinge.rows, state.seconds + seconds)
+    def advance(self, settings: SvmSettings, hinge: Hinge, seconds: float = 0.0) -> Self:
+        """The state after one more iteration, given what a pass found under these weights."""
+        iteration = self.iteration + 1
+        rate = settings.rate(iteration)
+        old = np.array(self.weights)
+        new = old * (1 - rate * settings.regularization) + rate / max(hinge.rows, 1) * hinge.pull
+        change = math.hypot(*(new - old))
+        settled = iteration > 1 and change < CONVERGENCE_TOLERANCE * max(math.hypot(*new), 1.0)
+        seconds += self.seconds
+        return SvmState(new.tolist(), iteration, change, settled, hinge.rows, seconds)
 
 
 def fit_svm(
     examples: DataFrame, features: Sequence[str], settings: SvmSettings = SvmSettings()
 ) -> SvmState:
-    """Train one SVM on all rows of a table with numeric feature columns and a 0/1 ``label``."""
-    targets = {"train": target(F.lit(True))}
-    with SvmTrainer(examples, F.array(*features), len(features), targets) as trainer:
-        return trainer.fit([SvmRun(settings)])[0]
+    """Train one SVM on all rows of a table with non-null feature columns and a 0/1 ``label``.
 
-
-def fit_svm_per_group(
-    examples: DataFrame,
-    group_by: Sequence[str],
-    features: Sequence[str],
-    settings: SvmSettings = SvmSettings(),
-) -> DataFrame:
-    """``<group_by>, train_rows, weights``: one SVM per group of non-null keys.
-
-    The weights stay in a table, so there may be any number of groups, and each iteration is a join
-    and a partial aggregation, so a group may be of any size. Each group stops early on its own.
+    The products z * x are cached, and each iteration is one aggregate over them in the JVM.
     """
-    if settings.iterations < 1:
-        raise ValueError("a fit per group needs at least one iteration")
-    z = F.col("label") * 2 - 1
-
-    def sum_pulls(rows: DataFrame, sign: Column) -> DataFrame:
-        pull = F.array(*(F.sum(F.col("_sign") * F.col(name)) for name in features))
-        groups = rows.withColumn("_sign", sign).groupBy(*group_by)
-        return groups.agg(F.count("*").alias("train_rows"), pull.alias("pull"))
-
-    # Under zero weights every row is a violation, so the first iteration needs no join.
-    start = {"weights": F.array_repeat(F.lit(0.0), len(features)), "converged": F.lit(False)}
-    examples = examples.select(*group_by, "label", *features).persist()
+    signed = examples.selectExpr(*(f"(2 * label - 1) * `{name}` AS `{name}`" for name in features))
+    pulls = (f"nvl(sum(if(violates, `{name}`, 0)), 0)" for name in features)
+    sums = ["count(*)", "count_if(violates)", *pulls]
+    state = SvmState.initial(len(features))
+    signed.persist()
     try:
-        models = _advance_groups(sum_pulls(examples, z).withColumns(start), group_by, settings, 1)
-        for iteration in range(2, settings.iterations + 1):
-            scored = predict_per_group(examples, models, group_by, features)
-            pulls = sum_pulls(scored, F.when(z * F.col("margin") < 1, z).otherwise(0))
-            both = pulls.join(models.drop("train_rows"), list(group_by))
-            models = _advance_groups(both, group_by, settings, iteration)
+        while not state.is_final(settings):
+            tested = signed.withColumn("violates", weighted_sum(features, state.weights) < 1)
+            rows, violations, *pull = tested.selectExpr(*sums).first()
+            state = state.advance(settings, Hinge(np.array(pull, float), violations, rows))
     finally:
-        examples.unpersist()
-    return models.drop("converged")
-
-
-def predict_per_group(
-    frame: DataFrame, models: DataFrame, group_by: Sequence[str], features: Sequence[str]
-) -> DataFrame:
-    """Add ``margin`` and ``prediction`` under the row's own group's weights; null without them."""
-    weights = {f"_weight_{name}": F.get("weights", place) for place, name in enumerate(features)}
-    lookup = models.withColumns(weights).select(*group_by, *weights)
-    margin = sum(F.col(name) * F.col(f"_weight_{name}") for name in features)
-    return _with_prediction(join_lookup(frame, lookup, group_by), margin).drop(*weights)
-
-
-def _advance_groups(
-    pulls: DataFrame, group_by: Sequence[str], settings: SvmSettings, iteration: int
-) -> DataFrame:
-    rate = settings.step / math.sqrt(iteration)
-    shrink = 1 - rate * settings.regularization
-    moved = F.zip_with("weights", "pull", lambda w, pull: w * shrink + rate / F.col("train_rows") * pull)
-    new = F.col("new")
-    change = vector_length(F.zip_with(new, "weights", lambda after, before: after - before))
-    settled = change < CONVERGENCE_TOLERANCE * F.greatest(vector_length(new), F.lit(1.0))
-    converged = settled if iteration > 1 else F.lit(False)
-    stepped = pulls.withColumn("new", F.when(F.col("converged"), F.col("weights")).otherwise(moved))
-    return checkpoint(
-        stepped.select(*group_by, "train_rows", new.alias("weights"), converged.alias("converged"))
-    )
-
-
-def vector_length(vector: Column | str) -> Column:
-    """The Euclidean length of an array of doubles."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+        signed.unpersist()
+    return state
 
 
 def predict_svm(frame: DataFrame, features: Sequence[str], weights: Sequence[float]) -> DataFrame:
-    """Add ``margin`` and ``prediction``, which is 1 if the margin exceeds 0."""
-    return _with_prediction(frame, weighted_sum(features, weights))
+    """Add ``margin`` and ``prediction`` from the named feature columns."""
+    return with_margin(frame, weighted_sum(features, weights))
 
 
-def _with_prediction(frame: DataFrame, margin: Column) -> DataFrame:
+def with_margin(frame: DataFrame, margin: Column) -> DataFrame:
+    """Add the given ``margin`` and ``prediction``, which is 1 if it exceeds 0 and otherwise 0."""
     scored = frame.withColumn("margin", margin)
     return scored.withColumn("prediction", (F.col("margin") > 0).cast("int"))
-
-
-def predict_one_vs_rest(frame: DataFrame, features: str, weights: np.ndarray) -> DataFrame:
-    """Add the ``prediction`` and ``margin`` of the class whose row of weights scores highest.
-
-    The lowest class wins a tie.
-    """
-
-    @F.arrow_udf("prediction int, margin double")
-    def best_class(vectors: pa.Array) -> pa.Array:
-        margins = to_numpy(vectors).astype(float) @ weights.T
-        columns = [margins.argmax(axis=1).astype(np.int32), margins.max(axis=1) + 0.0]
-        return pa.StructArray.from_arrays(columns, ["prediction", "margin"])
-
-    return frame.withColumn("_best", best_class(features)).select(*frame.columns, "_best.*")

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ class DecisionTree:
         self.width = width
 
     @classmethod
-    def from_frame(cls, nodes: DataFrame, width: int) -> "DecisionTree":
+    def from_frame(cls, nodes: DataFrame, width: int) -> Self:
         """Load a table with at least the first four columns of ``to_frame``."""
         columns = [name for name in Node._fields if name in nodes.columns]
         rows = collect_bounded(nodes.select(*columns), MOST_NODES, "nodes in a tree")
@@ -75,7 +75,7 @@ class DecisionTree:
         rows = self.train_rows
         return sum(leaf.correct for leaf in self.leaves) / rows if rows else None
 
-    def cut(self, depth: int) -> "DecisionTree":
+    def cut(self, depth: int) -> Self:
         """The tree that the same training would have given under this depth limit."""
         nodes = (
             node._replace(feature=None, threshold=None, gain=None) if node.depth == depth else node
@@ -84,26 +84,26 @@ class DecisionTree:
         )
         return DecisionTree(nodes, self.width)
 
-    def transform(self, frame: DataFrame, features: str, usable: Column | None = None) -> DataFrame:
+    def transform(
+        self, frame: DataFrame, features: Column | str, usable: Column | bool = True
+    ) -> DataFrame:
         """Add the ``node_path`` where a row stops and its ``prediction``.
 
         Both are null if the tree has no root or the row is not ``usable``.
         """
-        stop = self._walk(features)
-        stopped = frame.withColumn("_stop", stop if usable is None else F.when(usable, stop))
         paths = constant_array((node.node_path for node in self.nodes), "string")
-        return stopped.withColumns(
-            {"node_path": F.get(paths, "_stop"), "prediction": F.get(self._labels(), "_stop")}
-        ).drop("_stop")
+        found = {"node_path": F.get(paths, "_stop"), "prediction": F.get(self._labels(), "_stop")}
+        stop = F.when(F.lit(usable), self._walk(features))
+        return frame.withColumn("_stop", stop).withColumns(found).drop("_stop")
 
-    def predict(self, features: str) -> Column:
+    def predict(self, features: Column | str) -> Column:
         """The predicted class for an array column of the tree's width."""
         return F.get(self._labels(), self._walk(features))
 
     def _labels(self) -> Column:
         return constant_array((node.label for node in self.nodes), "int")
 
-    def _walk(self, features: str) -> Column:
+    def _walk(self, features: Column | str) -> Column:
         """The position of the node where a row stops.
 
         The tree is held in four constant arrays and walked by a fold, one step per level. Unlike

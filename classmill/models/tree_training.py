@@ -1,50 +1,49 @@
 """Grow classification trees on Spark, several at once and identically on any cluster.
 
 The method follows PLANET (Panda, Herbach, Basu and Bayardo, 2009). Large nodes are split level by
-level: every block of rows emits a class histogram per node, the histograms are shuffled by node
-and summed, and each node's task picks its split. Once a node is small, a histogram would outweigh
-its rows, so the rows are shuffled instead, and one task finishes that whole subtree.
+level: every partition emits a class histogram per node, the histograms are shuffled by node and
+summed, and each node's task picks its split. Once a node is small, a histogram would outweigh its
+rows, so the rows are shuffled instead, and one task finishes that whole subtree.
 
-Candidates are exact quantiles, counts are integers and ties have a fixed winner. So the result
-does not depend on partitioning, on retries, or on where a subtree is handed over.
+Spark's own ``DecisionTreeClassifier`` takes its thresholds from a sample, which changes with the
+partitioning, and grows one tree per run. Here thresholds are exact quantiles, counts are integers
+and ties have a fixed winner, and all trees of a parameter search share their passes.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from time import perf_counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.models.blocks import (
-    Block,
-    Blocks,
-    dump,
-    merge_partials,
-    narrow,
-    partition_id,
-    payloads,
-)
+from classmill.models import blocks
+from classmill.models.blocks import Batches, Block, Blocks, BlockTrainer, packed_row, unpack
 from classmill.models.tree import MOST_NODES, ROOT, DecisionTree, Node
-from classmill.operators.binning import GAIN_TOLERANCE, IMPURITIES, exact_thresholds
+from classmill.models.tree_splits import Candidates, Split, SplitSearch
+from classmill.operators.binning import IMPURITIES, exact_thresholds
+from classmill.session import checkpoint_and_measure
+from classmill.sources.store import Progress
+from classmill.sources.tables import spread
 
-# A subtree goes to one task only if it is within both limits.
-SUBTREE_VALUES = 64_000_000
-SUBTREE_SHARE = 1 / 8
+# A subtree goes to one task only if it is below both this many values and this share of the rows.
+SUBTREE_VALUES = 1 << 26
+SUBTREE_SHARE = 1 / 4
 
 _SPLIT_SCHEMA = (
-    "tree bigint, path string, candidate bigint, gain double, "
+    "node bigint, below string, candidate bigint, gain double, "
     "left array<bigint>, right array<bigint>"
 )
 
-# Rows per class; the candidates that are the highest below some row's value; rows per class there.
-Histogram = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class TreeSettings:
+    """The impurity to lower, the depth limit (the root has 0), and the bins per feature."""
+
     impurity: str = "entropy"
     max_depth: int = 5
     max_bins: int = 5
@@ -54,293 +53,278 @@ class TreeSettings:
             raise ValueError(f"need gini or entropy, a depth from 0 and at least 2 bins: {self}")
 
 
-@dataclass(frozen=True)
-class GrownTree:
+class GrownTree(NamedTuple):
     """A tree and its share of the time spent on the trees that were grown with it."""
 
     tree: DecisionTree
     seconds: float
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The search for one node's best split, among candidates ordered by feature and threshold.
+def fit_tree(
+    examples: DataFrame,
+    features: str,
+    width: int,
+    classes: int,
+    settings: TreeSettings = TreeSettings(),
+) -> DecisionTree:
+    """Train one tree on all rows of a table with an array column and an integer ``label``."""
+    with TreeTrainer(examples, features, width, classes, [settings.max_bins]) as trainer:
+        return trainer.grow([settings])[0].tree
 
-    A row is cached as its *levels*: per feature, how many of all trees' thresholds lie below its
-    value. Candidate c sends the row right if its level for ``feature[c]`` exceeds ``level[c]``.
-    ``below[first_level[f] + level]`` is this search's highest such candidate, or -1.
-    """
 
-    impurity: str
-    classes: int
-    feature: np.ndarray
-    level: np.ndarray
-    threshold: np.ndarray
-    first_level: np.ndarray
-    below: np.ndarray
-
-    def histogram(self, levels: np.ndarray, labels: np.ndarray) -> Histogram:
-        """Values at a feature's lowest level, which in sparse data are most, are not counted."""
-        places = np.flatnonzero(levels != 0)
-        rows, features = np.divmod(places, levels.shape[1])
-        cells = self.below[self.first_level[features] + levels.ravel()[places]] + 1
-        occupied = np.flatnonzero(np.bincount(cells)[1:])
-        slot = np.zeros(len(self.feature) + 1, int)
-        slot[occupied + 1] = np.arange(1, len(occupied) + 1)
-        size = (len(occupied) + 1) * self.classes
-        counts = np.bincount(slot[cells] * self.classes + labels[rows], minlength=size)
-        totals = np.bincount(labels, minlength=self.classes)
-        return totals, occupied, counts.reshape(-1, self.classes)[1:]
-
-    def best_split(self, histogram: Histogram) -> dict | None:
-        """The lowest candidate among those of the highest gain, if that gain is above nothing."""
-        totals, cells, counts = histogram
-        classes = np.flatnonzero(totals)
-        if len(classes) < 2 or not len(cells):
-            return None
-        features = self.feature[cells]
-        running = np.cumsum(counts[:, classes], axis=0)
-        last_of_feature = np.searchsorted(features, features, side="right") - 1
-        right = running[last_of_feature] - running + counts[:, classes]
-        whole = totals[classes]
-        gains = (self._mass(whole) - self._mass(whole - right) - self._mass(right)) / whole.sum()
-        if gains.max() <= GAIN_TOLERANCE:
-            return None
-        best = np.argmax(gains >= gains.max() - GAIN_TOLERANCE)
-        # Every candidate down to the next occupied one divides these rows in the same way.
-        lowest = max(np.searchsorted(self.feature, features[best]), cells[best - 1] + 1 if best else 0)
-        sent_right = np.zeros_like(totals)
-        sent_right[classes] = right[best]
-        return {
-            "candidate": int(lowest),
-            "gain": float(gains[best]),
-            "left": (totals - sent_right).tolist(),
-            "right": sent_right.tolist(),
-        }
-
-    def subtree(self, levels: np.ndarray, labels: np.ndarray, path: str, max_depth: int) -> Iterator[dict]:
-        """The splits of a node and of all nodes beneath it, parents first."""
-        if len(path) > max_depth or labels.min() == labels.max():
-            return
-        if split := self.best_split(self.histogram(levels, labels)):
-            yield {"path": path, **split}
-            right = levels[:, self.feature[split["candidate"]]] > self.level[split["candidate"]]
-            for side, rows in (("L", ~right), ("R", right)):
-                yield from self.subtree(levels[rows], labels[rows], path + side, max_depth)
-
-    def _mass(self, counts: np.ndarray) -> np.ndarray:
-        """Impurity times size, for class counts along the last axis."""
-        counts = counts.astype(float)
-        size = np.maximum(counts.sum(axis=-1), 1)
-        if self.impurity == "gini":
-            return counts.sum(axis=-1) - (counts * counts).sum(axis=-1) / size
-        return size * np.log2(size) - (counts * np.log2(np.maximum(counts, 1))).sum(axis=-1)
-
-
-class _Growth:
-    """A tree in the making: the class counts of all its nodes, and the splits chosen so far."""
-
-    def __init__(self, search: _Search, max_depth: int, totals: list[int]):
-        self.search = search
-        self.max_depth = max_depth
-        self.counts = {ROOT: totals} if any(totals) else {}
-        self.splits = {}
-        self.examined = set()
-
-    def take_open(self, least_rows: float) -> list[str]:
-        """The nodes of at least this size that may yet split. Each is handed out once."""
-        paths = [
-            path
-            for path, counts in self.counts.items()
-            if path not in self.examined
-            and len(path) <= self.max_depth
-            and max(counts) < sum(counts) >= least_rows
-        ]
-        self.examined.update(paths)
-        return paths
-
-    def add(self, split: dict) -> None:
-        path = split["path"]
-        self.splits[path] = split["candidate"], split["gain"]
-        self.counts.update({path + "L": split["left"], path + "R": split["right"]})
-
-    def router(self, paths: Sequence[str]) -> Callable[[np.ndarray], Iterator]:
-        """A function that yields each of these nodes with the rows of a block that reach it."""
-        names = list(self.counts)
-        position = {path: index for index, path in enumerate(names)}
-        candidate = np.array([self.splits.get(path, [-1])[0] for path in names])
-        left_child = np.array([position.get(path + "L", -1) for path in names])
-        wanted = np.isin(np.arange(len(names)), [position[path] for path in paths])
-        feature, level = self.search.feature, self.search.level
-
-        def route(levels: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-            node = np.zeros(len(levels), int)
-            while len(moving := np.flatnonzero(candidate[node] >= 0)):
-                test = candidate[node[moving]]
-                node[moving] = left_child[node[moving]] + (levels[moving, feature[test]] > level[test])
-            for index in np.unique(node[wanted[node]]):
-                yield names[index], np.flatnonzero(node == index)
-
-        return route
-
-    def nodes(self) -> Iterator[Node]:
-        for path, counts in self.counts.items():
-            node = Node(path, None, None, counts.index(max(counts)), sum(counts), max(counts))
-            if path in self.splits:
-                candidate, gain = self.splits[path]
-                feature, threshold = self.search.feature[candidate], self.search.threshold[candidate]
-                node = node._replace(feature=int(feature), threshold=float(threshold), gain=gain)
-            yield node
-
-
-class TreeTrainer(Blocks):
+class _Growth(NamedTuple):
+    """A tree in the making: rows per class and chosen split by path, and the nodes still open."""
+
+    counts: dict[str, list[int]]
+    splits: dict[str, tuple[int, float]]
+    waiting: list[str]
+
+
+class _OpenNode(NamedTuple):
+    rows: int
+    tree: int
+    path: str
+
+
+class TreeTrainer(BlockTrainer):
     """Bins and caches labeled rows once, then grows any trees whose bin counts are among ``bins``.
 
-    ``features`` names an array column of the given width; ``label`` is below ``classes``.
+    ``features`` names an array column of the given width; ``label`` is from 0 to ``classes - 1``.
     """
 
-    def __init__(self, examples: DataFrame, features: str, width: int, classes: int, bins: Iterable[int]):
+    def __init__(
+        self, examples: DataFrame, features: str, width: int, classes: int, bins: Iterable[int]
+    ):
         self.width = width
         self.classes = classes
-        # At most width * (bins - 1) rows for each bin count.
-        self._candidates = exact_thresholds(examples, features, list(bins)).toArrow().to_pandas()
-        by_feature = self._candidates.groupby("feature")["threshold"].unique()
-        self._edges = edges = [np.sort(by_feature.get(feature, [])) for feature in range(width)]
-
-        def to_levels(block: Block) -> Block:
-            columns = zip(edges, np.ascontiguousarray(block["x"].T), strict=True)
-            levels = narrow(np.array([np.searchsorted(own, values) for own, values in columns]))
-            return {"levels": np.ascontiguousarray(levels.T), "labels": block["label"]}
-
-        super().__init__(examples.select(F.col(features).alias("x"), "label"), to_levels)
-        totals = self.sum(lambda block: np.bincount(block["labels"], minlength=classes), classes)
+        rows = examples.select(F.col(features).alias("x"), F.col("label").cast("int"))
+        with Blocks(spread(blocks.pack(rows))) as values:
+            own = _find_thresholds(values.frame, width, sorted(set(bins)))
+            known = [np.unique(np.concatenate(edges)) for edges in zip(*own.values(), strict=True)]
+            self.blocks = Blocks(blocks.repack(values.frame, "x", lambda x: _to_levels(x, known)))
+            totals = self.blocks.sum(lambda b: np.bincount(b["label"], minlength=classes), classes)
         self._totals = [int(count) for count in totals]
+        self._thresholds = {count: np.concatenate(own[count]) for count in own}
+        self._candidates = {count: Candidates(own[count], known) for count in own}
 
-    def grow(self, settings: Sequence[TreeSettings]) -> list[GrownTree]:
+    def grow(
+        self, settings: Sequence[TreeSettings], progress: Progress | None = None
+    ) -> list[GrownTree]:
         """One tree per entry, all in the same passes.
 
-        Entries that differ only in depth are grown as one tree, which is then cut.
+        Entries that differ only in depth are grown as one tree, which is then cut. With
+        ``progress``, the trees are saved after each pass, and saved trees are grown on.
         """
-        started = perf_counter()
-        growths = {}
-        for wish in sorted(settings, key=lambda wish: wish.max_depth, reverse=True):
-            if (kind := replace(wish, max_depth=0)) not in growths:
-                growths[kind] = _Growth(self._search(wish), wish.max_depth, self._totals)
-        trees = list(growths.values())
-
+        by_depth = sorted(settings, key=lambda wish: wish.max_depth)
+        deepest = {replace(wish, max_depth=0): wish for wish in by_depth}
+        wishes = list(deepest.values())
+        saved = progress.load() if progress else None
+        growths = [_Growth(*own) for own in saved["trees"]] if saved else self._plant(wishes)
+        seconds = saved["seconds"] if saved else 0.0
+        while any(growth.waiting for growth in growths):
+            started = perf_counter()
+            self._grow_once(wishes, growths)
+            seconds += perf_counter() - started
+            if progress:
+                progress.save({"trees": growths, "seconds": seconds})
+
+        trees = dict(zip(deepest, map(self._finished_tree, wishes, growths), strict=True))
+        cut = (trees[replace(wish, max_depth=0)].cut(wish.max_depth) for wish in settings)
+        return [GrownTree(tree, seconds / len(settings)) for tree in cut]
+
+    def _plant(self, wishes: Sequence[TreeSettings]) -> list[_Growth]:
+        growths = [_Growth({}, {}, []) for _ in wishes]
+        if any(self._totals):
+            for wish, growth in zip(wishes, growths, strict=True):
+                _add_node(growth, ROOT, self._totals, wish.max_depth)
+        return growths
+
+    def _grow_once(self, wishes: Sequence[TreeSettings], growths: Sequence[_Growth]) -> None:
+        """One pass: split all large open nodes, or if there are none, finish all small ones."""
+        waiting = [
+            _OpenNode(sum(growth.counts[path]), tree, path)
+            for tree, growth in enumerate(growths)
+            for path in growth.waiting
+        ]
         subtree_rows = min(SUBTREE_VALUES / self.width, SUBTREE_SHARE * sum(self._totals))
-        while any(large := [growth.take_open(subtree_rows) for growth in trees]):
-            self._record(trees, self._split_nodes(trees, large))
-        if any(small := [growth.take_open(0) for growth in trees]):
-            self._record(trees, self._finish_subtrees(trees, small))
-
-        whole = {kind: DecisionTree(growth.nodes(), self.width) for kind, growth in growths.items()}
-        seconds = (perf_counter() - started) / max(len(settings), 1)
-        return [
-            GrownTree(whole[replace(wish, max_depth=0)].cut(wish.max_depth), seconds)
-            for wish in settings
+        large = [node for node in waiting if node.rows >= subtree_rows]
+        searches = [
+            SplitSearch(self._candidates[wish.max_bins], wish.impurity, self.classes)
+            for wish in wishes
+        ]
+        work = _Pass(self.blocks, growths, searches, large or waiting)
+        splits = work.split_nodes() if large else work.finish_subtrees(wishes)
+
+        examined = {(node.tree, node.path) for node in work.nodes}
+        for tree, growth in enumerate(growths):
+            growth.waiting[:] = [path for path in growth.waiting if (tree, path) not in examined]
+        for split in splits.toArrow().to_pylist():
+            _, tree, path = work.nodes[split["node"]]
+            path += split["below"]
+            growths[tree].splits[path] = split["candidate"], split["gain"]
+            # The nodes of a finished subtree are not opened again.
+            depth = wishes[tree].max_depth if large else 0
+            _add_node(growths[tree], path + "L", split["left"], depth)
+            _add_node(growths[tree], path + "R", split["right"], depth)
+        _check_size(max(len(growth.counts) for growth in growths))
+
+    def _finished_tree(self, wish: TreeSettings, growth: _Growth) -> DecisionTree:
+        nodes = []
+        for path, counts in growth.counts.items():
+            feature = threshold = gain = None
+            if path in growth.splits:
+                candidate, gain = growth.splits[path]
+                feature = int(self._candidates[wish.max_bins].feature[candidate])
+                threshold = float(self._thresholds[wish.max_bins][candidate])
+            label = counts.index(max(counts))
+            nodes.append(Node(path, feature, threshold, label, sum(counts), counts[label], gain))
+        return DecisionTree(nodes, self.width)
+
+
+class _Pass:
+    """One pass over the cached rows for some open nodes, whose results are tables of splits."""
+
+    def __init__(
+        self,
+        cached: Blocks,
+        growths: Sequence[_Growth],
+        searches: Sequence[SplitSearch],
+        nodes: Sequence[_OpenNode],
+    ):
+        # Nodes are numbered by size and dealt out in turn, which gives the tasks similar work.
+        self.nodes = sorted(nodes, reverse=True)
+        self._cached = cached
+        self._searches = [searches[node.tree] for node in self.nodes]
+        numbers = [{} for _ in growths]
+        for number, node in enumerate(self.nodes):
+            numbers[node.tree][node.path] = number
+        self._routers = [
+            _router(growth, search.candidates, own)
+            for growth, search, own in zip(growths, searches, numbers, strict=True)
+            if own
         ]
 
-    def _search(self, settings: TreeSettings) -> _Search:
-        own = self._candidates[self._candidates["bins"] == settings.max_bins]
-        own = own.sort_values(["feature", "threshold"])
-        feature, threshold = own["feature"].to_numpy(), own["threshold"].to_numpy()
-        first_level = np.cumsum([0, *(len(edges) + 1 for edges in self._edges)])
-        level = np.zeros(len(own), np.int32)
-        below = np.full(first_level[-1], -1, np.int32)
-        for candidate, tested in enumerate(feature):
-            level[candidate] = np.searchsorted(self._edges[tested], threshold[candidate])
-            below[first_level[tested] + level[candidate] + 1 : first_level[tested + 1]] = candidate
-        return _Search(settings.impurity, self.classes, feature, level, threshold, first_level, below)
-
-    def _split_nodes(self, trees: Sequence[_Growth], paths: Sequence[list[str]]) -> DataFrame:
-        searches = [growth.search for growth in trees]
-
-        def count(tree: int, levels: np.ndarray, labels: np.ndarray) -> Histogram:
-            return tuple(map(narrow, searches[tree].histogram(levels, labels)))
-
-        def split(key: tuple, group: pa.Table) -> pa.Table:
-            tree, path = (value.as_py() for value in key)
-            best = searches[tree].best_split(_add_histograms(payloads([group])))
-            return pa.Table.from_pylist([{"tree": tree, "path": path, **best}] if best else [])
-
-        partials = self._per_node(trees, paths, count, _add_histograms)
-        merged = merge_partials(partials, ["tree", "path"], self.partitions, _add_histograms)
-        return self._in_node_tasks(merged, paths, split)
-
-    def _finish_subtrees(self, trees: Sequence[_Growth], paths: Sequence[list[str]]) -> DataFrame:
-        searches = [(growth.search, growth.max_depth) for growth in trees]
-
-        def finish(key: tuple, group: pa.Table) -> pa.Table:
-            tree, path = (value.as_py() for value in key)
-            search, max_depth = searches[tree]
-            splits = search.subtree(*_stack_rows(payloads([group])), path, max_depth)
-            return pa.Table.from_pylist([{"tree": tree, **split} for split in splits])
-
-        rows = self._per_node(trees, paths, lambda _tree, *rows: rows, _stack_rows)
-        return self._in_node_tasks(rows, paths, finish)
-
-    def _per_node(
-        self, trees: Sequence[_Growth], paths: Sequence[list[str]], extract: Callable, combine: Callable
-    ) -> DataFrame:
-        """``tree, path, part, payload``: what each partition extracts from its rows in each node."""
-        routes = {tree: trees[tree].router(own) for tree, own in enumerate(paths) if own}
-
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for levels, labels in _in_bundles(payloads(batches)):
-                for tree, route in routes.items():
-                    for path, rows in route(levels):
-                        pieces = np.array_split(rows, 1 + len(rows) * levels.shape[1] // 4_000_000)
-                        payload = combine(extract(tree, levels[piece], labels[piece]) for piece in pieces)
-                        row = {"tree": tree, "path": path, "part": partition_id(), "payload": dump(payload)}
-                        yield pa.RecordBatch.from_pylist([row])
-
-        return self.frame.mapInArrow(emit, "tree bigint, path string, part bigint, payload binary")
-
-    def _in_node_tasks(self, partials: DataFrame, paths: Sequence[list[str]], work: Callable) -> DataFrame:
-        # The work per byte is high, so the task count is set here rather than from shuffle sizes.
-        cores = partials.sparkSession.sparkContext.defaultParallelism
-        tasks = min(sum(map(len, paths)), max(cores, self.partitions))
-        nodes = partials.repartition(tasks, "tree", "path").groupBy("tree", "path")
-        return nodes.applyInArrow(work, _SPLIT_SCHEMA)
-
-    @staticmethod
-    def _record(trees: Sequence[_Growth], splits: DataFrame) -> None:
-        for split in splits.toArrow().sort_by("path").to_pylist():
-            trees[split["tree"]].add(split)
-        if max(len(growth.counts) for growth in trees) > MOST_NODES:
-            raise ValueError(f"a tree has grown beyond {MOST_NODES} nodes; lower its depth")
-
-
-def _add_histograms(histograms: Iterable[Histogram]) -> Histogram:
-    totals, cells, counts = zip(*histograms, strict=True)
-    occupied = np.flatnonzero(np.bincount(np.concatenate(cells).astype(int)))
-    summed = np.zeros((len(occupied), len(totals[0])), int)
-    for own_cells, own_counts in zip(cells, counts, strict=True):
-        summed[np.searchsorted(occupied, own_cells)] += own_counts.astype(int)
-    return np.sum(totals, axis=0, dtype=int), occupied, summed
-
-
-def _stack_rows(pieces: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    levels, labels = zip(*pieces, strict=True)
-    return np.concatenate(levels), np.concatenate(labels)
-
-
-def _in_bundles(blocks: Iterable[Block]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The blocks' rows in as few pieces as fit in memory, so that few histograms are shuffled."""
-    bundle = []
-    for block in blocks:
-        bundle.append((block["levels"], block["labels"]))
-        if sum(levels.size for levels, _ in bundle) >= SUBTREE_VALUES:
-            yield _stack_rows(bundle)
-            bundle = []
-    if bundle:
-        yield _stack_rows(bundle)
-
+    def split_nodes(self) -> DataFrame:
+        """Each node's best split, from the sum of its partitions' histograms."""
+        searches = self._searches
+
+        def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+            node = key[0].as_py()
+            yield packed_row(searches[node].add(unpack(batches)), node=node)
+
+        def choose(node: int, histograms: Iterator[Block]) -> list[tuple[str, Split]]:
+            split = searches[node].best_split(searches[node].add(histograms))
+            return [("", split)] if split else []
+
+        histograms = self._map_rows(
+            lambda node, rows: searches[node].histogram(rows["x"], rows["label"]),
+            "node int, cells binary, counts binary",
+        )
+        if self._cached.partitions > blocks.FAN_IN:
+            salt = F.spark_partition_id() % math.isqrt(self._cached.partitions)
+            salted = histograms.withColumn("salt", salt).groupBy("node", "salt")
+            histograms = salted.applyInArrow(add, histograms.schema)
+        return self._reduce(histograms, choose)
+
+    def finish_subtrees(self, wishes: Sequence[TreeSettings]) -> DataFrame:
+        """All splits at and beneath each node, from the node's own rows."""
+        searches = self._searches
+        depths = [wishes[node.tree].max_depth - (len(node.path) - 1) for node in self.nodes]
+
+        def finish(node: int, pieces: Iterator[Block]) -> Iterator[tuple[str, Split]]:
+            rows = blocks.concatenate(list(pieces))
+            return searches[node].subtree(rows["x"], rows["label"], depths[node])
+
+        rows = self._map_rows(lambda _, rows: rows, "node int, x binary, label binary")
+        splits, count = checkpoint_and_measure(self._reduce(rows, finish), F.count("*"))
+        _check_size(2 * count // len(wishes))
+        return splits
+
+    def _map_rows(self, extract: Callable[[int, Block], Block], schema: str) -> DataFrame:
+        """What each partition extracts from those of its rows that reach each node."""
+        routers = self._routers
+
+        def emit(batches: Batches) -> Batches:
+            for bundle in blocks.bundles(unpack(batches)):
+                for route in routers:
+                    for node, places in route(bundle["x"]):
+                        rows = {name: values[places] for name, values in bundle.items()}
+                        yield packed_row(extract(node, rows), node=node)
+
+        return self._cached.frame.mapInArrow(emit, schema)
+
+    def _reduce(self, extracts: DataFrame, find_splits: Callable) -> DataFrame:
+        """The splits that each node's task finds in all that was extracted for the node."""
+
+        def find(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+            node = key[0].as_py()
+            found = find_splits(node, unpack(batches))
+            if rows := [{"node": node, "below": path, **split._asdict()} for path, split in found]:
+                yield pa.RecordBatch.from_pylist(rows)
 
-def fit_tree(
-    examples: DataFrame, features: str, width: int, classes: int, settings: TreeSettings = TreeSettings()
-) -> DecisionTree:
-    """Train one tree on all rows of a table with an array column and an integer ``label``."""
-    with TreeTrainer(examples, features, width, classes, [settings.max_bins]) as trainer:
-        return trainer.grow([settings])[0].tree
+        # The work per byte is high, so the task count is set here rather than from shuffle sizes.
+        cores = extracts.sparkSession.sparkContext.defaultParallelism
+        tasks = min(len(self.nodes), max(cores, self._cached.partitions))
+        by_node = extracts.repartitionById(tasks, "node").groupBy("node")
+        return by_node.applyInArrow(find, _SPLIT_SCHEMA)
+
+
+def _find_thresholds(packed: DataFrame, width: int, bins: Sequence[int]) -> dict[int, list]:
+    """For each bin count, one sorted array of at most ``bins - 1`` thresholds per feature."""
+
+    def count_values(batches: Batches) -> Batches:
+        for bundle in blocks.bundles(unpack(batches)):
+            if bundle["x"].shape[1] != width:
+                raise ValueError(f"feature arrays must have {width} values")
+            tallies = (np.unique(column, return_counts=True) for column in bundle["x"].T.copy())
+            values, counts = zip(*tallies, strict=True)
+            features = np.repeat(np.arange(width), list(map(len, values)))
+            columns = [features, np.concatenate(values, dtype=float), np.concatenate(counts)]
+            yield pa.record_batch(columns, ["feature", "value", "rows"])
+
+    tallies = packed.mapInArrow(count_values, "feature bigint, value double, rows bigint")
+    counts = tallies.groupBy("feature", "value").agg(F.sum("rows").alias("rows"))
+    found = exact_thresholds(counts, bins).toArrow().sort_by("threshold").to_pandas()
+    edges = {key: own.to_numpy() for key, own in found.groupby(["bins", "feature"])["threshold"]}
+    return {count: [edges.get((count, at), np.empty(0)) for at in range(width)] for count in bins}
+
+
+def _to_levels(values: np.ndarray, known: Sequence[np.ndarray]) -> np.ndarray:
+    """Replace each value by the number of its feature's known thresholds that lie below it."""
+    levels = np.empty(values.T.shape, np.min_scalar_type(max(map(len, known))))
+    for feature, column in enumerate(values.T.copy()):
+        levels[feature] = np.searchsorted(known[feature], column)
+    return levels.T.copy()
+
+
+def _router(growth: _Growth, candidates: Candidates, numbers: dict[str, int]) -> Callable:
+    """A function that yields each numbered node with the places of the rows that reach it."""
+    position = {path: at for at, path in enumerate(sorted(growth.counts))}
+    test = np.array([growth.splits[path][0] if path in growth.splits else -1 for path in position])
+    children = np.array([[position.get(path + side, -1) for side in "LR"] for path in position])
+    number = np.array([numbers.get(path, -1) for path in position])
+
+    def route(levels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        at = np.zeros(len(levels), int)
+        while len(moving := np.flatnonzero(test[at] >= 0)):
+            tested = test[at[moving]]
+            goes_right = levels[moving, candidates.feature[tested]] > candidates.level[tested]
+            at[moving] = children[at[moving], goes_right.astype(int)]
+        order = np.argsort(number[at], kind="stable")
+        reached, starts = np.unique(number[at][order], return_index=True)
+        for node, places in zip(reached.tolist(), np.split(order, starts[1:]), strict=True):
+            if node >= 0:
+                yield node, places
+
+    return route
+
+
+def _add_node(growth: _Growth, path: str, counts: list[int], max_depth: int) -> None:
+    growth.counts[path] = counts
+    if len(path) - 1 < max_depth and max(counts) < sum(counts):
+        growth.waiting.append(path)
+
+
+def _check_size(nodes: int) -> None:
+    if nodes > MOST_NODES:
+        raise ValueError(f"a tree has grown beyond {MOST_NODES} nodes; lower its depth")

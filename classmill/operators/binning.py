@@ -1,12 +1,13 @@
 """Split candidates for decision trees, and how much each feature's best split gains."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import constant_array
 from classmill.operators.ordering import running_totals
+from classmill.operators.statistics import per_column
 
 IMPURITIES = ("gini", "entropy")
 
@@ -20,26 +21,25 @@ def value_counts(examples: DataFrame, features: str) -> DataFrame:
     return values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
 
 
-def exact_thresholds(examples: DataFrame, features: str, bins: Sequence[int]) -> DataFrame:
+def exact_thresholds(counts: DataFrame, bins: Iterable[int]) -> DataFrame:
     """``bins, feature, threshold, at_or_below, above``: exact equal-frequency split candidates.
 
-    For b bins, a feature's thresholds are its values at the sorted places ``ceil(k * n / b)`` for
-    0 < k < b, without repeats and without its greatest value. Every row counts, so no tree depends
-    on a sample. Values are counted before they are shuffled, once for all the bin counts.
+    ``counts`` is a table like that of ``value_counts``, and serves all the bin counts at once. For
+    b bins, a feature's thresholds are its values at the sorted places ``ceil(k * n / b)`` for
+    0 < k < b, without repeats and without its greatest value. So no tree depends on a sample.
     """
-    counts = value_counts(examples, features).withColumnRenamed("value", "threshold")
-    ranked = running_totals(counts, ["feature"], ["threshold"], ["rows"])
     covers_a_place = F.expr(
         "running_rows * bins div total_rows > (running_rows - `rows`) * bins div total_rows"
     )
     return (
-        ranked.where(F.col("running_rows") < F.col("total_rows"))
+        running_totals(counts, ["feature"], ["value"], ["rows"])
+        .where(F.col("running_rows") < F.col("total_rows"))
         .withColumn("bins", F.explode(constant_array(sorted(set(bins)), "int")))
         .where(covers_a_place)
         .select(
             "bins",
             "feature",
-            "threshold",
+            F.col("value").alias("threshold"),
             F.col("running_rows").alias("at_or_below"),
             (F.col("total_rows") - F.col("running_rows")).alias("above"),
         )
@@ -49,77 +49,70 @@ def exact_thresholds(examples: DataFrame, features: str, bins: Sequence[int]) ->
 def approximate_thresholds(
     frame: DataFrame, names: Sequence[str], bins: int, rank_error: float = 0.001
 ) -> DataFrame:
-    """``name, cut, present, threshold`` for cuts 1 to ``bins - 1``, from one sketch per column.
+    """``column_name, cut, present, threshold`` for cuts 1 to ``bins - 1``, from one sketch each.
 
     Each threshold is a value of the column, within ``rank_error`` of the quantile ``cut / bins``.
     """
     quantiles = constant_array((cut / bins for cut in range(1, bins)), "double")
-    sketches = [
-        F.struct(
-            F.lit(name).alias("name"),
-            F.count(name).alias("present"),
-            F.percentile_approx(name, quantiles, int(1 / rank_error)).alias("thresholds"),
-        )
-        for name in names
-    ]
+
+    def sketch(name: str) -> dict[str, Column]:
+        thresholds = F.percentile_approx(name, quantiles, int(1 / rank_error))
+        return {"present": F.count(name), "thresholds": thresholds}
+
     return (
-        frame.agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("name", "present", F.posexplode("thresholds").alias("step", "threshold"))
-        .select("name", (F.col("step") + 1).alias("cut"), "present", "threshold")
+        per_column(frame, names, sketch)
+        .select("column_name", "present", F.posexplode("thresholds").alias("step", "threshold"))
+        .select("column_name", (F.col("step") + 1).alias("cut"), "present", "threshold")
     )
 
 
 def best_single_splits(examples: DataFrame, features: str, classes: int) -> DataFrame:
     """``impurity, feature, threshold, left_rows, gain``: each feature's best split at any value.
 
-    Among equal gains the lowest threshold wins. A feature that gains nothing has gain 0 and no
-    threshold.
+    Among equal gains the lowest threshold wins. A feature that gains nothing has no row.
     """
     labels = [f"class_{label}" for label in range(classes)]
     values = examples.select("label", F.posexplode(features).alias("feature", "threshold"))
     counts = values.groupBy("feature", "threshold").agg(
         *(F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(labels))
     )
-    sides = running_totals(counts, ["feature"], ["threshold"], labels).select(
-        "feature",
-        "threshold",
-        F.array(*(f"running_{name}" for name in labels)).alias("left"),
-        F.array(*(f"total_{name}" for name in labels)).alias("whole"),
+    sides = (
+        running_totals(counts, ["feature"], ["threshold"], labels)
+        .withColumn("whole", F.array(*(f"total_{name}" for name in labels)))
+        .withColumn("left", F.array(*(f"running_{name}" for name in labels)))
+        .withColumn("right", F.zip_with("whole", "left", lambda whole, left: whole - left))
+        .withColumns({f"{side}_rows": _size(side) for side in ("whole", "left", "right")})
     )
-    left, whole = F.col("left"), F.col("whole")
-    right = F.zip_with(whole, left, lambda of_all, of_left: of_all - of_left)
-    sides = sides.withColumn("right", right).withColumns(
-        {f"{side}_rows": _total(F.col(side)) for side in ("whole", "left", "right")}
+    gains = sides.withColumns({impurity: _gain(impurity) for impurity in IMPURITIES}).unpivot(
+        ["feature", "threshold", "left_rows"], list(IMPURITIES), "impurity", "gain"
     )
-    gains = sides.withColumns(
-        {
-            impurity: (_mass(impurity, "whole") - _mass(impurity, "left") - _mass(impurity, "right"))
-            / F.col("whole_rows")
-            for impurity in IMPURITIES
-        }
-    ).unpivot(["feature", "threshold", "left_rows"], list(IMPURITIES), "impurity", "gain")
-
     best = F.col("best")
-    gains = gains.withColumn("best", F.max("gain").over(Window.partitionBy("impurity", "feature")))
-    wins = (best > GAIN_TOLERANCE) & (F.col("gain") >= best - GAIN_TOLERANCE)
-    return gains.groupBy("impurity", "feature").agg(
-        F.min(F.when(wins, F.col("threshold"))).alias("threshold"),
-        F.min(F.when(wins, F.col("left_rows"))).alias("left_rows"),
-        F.max(F.when(wins, best).otherwise(0.0)).alias("gain"),
+    return (
+        gains.withColumn("best", F.max("gain").over(Window.partitionBy("impurity", "feature")))
+        .where((best > GAIN_TOLERANCE) & (F.col("gain") >= best - GAIN_TOLERANCE))
+        .groupBy("impurity", "feature")
+        .agg(
+            F.min("threshold").alias("threshold"),
+            F.min("left_rows").alias("left_rows"),
+            F.max("gain").alias("gain"),
+        )
     )
 
 
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+def _size(side: str) -> Column:
+    return F.aggregate(side, F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+
+def _gain(impurity: str) -> Column:
+    whole, left, right = (_mass(impurity, side) for side in ("whole", "left", "right"))
+    return (whole - left - right) / F.col("whole_rows")
 
 
 def _mass(impurity: str, side: str) -> Column:
     """A side's impurity times its size, from its class counts."""
-    size = F.col(f"{side}_rows")
 
     def add_class(total: Column, count: Column) -> Column:
-        share = count / size
+        share = count / F.col(f"{side}_rows")
         cost = 1 - share if impurity == "gini" else -F.log2(share)
         return F.when(count > 0, total + count * cost).otherwise(total)
 

@@ -5,12 +5,13 @@ Indicators suit a category with few values. A dictionary is a table and may be o
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import constant_array, unit_vector
-from classmill.operators.joins import join_lookup
+from classmill.operators.joins import Lookup
 from classmill.operators.ordering import number_rows
 from classmill.sources.tables import collect_bounded
 
@@ -25,7 +26,8 @@ class OneHotEncoder:
     categories: list[str]
 
     @classmethod
-    def fit(cls, frame: DataFrame, column: str) -> "OneHotEncoder":
+    def fit(cls, frame: DataFrame, column: str) -> Self:
+        """List the column's values. More than ``MOST_INDICATORS`` of them are an error."""
         values = frame.select(column).dropna().distinct()
         rows = collect_bounded(values, MOST_INDICATORS, f"values of {column}; use a dictionary")
         return cls(column, sorted(row[0] for row in rows))
@@ -38,7 +40,7 @@ class OneHotEncoder:
     def position(self) -> Column:
         """The 0-based place of the row's category, or null if it is not listed."""
         place = F.array_position(constant_array(self.categories, "string"), F.col(self.column))
-        return (F.nullif(place, F.lit(0)) - 1).cast("int")
+        return (F.nullifzero(place) - 1).cast("int")
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``position`` and the array ``indicators``."""
@@ -47,7 +49,7 @@ class OneHotEncoder:
 
 
 def build_dictionary(frame: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``field, value, code, occurrences``: each field's distinct values, coded from 0 without gaps.
+    """``field, value, code, occurrences``: each field's values, coded from 0 without gaps.
 
     Null counts as the empty text. All fields share one scan and one partial aggregation, which
     shrinks a hot value to one row per task.
@@ -60,17 +62,16 @@ def build_dictionary(frame: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def dictionary_encode(frame: DataFrame, dictionary: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace each field by ``<field>_code``; null for a value that the dictionary lacks."""
-    encoded = frame.fillna("", list(fields))
+    records = encoded = frame.fillna("", list(fields))
     for field in fields:
-        codes = dictionary.where(F.col("field") == field).select(
-            F.col("value").alias(field), F.col("code").alias(f"{field}_code"), "occurrences"
-        )
-        encoded = join_lookup(encoded, codes, [field], occurrences="occurrences").drop(field)
+        entries = dictionary.where(F.col("field") == field).select("value", "code")
+        codes = Lookup(entries.toDF(field, f"{field}_code"), [field])
+        encoded = codes.join(encoded, keys_like=records).drop(field)
     return encoded
 
 
 def unseen_entries(frame: DataFrame, field: str, known: DataFrame | None) -> DataFrame:
-    """``<field>, code`` for the values that the dictionary ``known`` lacks, coded from its size on."""
+    """``<field>, code`` for the values that ``known`` lacks, coded from its size on."""
     values = frame.select(field).fillna("").distinct()
     first_code = 0
     if known is not None:

@@ -58,8 +58,8 @@ def cast_numeric(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     for name in names:
         value = present(name, frame.schema[name].dataType)
         if name in texts:
-            complaint = F.concat(F.lit(f"{name} is not a number: "), value)
-            value = F.coalesce(parse_number(value), F.when(value.isNotNull(), F.raise_error(complaint)))
+            error = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), value))
+            value = F.when(value.isNotNull(), F.coalesce(parse_number(value), error))
         numbers[name] = value.cast("double")
     return frame.withColumns(numbers)
 

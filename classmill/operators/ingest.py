@@ -5,7 +5,7 @@ A *parsed* table has one row per line: the line's own columns, the record's colu
 ``field_count`` or ``bad_value``. Parsing looks at one line at a time, so it works on streams too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,29 +13,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from classmill.functions.arrays import is_complete
+from classmill.functions.keys import digest
 from classmill.functions.text import (
-    count_fields,
     parse_integer,
-    parse_number,
     parse_numbers,
     parse_value,
     split_fields,
     without_return,
 )
-from classmill.operators.cleaning import UNKNOWN
-from classmill.operators.joins import join_lookup
-from classmill.sources.schemas import FILE_KEY, LABELED_FOLDER, LINES
+from classmill.operators.headers import file_headers, mark_headers
+from classmill.sources.lines import read_lines
+from classmill.sources.schemas import LABELED_FOLDER, LINES
 from classmill.sources.store import Store
 from classmill.sources.tables import spread
 
+_REJECTED_COLUMNS = [*LINES.names, "reason", "field_count"]
+
 
 @dataclass(frozen=True)
 class Load:
-    """The stored outcome of a load, with counts of lines read, accepted and left out."""
+    """The stored outcome of a load.
+
+    ``counts`` gives the ``lines`` read, and how many were ``accepted``, ``quarantined`` or
+    ``headers``. Loads of the same lines have the same ``digest``.
+    """
 
     records: DataFrame
     quarantine: DataFrame
     counts: dict[str, int]
+    digest: str
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """One kind of delivered files: the name of their line table, their separator and parser."""
+
+    table: str
+    separator: str
+    parse: Callable[[DataFrame], DataFrame]
+
+    def load(self, data_dir: str, store: Store) -> Load:
+        """Store a data folder's files of this kind as typed records and a quarantine."""
+        lines = read_lines(store.spark, data_dir, self.table)
+        return load_records(self.parse(spread(lines)), store)
+
+    def rejected(self, lines: DataFrame) -> DataFrame:
+        """The lines that a load leaves out, header copies included, with their ``reason``."""
+        # A filter would be pushed below the parsing and repeat it for each test; a generator stays.
+        if_rejected = F.when(F.isnotnull("reason"), F.array(F.struct(*_REJECTED_COLUMNS)))
+        return _name_headers(self.parse(spread(lines)).select(F.inline(if_rejected)), lines)
 
 
 def in_labeled_folder() -> Column:
@@ -50,15 +76,18 @@ def parse_records(
     label: str | None = None,
     is_valid: Column | None = None,
 ) -> DataFrame:
-    """Parse lines whose fields are the columns of ``schema``; a field must be empty or fit its type.
+    """Parse lines whose fields are the columns of ``schema``; each must be empty or fit its type.
 
     If ``label`` is given, lines outside the labeled folder lack that field. ``is_valid`` is a
     further test on the record's columns.
     """
-    width = F.lit(len(schema))
     fields = F.col("_fields")
-    cut = _with_text(lines).withColumn("_fields", split_fields(F.col("_text"), separator))
-    cut = cut.withColumn("field_count", F.array_size(fields))
+    cut = (
+        lines.withColumn("_text", without_return(F.col("line")))
+        .withColumn("_fields", split_fields(F.col("_text"), separator))
+        .withColumn("field_count", F.array_size(fields))
+    )
+    width = F.lit(len(schema))
     if label:
         padded = F.array_insert(fields, schema.names.index(label) + 1, "")
         cut = cut.withColumn("_fields", F.when(in_labeled_folder(), fields).otherwise(padded))
@@ -71,9 +100,8 @@ def parse_records(
         values[column.name] = parse_value(text, column.dataType)
         if not isinstance(column.dataType, StringType):
             fits &= F.isnotnull(column.name) | (text == "")
-    return cut.withColumns(values).select(
-        *LINES.names, *schema.names, "field_count", _reason(width, fits)
-    )
+    typed = cut.withColumns(values)
+    return typed.select(*LINES.names, *schema.names, "field_count", _reason(width, fits))
 
 
 def parse_vectors(lines: DataFrame, name: str, length: int, classes: int) -> DataFrame:
@@ -84,148 +112,68 @@ def parse_vectors(lines: DataFrame, name: str, length: int, classes: int) -> Dat
     labeled = in_labeled_folder()
     numbers = F.col("_numbers")
     first_field = F.regexp_extract("_text", '\\A"?+([^",]*+)', 1)
-    parsed = _with_text(lines).withColumn("_numbers", parse_numbers(F.col("_text")))
-    parsed = parsed.withColumns(
-        {
-            "label": F.when(labeled, parse_integer(first_field, "int")),
-            name: F.when(labeled, F.slice(numbers, 2, length)).otherwise(numbers),
-            "field_count": F.array_size(numbers),
-        }
-    )
+    values = {
+        "label": F.when(labeled, parse_integer(first_field, "int")),
+        name: F.when(labeled, F.slice(numbers, 2, length)).otherwise(numbers),
+        "field_count": F.array_size(numbers),
+    }
     has_label = F.get(numbers, 0).isNotNull() & F.col("label").between(0, classes - 1)
     fits = is_complete(F.col(name), length) & (~labeled | has_label)
-    width = labeled.cast("int") + length
-    return parsed.select(*LINES.names, "label", name, "field_count", _reason(width, fits))
+    return (
+        lines.withColumn("_text", without_return(F.col("line")))
+        .withColumn("_numbers", parse_numbers(F.col("_text")))
+        .withColumns(values)
+        .select(*LINES.names, *values, _reason(labeled.cast("int") + length, fits))
+    )
 
 
 def load_records(
     parsed: DataFrame, store: Store, partition_by: Sequence[str] = ("status", "folder")
 ) -> Load:
-    """Write the table ``records`` and the table ``quarantine``; header copies enter neither result.
+    """Write the tables ``records`` and ``quarantine``; header copies enter neither result.
 
     The lines are parsed once, by a write that divides them by ``status`` and ``folder``. Accepted
-    records are then read from their own folders, and only the rejected lines are looked at again.
+    records are then read from their own folders, and only rejected lines keep their text.
     """
-    accepted = F.col("reason").isNull()
-    stored = store.write(
-        "records",
-        with_status(parsed),
-        partition_by,
-        measure={"lines": F.count("*"), "accepted": F.count_if(accepted)},
-    )
-    rejected = name_headers(select_status(stored, "rejected"), stored.fillna("", ["folder"]))
-    quarantine = store.write(
-        "quarantine",
-        rejected.where(F.col("reason") != "header"),
-        measure={"quarantined": F.count("*")},
-    )
+    measure = {
+        "lines": F.count("*"),
+        "accepted": F.count_if(F.isnull("reason")),
+        "digest": digest(parsed.columns),
+    }
+    stored = store.write("records", with_status(parsed), partition_by, measure)
+    # A copy of a line shares its fate, so an accepted first line need not be compared with any.
+    rejected = _name_headers(select_status(stored, "rejected"), _with_folder(stored))
+    faulty = rejected.where(F.col("reason") != "header")
+    quarantine = store.write("quarantine", faulty, measure={"quarantined": F.count("*")})
+
     counts = store.figures("records") | store.figures("quarantine")
+    lines_digest = counts.pop("digest")
     counts["headers"] = counts["lines"] - counts["accepted"] - counts["quarantined"]
     records = select_status(stored, "accepted").drop("line", "field_count", "reason")
-    return Load(records, quarantine, counts)
+    return Load(records, quarantine, counts, lines_digest)
 
 
 def with_status(parsed: DataFrame) -> DataFrame:
     """Add ``status``, accepted or rejected, and keep the text of rejected lines only."""
-    rejected = F.col("reason").isNotNull()
-    return parsed.withColumns(
-        {
-            "status": F.when(rejected, "rejected").otherwise("accepted"),
-            "line": F.when(rejected, F.col("line")),
-        }
-    )
+    rejected = F.isnotnull("reason")
+    status = F.when(rejected, "rejected").otherwise("accepted")
+    return parsed.withColumns({"status": status, "line": F.when(rejected, F.col("line"))})
 
 
 def select_status(stored: DataFrame, status: str) -> DataFrame:
     """The stored lines of one status."""
-    # An empty folder name comes back from a partition path as null.
-    return stored.where(F.col("status") == status).drop("status").fillna("", ["folder"])
-
+    return _with_folder(stored.where(F.col("status") == status).drop("status"))
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that are not accepted, with ``field_count`` and ``reason``."""
-    # A filter would be pushed below the parsing and repeat it for each test; a generator is not.
-    line = F.struct(*LINES.names, "field_count", "reason")
-    return parsed.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(line))))
 
+def _with_folder(stored: DataFrame) -> DataFrame:
+    """An empty folder name comes back from a partition path as null."""
+    return stored.fillna("", ["folder"])
 
-def name_headers(rejected: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give the reason ``header`` to the rejected lines that equal their file's first line.
 
-    A copy of a line shares its fate, so only rejected lines have to be compared.
-    """
-    first_ids = lines.groupBy(*FILE_KEY).agg(F.min("line_id").alias("_header_id"))
-    headers = _first_lines(rejected).join(first_ids, [*FILE_KEY, "_header_id"], "left_semi")
-    marked = join_lookup(_with_text(rejected), headers, FILE_KEY)
-    reason = F.when(F.col("_text") == F.col("_header"), "header").otherwise(F.col("reason"))
-    return marked.select(*LINES.names, reason.alias("reason"), "field_count")
-
-
-def drop_header_lines(lines: DataFrame) -> DataFrame:
-    """Drop every line that equals its file's first line, wherever it stands."""
-    marked = join_lookup(_with_text(lines), _first_lines(lines), FILE_KEY)
-    return marked.where(F.col("_text") != F.col("_header")).select(*lines.columns)
-
-
-def audit_files(lines: DataFrame, separator: str) -> DataFrame:
-    """Per file: the header's width, and how many lines are header copies, data, or of odd width."""
-    headers = _first_lines(lines)
-    headers = headers.withColumn("header_fields", count_fields(F.col("_header"), separator))
-    fits = count_fields(F.col("_text"), separator) == F.col("header_fields")
-    kind = F.when(F.col("_text") == F.col("_header"), "header").when(fits, "even").otherwise("odd")
-    return (
-        join_lookup(_with_text(spread(lines)), headers, FILE_KEY)
-        .select(*FILE_KEY, "header_fields", kind.alias("kind"))
-        .groupBy(*FILE_KEY, "header_fields")
-        .agg(
-            F.count_if(F.col("kind") == "header").alias("header_lines"),
-            F.count_if(F.col("kind") != "header").alias("data_lines"),
-            F.count_if(F.col("kind") == "odd").alias("odd_lines"),
-        )
-    )
-
-
-def infer_types(lines: DataFrame, separator: str, width: int) -> DataFrame:
-    """Per field position: how its values are spelled, and the narrowest type that holds them all.
-
-    All data lines of the given width count. Empty fields turn an integer column into doubles.
-    """
-    fields = F.col("_fields")
-    cut = _with_text(spread(drop_header_lines(lines)))
-    cut = cut.select(split_fields(F.col("_text"), separator).alias("_fields"))
-    cells = cut.select(F.posexplode(F.when(F.size(fields) == width, fields)).alias("position", "cell"))
-    cell = F.col("cell")
-    kind = (
-        F.when(cell == "", "empties")
-        .when(cell == UNKNOWN, "unknowns")
-        .when(parse_integer(cell).isNotNull(), "integers")
-        .when(parse_number(cell).isNotNull(), "decimals")
-        .otherwise("texts")
-    )
-    kinds = ["empties", "unknowns", "integers", "decimals", "texts"]
-    tally = cells.groupBy("position", kind.alias("kind")).count()
-    positions = lines.sparkSession.range(width).select(F.col("id").cast("int").alias("position"))
-    counts = tally.unionByName(positions, allowMissingColumns=True).groupBy("position").agg(
-        *(F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(k) for k in kinds)
-    )
-    return counts.withColumn(
-        "inferred_type",
-        F.when(F.col("unknowns") + F.col("texts") > 0, "string")
-        .when(F.col("decimals") + F.col("empties") > 0, "double")
-        .otherwise("bigint"),
-    )
-
-
-def _with_text(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_text", without_return(F.col("line")))
-
-
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's line with the lowest id, as ``_header_id`` and ``_header``."""
-    return lines.groupBy(*FILE_KEY).agg(
-        F.min("line_id").alias("_header_id"),
-        without_return(F.min_by("line", "line_id")).alias("_header"),
-    )
+def _name_headers(rejected: DataFrame, lines: DataFrame) -> DataFrame:
+    reason = F.when(F.col("is_header"), "header").otherwise(F.col("reason"))
+    marked = mark_headers(rejected.select(*_REJECTED_COLUMNS), file_headers(lines))
+    return marked.withColumn("reason", reason).select(*_REJECTED_COLUMNS)
 
 
 def _reason(width: Column, fits: Column) -> Column:

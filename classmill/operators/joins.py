@@ -1,53 +1,87 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql import types as T
 
-from classmill.session import checkpoint
+from classmill.functions.arrays import constant_array
+from classmill.session import checkpoint_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.classmill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
-_HOT_KEYS = 1_000
-_SALTS = 256
 
+_MOST_HOT_KEYS = 1_000
+_SALTS_PER_TASK = 4
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], occurrences: str | None = None
-) -> DataFrame:
-    """Left-join ``rows`` with a table that has at most one row per key.
 
-    The lookup is computed once and measured. Up to ``spark.classmill.broadcastBytes`` it is
-    broadcast, and the rows do not move. Beyond that both sides are shuffled, with the thousand
-    most frequent keys salted over many tasks; any other key holds under a thousandth of the rows.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of a table's most frequent keys, and into how many salts each is to be divided.
 
-    ``occurrences`` names a column of the lookup that already counts each key's rows, which saves
-    counting them again. It is left out of the result.
+    A key gets salts in proportion to its rows, so that one salt is about a quarter of a task's
+    share. All hot keys together have at most four salts per task and one more each.
     """
-    keys = list(keys)
-    lookup = checkpoint(lookup)
-    values = lookup.drop(occurrences) if occurrences else lookup
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    if _size_in_bytes(values) <= int(limit):
-        return rows.join(F.broadcast(values), keys, "left")
-
-    counts = lookup if occurrences else rows.groupBy(*keys).count()
-    frequent = counts.orderBy(F.desc(occurrences or "count")).limit(_HOT_KEYS)
-    hot = F.broadcast(checkpoint(frequent.select(F.xxhash64(*keys).alias("_hot")).distinct()))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        salts = F.when(F.col("_hot").isNull(), 1).otherwise(_SALTS)
-        marked = side.join(hot, F.xxhash64(*keys) == F.col("_hot"), "left")
-        return marked.withColumn("_salts", salts).drop("_hot")
-
-    # Copies of a row differ only in the partition they come from, so that is the salt.
-    salted = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    copies = with_salts(values).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt", "_salts")
+
+    hashes: list[int]
+    salts: list[int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """One pass over the key columns, in which each task sends a sketch of fixed size."""
+        frequent = F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS})")
+        total, top = rows.select(F.xxhash64(*keys).alias("key")).agg(F.count("*"), frequent).first()
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = {key: math.ceil(_SALTS_PER_TASK * tasks * count / total) for key, count in top}
+        hashes = [key for key in salts if salts[key] > 1]
+        return cls(hashes, [salts[key] for key in hashes])
+
+    def own_salt(self, keys: Sequence[str], spread_by: Column) -> Column:
+        """The salt of a row of the skewed table, chosen by the whole number ``spread_by``."""
+        return F.pmod(spread_by, self._salts_of(keys)).cast("int")
+
+    def every_salt(self, keys: Sequence[str]) -> Column:
+        """Repeats a row of the other table once for each salt of its key."""
+        return F.explode(F.sequence(F.lit(0), self._salts_of(keys) - 1))
+
+    def _salts_of(self, keys: Sequence[str]) -> Column:
+        place = F.array_position(constant_array(self.hashes, "bigint"), F.xxhash64(*keys))
+        return F.get(constant_array([1, *self.salts], "int"), place.cast("int"))
+
+
+class Lookup:
+    """A table with at most one row per key, computed once and measured, to be joined to any rows.
+
+    Up to ``spark.classmill.broadcastBytes`` it is broadcast, and the rows do not move. Beyond that
+    both sides are shuffled, with the rows' hot keys salted over many tasks.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.table, self.size = checkpoint_and_measure(table, F.sum(_row_bytes(table.schema)))
+
+    def join(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+        """Add the lookup's columns to each row; they are null for a key that it lacks.
+
+        If the rows are costly to compute, hot keys can be sought in a plainer table ``keys_like``.
+        """
+        keys = self.keys
+        for key in keys:
+            if rows.schema[key].dataType != self.table.schema[key].dataType:
+                raise TypeError(f"the key {key} must have the same type on both sides")
+        limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+        if self.size <= int(limit):
+            return rows.join(F.broadcast(self.table), keys, "left")
+
+        hot = HotKeys.find(rows if keys_like is None else keys_like, keys)
+        # Copies of a row differ only in the partition that they come from, so that is the salt.
+        salted = rows.withColumn("_salt", hot.own_salt(keys, F.spark_partition_id()))
+        copies = self.table.withColumn("_salt", hot.every_salt(keys))
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
 def align_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -55,20 +89,21 @@ def align_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     A DataFrame has no row order to zip by. A key that only one side has is an error.
     """
-    paired = left.withColumn("_left", F.lit(True)).join(
-        right.withColumn("_right", F.lit(True)), key, "full"
-    )
+    left, right = left.withColumn("_left", F.lit(True)), right.withColumn("_right", F.lit(True))
     complaint = F.format_string(f"only one of the tables has {key} %s", key)
-    checked = F.when(F.col("_left") & F.col("_right"), True).otherwise(F.raise_error(complaint))
-    return paired.where(checked).drop("_left", "_right")
-
-
-def _size_in_bytes(frame: DataFrame) -> int:
-    """The size of a table's rows in memory: a word per column, plus values of varying length."""
-    size = F.lit(8 * (len(frame.columns) + 1)).cast("bigint")
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
+    is_paired = F.when(F.col("_left") & F.col("_right"), True).otherwise(F.raise_error(complaint))
+    return left.join(right, key, "full").where(is_paired).drop("_left", "_right")
+
+
+def _row_bytes(schema: T.StructType) -> Column:
+    """The size of a row in memory: a word per column, plus the values of varying length."""
+    size = F.lit(8 * (len(schema) + 1)).cast("bigint")
+    for field in schema:
+        kind = field.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            size += 8 * F.zeroifnull(F.array_size(field.name)) + 16
+        elif not isinstance(kind, T.AtomicType):
             raise TypeError(f"cannot measure the nested lookup column {field.name}")
-    return frame.agg(F.sum(size)).first()[0] or 0
+    return size

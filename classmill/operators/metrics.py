@@ -5,18 +5,16 @@ A ratio whose divisor is 0 is null. In particular an AUC is null where a class i
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.arrays import constant_array
-from classmill.operators.ordering import running_totals
-
 # Probabilities are kept this far from 0 and 1 in a loss, so that it stays finite.
 PROBABILITY_CLIP = 1e-7
 
 # The (label, prediction) of each cell of a two-class confusion table.
-_CELLS = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
+CELLS = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
 
 
 @dataclass(frozen=True)
@@ -28,6 +26,11 @@ class Confusion:
     tn: int = 0
     fn: int = 0
 
+    @classmethod
+    def count(cls, scored: DataFrame) -> Self:
+        """Count all rows of a table, in one pass."""
+        return cls(*scored.agg(*confusion_counts()).first())
+
     @property
     def positives(self) -> int:
         return self.tp + self.fn
@@ -52,13 +55,22 @@ class Confusion:
         return (self.tp / self.positives + self.tn / self.negatives) / 2
 
 
-def confusion_counts(prediction: str = "prediction") -> list[Column]:
-    """The aggregates ``tp, fp, tn, fn``. A row without label or prediction counts in none."""
+def confusion_counts(prediction: str = "prediction", weight: str | None = None) -> list[Column]:
+    """The aggregates ``tp, fp, tn, fn``. A row without label or prediction counts in none.
+
+    In a table that is already counted, the column ``weight`` says how many rows each stands for.
+    """
     truth, answer = F.col("label"), F.col(prediction)
-    return [
-        F.count_if((truth == label) & (answer == predicted)).alias(name)
-        for name, (label, predicted) in _CELLS.items()
-    ]
+    counts = []
+    for name, (label, predicted) in CELLS.items():
+        in_cell = (truth == label) & (answer == predicted)
+        counts.append((sum_if(in_cell, weight) if weight else F.count_if(in_cell)).alias(name))
+    return counts
+
+
+def sum_if(condition: Column, amount: str) -> Column:
+    """The aggregate sum of a column over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
 
 
 def accuracy(tp: Column, fp: Column, tn: Column, fn: Column) -> Column:
@@ -73,7 +85,7 @@ def hard_auc(tp: Column, fp: Column, tn: Column, fn: Column) -> Column:
 
 def with_rates(counts: DataFrame) -> DataFrame:
     """Add ``accuracy`` and ``auc`` to a table of confusion counts."""
-    cells = [F.col(name) for name in _CELLS]
+    cells = [F.col(name) for name in CELLS]
     return counts.withColumns({"accuracy": accuracy(*cells), "auc": hard_auc(*cells)})
 
 
@@ -109,111 +121,3 @@ def cross_entropy() -> Column:
 def loss_and_accuracy() -> list[Column]:
     """The aggregates ``loss`` and ``accuracy`` over the rows that have a probability."""
     return [F.avg(cross_entropy()).alias("loss"), F.avg(is_correct().cast("int")).alias("accuracy")]
-
-
-def roc_curve(scored: DataFrame, group_by: Sequence[str], score: str) -> DataFrame:
-    """The exact ROC and precision curve: one point per distinct score, the highest first."""
-    counts = _class_counts(scored, group_by, score).withColumn("points", F.lit(1))
-    curve = running_totals(counts, group_by, [F.desc(score)], ["points", "positives", "negatives"])
-    tp, fp = F.col("running_positives"), F.col("running_negatives")
-    return curve.select(
-        *group_by,
-        F.col("running_points").alias("point"),
-        score,
-        tp.alias("tp"),
-        fp.alias("fp"),
-        F.try_divide(tp, "total_positives").alias("true_positive_rate"),
-        F.try_divide(fp, "total_negatives").alias("false_positive_rate"),
-        F.try_divide(tp, tp + fp).alias("precision"),
-    )
-
-
-def ranking_auc(scored: DataFrame, group_by: Sequence[str], score: str) -> DataFrame:
-    """``positives, negatives, auc``: the exact share of pairs that the score orders rightly.
-
-    A tie counts half. No pair is formed: each distinct score adds its positives times the
-    negatives below it.
-    """
-    counts = running_totals(_class_counts(scored, group_by, score), group_by, [score], ["negatives"])
-    return counts.groupBy(*group_by).agg(
-        F.sum("positives").alias("positives"),
-        F.sum("negatives").alias("negatives"),
-        _share_of_pairs_won().alias("auc"),
-    )
-
-
-def approximate_auc(
-    scored: DataFrame, group_by: Sequence[str], score: str, quantiles: int = 1_000
-) -> DataFrame:
-    """``positives, negatives, auc`` in one pass, with an AUC error of at most ``1.2 / quantiles``.
-
-    Each class is reduced to evenly spaced quantiles by a mergeable sketch, and the AUC is taken
-    between those. A class's distribution moves by at most half a step plus the sketch's tenth of
-    one, however the scores cluster or tie, and the AUC by at most both classes' moves together.
-    """
-    steps = constant_array(((step + 0.5) / quantiles for step in range(quantiles)), "double")
-    sketches = scored.groupBy(*group_by, "label").agg(
-        F.count("*").alias("class_rows"),
-        F.percentile_approx(score, steps, 10 * quantiles).alias("quantiles"),
-    )
-    points = sketches.select(*group_by, "label", "class_rows", F.explode("quantiles").alias(score))
-    sizes = [
-        F.max(F.when(F.col("label") == label, F.col("class_rows")).otherwise(0)).alias(name)
-        for label, name in ((1, "positive_rows"), (0, "negative_rows"))
-    ]
-    counts = _class_counts(points, group_by, score, *sizes).withColumn(
-        "running_negatives", F.sum("negatives").over(Window.partitionBy(*group_by).orderBy(score))
-    )
-    return counts.groupBy(*group_by).agg(
-        F.max("positive_rows").alias("positives"),
-        F.max("negative_rows").alias("negatives"),
-        _share_of_pairs_won().alias("auc"),
-    )
-
-
-def threshold_sweep(scored: DataFrame, group_by: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Confusion counts and rates per group if class 1 needs a probability above each percentage.
-
-    Rows are first counted by how many thresholds they exceed; only those counts are repeated for
-    each threshold.
-    """
-    percents = sorted(percents)
-    probability = F.col("probability")
-    exceeded = sum((probability > percent / 100).cast("int") for percent in percents)
-    counts = scored.groupBy(*group_by, "label", exceeded.alias("exceeded")).count()
-    cells = counts.select(
-        "*", F.posexplode(constant_array(percents, "int")).alias("step", "threshold_percent")
-    ).withColumn("prediction", (F.col("exceeded") > F.col("step")).cast("int"))
-    table = cells.groupBy(*group_by, "threshold_percent").agg(*weighted_confusion_counts("count"))
-    tp, fp, tn, fn = map(F.col, _CELLS)
-    return table.withColumns(
-        {
-            "accuracy": accuracy(tp, fp, tn, fn),
-            "precision": F.try_divide(tp, tp + fp),
-            "recall": F.try_divide(tp, tp + fn),
-        }
-    )
-
-
-def weighted_confusion_counts(weight: str) -> list[Column]:
-    """``confusion_counts`` for a table in which each row stands for ``weight`` rows."""
-    truth, answer = F.col("label"), F.col("prediction")
-    return [
-        F.sum(F.when((truth == label) & (answer == predicted), F.col(weight)).otherwise(0)).alias(name)
-        for name, (label, predicted) in _CELLS.items()
-    ]
-
-
-def _class_counts(scored: DataFrame, group_by: Sequence[str], score: str, *more: Column) -> DataFrame:
-    return scored.groupBy(*group_by, score).agg(
-        F.count_if(F.col("label") == 1).alias("positives"),
-        F.count_if(F.col("label") == 0).alias("negatives"),
-        *more,
-    )
-
-
-def _share_of_pairs_won() -> Column:
-    """Over class counts per distinct score. Doubles, since pair counts outgrow 64 bits."""
-    beaten = F.col("running_negatives") - F.col("negatives") / 2
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(F.col("positives") * beaten), pairs)

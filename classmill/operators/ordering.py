@@ -2,7 +2,7 @@
 
 A plain window sends each group through one task. Here the rows are range-partitioned into
 *slices* of about equal size, so a large group spans many of them. Each slice is worked on alone
-and then corrected by what the slices before it hold, which takes a few numbers per slice.
+and then corrected by what the other slices hold, which takes a few numbers per slice.
 """
 
 from collections import Counter
@@ -11,10 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classmill.session import checkpoint
+from classmill.session import checkpoint_and_measure
 from classmill.sources.tables import collect_bounded, small_frame
 
 _SLICE, _PLACE, _GROUP = "_slice", "_place", "_group"
+
+# ``monotonically_increasing_id`` holds a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 _MOST_RUNS = 1_000_000
 _RANGE_BITS = 12
@@ -27,13 +29,12 @@ def number_rows(
 
     Meant for a few large groups, or none. ``order_by`` must tell a group's rows apart.
     """
-    rows = _sorted_slices(frame, [*group_by, *order_by])
+    rows = _Slices(frame, [*group_by, *order_by]).rows
     runs = rows.groupBy(_SLICE, *group_by).agg(F.min(_PLACE), F.count("*"))
+    runs = collect_bounded(runs, _MOST_RUNS, "groups and slices to number")
     numbered = Counter()
     shifts = []
-    for slice_id, *group, first_place, size in sorted(
-        collect_bounded(runs, _MOST_RUNS, "groups and slices to number"), key=lambda run: run[0]
-    ):
+    for slice_id, *group, first_place, size in sorted(runs, key=lambda run: run[_SLICE]):
         shifts.append((slice_id, *group, numbered[tuple(group)] - first_place))
         numbered[tuple(group)] += size
     schema = f"{rows.select(_SLICE, *group_by).schema.toDDL()}, _shift bigint"
@@ -51,12 +52,12 @@ def running_totals(
     order_by: Sequence[Column | str],
     amounts: Sequence[str],
 ) -> DataFrame:
-    """Add ``running_<amount>``, the group's sum up to and including the row, and ``total_<amount>``.
+    """Add ``running_<amount>``, the group's sum up to and with the row, and ``total_<amount>``.
 
     ``order_by`` must tell a group's rows apart, so aggregate equal rows first.
     """
-    rows = _sorted_slices(frame, [*group_by, *order_by])
-    rows = _add_other_slices(rows, rows, group_by, {name: F.col(name) for name in amounts})
+    slices = _Slices(frame, [*group_by, *order_by])
+    rows = slices.with_others(slices.rows, group_by, {name: F.col(name) for name in amounts})
     ordered = Window.partitionBy(_SLICE, *group_by).orderBy(*order_by)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -76,19 +77,15 @@ def rank_in_groups(
     ``totals`` names whole-number expressions to add up over each group.
     """
     tagged = frame.withColumn("_origin", F.spark_partition_id())
-    slices = _sorted_slices(tagged, [*group_by, value, "_origin"])
-    rows = _add_other_slices(slices, slices, group_by, {"group": F.lit(1), **totals})
-    rows = _add_other_slices(rows, slices, [*group_by, value], {"ties": F.lit(1)})
+    slices = _Slices(tagged, [*group_by, value, "_origin"])
+    rows = slices.with_others(slices.rows, group_by, {"group": F.lit(1), **totals})
+    rows = slices.with_others(rows, [*group_by, value], {"ties": F.lit(1)})
     ordered = Window.partitionBy(_SLICE, *group_by).orderBy(value)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.select(
-        *frame.columns,
-        (F.rank().over(ordered) + F.col("_before_group") - F.col("_before_ties")).alias("rank"),
-        *(
-            (F.sum(amount).over(whole) + F.col(f"_outside_{name}")).alias(name)
-            for name, amount in totals.items()
-        ),
-    )
+    added = {"rank": F.rank().over(ordered) + F.col("_before_group") - F.col("_before_ties")}
+    for name, amount in totals.items():
+        added[name] = F.sum(amount).over(whole) + F.col(f"_outside_{name}")
+    return rows.withColumns(added).select(*frame.columns, *added)
 
 
 def order_statistic(frame: DataFrame, key: str, place_among: Callable[[int], int]) -> int | None:
@@ -139,47 +136,52 @@ def top_per_group(
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _sorted_slices(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """The rows with their slice and their place in it.
+class _Slices:
+    """A table in sorted slices; each row knows its slice and its place in it.
 
-    Range bounds come from a sample, so the result is checkpointed: every later use, and every
+    Range bounds come from a sample, so the rows are checkpointed: every later use, and every
     retry, must see the same slices.
     """
-    ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
-    return checkpoint(ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
+
+    def __init__(self, frame: DataFrame, keys: Sequence[Column | str]):
+        place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+        ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        placed = ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
+        self.rows, self._last_slice = checkpoint_and_measure(placed, F.max(_SLICE))
+
+    def with_others(
+        self, rows: DataFrame, group_by: Sequence[str], amounts: Mapping[str, Column]
+    ) -> DataFrame:
+        """Add a group's sums in earlier and in all other slices: ``_before_*`` and ``_outside_*``.
+
+        A group that spans slices opens at least one of them. So at most one group per slice needs
+        a correction, and both broadcasts hold at most two rows per slice, whatever the data.
+        """
+        names = [f"_{kind}_{name}" for name in amounts for kind in ("before", "outside")]
+        if not self._last_slice:
+            return rows.withColumns(dict.fromkeys(names, F.lit(0).cast("bigint")))
+
+        grouped = _with_group(self.rows, group_by)
+        openers = grouped.where(F.col(_PLACE) == 0).select(_GROUP)
+        sums = (
+            grouped.join(F.broadcast(openers), _GROUP, "left_semi")
+            .groupBy(_GROUP, _SLICE)
+            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        )
+        group = Window.partitionBy(_GROUP)
+        others = {}
+        for name in amounts:
+            others[f"_before_{name}"] = F.sum(name).over(group.orderBy(_SLICE)) - F.col(name)
+            others[f"_outside_{name}"] = F.sum(name).over(group) - F.col(name)
+        corrections = sums.withColumns(others).drop(*amounts)
+        return (
+            _with_group(rows, group_by)
+            .join(F.broadcast(corrections), [_GROUP, _SLICE], "left")
+            .drop(_GROUP)
+            .fillna(0, names)
+        )
 
 
 def _with_group(frame: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Add the group as one struct, under which null keys match and no keys make one group."""
     return frame.withColumn(_GROUP, F.struct(*group_by) if group_by else F.col(_SLICE) * 0)
-
-
-def _add_other_slices(
-    rows: DataFrame, slices: DataFrame, group_by: Sequence[str], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Add ``_before_<amount>`` and ``_outside_<amount>``: the group's sum in earlier, and in all
-    other, slices.
-
-    A group that spans slices opens at least one of them. So at most one group per slice needs a
-    correction, and both broadcasts hold at most two rows per slice, whatever the data.
-    """
-    slices = _with_group(slices, group_by)
-    openers = slices.where(F.col(_PLACE) == 0).select(_GROUP)
-    sums = (
-        slices.join(F.broadcast(openers), _GROUP, "left_semi")
-        .groupBy(_GROUP, _SLICE)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    )
-    group = Window.partitionBy(_GROUP)
-    others = {}
-    for name in amounts:
-        others[f"_before_{name}"] = F.sum(name).over(group.orderBy(_SLICE)) - F.col(name)
-        others[f"_outside_{name}"] = F.sum(name).over(group) - F.col(name)
-    corrections = sums.withColumns(others).drop(*amounts)
-    return (
-        _with_group(rows, group_by)
-        .join(F.broadcast(corrections), [_GROUP, _SLICE], "left")
-        .drop(_GROUP)
-        .fillna(0, list(others))
-    )

@@ -5,6 +5,7 @@ The fitted statistics become constants in the plan, so scoring needs no join and
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ class MeanImputer:
     means: dict[str, float]
 
     @classmethod
-    def fit(cls, frame: DataFrame, names: Sequence[str]) -> "MeanImputer":
+    def fit(cls, frame: DataFrame, names: Sequence[str]) -> Self:
         values = frame.select(*(finite(name).alias(name) for name in names))
         return cls.from_moments(column_moments(values, names))
 
     @classmethod
-    def from_moments(cls, moments: Mapping[str, Moments]) -> "MeanImputer":
+    def from_moments(cls, moments: Mapping[str, Moments]) -> Self:
         for name, summary in moments.items():
             if not summary.present:
                 raise ValueError(f"cannot impute {name}: no {name} is present in any row")
@@ -48,18 +49,20 @@ class StandardScaler:
     deviations: dict[str, float]
 
     @classmethod
-    def fit(cls, frame: DataFrame, names: Sequence[str]) -> "StandardScaler":
+    def fit(cls, frame: DataFrame, names: Sequence[str]) -> Self:
         return cls.from_moments(column_moments(frame, names))
 
     @classmethod
-    def from_moments(cls, moments: Mapping[str, Moments]) -> "StandardScaler":
+    def from_moments(cls, moments: Mapping[str, Moments]) -> Self:
         return cls(
             {name: summary.mean for name, summary in moments.items()},
             {name: summary.deviation for name, summary in moments.items()},
         )
 
     def columns(self) -> dict[str, Column]:
-        return {name: _rescale(name, mean, self.deviations[name]) for name, mean in self.means.items()}
+        return {
+            name: _rescale(name, mean, self.deviations[name]) for name, mean in self.means.items()
+        }
 
     def transform(self, frame: DataFrame) -> DataFrame:
         return frame.withColumns(self.columns())
@@ -76,7 +79,7 @@ class MinMaxScaler:
     maximums: dict[str, float | None]
 
     @classmethod
-    def fit(cls, frame: DataFrame, names: Sequence[str]) -> "MinMaxScaler":
+    def fit(cls, frame: DataFrame, names: Sequence[str]) -> Self:
         lows, highs = frame.agg(F.struct(*map(F.min, names)), F.struct(*map(F.max, names))).first()
         return cls(dict(zip(names, lows, strict=True)), dict(zip(names, highs, strict=True)))
 
@@ -93,4 +96,4 @@ class MinMaxScaler:
 def _rescale(name: str, origin: float | None, unit: float) -> Column:
     if not unit:
         return F.lit(0.0)
-    return F.coalesce((F.col(name) - float(origin)) / float(unit), F.lit(0.0))
+    return F.zeroifnull((F.col(name) - float(origin)) / float(unit))

@@ -79,7 +79,8 @@ def split_counts(frame: DataFrame, *within: str) -> DataFrame:
     """``row_count`` per split and further columns, as text, with subtotals named ``all``."""
     keys = ["split", *within]
     # Counting first keeps the rollup from copying every input row once per level.
-    totals = frame.groupBy(*keys).count().rollup(*keys).agg(
+    counts = frame.groupBy(*keys).count()
+    totals = counts.rollup(*keys).agg(
         *(F.grouping(key).alias(f"_all_{key}") for key in keys), F.sum("count").alias("row_count")
     )
     names = [

@@ -1,9 +1,9 @@
 """Column statistics. Each function takes all of its figures in one pass over the table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,11 +28,11 @@ class Moments:
         """The sample standard deviation; 0 for fewer than two values."""
         return math.sqrt(self.squares / (self.present - 1)) if self.present > 1 else 0.0
 
-    def imputed(self) -> "Moments":
+    def imputed(self) -> Self:
         """The moments once every missing value is the mean, which adds nothing to the squares."""
         return replace(self, present=self.rows)
 
-    def merge(self, other: "Moments") -> "Moments":
+    def merge(self, other: Self) -> Self:
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         count = self.present + other.present
         gap = other.mean - self.mean
@@ -53,51 +53,45 @@ def moments_by(frame: DataFrame, key: str, names: Sequence[str]) -> dict[Any, di
     return {value: _to_moments(names, *figures) for value, *figures in rows}
 
 
-def _moment_aggregates(names: Sequence[str]) -> list[Column]:
-    aggregates = (F.count, F.avg, F.var_pop, F.min, F.max)
-    columns = map(F.col, names)
-    return [F.count("*"), *(F.struct(*(take(column) for take in aggregates)) for column in columns)]
-
+def per_column(
+    frame: DataFrame, names: Sequence[str], figures: Callable[[str], Mapping[str, Column]]
+) -> DataFrame:
+    """One row per name: ``column_name`` and the aggregates that ``figures(name)`` lists.
 
-def _to_moments(names: Sequence[str], rows: int, *columns: Row) -> dict[str, Moments]:
-    moments = {}
-    for name, (count, mean, variance, minimum, maximum) in zip(names, columns, strict=True):
-        if minimum == maximum:
-            # A constant is stated exactly; its computed mean may be off in the last digit.
-            mean, variance = minimum or 0.0, 0.0
-        moments[name] = Moments(rows, count, float(mean), variance * count)
-    return moments
+    The aggregates are taken side by side and only then turned into rows, so the table itself is
+    not unpivoted. Works on streams too.
+    """
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            *(aggregate.alias(figure) for figure, aggregate in figures(name).items()),
+        )
+        for name in names
+    ]
+    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def table_shape(frame: DataFrame) -> DataFrame:
     """One row: ``row_count`` and ``column_count``."""
-    return frame.agg(
-        F.count("*").alias("row_count"), F.lit(len(frame.columns)).alias("column_count")
-    )
+    column_count = F.lit(len(frame.columns))
+    return frame.agg(F.count("*").alias("row_count"), column_count.alias("column_count"))
 
 
 def profile_columns(frame: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """Per column: the table's shape, the values present and, if listed as numeric, their sum and mean."""
-    profiles = []
-    for field in frame.schema:
-        value = present(field.name, field.dataType)
-        total = F.sum(value.cast("double")) if field.name in numeric else F.lit(None).cast("double")
-        profiles.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.count(value).alias("present"),
-                total.alias("total"),
-            )
-        )
-    figures = frame.agg(F.count("*").alias("row_count"), F.array(*profiles).alias("profiles"))
-    return figures.select("row_count", F.inline("profiles")).select(
-        "column_name",
-        "row_count",
-        F.lit(len(frame.columns)).alias("column_count"),
-        "present",
-        "total",
-        F.try_divide("total", "present").alias("mean"),
-    )
+    """Per column: the table's shape, the values present and, if ``numeric``, their sum and mean."""
+
+    def profile(name: str) -> dict[str, Column]:
+        value = present(name, frame.schema[name].dataType)
+        total = F.sum(value.cast("double")) if name in numeric else F.lit(None).cast("double")
+        return {
+            "row_count": F.count("*"),
+            "column_count": F.lit(len(frame.columns)),
+            "present": F.count(value),
+            "total": total,
+        }
+
+    profiles = per_column(frame, frame.columns, profile)
+    return profiles.withColumn("mean", F.try_divide("total", "present"))
 
 
 def estimate_distinct(frame: DataFrame, names: Sequence[str], precision: int = 14) -> DataFrame:
@@ -106,20 +100,51 @@ def estimate_distinct(frame: DataFrame, names: Sequence[str], precision: int = 1
     Each task sends one HyperLogLog sketch of ``2 ** precision`` registers per column and no
     values. The default's standard error is 0.8%, and small counts are exact.
     """
-    estimates = [
-        F.struct(
-            F.lit(name).alias("field"),
-            F.count(non_empty(name)).alias("present"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(non_empty(name), precision)).alias(
-                "distinct_estimate"
-            ),
+
+    def estimate(name: str) -> dict[str, Column]:
+        sketch = F.hll_sketch_agg(non_empty(name), precision)
+        return {
+            "present": F.count(non_empty(name)),
+            "distinct_estimate": F.hll_sketch_estimate(sketch),
+        }
+
+    return per_column(frame, names, estimate)
+
+
+def position_statistics(frame: DataFrame, vectors: str, width: int) -> DataFrame:
+    """``position, rows, nonzero, mean, deviation, minimum, maximum`` of a numeric array column.
+
+    The deviation is the sample's, and exactly 0 at a position that never varies.
+    """
+    # One array of nulls counts in no figure, but gives each position a row even in an empty table.
+    nulls = F.array_repeat(F.lit(None), width).cast(frame.schema[vectors].dataType)
+    arrays = frame.select(vectors).union(frame.sparkSession.range(1, numPartitions=1).select(nulls))
+    value = F.col("value")
+    deviation = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_samp(value))
+    return (
+        arrays.select(F.posexplode(vectors).alias("position", "value"))
+        .groupBy("position")
+        .agg(
+            F.count(value).alias("rows"),
+            F.count_if(value != 0).alias("nonzero"),
+            F.avg(value).alias("mean"),
+            deviation.alias("deviation"),
+            F.min(value).alias("minimum"),
+            F.max(value).alias("maximum"),
         )
-        for name in names
-    ]
-    return frame.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    )
+
+
+def _moment_aggregates(names: Sequence[str]) -> list[Column]:
+    summary = "struct(count(`{0}`), avg(`{0}`), var_pop(`{0}`), min(`{0}`), max(`{0}`))"
+    return [F.count("*"), *(F.expr(summary.format(name)) for name in names)]
 
 
-def fingerprint(frame: DataFrame) -> str:
-    """A short digest of a table's rows, in any order, to tell whether saved progress is for them."""
-    rows, digest = frame.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
-    return f"{rows}:{digest}"
+def _to_moments(names: Sequence[str], rows: int, *columns: Row) -> dict[str, Moments]:
+    moments = {}
+    for name, (count, mean, variance, minimum, maximum) in zip(names, columns, strict=True):
+        if minimum == maximum:
+            # A constant is stated exactly; its computed mean may be off in the last digit.
+            mean, variance = minimum or 0.0, 0.0
+        moments[name] = Moments(rows, count, float(mean), variance * count)
+    return moments

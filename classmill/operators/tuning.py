@@ -1,14 +1,14 @@
 """Lists of trial settings, and the choice of the best trial."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import product
-from typing import Any
+from typing import Any, Literal, Self, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MODES = ("default", "sweep", "grid")
+Mode = Literal["default", "sweep", "grid"]
 
 
 @dataclass(frozen=True)
@@ -32,17 +32,47 @@ def grid(base, **values: Sequence) -> list[Trial]:
     ]
 
 
-def check_mode(mode: str) -> None:
-    """Refuse a mode that no job knows."""
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
+@dataclass(frozen=True)
+class TrialPlan:
+    """The trials that a job reports, and the one that it goes on with; None means the best."""
+
+    reported: Sequence[Trial]
+    kept: Trial | None
+
+    @classmethod
+    def for_mode(
+        cls, mode: Mode, default: Trial, sweeps: Sequence[Trial], combinations: Sequence[Trial]
+    ) -> Self:
+        """A sweep only informs, so it keeps the default model. A grid search replaces it."""
+        if mode not in get_args(Mode):
+            raise ValueError(f"mode must be one of {', '.join(get_args(Mode))}, not {mode!r}")
+        if mode == "grid":
+            return cls(combinations, None)
+        return cls(sweeps if mode == "sweep" else [default], default)
+
+    @property
+    def fitted(self) -> list[Trial]:
+        """All trials that need a model: the reported ones, then the kept one if it is another."""
+        is_extra = self.kept is not None and self.kept not in self.reported
+        return [*self.reported, self.kept] if is_extra else list(self.reported)
+
+    def choose(self, metrics: Sequence[float | None], tolerance: float = 0.0) -> int:
+        """The position among ``fitted`` of the model to go on with, given each one's metric."""
+        return self.fitted.index(self.kept) if self.kept else best_position(metrics, tolerance)
+
+    def describe(self) -> list[dict]:
+        """For each of ``fitted``: its ``trial`` number from 1, ``parameter`` and settings."""
+        return [
+            {"trial": number, "parameter": trial.parameter, **asdict(trial.settings)}
+            for number, trial in enumerate(self.fitted, start=1)
+        ]
 
 
 def best_position(metrics: Sequence[float | None], tolerance: float = 0.0) -> int:
-    """The earliest position whose metric is within ``tolerance`` of the highest; 0 if none has one."""
+    """The earliest position whose metric is within ``tolerance`` of the highest; 0 without any."""
     known = {position: metric for position, metric in enumerate(metrics) if metric is not None}
     highest = max(known.values(), default=0.0)
-    return next((position for position, metric in known.items() if highest - metric <= tolerance), 0)
+    return next((position for position in known if highest - known[position] <= tolerance), 0)
 
 
 def best_trial(trials: DataFrame, metric: str) -> DataFrame:

@@ -1,75 +1,67 @@
 """Checks across all three data sets, to be run before anything is trained."""
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classmill.operators.ingest import audit_files, name_headers, rejected_lines
+from classmill.operators.headers import audit_files
 from classmill.operators.splits import split_by_key, split_counts
-from classmill.operators.statistics import estimate_distinct
-from classmill.plans.digits.images import labeled_images, parse_digit_lines
-from classmill.plans.pages.cleaning import CATEGORY, parse_page_lines, read_clean_pages
+from classmill.operators.statistics import estimate_distinct, table_shape
+from classmill.plans.digits.images import DIGIT_FILES, labeled_images
+from classmill.plans.pages.cleaning import CATEGORY, PAGE_FILES, read_clean_pages
 from classmill.plans.passengers.model import read_labeled
-from classmill.plans.passengers.preparation import parse_passenger_lines
-from classmill.session import checkpoint
+from classmill.plans.passengers.preparation import PASSENGER_FILES
+from classmill.sources.schemas import TABLES
 from classmill.sources.store import Store
-from classmill.sources.tables import read_table, spread
+from classmill.sources.tables import read_table, stack
 
-# Each table of delivered lines, with its separator and its parser.
-_DELIVERIES = {
-    "passenger_lines": (",", parse_passenger_lines),
-    "digit_lines": (",", parse_digit_lines),
-    "web_page_lines": ("\t", parse_page_lines),
-}
+_FORMATS = [PASSENGER_FILES, DIGIT_FILES, PAGE_FILES]
 _TEXT_FIELDS = {
     "passengers": ["name", "sex", "ticket", "cabin", "embarked"],
     "web_pages": ["url", CATEGORY],
 }
 
 
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and columns of every input table."""
+    shapes = {name: table_shape(read_table(spark, data_dir, name)) for name in TABLES}
+    return stack(shapes, "table_name")
+
+
 def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of every delivered file: its width, header copies, data lines and odd lines."""
-    audits = (
-        (name, audit_files(read_table(spark, data_dir, name), separator))
-        for name, (separator, _) in _DELIVERIES.items()
-    )
-    return _stack("line_table", audits)
+    audits = {
+        files.table: audit_files(read_table(spark, data_dir, files.table), files.separator)
+        for files in _FORMATS
+    }
+    return stack(audits, "line_table")
 
 
-def rejected_line_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every line that the three file loads leave out, with its reason; stored with its full text."""
-    reports = []
-    for name, (_, parse) in _DELIVERIES.items():
-        lines = read_table(spark, data_dir, name)
-        rejected = checkpoint(rejected_lines(parse(spread(lines))))
-        reports.append((name, name_headers(rejected, lines)))
-    return Store(spark, output).write("rejected_lines", _stack("line_table", reports)).drop("line")
+def rejected_line_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every line that the three file loads leave out, with its reason; stored with its text."""
+    rejected = {
+        files.table: files.rejected(read_table(spark, data_dir, files.table)) for files in _FORMATS
+    }
+    return Store(spark, output).write("rejected_lines", stack(rejected, "line_table")).drop("line")
 
 
 def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and shares per split and class, with totals, to confirm proportions and class balance."""
+    """Rows and shares per split and class, with totals, to confirm proportions and balance."""
     datasets = {
         "passengers": split_by_key(read_labeled(spark, data_dir), "passenger_id"),
         "digit_images": labeled_images(spark, data_dir),
         "web_pages": read_clean_pages(spark, data_dir),
     }
-    counts = _stack("dataset", ((name, split_counts(rows, "label")) for name, rows in datasets.items()))
+    counts = {name: split_counts(rows, "label") for name, rows in datasets.items()}
     total = F.max("row_count").over(Window.partitionBy("dataset"))
-    return counts.withColumn("share", F.col("row_count") / total)
+    return stack(counts, "dataset").withColumn("share", F.col("row_count") / total)
 
 
 def category_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each text field's distinct values, to size a dictionary before building it."""
-    estimates = (
-        (name, estimate_distinct(read_table(spark, data_dir, name), fields))
+    estimates = {
+        name: estimate_distinct(read_table(spark, data_dir, name), fields)
         for name, fields in _TEXT_FIELDS.items()
-    )
-    return _stack("table_name", estimates)
-
-
-def _stack(column: str, named: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    """One table of all the given ones, each row marked with its table's name."""
-    marked = (frame.select(F.lit(name).alias(column), "*") for name, frame in named)
-    return reduce(DataFrame.unionByName, marked)
+    }
+    return stack(estimates, "table_name").withColumnRenamed("column_name", "field")

@@ -3,6 +3,7 @@
 from classmill.plans.digits import sql as digits
 from classmill.plans.pages import sql as pages
 from classmill.plans.passengers import sql as passengers
+from classmill.sources.schemas import TABLES
 
 _ALL_LINES = f"""{passengers.PARSED_LINES}, {digits.PARSED_LINES}, {pages.PARSED_LINES},
 all_lines AS (
@@ -43,3 +44,10 @@ SELECT dataset, coalesce(split, 'all') AS split, coalesce(label::varchar, 'all')
     count(*) AS row_count, count(*) / any_value(total) AS share
 FROM (SELECT *, count(*) OVER (PARTITION BY dataset) AS total FROM examples) AS counted
 GROUP BY dataset, ROLLUP (counted.split, counted.label)"""
+
+TABLE_SHAPES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS row_count,
+    (SELECT count(*)::int FROM (DESCRIBE {name})) AS column_count
+FROM {name}"""
+    for name in TABLES
+)

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import is_complete, reshape
-from classmill.operators.ingest import Load, load_records, parse_vectors
+from classmill.operators.ingest import FileFormat, parse_vectors
 from classmill.operators.splits import in_split, split_by_key
-from classmill.sources.lines import read_lines
 from classmill.sources.store import Store
 from classmill.sources.tables import read_table, spread
 
@@ -21,10 +20,7 @@ def parse_digit_lines(lines: DataFrame) -> DataFrame:
     return parse_vectors(lines, "pixels", PIXELS, DIGITS)
 
 
-def load_digit_files(data_dir: str, store: Store) -> Load:
-    """Store the delivered digit files as pixel arrays and a quarantine."""
-    lines = spread(read_lines(store.spark, data_dir, "digit_lines"))
-    return load_records(parse_digit_lines(lines), store)
+DIGIT_FILES = FileFormat("digit_lines", ",", parse_digit_lines)
 
 
 def as_images(records: DataFrame) -> DataFrame:
@@ -37,6 +33,11 @@ def is_usable() -> Column:
     return is_complete(F.col("pixels"), PIXELS)
 
 
+def usable_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the table ``digit_scans`` that can be classified."""
+    return read_table(spark, data_dir, "digit_scans").where(is_usable())
+
+
 def labeled_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable images whose label is a digit, split 8:1:1 by id."""
     images = read_table(spark, data_dir, "digit_images")
@@ -45,8 +46,8 @@ def labeled_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train split of ``labeled_images``, shared out for heavy work."""
-    return spread(labeled_images(spark, data_dir).where(in_split("train")))
+    """The train split of ``labeled_images``."""
+    return labeled_images(spark, data_dir).where(in_split("train"))
 
 
 def pixel_place(pixel: Column) -> dict[str, Column]:
@@ -55,20 +56,21 @@ def pixel_place(pixel: Column) -> dict[str, Column]:
     return {"pixel_row": F.floor(inside / SIDE).cast("int"), "pixel_column": inside % SIDE}
 
 
+def pixel_matrix() -> Column:
+    """A usable image's ``pixels`` as 28 rows of 28 values."""
+    return reshape(F.col("pixels"), SIDE, SIDE)
+
+
 def captioned(predicted: DataFrame) -> DataFrame:
     """Add the 28 by 28 ``image`` and a ``caption`` such as ``prediction:7.0``."""
-    return predicted.withColumns(
-        {
-            "image": reshape(F.col("pixels"), SIDE, SIDE),
-            "caption": F.concat(F.lit("prediction:"), "prediction", F.lit(".0")),
-        }
-    )
+    caption = F.concat(F.lit("prediction:"), "prediction", F.lit(".0"))
+    return predicted.withColumns({"image": pixel_matrix(), "caption": caption})
 
 
 def digit_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the digit files into a table of pixel arrays, and quarantine the lines that do not fit."""
+    """Load the digit files into a table of pixel arrays; quarantine the lines that do not fit."""
     store = Store(spark, output)
-    load = load_digit_files(data_dir, store)
+    load = DIGIT_FILES.load(data_dir, store)
     store.report(**load.counts)
     return as_images(load.records).select("image_id", "folder", "label", "pixels")
 
@@ -77,8 +79,9 @@ def digit_labeled_split(spark: SparkSession, data_dir: str, output: str | None =
     """Write label and features of every usable image to one folder per split; count the others."""
     store = Store(spark, output)
     features = F.col("pixels").cast("array<double>").alias("features")
-    examples = spread(labeled_images(spark, data_dir)).select("image_id", "split", "label", features)
-    stored = store.write("splits", examples, partition_by=["split"], measure={"kept": F.count("*")})
-    images, kept = read_table(spark, data_dir, "digit_images").count(), store.figures("splits")["kept"]
+    rows = spread(labeled_images(spark, data_dir)).select("image_id", "split", "label", features)
+    stored = store.write("splits", rows, partition_by=["split"], measure={"kept": F.count("*")})
+    images = read_table(spark, data_dir, "digit_images").count()
+    kept = store.figures("splits")["kept"]
     store.report(images=images, kept=kept, left_out=images - kept)
     return stored

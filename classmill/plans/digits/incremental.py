@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.operators.ingest import load_records
-from classmill.operators.joins import join_lookup
-from classmill.plans.digits.images import as_images, parse_digit_lines
-from classmill.session import checkpoint
+from classmill.functions.arrays import array_total
+from classmill.operators.ingest import load_records, select_status
+from classmill.operators.joins import Lookup
+from classmill.plans.digits.images import DIGIT_FILES, as_images
 from classmill.sources.lines import read_lines
 from classmill.sources.schemas import FILE_KEY
 from classmill.sources.store import Store
 from classmill.sources.tables import small_frame, spread
 
 _SCHEMAS = {
-    "files": "folder string, file_name string",
+    "files": "folder string, file_name string, last_line_id bigint",
     "records": (
         "line_id bigint, folder string, file_name string, label int, pixels array<double>, "
         "status string"
@@ -28,43 +28,53 @@ def load_new_files(lines: DataFrame, store: Store, most_files: int | None = None
     ``loads``. One that stops earlier leaves no trace for readers, and its files are loaded again.
     ``most_files`` bounds the work of one run; the other files wait for the next.
     """
-    waiting = lines.select(*FILE_KEY).distinct().join(_loaded(store, "files"), FILE_KEY, "left_anti")
+    offered = lines.groupBy(*FILE_KEY).agg(F.max("line_id").alias("last_line_id"))
+    unfinished = offered.join(_loaded(store, "files"), FILE_KEY, "left_anti")
     if most_files is not None:
-        waiting = waiting.orderBy(*FILE_KEY).limit(most_files)
-    waiting = checkpoint(waiting)
-    files = waiting.count()
-    if files:
-        marked = join_lookup(spread(lines), waiting.withColumn("is_waiting", F.lit(True)), FILE_KEY)
-        with store.publishing("loads") as version:
-            run = Store(store.spark, version.path)
-            load = load_records(parse_digit_lines(marked.where("is_waiting")), run, partition_by=[])
-            run.write("files", waiting)
-            version.notes.update(files=files, **load.counts)
-    return files
+        unfinished = unfinished.orderBy(*FILE_KEY).limit(most_files)
+    waiting = Lookup(unfinished, FILE_KEY)
+    if not waiting.size:
+        return 0
+
+    new_lines = spread(waiting.join(lines).dropna(subset="last_line_id"))
+    with store.publishing("loads") as version:
+        run = Store(store.spark, version.path)
+        load = load_records(DIGIT_FILES.parse(new_lines), run, partition_by=[])
+        run.write("files", waiting.table, measure={"files": F.count("*")})
+        version.notes.update(**run.figures("files"), **load.counts)
+    return version.notes["files"]
 
 
 def loaded_images(store: Store) -> DataFrame:
     """The images of all finished files."""
-    return as_images(_loaded(store, "records").where(F.col("status") == "accepted").drop("status"))
+    return as_images(select_status(_loaded(store, "records"), "accepted"))
 
 
 def summarize_files(images: DataFrame) -> DataFrame:
     """Per file: its images, their lowest and highest id, and the total of their pixels."""
-    ink = F.aggregate("pixels", F.lit(0.0), lambda total, pixel: total + pixel)
-    return images.withColumn("ink", ink).groupBy(*FILE_KEY).agg(
-        F.count("*").alias("images"),
-        F.min("image_id").alias("first_image_id"),
-        F.max("image_id").alias("last_image_id"),
-        F.sum("ink").alias("pixel_sum"),
+    return (
+        images.withColumn("ink", array_total("pixels"))
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.count("*").alias("images"),
+            F.min("image_id").alias("first_image_id"),
+            F.max("image_id").alias("last_image_id"),
+            F.sum("ink").alias("pixel_sum"),
+        )
     )
 
 
 def digit_delivery_load(
     spark: SparkSession, data_dir: str, output: str | None = None, most_files: int | None = None
 ) -> DataFrame:
-    """Add the delivered digit files that the output folder lacks, and summarize all that it holds."""
+    """Add the delivered digit files that the output folder lacks, and summarize all that it holds.
+
+    Text files have no ids of their own, so their lines are numbered on from the last stored one.
+    """
     store = Store(spark, output)
-    store.report(new_files=load_new_files(read_lines(spark, data_dir, "digit_lines"), store, most_files))
+    (first_id,) = _loaded(store, "files").agg(F.zeroifnull(F.max("last_line_id") + 1)).first()
+    lines = read_lines(spark, data_dir, DIGIT_FILES.table, first_id)
+    store.report(new_files=load_new_files(lines, store, most_files))
     return summarize_files(loaded_images(store))
 
 

@@ -1,22 +1,20 @@
 """The whole digit job: load the files, train a tree, optionally tune, test, and classify."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.encoding import decode_label
-from classmill.models.tree import DecisionTree, Node
 from classmill.models.tree_training import GrownTree, TreeSettings, TreeTrainer, fit_tree
 from classmill.operators.ingest import Load, in_labeled_folder
 from classmill.operators.metrics import is_correct
 from classmill.operators.splits import THREE_WAY, in_split, split_by_key
-from classmill.operators.statistics import fingerprint
-from classmill.operators.tuning import Trial, best_position, check_mode, grid, sweep
-from classmill.plans.digits.images import DIGITS, PIXELS, as_images, captioned, load_digit_files
-from classmill.plans.digits.stored_tree import node_table
-from classmill.sources.store import Store
+from classmill.operators.tuning import Mode, Trial, TrialPlan, grid, sweep
+from classmill.plans.digits.images import DIGIT_FILES, DIGITS, PIXELS, as_images, captioned
+from classmill.plans.digits.stored_tree import save_tree
+from classmill.sources.store import Progress, Store
 from classmill.sources.tables import small_frame
 
 # The values tried for each parameter, and what a sweep holds the other two at.
@@ -26,7 +24,9 @@ SWEEP = [
     *sweep(SWEEP_BASE, "max_depth", [3, 5, 10, 15, 20, 25]),
     *sweep(SWEEP_BASE, "max_bins", [3, 5, 10, 50, 100, 200]),
 ]
-GRID = grid(SWEEP_BASE, impurity=["gini", "entropy"], max_depth=[3, 5, 10, 15], max_bins=[3, 5, 10, 50])
+GRID = grid(
+    SWEEP_BASE, impurity=["gini", "entropy"], max_depth=[3, 5, 10, 15], max_bins=[3, 5, 10, 50]
+)
 DEFAULT = Trial(TreeSettings())
 
 _SPLITS = [*THREE_WAY, "score"]
@@ -47,74 +47,40 @@ class DigitJobResult:
 
 
 def run_digit_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, mode: str = "default"
+    spark: SparkSession, data_dir: str, output: str | None = None, mode: Mode = "default"
 ) -> DigitJobResult:
     """Train on the files of folder ``train``, and classify the images of all folders.
 
     Mode ``sweep`` also rates one parameter at a time, but keeps the default tree. Mode ``grid``
     tries all combinations and keeps the best by validation accuracy, without training it again.
-    Trials share their passes, and each is charged its share of the seconds.
+    Trials share their passes, and each is charged its share of the seconds. The trees are saved
+    after every pass, so a restart on the same files keeps the finished ones and grows on the rest.
     """
-    check_mode(mode)
+    plan = TrialPlan.for_mode(mode, DEFAULT, SWEEP, GRID)
     store = Store(spark, output)
-    load = load_digit_files(data_dir, store)
+    load = DIGIT_FILES.load(data_dir, store)
     images = _split_images(load)
 
-    trials = {"default": [DEFAULT], "sweep": SWEEP, "grid": GRID}[mode]
-    fitted = [*trials, DEFAULT] if mode == "sweep" else trials
-    grown = grow_trials(images.where(in_split("train")), [trial.settings for trial in fitted], store)
-    validation_rows, *accuracies = images.where(in_split("validation")).agg(
-        F.count("*"), *(_accuracy(result.tree) for result in grown)
-    ).first()
-    chosen = best_position(accuracies) if mode == "grid" else len(fitted) - 1
+    settings = [trial.settings for trial in plan.fitted]
+    bins = [own.max_bins for own in settings]
+    with TreeTrainer(images.where(in_split("train")), "pixels", PIXELS, DIGITS, bins) as trainer:
+        grown = trainer.grow(settings, Progress(store, settings, load.digest))
+    ratings = _rate_trees(grown, images.where(in_split("validation")))
+    rows = [trial | rating for trial, rating in zip(plan.describe(), ratings, strict=True)]
+    chosen = plan.choose([row["validation_accuracy"] for row in rows])
 
     tree = grown[chosen].tree
-    store.write("tree", node_table(spark, tree).coalesce(1))
-    predictions, sizes, accuracy = _publish_predictions(tree.transform(images, "pixels"), store)
-    rows = [
-        {
-            "trial": position + 1,
-            "parameter": trial.parameter,
-            **asdict(trial.settings),
-            "train_rows": result.tree.train_rows,
-            "validation_rows": validation_rows,
-            "depth": result.tree.depth,
-            "leaves": len(result.tree.leaves),
-            "train_accuracy": result.tree.train_accuracy,
-            "validation_accuracy": accuracies[position],
-            "is_best": position == chosen,
-            "test_accuracy": accuracy["test"] if position == chosen else None,
-            "seconds": result.seconds,
-        }
-        for position, (trial, result) in enumerate(zip(fitted, grown, strict=True))
-    ]
-    trial_table = store.write("trials", small_frame(spark, rows[: len(trials)], _TRIAL_SCHEMA).coalesce(1))
+    save_tree(tree, store)
+    predictions = _publish_predictions(tree.transform(images, "pixels"), store)
+    figures = store.figures("predictions")
+    sizes = {split: figures[split] for split in _SPLITS}
+    accuracy = {split: figures[f"{split}_accuracy"] for split in THREE_WAY}
+
+    rows[chosen].update(is_best=True, test_accuracy=accuracy["test"])
+    reported = small_frame(spark, rows[: len(plan.reported)], _TRIAL_SCHEMA)
+    trials = store.write_small("trials", reported)
     store.report(mode=mode, **load.counts, splits=sizes, model=rows[chosen])
-    return DigitJobResult(trial_table, predictions, accuracy)
-
-
-def grow_trials(train: DataFrame, settings: Sequence[TreeSettings], store: Store) -> list[GrownTree]:
-    """One tree per entry. A restart on the same images grows only those that are not yet saved.
-
-    The trees of one impurity are grown together and saved together, as a version of ``finished``.
-    """
-    subject = fingerprint(train.select("label", "pixels"))
-    finished = {}
-    for version in store.versions("finished"):
-        if version.notes["subject"] == subject:
-            for values, nodes, seconds in version.notes["trees"]:
-                tree = DecisionTree((Node(*node) for node in nodes), PIXELS)
-                finished[TreeSettings(*values)] = GrownTree(tree, seconds)
-
-    missing = [wish for wish in dict.fromkeys(settings) if wish not in finished]
-    if missing:
-        with TreeTrainer(train, "pixels", PIXELS, DIGITS, {wish.max_bins for wish in missing}) as trainer:
-            for impurity in dict.fromkeys(wish.impurity for wish in missing):
-                wave = [wish for wish in missing if wish.impurity == impurity]
-                finished.update(zip(wave, trainer.grow(wave), strict=True))
-                trees = [(astuple(wish), finished[wish].tree.nodes, finished[wish].seconds) for wish in wave]
-                store.save("finished", {"subject": subject, "trees": trees})
-    return [finished[wish] for wish in settings]
+    return DigitJobResult(trials, predictions, accuracy)
 
 
 def digit_tree_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -124,7 +90,9 @@ def digit_tree_job(spark: SparkSession, data_dir: str, output: str | None = None
     return result.predictions.withColumn("split_accuracy", accuracy)
 
 
-def digit_tree_sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def digit_tree_sweep_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the digit job and rate impurity, depth and bins one at a time, in fourteen trials."""
     return run_digit_job(spark, data_dir, output, "sweep").trials.drop("is_best", "test_accuracy")
 
@@ -137,7 +105,7 @@ def digit_tree_grid_job(spark: SparkSession, data_dir: str, output: str | None =
 def digit_gallery_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the default tree, and write each unlabeled image as a matrix with class and caption."""
     store = Store(spark, output)
-    load = load_digit_files(data_dir, store)
+    load = DIGIT_FILES.load(data_dir, store)
     images = _split_images(load)
     tree = fit_tree(images.where(in_split("train")), "pixels", PIXELS, DIGITS)
     gallery = captioned(tree.transform(images.where(~in_labeled_folder()), "pixels"))
@@ -156,20 +124,32 @@ def _split_images(load: Load) -> DataFrame:
     return labeled.union(images.where(~in_labeled_folder()).withColumn("split", F.lit("score")))
 
 
-def _accuracy(tree: DecisionTree) -> Column:
-    return F.avg(tree.predict("pixels").eqNullSafe(F.col("label")).cast("int"))
+def _rate_trees(grown: Sequence[GrownTree], validation: DataFrame) -> list[dict]:
+    """Each tree's size and accuracy. One pass over the validation images serves all trees."""
+    answers = validation.select("label", F.array(*(tree.predict("pixels") for tree, _ in grown)))
+    shares = (f"avg(int(answers[{place}] <=> label))" for place in range(len(grown)))
+    rows, *accuracies = answers.toDF("label", "answers").selectExpr("count(*)", *shares).first()
+    return [
+        {
+            "train_rows": tree.train_rows,
+            "validation_rows": rows,
+            "depth": tree.depth,
+            "leaves": len(tree.leaves),
+            "train_accuracy": tree.train_accuracy,
+            "validation_accuracy": accuracy,
+            "is_best": False,
+            "seconds": seconds,
+        }
+        for (tree, seconds), accuracy in zip(grown, accuracies, strict=True)
+    ]
 
 
-def _publish_predictions(scored: DataFrame, store: Store) -> tuple[DataFrame, dict, dict]:
-    """Write one folder per split; the same pass counts each split and its right predictions."""
-    measure = {}
-    for split in _SPLITS:
-        measure[split] = F.count_if(in_split(split))
-        measure[f"{split}_correct"] = F.count_if(in_split(split) & is_correct())
-    rows = scored.select("image_id", "split", "label", F.col("node_path").alias("leaf"), "prediction")
-    stored = store.write("predictions", rows, partition_by=["split"], measure=measure)
-    counts = store.figures("predictions")
-    accuracy = {
-        split: counts[f"{split}_correct"] / counts[split] if counts[split] else None for split in THREE_WAY
-    }
-    return stored, {split: counts[split] for split in _SPLITS}, accuracy
+def _publish_predictions(scored: DataFrame, store: Store) -> DataFrame:
+    """Write one folder per split; the same pass measures each split's size and accuracy."""
+    measure = {split: F.count_if(in_split(split)) for split in _SPLITS}
+    for split in THREE_WAY:
+        correct = F.count_if(in_split(split) & is_correct())
+        measure[f"{split}_accuracy"] = F.try_divide(correct, measure[split])
+    leaf = F.col("node_path").alias("leaf")
+    rows = scored.select("image_id", "split", "label", leaf, "prediction")
+    return store.write("predictions", rows, partition_by=["split"], measure=measure)

@@ -1,51 +1,48 @@
 """What each of the 784 pixels holds, and how useful it is for telling digits apart."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.operators.binning import best_single_splits, exact_thresholds, value_counts
-from classmill.plans.digits.images import DIGITS, labeled_images, pixel_place, train_images
-from classmill.sources.tables import spread
+from classmill.operators.binning import (
+    IMPURITIES,
+    best_single_splits,
+    exact_thresholds,
+    value_counts,
+)
+from classmill.operators.statistics import position_statistics
+from classmill.plans.digits.images import DIGITS, PIXELS, labeled_images, pixel_place, train_images
+from classmill.sources.tables import small_frame, spread
 
 
 def digit_pixel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaler statistics for each pixel over all labeled images; a constant pixel has deviation 0.
-
-    They are taken from the counts of each pixel's values, in exact decimal arithmetic.
-    """
-    counts = value_counts(spread(labeled_images(spark, data_dir)), "pixels")
-    value, rows = F.col("value"), F.col("rows")
-    weighted = value.cast("decimal(10,0)") * rows.cast("decimal(15,0)")
-    sums = counts.groupBy(F.col("feature").alias("pixel")).agg(
-        F.sum(rows).alias("images"),
-        F.sum(F.when(value != 0, rows).otherwise(0)).alias("inked"),
-        F.sum(weighted).alias("total"),
-        F.sum(weighted * value).alias("squares"),
-        F.min(value).alias("minimum"),
-        F.max(value).alias("maximum"),
-    )
-    images, total = F.col("images"), F.col("total")
-    scatter = (F.col("squares") * images - total * total).cast("double") / images
-    return sums.withColumns(pixel_place(F.col("pixel"))).select(
-        "pixel",
-        "pixel_row",
-        "pixel_column",
-        "images",
-        "inked",
-        (total.cast("double") / images).alias("mean"),
-        F.sqrt(scatter / F.greatest(images - 1, F.lit(1))).alias("deviation"),
-        "minimum",
-        "maximum",
+    """Scaler statistics for each pixel over all labeled images; a constant one has deviation 0."""
+    images = spread(labeled_images(spark, data_dir))
+    place = pixel_place(F.col("pixel"))
+    return (
+        position_statistics(images, "pixels", PIXELS)
+        .withColumnsRenamed({"position": "pixel", "rows": "images", "nonzero": "inked"})
+        .withColumns(place)
+        .select("pixel", *place, "images", "inked", "mean", "deviation", "minimum", "maximum")
     )
 
 
 def digit_bin_thresholds(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
     """Exact equal-frequency split candidates for each pixel, from all train images."""
-    thresholds = exact_thresholds(train_images(spark, data_dir), "pixels", [bins])
-    return thresholds.drop("bins").withColumnRenamed("feature", "pixel")
+    counts = value_counts(spread(train_images(spark, data_dir)), "pixels")
+    return exact_thresholds(counts, [bins]).drop("bins").withColumnRenamed("feature", "pixel")
 
 
 def digit_pixel_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each pixel by its best single split of the train images, under gini and entropy."""
-    splits = best_single_splits(train_images(spark, data_dir), "pixels", DIGITS)
-    return splits.withColumnsRenamed({"feature": "pixel", "left_rows": "left_images"})
+    """Rate each pixel by its best single split of the train images, under gini and entropy.
+
+    A pixel that gains nothing has gain 0 and no threshold.
+    """
+    pixels = small_frame(spark, product(IMPURITIES, range(PIXELS)), "impurity string, feature int")
+    splits = best_single_splits(spread(train_images(spark, data_dir)), "pixels", DIGITS)
+    return (
+        pixels.join(splits, pixels.columns, "left")
+        .fillna(0.0, ["gain"])
+        .withColumnsRenamed({"feature": "pixel", "left_rows": "left_images"})
+    )

@@ -146,3 +146,10 @@ SELECT split, max_depth::int AS max_depth, count(*) AS images,
     count(*) FILTER (answer = label) AS correct, count(DISTINCT last_path) AS nodes_used,
     correct / images AS accuracy
 FROM ends GROUP BY split, ends.max_depth"""
+
+SPLIT_ACCURACY = f"""WITH RECURSIVE {CLASSIFIED}
+SELECT split, count(*) AS row_count, count(*) FILTER (prediction = label) AS correct,
+    correct / row_count AS accuracy
+FROM classified GROUP BY split"""
+
+PREDICTION_PAIRS = f"WITH RECURSIVE {CLASSIFIED} SELECT image_id, prediction, label FROM classified"

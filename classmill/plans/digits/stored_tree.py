@@ -1,4 +1,8 @@
-"""Score with, describe and evaluate a digit tree that is stored as a table of nodes."""
+"""Score with, describe and evaluate a digit tree that is stored as a table of nodes.
+
+Each job takes the tree from the input table ``tree_nodes``, or, given ``model_dir``, from the
+output folder of a training job.
+"""
 
 from itertools import product
 
@@ -6,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classmill.models.tree import DecisionTree
-from classmill.operators.metrics import is_correct
+from classmill.operators.joins import align_rows
+from classmill.operators.metrics import is_correct, multiclass_accuracy, sum_if
 from classmill.operators.ordering import head
 from classmill.plans.digits.images import (
     DIGITS,
@@ -15,6 +20,7 @@ from classmill.plans.digits.images import (
     is_usable,
     labeled_images,
     pixel_place,
+    usable_scans,
 )
 from classmill.sources.store import Store
 from classmill.sources.tables import read_table, small_frame
@@ -31,27 +37,28 @@ def node_table(spark: SparkSession, tree: DecisionTree) -> DataFrame:
     return tree.to_frame(spark).withColumnsRenamed(_NODE_COLUMNS)
 
 
-def load_tree(nodes: DataFrame) -> DecisionTree:
-    """The tree of a table in the layout of ``tree_nodes``."""
-    names = {stored: own for own, stored in _NODE_COLUMNS.items()}
-    return DecisionTree.from_frame(nodes.withColumnsRenamed(names), PIXELS)
-
-
-def read_tree(spark: SparkSession, data_dir: str) -> DecisionTree:
-    """The tree of the table ``tree_nodes``."""
-    return load_tree(read_table(spark, data_dir, "tree_nodes"))
+def save_tree(tree: DecisionTree, store: Store) -> DataFrame:
+    """Publish a tree's ``node_table`` as the table ``tree``."""
+    return store.write_small("tree", node_table(store.spark, tree))
 
 
-def classified_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labeled images of all splits, with the stored tree's ``node_path`` and ``prediction``."""
-    return read_tree(spark, data_dir).transform(labeled_images(spark, data_dir), "pixels")
+def read_tree(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DecisionTree:
+    """The tree saved in ``model_dir``, or else that of the table ``tree_nodes``."""
+    if model_dir:
+        nodes = Store(spark, model_dir).read("tree")
+    else:
+        nodes = read_table(spark, data_dir, "tree_nodes")
+    names = {stored: own for own, stored in _NODE_COLUMNS.items()}
+    return DecisionTree.from_frame(nodes.withColumnsRenamed(names), PIXELS)
 
 
-def digit_tree_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Classify every scan with the stored tree and write the predictions; null for an unusable one."""
+def digit_tree_score(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Classify every scan with the stored tree and write the predictions; null if unusable."""
     store = Store(spark, output)
     scans = read_table(spark, data_dir, "digit_scans").withColumn("is_usable", is_usable())
-    scored = read_tree(spark, data_dir).transform(scans, "pixels", F.col("is_usable"))
+    scored = read_tree(spark, data_dir, model_dir).transform(scans, "pixels", F.col("is_usable"))
     stored = store.write(
         "predictions",
         scored.select("image_id", "node_path", "prediction", "is_usable"),
@@ -61,96 +68,149 @@ def digit_tree_score(spark: SparkSession, data_dir: str, output: str | None = No
     return stored.drop("is_usable")
 
 
-def digit_preview(spark: SparkSession, data_dir: str, offset: int = 0, count: int = 10) -> DataFrame:
+def digit_preview(
+    spark: SparkSession,
+    data_dir: str,
+    offset: int = 0,
+    count: int = 10,
+    model_dir: str | None = None,
+) -> DataFrame:
     """The first classified scans from ``offset`` on, at most 25, as captioned 28 by 28 matrices."""
-    scans = read_table(spark, data_dir, "digit_scans").where(is_usable())
-    first = head(scans.select("image_id", "pixels"), ["image_id"], min(count, MOST_PREVIEW_IMAGES), offset)
-    in_order = first.agg(F.sort_array(F.collect_list(F.struct("image_id", "pixels"))).alias("scans"))
-    numbered = in_order.select(F.posexplode("scans").alias("position", "scan")).select("position", "scan.*")
-    scored = read_tree(spark, data_dir).transform(numbered, "pixels").dropna(subset="prediction")
-    return captioned(scored).select("position", "image_id", "image", "prediction", "caption")
+    count = min(count, MOST_PREVIEW_IMAGES)
+    numbered = (
+        head(usable_scans(spark, data_dir), ["image_id"], count, offset)
+        .agg(F.sort_array(F.collect_list(F.struct("image_id", "pixels"))).alias("scans"))
+        .select(F.posexplode("scans").alias("position", "scan"))
+        .select("position", "scan.*")
+    )
+    scored = read_tree(spark, data_dir, model_dir).transform(numbered, "pixels")
+    shown = captioned(scored.dropna(subset="prediction"))
+    return shown.select("position", "image_id", "image", "prediction", "caption")
 
 
-def digit_tree_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def digit_tree_describe(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The stored tree's nodes, with where each looks and how many labeled images pass through it.
 
     Images are counted by the node where they stop; the nodes on the way are that path's prefixes.
     """
-    stops = classified_images(spark, data_dir).groupBy("node_path", "label").count()
-    visits = stops.withColumn("steps", F.explode(F.sequence(F.lit(1), F.length("node_path")))).select(
-        F.left("node_path", "steps").alias("node_path"), "label", "count"
-    )
-    visits = visits.groupBy("node_path", "label").agg(F.sum("count").alias("count"))
-    nodes = read_table(spark, data_dir, "tree_nodes")
-    images = F.coalesce("count", F.lit(0))
-    traffic = nodes.join(visits, "node_path", "left").groupBy(*nodes.columns).agg(
-        F.sum(images).alias("images"),
-        F.sum(F.when(F.col("label") == F.col("digit"), images).otherwise(0)).alias("correct"),
+    tree = read_tree(spark, data_dir, model_dir)
+    nodes = node_table(spark, tree).select("node_path", "pixel", "threshold", "digit")
+    visits = (
+        tree.transform(labeled_images(spark, data_dir), "pixels")
+        .groupBy("node_path", "label")
+        .count()
+        .withColumn("steps", F.explode(F.sequence(F.lit(1), F.length("node_path"))))
+        .groupBy(F.left("node_path", "steps").alias("node_path"), "label")
+        .agg(F.sum("count").alias("count"))
     )
-    return traffic.withColumns(pixel_place(F.col("pixel"))).select(
-        "node_path",
-        (F.length("node_path") - 1).alias("depth"),
-        F.isnull("pixel").alias("is_leaf"),
-        "pixel_row",
-        "pixel_column",
-        "threshold",
-        "digit",
-        "images",
-        "correct",
+    traffic = (
+        nodes.join(visits, "node_path", "left")
+        .groupBy(*nodes.columns)
+        .agg(
+            F.zeroifnull(F.sum("count")).alias("images"),
+            sum_if(F.col("label") == F.col("digit"), "count").alias("correct"),
+        )
     )
-
-
-def digit_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    shape = {
+        "depth": F.length("node_path") - 1,
+        "is_leaf": F.isnull("pixel"),
+        **pixel_place(F.col("pixel")),
+    }
+    described = traffic.withColumns(shape)
+    return described.select("node_path", *shape, "threshold", "digit", "images", "correct")
+
+
+def digit_tree_accuracy(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The stored tree's accuracy in each split, with precision and recall for each digit."""
-    cells = classified_images(spark, data_dir).groupBy("split", "label", "prediction").count()
-    has_label, is_predicted = F.col("label") == F.col("digit"), F.col("prediction") == F.col("digit")
-
-    def images(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    correct = images(has_label & is_predicted)
+    digit = F.col("digit")
+    labeled = sum_if(F.col("label") == digit, "count")
+    predicted = sum_if(F.col("prediction") == digit, "count")
+    correct = sum_if((F.col("label") == digit) & is_correct(), "count")
     return (
-        cells.withColumn("digit", F.explode(F.sequence(F.lit(0), F.lit(DIGITS - 1))))
+        _classified_images(spark, data_dir, model_dir)
+        .groupBy("split", "label", "prediction")
+        .count()
+        .withColumn("digit", F.explode(F.sequence(F.lit(0), F.lit(DIGITS - 1))))
         .groupBy("split", "digit")
         .agg(
-            images(has_label).alias("labeled"),
-            images(is_predicted).alias("predicted"),
+            labeled.alias("labeled"),
+            predicted.alias("predicted"),
             correct.alias("correct"),
-            F.try_divide(correct, images(is_predicted)).alias("precision"),
-            F.try_divide(correct, images(has_label)).alias("recall"),
-            (images(is_correct()) / F.sum("count")).alias("split_accuracy"),
+            F.try_divide(correct, predicted).alias("precision"),
+            F.try_divide(correct, labeled).alias("recall"),
+            (sum_if(is_correct(), "count") / F.sum("count")).alias("split_accuracy"),
         )
     )
 
 
-def digit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which digits the stored tree takes for which, with an example image for each of the 100 cells."""
-    cell = ["label", "prediction"]
-    counts = classified_images(spark, data_dir).groupBy(*cell).agg(
-        F.count("*").alias("images"), F.min("image_id").alias("example_image_id")
+def digit_split_accuracy(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The share of each split's labeled images that the stored tree gets right."""
+    return multiclass_accuracy(_classified_images(spark, data_dir, model_dir), ["split"])
+
+
+def digit_prediction_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Write the labeled images' predictions without labels, then pair each with its label by id.
+
+    This is how predictions that were made apart from the labels are matched up for evaluation.
+    """
+    answers = _classified_images(spark, data_dir, model_dir).select("image_id", "prediction")
+    labels = labeled_images(spark, data_dir).select("image_id", "label")
+    return align_rows(Store(spark, output).write("answers", answers), labels, "image_id")
+
+
+def digit_confusion_matrix(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Which digits the stored tree takes for which, with an example image for each of 100 cells."""
+    cells = small_frame(spark, product(range(DIGITS), repeat=2), "label int, prediction int")
+    counts = (
+        _classified_images(spark, data_dir, model_dir)
+        .groupBy(*cells.columns)
+        .agg(F.count("*").alias("images"), F.min("image_id").alias("example_image_id"))
     )
-    every_cell = small_frame(spark, product(range(DIGITS), repeat=2), "label int, prediction int")
-    of_label = F.sum("images").over(Window.partitionBy("label"))
+    label_share = F.try_divide("images", F.sum("images").over(Window.partitionBy("label")))
     return (
-        every_cell.join(counts, cell, "full")
+        cells.join(counts, cells.columns, "full")
         .fillna(0, ["images"])
-        .select(*cell, "images", F.try_divide("images", of_label).alias("label_share"), "example_image_id")
+        .select(*cells.columns, "images", label_share.alias("label_share"), "example_image_id")
         .where(F.col("prediction").between(0, DIGITS - 1))
     )
 
 
-def digit_tree_depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def digit_tree_depth_curve(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The stored tree's accuracy in each split when it is cut at each depth from 0 to 15.
 
     Each image walks the tree once: under a cut it would stop at a prefix of its full path.
     """
-    stops = classified_images(spark, data_dir).groupBy("split", "node_path", "label").count()
-    cuts = stops.withColumn("max_depth", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST_CUT))))
-    cuts = cuts.withColumn("node_path", F.left("node_path", F.col("max_depth") + 1))
-    answers = read_table(spark, data_dir, "tree_nodes").select("node_path", F.col("digit").alias("prediction"))
-    curve = cuts.join(answers, "node_path", "left").groupBy("split", "max_depth").agg(
-        F.sum("count").alias("images"),
-        F.sum(F.when(is_correct(), F.col("count")).otherwise(0)).alias("correct"),
-        F.count_distinct("node_path").alias("nodes_used"),
+    tree = read_tree(spark, data_dir, model_dir)
+    answers = node_table(spark, tree).select("node_path", F.col("digit").alias("prediction"))
+    return (
+        tree.transform(labeled_images(spark, data_dir), "pixels")
+        .groupBy("split", "node_path", "label")
+        .count()
+        .withColumn("max_depth", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST_CUT))))
+        .withColumn("node_path", F.left("node_path", F.col("max_depth") + 1))
+        .join(answers, "node_path", "left")
+        .groupBy("split", "max_depth")
+        .agg(
+            F.sum("count").alias("images"),
+            sum_if(is_correct(), "count").alias("correct"),
+            F.count_distinct("node_path").alias("nodes_used"),
+        )
+        .withColumn("accuracy", F.col("correct") / F.col("images"))
     )
-    return curve.withColumn("accuracy", F.col("correct") / F.col("images"))
+
+
+def _classified_images(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    tree = read_tree(spark, data_dir, model_dir)
+    return tree.transform(labeled_images(spark, data_dir), "pixels")

@@ -4,12 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.models.svm import SvmRun, SvmSettings, SvmTrainer, predict_one_vs_rest, target
+from classmill.models.svm import SvmSettings
+from classmill.models.svm_trainer import SvmRun, SvmTrainer, predict_one_vs_rest, target
 from classmill.models.tree_training import TreeSettings, fit_tree
 from classmill.operators.metrics import is_correct
 from classmill.operators.splits import THREE_WAY, in_split
 from classmill.plans.digits.images import BRIGHTEST, DIGITS, PIXELS, labeled_images, train_images
-from classmill.plans.digits.stored_tree import node_table
+from classmill.plans.digits.stored_tree import node_table, save_tree
 from classmill.sources.store import Store
 from classmill.sources.tables import spread
 
@@ -18,38 +19,46 @@ ONE_VS_REST = SvmSettings(iterations=25, step=10.0, regularization=0.01)
 
 
 def digit_tree_fit(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: TreeSettings = DEEP_TREE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: TreeSettings = DEEP_TREE,
 ) -> DataFrame:
     """Train a deep ten-class tree on the train images, and save it as the node table ``tree``."""
     tree = fit_tree(train_images(spark, data_dir), "pixels", PIXELS, DIGITS, settings)
-    return Store(spark, output).write("tree", node_table(spark, tree).coalesce(1)).drop("gain")
+    return save_tree(tree, Store(spark, output)).drop("gain")
 
 
 def digit_tree_reproducible_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default tree (entropy, depth 5, 5 bins) with each split's gain; the same on any cluster."""
+    """The default tree (entropy, depth 5, 5 bins) with its gains; the same on any cluster."""
     nodes = node_table(spark, fit_tree(train_images(spark, data_dir), "pixels", PIXELS, DIGITS))
-    return nodes.select("node_path", "pixel", F.col("threshold").cast("int"), "gain", "digit", "images")
+    threshold = F.col("threshold").cast("int")
+    return nodes.select("node_path", "pixel", threshold, "gain", "digit", "images")
 
 
 def digit_svm_one_vs_rest(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: SvmSettings = ONE_VS_REST
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: SvmSettings = ONE_VS_REST,
 ) -> DataFrame:
     """Classify the labeled images with ten linear SVMs, one per digit, trained in the same passes.
 
     The saved weights apply to pixels divided by 255.
     """
     store = Store(spark, output)
-    targets = {digit: target(F.lit(True), F.col("label") == digit) for digit in range(DIGITS)}
-    with SvmTrainer(train_images(spark, data_dir), F.col("pixels"), PIXELS, targets, BRIGHTEST) as trainer:
-        weights = [state.weights for state in trainer.fit([SvmRun(settings, digit) for digit in targets])]
+    train = spread(train_images(spark, data_dir))
+    targets = {digit: target(is_positive=F.col("label") == digit) for digit in range(DIGITS)}
+    with SvmTrainer(train, F.col("pixels"), PIXELS, targets, BRIGHTEST) as trainer:
+        states = trainer.fit([SvmRun(settings, digit) for digit in targets])
+    weights = [state.weights for state in states]
     store.save("model", {"weights": weights, "pixel_divisor": BRIGHTEST})
 
-    images = spread(labeled_images(spark, data_dir))
+    images = labeled_images(spark, data_dir)
     scored = predict_one_vs_rest(images, "pixels", np.array(weights) / BRIGHTEST)
-    stored = store.write(
-        "predictions",
-        scored.select("image_id", "split", "label", "prediction", "margin"),
-        measure={split: F.avg(F.when(in_split(split), is_correct().cast("int"))) for split in THREE_WAY},
-    )
+    rows = scored.select("image_id", "split", "label", "prediction", "margin")
+    right = is_correct().cast("int")
+    accuracy = {split: F.avg(F.when(in_split(split), right)) for split in THREE_WAY}
+    stored = store.write("predictions", rows, measure=accuracy)
     store.report(accuracy=store.figures("predictions"))
     return stored

@@ -2,17 +2,19 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import StringType
 
-from classmill.functions.missing import finite, non_empty
+from classmill.functions.missing import non_empty, present
 from classmill.functions.text import parse_number
 from classmill.operators.cleaning import UNKNOWN, has_sentinel
-from classmill.operators.ingest import Load, infer_types, load_records, parse_records
+from classmill.operators.headers import infer_types
+from classmill.operators.ingest import FileFormat, parse_records
 from classmill.operators.splits import TWO_WAY, split_by_key
+from classmill.operators.statistics import per_column
 from classmill.sources.lines import read_lines
 from classmill.sources.schemas import PAGE_MEASURES, PAGE_RECORD
 from classmill.sources.store import Store
-from classmill.sources.tables import read_table, spread
+from classmill.sources.tables import read_table
 
 CATEGORY = "alchemy_category"
 MEASURES = PAGE_MEASURES.names
@@ -26,10 +28,7 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
     return parse_records(lines, PAGE_RECORD, "\t")
 
 
-def load_page_files(data_dir: str, store: Store) -> Load:
-    """Store the delivered page files as typed records and a quarantine."""
-    lines = spread(read_lines(store.spark, data_dir, "web_page_lines"))
-    return load_records(parse_page_lines(lines), store)
+PAGE_FILES = FileFormat("web_page_lines", "\t", parse_page_lines)
 
 
 def as_pages(records: DataFrame) -> DataFrame:
@@ -54,11 +53,10 @@ def with_numeric_measures(pages: DataFrame) -> DataFrame:
     """Turn the measures into doubles, and each missing measure or category into null."""
     columns = {CATEGORY: non_empty(CATEGORY)}
     for field in PAGE_MEASURES:
-        value = F.col(field.name)
-        if field.dataType == StringType():
-            columns[field.name] = parse_number(value)
+        if field.name in TEXT_MEASURES:
+            columns[field.name] = parse_number(F.col(field.name))
         else:
-            columns[field.name] = finite(value) if field.dataType == DoubleType() else value.cast("double")
+            columns[field.name] = present(field.name, field.dataType).cast("double")
     return pages.withColumns(columns)
 
 
@@ -75,21 +73,24 @@ def read_clean_pages(spark: SparkSession, data_dir: str, *keep: str) -> DataFram
     return clean_pages(read_table(spark, data_dir, "web_pages"), *keep)
 
 
-def web_page_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def web_page_file_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the page files into a typed table, and quarantine the lines that do not fit."""
     store = Store(spark, output)
-    load = load_page_files(data_dir, store)
+    load = PAGE_FILES.load(data_dir, store)
     store.report(**load.counts)
     return as_pages(load.records)
 
 
 def web_page_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each column's type from all lines of the page files, and show what forces it to be text."""
-    return infer_types(read_lines(spark, data_dir, "web_page_lines"), "\t", len(PAGE_RECORD))
+    """Infer each column's type from all lines of the page files, and show what keeps it text."""
+    lines = read_lines(spark, data_dir, PAGE_FILES.table)
+    return infer_types(lines, PAGE_FILES.separator, len(PAGE_RECORD))
 
 
 def web_page_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The pages without an unknown cell, a bad label or a bad number; the report counts each fault."""
+    """The pages without unknown cell, bad label or bad number; the report counts each fault."""
     pages = read_table(spark, data_dir, "web_pages")
     counts = dict(pages.groupBy(page_fault()).count().collect())
     faults = {fault: counts.get(fault, 0) for fault in FAULTS}
@@ -99,22 +100,17 @@ def web_page_clean(spark: SparkSession, data_dir: str, output: str | None = None
 
 def web_page_sentinel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages each text column costs when every page with an unknown cell is dropped."""
-    unknown = {name: F.col(name).eqNullSafe(UNKNOWN) for name in TEXT_COLUMNS}
-    unknown_cells = F.col("unknown_cells")
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("pages"),
-            F.count_if(is_unknown).alias("unknown"),
-            F.count_if(is_unknown & (unknown_cells == 1)).alias("only_unknown"),
-            F.count_if(non_empty(name).isNull()).alias("missing"),
-            F.count_if(unknown_cells > 0).alias("dropped"),
-        )
-        for name, is_unknown in unknown.items()
-    ]
-    return (
-        read_table(spark, data_dir, "web_pages")
-        .withColumn("unknown_cells", sum(flag.cast("int") for flag in unknown.values()))
-        .agg(F.array(*columns).alias("columns"))
-        .select(F.inline("columns"))
-    )
+    is_unknown = {name: F.col(name).eqNullSafe(UNKNOWN) for name in TEXT_COLUMNS}
+    unknown_cells = sum(flag.cast("int") for flag in is_unknown.values())
+    pages = read_table(spark, data_dir, "web_pages").withColumn("unknown_cells", unknown_cells)
+
+    def costs(name: str) -> dict[str, Column]:
+        return {
+            "pages": F.count("*"),
+            "unknown": F.count_if(is_unknown[name]),
+            "only_unknown": F.count_if(is_unknown[name] & (F.col("unknown_cells") == 1)),
+            "missing": F.count_if(non_empty(name).isNull()),
+            "dropped": F.count_if(F.col("unknown_cells") > 0),
+        }
+
+    return per_column(pages, TEXT_COLUMNS, costs)

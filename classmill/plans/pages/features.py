@@ -1,79 +1,20 @@
 """Turn clean pages into scaled input vectors, and divide them for training."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.arrays import constant_array, unit_vector
+from classmill.functions.arrays import constant_array
 from classmill.operators.binning import approximate_thresholds
-from classmill.operators.categories import MOST_INDICATORS, OneHotEncoder
+from classmill.operators.categories import OneHotEncoder
 from classmill.operators.scaling import MinMaxScaler
 from classmill.operators.splits import assign_minibatches, hold_out_tail, in_split
 from classmill.plans.pages.cleaning import CATEGORY, MEASURES, read_clean_pages
+from classmill.plans.pages.model import PagePreparation
 from classmill.session import checkpoint
 from classmill.sources.store import Store
-from classmill.sources.tables import collect_bounded, small_frame
-
-
-@dataclass(frozen=True)
-class PagePreparation:
-    """The category list, and the range of each measure and indicator."""
-
-    encoder: OneHotEncoder
-    scaler: MinMaxScaler
-    indicator_varies: list[bool]
-
-    @classmethod
-    def fit(cls, clean: DataFrame, range_splits: Sequence[str] = ("train",)) -> "PagePreparation":
-        """List the categories of all pages, and take the ranges from the given splits only.
-
-        One aggregate by category gives both, since an indicator's range follows from its count.
-        """
-        counted = in_split(*range_splits)
-        groups = clean.groupBy(CATEGORY, counted.alias("is_counted")).agg(
-            F.array(*map(F.min, MEASURES)).alias("lows"), F.array(*map(F.max, MEASURES)).alias("highs")
-        )
-        rows = collect_bounded(groups, 2 * MOST_INDICATORS, "page categories")
-        categories = sorted({row[CATEGORY] for row in rows} - {None})
-        rows = [row for row in rows if row.is_counted]
-        lows, highs = {}, {}
-        for place, name in enumerate(MEASURES):
-            ends = {end[place] for row in rows for end in (row.lows, row.highs)} - {None}
-            lows[name], highs[name] = min(ends, default=None), max(ends, default=None)
-        seen = {row[CATEGORY] for row in rows}
-        varies = [category in seen and len(seen) > 1 for category in categories]
-        return cls(OneHotEncoder(CATEGORY, categories), MinMaxScaler(lows, highs), varies)
-
-    @classmethod
-    def load(cls, store: Store) -> "PagePreparation":
-        saved = store.load("preparation")
-        encoder, scaler = OneHotEncoder(**saved["encoder"]), MinMaxScaler(**saved["scaler"])
-        return cls(encoder, scaler, saved["indicator_varies"])
-
-    def save(self, store: Store) -> None:
-        store.save("preparation", {"feature_names": self.feature_names, **asdict(self)})
-
-    @property
-    def feature_names(self) -> list[str]:
-        return [*MEASURES, *self.encoder.names]
-
-    @property
-    def width(self) -> int:
-        return len(self.feature_names)
-
-    def transform(self, clean: DataFrame) -> DataFrame:
-        """Add ``features``: the scaled measures, then the indicators. Works on streams too."""
-        position = F.col("position")
-        varies = F.get(constant_array(self.indicator_varies, "boolean"), position)
-        indicators = unit_vector(F.when(varies, position), len(self.encoder.categories))
-        features = F.concat(F.array(*self.scaler.columns().values()), indicators.cast("array<double>"))
-        return clean.withColumn("position", self.encoder.position()).withColumn("features", features)
-
-    def examples(self, clean: DataFrame) -> DataFrame:
-        """``row_id, split, label, features``."""
-        return self.transform(clean).select("row_id", "split", "label", "features")
+from classmill.sources.tables import small_frame, spread
 
 
 def web_page_one_hot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,7 +26,9 @@ def web_page_one_hot(spark: SparkSession, data_dir: str, output: str | None = No
     return encoder.transform(clean).select("row_id", "position", column_name, "indicators")
 
 
-def web_page_minmax_scale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def web_page_minmax_scale(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Input vectors for all clean pages, scaled by the train pages' ranges, which are saved."""
     clean = read_clean_pages(spark, data_dir)
     preparation = PagePreparation.fit(clean)
@@ -97,34 +40,36 @@ def web_page_feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each measure's range in train and test pages, and count the test values outside."""
     clean = read_clean_pages(spark, data_dir)
     train = MinMaxScaler.fit(clean.where(in_split("train")), MEASURES)
-    cells = clean.select("split", F.posexplode(F.array(*MEASURES)).alias("place", "value"))
-    low, high = (
-        F.get(constant_array(ends.values(), "double"), "place") for ends in (train.minimums, train.maximums)
-    )
+    low = F.get(constant_array(train.minimums.values(), "double"), "place")
+    high = F.get(constant_array(train.maximums.values(), "double"), "place")
     test_value = F.when(in_split("test"), F.col("value"))
-    figures = cells.groupBy("place").agg(
-        F.min(test_value).alias("test_min"),
-        F.max(test_value).alias("test_max"),
-        F.count_if(F.isnull("value")).alias("missing"),
-        F.count_if((test_value < low) | (test_value > high)).alias("test_outside"),
+    figures = (
+        clean.select("split", F.posexplode(F.array(*MEASURES)).alias("place", "value"))
+        .groupBy("place")
+        .agg(
+            F.min(test_value).alias("test_min"),
+            F.max(test_value).alias("test_max"),
+            F.count_if(F.isnull("value")).alias("missing"),
+            F.count_if((test_value < low) | (test_value > high)).alias("test_outside"),
+        )
     )
     measures = small_frame(spark, enumerate(MEASURES), "place int, measure string")
-    return measures.join(figures, "place", "left").fillna(0, ["missing", "test_outside"]).select(
+    return measures.join(figures, "place", "left").select(
         "measure",
         low.alias("train_min"),
         high.alias("train_max"),
         "test_min",
         "test_max",
-        "missing",
-        "test_outside",
+        F.zeroifnull("missing").alias("missing"),
+        F.zeroifnull("test_outside").alias("test_outside"),
         low.eqNullSafe(high).alias("is_constant"),
     )
 
 
 def web_page_bin_thresholds_approx(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Approximate equal-frequency thresholds of each measure among the train pages, in one pass."""
-    train = read_clean_pages(spark, data_dir).where(in_split("train"))
-    return approximate_thresholds(train, MEASURES, bins).withColumnRenamed("name", "measure")
+    train = spread(read_clean_pages(spark, data_dir).where(in_split("train")))
+    return approximate_thresholds(train, MEASURES, bins).withColumnRenamed("column_name", "measure")
 
 
 def web_page_tail_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

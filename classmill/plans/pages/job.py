@@ -7,44 +7,50 @@ from classmill.functions.encoding import decode_label
 from classmill.models.network_training import NetworkSettings
 from classmill.operators.metrics import loss_and_accuracy
 from classmill.operators.splits import TWO_WAY, in_split
-from classmill.plans.pages.cleaning import as_pages, clean_pages, load_page_files
-from classmill.plans.pages.features import PagePreparation
-from classmill.plans.pages.training import PageExamples, PageModel, publish_history
+from classmill.plans.pages.cleaning import PAGE_FILES, as_pages, clean_pages
+from classmill.plans.pages.model import PagePreparation
+from classmill.plans.pages.training import PageExamples
 from classmill.sources.store import Store
 
 
-def web_page_prepare_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def web_page_prepare_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load and clean the page files, scale every feature to 0..1, and write train and test sets."""
     store = Store(spark, output)
-    load = load_page_files(data_dir, store)
+    load = PAGE_FILES.load(data_dir, store)
     clean = clean_pages(as_pages(load.records))
     preparation = PagePreparation.fit(clean, range_splits=list(TWO_WAY))
     preparation.save(store)
     sizes = {split: F.count_if(in_split(split)) for split in TWO_WAY}
-    stored = store.write("examples", preparation.examples(clean), partition_by=["split"], measure=sizes)
+    stored = store.write("examples", preparation.examples(clean), ["split"], measure=sizes)
     splits = store.figures("examples")
     store.report(**load.counts, kept=sum(splits.values()), splits=splits)
     return stored
 
 
 def web_page_network_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: NetworkSettings = NetworkSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
-    """Load the page files, train the network, and score each kept page beside its split's metrics."""
+    """Load the page files, train the network, and score each kept page with its split's metrics."""
     store = Store(spark, output)
-    load = load_page_files(data_dir, store)
+    load = PAGE_FILES.load(data_dir, store)
     examples = PageExamples.of(clean_pages(as_pages(load.records)), store)
-    state = examples.train(store, settings)
-    PageModel(examples.preparation, state.network).save(store)
-    publish_history(state, store)
+    state = examples.train(settings)
+    examples.publish(state)
 
-    scored = store.write("predictions", state.network.transform(examples.rows, "features").drop("features"))
-    splits = scored.groupBy("split").agg(F.count("*").alias("pages"), *loss_and_accuracy()).collect()
-    pages, loss, accuracy = (
-        {row.split: row[figure] for row in splits} for figure in ("pages", "loss", "accuracy")
-    )
-    store.report(**load.counts, kept=sum(pages.values()), splits=pages, loss=loss, accuracy=accuracy)
-    return scored.withColumns(
+    scored = state.network.transform(examples.rows, "features").drop("features")
+    predictions = store.write("predictions", scored)
+    metrics = predictions.groupBy("split").agg(F.count("*").alias("pages"), *loss_and_accuracy())
+    pages, loss, accuracy = {}, {}, {}
+    for split, *figures in metrics.collect():
+        pages[split], loss[split], accuracy[split] = figures
+    kept = sum(pages.values())
+    store.report(**load.counts, kept=kept, splits=pages, loss=loss, accuracy=accuracy)
+    return predictions.withColumns(
         {
             "split_loss": decode_label(F.col("split"), loss).cast("double"),
             "split_accuracy": decode_label(F.col("split"), accuracy).cast("double"),

@@ -1,97 +1,83 @@
-"""Score with, evaluate and adapt a page network that is stored as a table of named links."""
+"""Score with, evaluate and adapt a stored page network.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Each job takes the network from the input table ``network_weights``, or, given ``model_dir``, from
+the output folder of a training or fine-tuning job.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.encoding import binary_flag
-from classmill.models.named_network import NamedNetwork
-from classmill.operators.metrics import (
-    approximate_auc,
-    cross_entropy,
-    is_correct,
-    loss_and_accuracy,
-    threshold_sweep,
-)
+from classmill.operators.curves import approximate_auc, threshold_sweep
+from classmill.operators.metrics import cross_entropy, is_correct, loss_and_accuracy
 from classmill.operators.ordering import top_per_group
 from classmill.operators.splits import in_split
-from classmill.plans.pages.cleaning import CATEGORY, MEASURES, read_clean_pages
+from classmill.plans.pages.cleaning import CATEGORY, read_clean_pages
+from classmill.plans.pages.model import read_page_model
 from classmill.sources.store import Store
-from classmill.sources.tables import read_table
-
-
-def read_network(spark: SparkSession, data_dir: str) -> NamedNetwork:
-    """The network of the table ``network_weights``."""
-    return NamedNetwork.from_frame(read_table(spark, data_dir, "network_weights"))
-
-
-def named_inputs(stored: NamedNetwork) -> Column:
-    """The values that the network asks for by name: unscaled measures and category indicators.
-
-    A missing measure, and a name that pages do not have, count as 0.
-    """
-    zero = F.lit(0.0)
-    values = []
-    for name in stored.inputs:
-        if name in MEASURES:
-            values.append(F.coalesce(name, zero))
-        elif name.startswith(f"{CATEGORY}_"):
-            values.append(binary_flag(F.col(CATEGORY), name.removeprefix(f"{CATEGORY}_")))
-        else:
-            values.append(zero)
-    return F.array(*values).cast("array<double>")
-
-
-def scored_pages(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The clean pages with the stored network's ``probability`` and ``prediction``."""
-    stored = read_network(spark, data_dir)
-    inputs = named_inputs(stored).alias("inputs")
-    pages = read_clean_pages(spark, data_dir, *keep).select("row_id", "split", "label", CATEGORY, *keep, inputs)
-    return stored.network.transform(pages, "inputs").drop("inputs")
 
 
-def web_page_network_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def web_page_network_score(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Write each clean page's probability and class under the stored network."""
-    scored = scored_pages(spark, data_dir).select("row_id", "probability", "prediction")
+    scored = _scored_pages(spark, data_dir, model_dir).select("row_id", "probability", "prediction")
     return Store(spark, output).write("predictions", scored)
 
 
-def web_page_network_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_page_network_evaluate(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The stored network's loss and accuracy per split, beside the accuracy of a constant guess."""
     pages, positives = F.count("*"), F.sum("label")
-    return scored_pages(spark, data_dir).groupBy("split").agg(
-        pages.alias("pages"),
-        *loss_and_accuracy(),
-        (F.greatest(positives, pages - positives) / pages).alias("majority_share"),
+    majority_share = F.greatest(positives, pages - positives) / pages
+    return (
+        _scored_pages(spark, data_dir, model_dir)
+        .groupBy("split")
+        .agg(pages.alias("pages"), *loss_and_accuracy(), majority_share.alias("majority_share"))
     )
 
 
-def web_page_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored network's errors per split at decision thresholds from 5% to 95%."""
-    return threshold_sweep(scored_pages(spark, data_dir), ["split"], range(5, 100, 5))
+def web_page_threshold_sweep(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The stored network's errors per split at decision thresholds from 5 to 95 percent."""
+    return threshold_sweep(_scored_pages(spark, data_dir, model_dir), ["split"], range(5, 100, 5))
 
 
-def web_page_worst_errors(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def web_page_worst_errors(
+    spark: SparkSession, data_dir: str, count: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """For each category, the pages that the stored network gets wrong most confidently."""
-    errors = scored_pages(spark, data_dir, "url").where(~is_correct())
-    errors = errors.withColumns({"category": F.coalesce(CATEGORY, F.lit("")), "loss": cross_entropy()})
+    errors = (
+        _scored_pages(spark, data_dir, model_dir)
+        .where(~is_correct())
+        .withColumns({"category": F.coalesce(CATEGORY, F.lit("")), "loss": cross_entropy()})
+    )
     # Losses that differ only in their last digits count as equal, so the order is reproducible.
     worst = top_per_group(errors, ["category"], [F.round("loss", 6).desc(), "row_id"], count)
     return worst.select("category", "place", "row_id", "url", "label", "probability", "loss")
 
 
-def web_page_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_page_auc_approx(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The stored network's ranking AUC per split to within 0.0012, without sorting the pages."""
-    estimates = approximate_auc(scored_pages(spark, data_dir), ["split"], "probability")
+    estimates = approximate_auc(_scored_pages(spark, data_dir, model_dir), ["split"], "probability")
     return estimates.withColumnRenamed("auc", "auc_estimate")
 
 
 def web_page_network_fine_tune(
     spark: SparkSession, data_dir: str, output: str | None = None, steps: int = 15
 ) -> DataFrame:
-    """Adapt the stored network's upper layers to the train pages, and save it beside the old one."""
-    stored = read_network(spark, data_dir)
+    """Adapt the stored network's upper layers to the train pages, and save it as a new network."""
+    model = read_page_model(spark, data_dir)
     train = read_clean_pages(spark, data_dir).where(in_split("train"))
-    tuned = stored.fine_tune(train, named_inputs(stored), steps)
-    new = Store(spark, output).write("network_weights", tuned.to_frame(spark).coalesce(1))
-    old = stored.to_frame(spark).select("link_name", F.col("weight").alias("old_weight"))
+    tuned = model.named.fine_tune(train, model.inputs(), steps)
+    new = Store(spark, output).write_small("network_weights", tuned.to_frame(spark))
+    old = model.named.to_frame(spark).select("link_name", F.col("weight").alias("old_weight"))
     return new.join(old, "link_name").select("link_name", "layer", "old_weight", "weight")
+
+
+def _scored_pages(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    model = read_page_model(spark, data_dir, model_dir)
+    return model.score(read_clean_pages(spark, data_dir, "url"))

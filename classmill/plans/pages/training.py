@@ -1,98 +1,82 @@
 """Train the page network, and compare it with simpler models."""
 
-from dataclasses import asdict, dataclass
-from itertools import islice
+from dataclasses import astuple, dataclass
 from time import perf_counter
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.models.network import Network
+from classmill.functions.keys import digest
 from classmill.models.network_training import NetworkSettings, NetworkTrainer, TrainingState
-from classmill.models.svm import SvmRun, SvmSettings, SvmTrainer, target
+from classmill.models.svm import SvmSettings
+from classmill.models.svm_trainer import SvmRun, SvmTrainer, target
 from classmill.models.tree_training import fit_tree
-from classmill.operators.metrics import Confusion, confusion_counts
+from classmill.operators.metrics import Confusion
 from classmill.operators.splits import hold_out_tail, in_split
-from classmill.operators.statistics import fingerprint
 from classmill.plans.pages.cleaning import read_clean_pages
-from classmill.plans.pages.features import PagePreparation
-from classmill.sources.store import Store
+from classmill.plans.pages.model import PagePreparation, TrainedPageModel
+from classmill.sources.store import Progress, Store
 from classmill.sources.tables import small_frame
 
 RIVAL_SVM = SvmSettings(iterations=25, step=10.0, regularization=0.01)
 
 _HISTORY_SCHEMA = (
-    "epoch int, fit_rows bigint, validation_rows bigint, loss double, acc double, "
-    "val_loss double, val_acc double"
+    "epoch int, fit_pages bigint, loss double, acc double, "
+    "validation_pages bigint, val_loss double, val_acc double"
+)
+_COMPARISON_SCHEMA = (
+    "model string, positives bigint, negatives bigint, tp bigint, tn bigint, "
+    "accuracy double, auc double, seconds double"
 )
-
-
-@dataclass(frozen=True)
-class PageModel:
-    """A network together with the preparation that it was trained under."""
-
-    preparation: PagePreparation
-    network: Network
-
-    @classmethod
-    def load(cls, store: Store) -> "PageModel":
-        return cls(PagePreparation.load(store), Network.from_frame(store.read("network")))
-
-    def save(self, store: Store) -> None:
-        self.preparation.save(store)
-        store.write("network", self.network.to_frame(store.spark).coalesce(1))
-
-    def score(self, clean: DataFrame) -> DataFrame:
-        """``row_id, split, label, probability, prediction`` for clean pages."""
-        return self.network.transform(self.preparation.examples(clean), "features").drop("features")
 
 
 @dataclass(frozen=True)
 class PageExamples:
-    """Pages scaled by the train pages' ranges, in the splits ``fit``, ``validation`` and ``test``."""
+    """Pages scaled by the train pages' ranges, in the splits ``fit, validation, test``."""
 
     preparation: PagePreparation
     rows: DataFrame
+    store: Store
 
     @classmethod
-    def of(cls, clean: DataFrame, store: Store) -> "PageExamples":
-        """The clean pages are stored first, so that later passes do not read the page texts again."""
-        clean = store.write("clean_pages", clean)
+    def of(cls, clean: DataFrame, store: Store) -> Self:
+        """The clean pages are stored first, so that later passes do not read the texts again."""
+        clean = store.write("clean_pages", clean, measure={"digest": digest(clean.columns)})
         preparation = PagePreparation.fit(clean)
-        return cls(preparation, preparation.examples(hold_out_tail(clean, "row_id")))
+        return cls(preparation, preparation.examples(hold_out_tail(clean, "row_id")), store)
 
     def train(
-        self, store: Store, settings: NetworkSettings = NetworkSettings(), stop_after: int | None = None
+        self, settings: NetworkSettings = NetworkSettings(), stop_after: int | None = None
     ) -> TrainingState:
         """Train a network as wide as the features, saving the state after each epoch.
 
         If the store holds a state for the same pages and settings, training goes on from there.
         ``stop_after`` limits the epochs of this call.
         """
-        subject = [asdict(settings), fingerprint(self.rows.where(~in_split("test")))]
-        saved = store.resume("progress", subject)
+        progress = Progress(self.store, settings, self.store.figures("clean_pages"))
         with NetworkTrainer(self.rows, "row_id", self.preparation.width, settings) as trainer:
-            state = TrainingState.from_document(saved) if saved else trainer.initial_state()
-            for state in islice(trainer.epochs(state), stop_after):
-                store.save("progress", {"subject": subject, **state.to_document()})
-        return state
-
+            return trainer.fit(progress, stop_after)
 
-def publish_history(state: TrainingState, store: Store) -> DataFrame:
-    """Write the table ``history``: loss and accuracy per epoch, on fit and validation pages."""
-    history = small_frame(store.spark, state.history, _HISTORY_SCHEMA).coalesce(1)
-    names = {"fit_rows": "fit_pages", "validation_rows": "validation_pages"}
-    return store.write("history", history.withColumnsRenamed(names))
+    def publish(self, state: TrainingState) -> None:
+        """Save the ``model``, and its loss and accuracy per epoch as the table ``history``."""
+        TrainedPageModel(self.preparation, state.network).save(self.store)
+        history = small_frame(self.store.spark, map(astuple, state.history), _HISTORY_SCHEMA)
+        columns = ["epoch", "fit_pages", "validation_pages", "loss", "acc", "val_loss", "val_acc"]
+        self.store.write_small("history", history.select(*columns))
 
 
 def web_page_network_fit(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: NetworkSettings = NetworkSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
-    """Train the 40-30-1 network, save it with its category list and ranges, and list its weights."""
-    store = Store(spark, output)
-    examples = PageExamples.of(read_clean_pages(spark, data_dir), store)
-    PageModel(examples.preparation, examples.train(store, settings).network).save(store)
-    return store.read("network")
+    """Train the 40-30-1 network, save it with category list and ranges, and list its weights."""
+    examples = PageExamples.of(read_clean_pages(spark, data_dir), Store(spark, output))
+    state = examples.train(settings)
+    examples.publish(state)
+    return state.network.to_frame(spark)
 
 
 def web_page_network_history(
@@ -106,28 +90,29 @@ def web_page_network_history(
 
     Each sitting starts from nothing but the saved state, just as a run does after a failure.
     """
+    if epochs_per_sitting < 1:
+        raise ValueError("a sitting needs at least one epoch")
     store = Store(spark, output)
     examples = PageExamples.of(read_clean_pages(spark, data_dir), store)
-    state = examples.train(store, settings, epochs_per_sitting)
+    state = examples.train(settings, epochs_per_sitting)
     while len(state.history) < settings.epochs:
-        state = examples.train(store, settings, max(epochs_per_sitting, 1))
-    return publish_history(state, store)
+        state = examples.train(settings, epochs_per_sitting)
+    examples.publish(state)
+    return store.read("history")
 
 
-def web_page_model_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def web_page_model_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Compare a constant guess, an SVM, a tree and the network on the same test pages."""
-    store = Store(spark, output)
-    examples = PageExamples.of(read_clean_pages(spark, data_dir), store)
+    examples = PageExamples.of(read_clean_pages(spark, data_dir), Store(spark, output))
     width = examples.preparation.width
     is_test = in_split("test")
     train, test = examples.rows.where(~is_test), examples.rows.where(is_test)
 
-    def count_outcomes(scored: DataFrame) -> Confusion:
-        return Confusion(*scored.agg(*confusion_counts()).first())
-
     def majority() -> Confusion:
         pages, positives = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        return count_outcomes(test.withColumn("prediction", F.lit(int(2 * positives > pages))))
+        return Confusion.count(test.withColumn("prediction", F.lit(int(2 * positives > pages))))
 
     def svm() -> Confusion:
         targets = {"train": target(~is_test), "test": target(is_test)}
@@ -136,19 +121,17 @@ def web_page_model_comparison(spark: SparkSession, data_dir: str, output: str |
             return trainer.evaluate([(state.weights, "test")])[0]
 
     def tree() -> Confusion:
-        return count_outcomes(fit_tree(train, "features", width, classes=2).transform(test, "features"))
+        grown = fit_tree(train, "features", width, classes=2)
+        return Confusion.count(grown.transform(test, "features"))
 
     def network() -> Confusion:
-        return count_outcomes(examples.train(store).network.transform(test, "features"))
+        return Confusion.count(examples.train().network.transform(test, "features"))
 
     rows = []
     for model in (majority, svm, tree, network):
         started = perf_counter()
         result = model()
-        counts = (result.positives, result.negatives, result.tp, result.tn)
-        rows.append((model.__name__, *counts, result.accuracy, result.auc, perf_counter() - started))
-    schema = (
-        "model string, positives bigint, negatives bigint, tp bigint, tn bigint, "
-        "accuracy double, auc double, seconds double"
-    )
-    return small_frame(spark, rows, schema)
+        seconds = perf_counter() - started
+        counts = result.positives, result.negatives, result.tp, result.tn
+        rows.append((model.__name__, *counts, result.accuracy, result.auc, seconds))
+    return small_frame(spark, rows, _COMPARISON_SCHEMA)

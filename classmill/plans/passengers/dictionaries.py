@@ -43,7 +43,9 @@ def extend_ticket_dictionary(records: DataFrame, store: Store) -> DataFrame:
     return store.read_all("tickets")
 
 
-def ticket_dictionary_extend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ticket_dictionary_extend(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the dictionary of the passengers' tickets, then merge in those of the arrivals."""
     store = Store(spark, output)
     extend_ticket_dictionary(read_table(spark, data_dir, "passengers"), store)

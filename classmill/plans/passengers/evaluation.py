@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.keys import utc_day
-from classmill.operators.metrics import (
-    binary_metrics,
-    confusion_counts,
-    ranking_auc,
-    roc_curve,
-    weighted_confusion_counts,
-    with_rates,
-)
+from classmill.operators.curves import ranking_auc, roc_curve
+from classmill.operators.metrics import binary_metrics, confusion_counts, with_rates
 from classmill.plans.passengers.model import NAMED_PORTS, Examples, read_labeled
 from classmill.plans.passengers.outcomes import latest_outcomes
 from classmill.plans.passengers.scoring import current_predictions
@@ -20,12 +14,13 @@ from classmill.sources.tables import read_table
 
 def with_segments(records: DataFrame) -> DataFrame:
     """Add ``sex_group, class_group, port`` as text that is never null."""
-    port = F.col("embarked")
+    embarked = F.col("embarked")
+    port = F.when(embarked.isin(NAMED_PORTS), embarked).when(embarked != "", "other")
     return records.withColumns(
         {
             "sex_group": F.when(F.col("sex") == "male", "male").otherwise("other"),
-            "class_group": F.coalesce("pclass", F.lit(0)).cast("string"),
-            "port": F.when(port.isin(NAMED_PORTS), port).when(port != "", "other").otherwise("none"),
+            "class_group": F.zeroifnull("pclass").cast("string"),
+            "port": port.otherwise("none"),
         }
     )
 
@@ -52,20 +47,24 @@ def passenger_svm_segment_metrics(spark: SparkSession, data_dir: str) -> DataFra
     segment = {"sex_group": "sex", "class_group": "pclass", "port": "port"}
     # Counting first keeps the cube from copying every record once per subtotal.
     counts = scored.groupBy("split", *segment, "label", "prediction").count()
-    cube = counts.cube("split", *segment).agg(*weighted_confusion_counts("count"))
+    cube = counts.cube("split", *segment).agg(*confusion_counts(weight="count"))
     return with_rates(cube.where(F.isnotnull("split")).fillna("all").withColumnsRenamed(segment))
 
 
 def passenger_outcome_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of the record: how many current predictions have an outcome, and how good they were."""
+    """Per day of the record: how many current predictions have an outcome, and their quality."""
     model = Examples.read(spark, data_dir).fit()
-    predictions = current_predictions(model.score(read_table(spark, data_dir, "passenger_arrivals")))
+    scored = model.score(read_table(spark, data_dir, "passenger_arrivals"))
     outcomes = latest_outcomes(read_table(spark, data_dir, "passenger_outcomes"))
     # Both sides are already reduced to one row per passenger and partitioned by it.
-    paired = predictions.join(outcomes.withColumnRenamed("survived", "label"), "passenger_id", "left")
-    days = paired.groupBy(utc_day("recorded_at").alias("day")).agg(
-        F.count("*").alias("predicted"),
-        F.count_if(F.isnull("label")).alias("pending"),
-        *confusion_counts(),
+    days = (
+        current_predictions(scored)
+        .join(outcomes.withColumnRenamed("survived", "label"), "passenger_id", "left")
+        .groupBy(utc_day("recorded_at").alias("day"))
+        .agg(
+            F.count("*").alias("predicted"),
+            F.count_if(F.isnull("label")).alias("pending"),
+            *confusion_counts(),
+        )
     )
     return with_rates(days).drop("accuracy")

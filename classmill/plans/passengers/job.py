@@ -1,16 +1,17 @@
 """The whole passenger job: load the files, train, optionally tune, test, and predict."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.models.svm import SvmRun, SvmSettings, target
+from classmill.models.svm import SvmSettings
+from classmill.models.svm_trainer import SvmRun, target
 from classmill.operators.ingest import in_labeled_folder
 from classmill.operators.splits import THREE_WAY, in_split
-from classmill.operators.tuning import Trial, best_position, check_mode, grid, sweep
+from classmill.operators.tuning import Mode, Trial, TrialPlan, grid, sweep
 from classmill.plans.passengers.model import AUC_TOLERANCE, Examples, SurvivalModel, labeled
-from classmill.plans.passengers.preparation import load_passenger_files
+from classmill.plans.passengers.preparation import PASSENGER_FILES
 from classmill.plans.passengers.scoring import publish_predictions
 from classmill.sources.store import Store
 from classmill.sources.tables import small_frame
@@ -47,7 +48,7 @@ class PassengerJobResult:
 
 
 def run_passenger_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, mode: str = "default"
+    spark: SparkSession, data_dir: str, output: str | None = None, mode: Mode = "default"
 ) -> PassengerJobResult:
     """Train on the files of folder ``train``, and predict the passengers of all other folders.
 
@@ -56,42 +57,38 @@ def run_passenger_job(
     share their passes, and each is charged its share of the seconds. Every output is published
     whole, so a restart after a stop records each trial once.
     """
-    check_mode(mode)
+    plan = TrialPlan.for_mode(mode, DEFAULT, SWEEP, GRID)
     store = Store(spark, output)
-    load = load_passenger_files(data_dir, store)
+    load = PASSENGER_FILES.load(data_dir, store)
     examples = Examples.of(labeled(load.records.where(in_labeled_folder())))
 
-    trials = {"default": [DEFAULT], "sweep": SWEEP, "grid": GRID}[mode]
-    fitted = [*trials, DEFAULT] if mode == "sweep" else trials
     with examples.trainer({split: target(in_split(split)) for split in THREE_WAY}) as trainer:
-        states = trainer.fit([SvmRun(trial.settings) for trial in fitted])
+        states = trainer.fit([SvmRun(trial.settings) for trial in plan.fitted])
         validations = trainer.evaluate([(state.weights, "validation") for state in states])
-        aucs = [validation.auc for validation in validations]
-        chosen = best_position(aucs, AUC_TOLERANCE) if mode == "grid" else len(fitted) - 1
+        chosen = plan.choose([validation.auc for validation in validations], AUC_TOLERANCE)
         (test,) = trainer.evaluate([(states[chosen].weights, "test")])
 
     model = SurvivalModel(examples.preparation, states[chosen].weights)
     model.save(store)
     scored = model.score(load.records.where(~in_labeled_folder()))
-    predictions = publish_predictions(scored.select("passenger_id", "prediction", "description"), store)
+    answers = scored.select("passenger_id", "prediction", "description")
+    predictions = publish_predictions(answers, store)
     counts = store.figures("predictions")
 
-    rows = [
-        {
-            "trial": position + 1,
-            "parameter": trial.parameter,
-            **asdict(trial.settings),
-            "validation_auc": aucs[position],
-            "is_best": position == chosen,
-            "seconds": states[position].seconds,
-        }
-        for position, trial in enumerate(fitted)
-    ]
-    rows[chosen].update(test_auc=test.auc, predicted_survivors=counts["survivors"])
-    trial_table = store.write("trials", small_frame(spark, rows[: len(trials)], _TRIAL_SCHEMA).coalesce(1))
-    splits = {"train": states[chosen].rows, "validation": validations[chosen].rows, "test": test.rows}
-    store.report(mode=mode, **load.counts, splits=splits, scored=counts["scored"], model=rows[chosen])
-    return PassengerJobResult(trial_table, predictions, aucs[chosen], test.auc)
+    rows = plan.describe()
+    for row, state, validation in zip(rows, states, validations, strict=True):
+        row.update(validation_auc=validation.auc, is_best=False, seconds=state.seconds)
+    rows[chosen].update(is_best=True, test_auc=test.auc, predicted_survivors=counts["survivors"])
+    reported = small_frame(spark, rows[: len(plan.reported)], _TRIAL_SCHEMA)
+    trials = store.write_small("trials", reported)
+    splits = {
+        "train": states[chosen].rows,
+        "validation": validations[chosen].rows,
+        "test": test.rows,
+        "score": counts["scored"],
+    }
+    store.report(mode=mode, **load.counts, splits=splits, model=rows[chosen])
+    return PassengerJobResult(trials, predictions, validations[chosen].auc, test.auc)
 
 
 def passenger_svm_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,12 +102,16 @@ def passenger_svm_job(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
-def passenger_svm_sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def passenger_svm_sweep_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the passenger job and rate one SVM parameter at a time, in twelve trials."""
     trials = run_passenger_job(spark, data_dir, output, "sweep").trials
     return trials.drop("is_best", "test_auc", "predicted_survivors")
 
 
-def passenger_svm_grid_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def passenger_svm_grid_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the passenger job with the best of 60 SVM settings, and list all trials."""
     return run_passenger_job(spark, data_dir, output, "grid").trials.drop("parameter")

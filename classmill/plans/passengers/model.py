@@ -2,13 +2,15 @@
 
 from collections.abc import Hashable, Iterable, Mapping
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.encoding import binary_flag, decode_label, fixed_indicators
 from classmill.functions.missing import fill_zero, finite
-from classmill.models.svm import SvmSettings, SvmTrainer, fit_svm, predict_svm
+from classmill.models.svm import SvmSettings, fit_svm, predict_svm
+from classmill.models.svm_trainer import SvmTrainer
 from classmill.operators.scaling import MeanImputer, StandardScaler
 from classmill.operators.splits import in_split, split_by_key
 from classmill.operators.statistics import Moments, column_moments
@@ -56,12 +58,12 @@ class Preparation:
     scaler: StandardScaler
 
     @classmethod
-    def fit(cls, encoded: DataFrame) -> "Preparation":
+    def fit(cls, encoded: DataFrame) -> Self:
         """One pass serves both steps: the imputed ages' deviation follows from the present ones."""
         return cls.from_parts([column_moments(encoded, FEATURES)])
 
     @classmethod
-    def from_parts(cls, parts: Iterable[Mapping[str, Moments]]) -> "Preparation":
+    def from_parts(cls, parts: Iterable[Mapping[str, Moments]]) -> Self:
         """The preparation for several sets of records together, from each set's moments."""
         moments = dict.fromkeys(FEATURES, Moments())
         for part in parts:
@@ -71,7 +73,7 @@ class Preparation:
         return cls(imputer, StandardScaler.from_moments(imputed))
 
     def transform(self, encoded: DataFrame) -> DataFrame:
-        """Standardize the feature columns in place; a missing age counts as the mean and gives 0."""
+        """Standardize the feature columns in place. A missing age, like the mean, gives 0."""
         return self.scaler.transform(encoded)
 
 
@@ -95,11 +97,11 @@ class SurvivalModel:
     weights: list[float]
 
     @classmethod
-    def load(cls, store: Store, name: str = "model") -> "SurvivalModel":
+    def load(cls, store: Store, name: str = "model") -> Self:
         document = store.load(name)
-        steps = document["preparation"]
-        preparation = Preparation(MeanImputer(**steps["imputer"]), StandardScaler(**steps["scaler"]))
-        return cls(preparation, document["weights"])
+        imputer = MeanImputer(**document["preparation"]["imputer"])
+        scaler = StandardScaler(**document["preparation"]["scaler"])
+        return cls(Preparation(imputer, scaler), document["weights"])
 
     def save(self, store: Store, name: str = "model") -> None:
         store.save(name, asdict(self))
@@ -110,6 +112,7 @@ class SurvivalModel:
         return scored.withColumn("description", decode_label(F.col("prediction"), DESCRIPTIONS))
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
+        """``position, feature, weight`` for the nine features."""
         rows = zip(range(len(FEATURES)), FEATURES, self.weights, strict=True)
         return small_frame(spark, rows, "position int, feature string, weight double")
 
@@ -122,13 +125,13 @@ class Examples:
     rows: DataFrame
 
     @classmethod
-    def of(cls, labeled_records: DataFrame) -> "Examples":
+    def of(cls, labeled_records: DataFrame) -> Self:
         encoded = encode(labeled_records)
         preparation = Preparation.fit(encoded)
         return cls(preparation, split_by_key(preparation.transform(encoded), "passenger_id"))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Examples":
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
         return cls.of(read_labeled(spark, data_dir))
 
     def fit(self, settings: SvmSettings = SvmSettings()) -> SurvivalModel:
@@ -140,6 +143,13 @@ class Examples:
         """The rows of all splits with the default model's ``margin`` and ``prediction``."""
         return predict_svm(self.rows, FEATURES, self.fit().weights)
 
-    def trainer(self, targets: dict) -> SvmTrainer:
+    def trainer(self, targets: Mapping[Hashable, Column]) -> SvmTrainer:
         """A trainer for several models at once on these rows."""
         return SvmTrainer(self.rows, F.array(*FEATURES), len(FEATURES), targets)
+
+
+def saved_model(store: Store, data_dir: str) -> SurvivalModel:
+    """The output folder's model. If it has none yet, the default one is trained and saved."""
+    if not store.has("model"):
+        Examples.read(store.spark, data_dir).fit().save(store)
+    return SurvivalModel.load(store)

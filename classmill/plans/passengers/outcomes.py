@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.operators.joins import join_lookup
-from classmill.session import checkpoint
+from classmill.operators.joins import Lookup
 from classmill.sources.schemas import PASSENGERS
 from classmill.sources.store import Store
 from classmill.sources.tables import read_table
@@ -22,7 +21,8 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     survival wins. All aggregates are of fixed width, so this is a hash aggregation.
     """
     survived = F.col("survived")
-    summary = valid_reports(outcomes).groupBy("passenger_id").agg(
+    by_passenger = valid_reports(outcomes).groupBy("passenger_id")
+    summary = by_passenger.agg(
         F.max("reported_at").alias("reported_at"),
         F.max(F.when(survived == 1, F.col("reported_at"))).alias("survived_at"),
         F.count("*").alias("reports"),
@@ -39,28 +39,33 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def with_outcomes(records: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add each record's latest outcome, if any. Repeated reports never multiply records."""
-    paired = join_lookup(records, latest_outcomes(outcomes), ["passenger_id"])
-    return paired.fillna({"reports": 0, "disputed": False})
+def read_outcomes(spark: SparkSession, data_dir: str) -> Lookup:
+    """Each passenger's latest outcome, to be joined to records without multiplying them."""
+    reports = read_table(spark, data_dir, "passenger_outcomes")
+    return Lookup(latest_outcomes(reports), ["passenger_id"])
 
 
 def newly_labeled(paired: DataFrame) -> DataFrame:
-    """The records of ``with_outcomes`` that have an outcome, in the schema of ``passengers``."""
+    """Of records joined with their outcomes, those that have one, as rows of ``passengers``."""
     return paired.where(F.isnotnull("survived")).select(*PASSENGERS.names)
 
 
-def passenger_label_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give each arrived record its latest outcome, and write those that have one as labeled records."""
+def passenger_label_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Give each arrived record its latest outcome, and write those with one as labeled records.
+
+    The report also counts the outcome reports that match no record.
+    """
     store = Store(spark, output)
     arrivals = read_table(spark, data_dir, "passenger_arrivals")
-    outcomes = read_table(spark, data_dir, "passenger_outcomes")
-    paired = checkpoint(with_outcomes(arrivals, outcomes))
+    outcomes = read_outcomes(spark, data_dir)
+    paired = outcomes.join(arrivals)
     store.write("labeled_records", newly_labeled(paired), measure={"labeled_records": F.count("*")})
 
-    matched = paired.select("passenger_id", "reports").distinct().agg(F.sum("reports")).first()[0]
-    unmatched = valid_reports(outcomes).count() - (matched or 0)
-    store.report(**store.figures("labeled_records"), unmatched_reports=unmatched)
-    return paired.select(
+    known = arrivals.select("passenger_id").distinct()
+    unmatched = outcomes.table.join(known, "passenger_id", "left_anti").agg(F.sum("reports"))
+    store.report(**store.figures("labeled_records"), unmatched_reports=unmatched.first()[0] or 0)
+    return paired.fillna({"reports": 0, "disputed": False}).select(
         "passenger_id", "recorded_at", "ticket", "survived", "reported_at", "reports", "disputed"
     )

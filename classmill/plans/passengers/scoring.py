@@ -1,18 +1,22 @@
 """Apply the survival model to passenger records, and keep the predictions current."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import weighted_sum
 from classmill.models.svm import predict_svm
+from classmill.operators.joins import Lookup
 from classmill.operators.ordering import rank_in_groups
-from classmill.operators.scaling import MeanImputer
 from classmill.operators.statistics import column_moments
-from classmill.plans.passengers.model import FEATURES, Examples, SurvivalModel, encode
+from classmill.plans.passengers.model import FEATURES, Examples, SurvivalModel, encode, saved_model
 from classmill.sources.delimited import write_delimited
 from classmill.sources.store import Store
 from classmill.sources.tables import read_table, small_frame
 
+_CURRENT = "current_predictions"
+
 
 def publish_predictions(predictions: DataFrame, store: Store) -> DataFrame:
     """Publish predictions as the table ``predictions`` and as the files ``predictions_csv``."""
@@ -35,7 +39,8 @@ def passenger_svm_score(
         Examples.read(spark, data_dir).fit().save(store)
     model = SurvivalModel.load(Store(spark, model_dir or store.root))
     scored = model.score(read_table(spark, data_dir, "passenger_arrivals"))
-    return publish_predictions(scored.select("passenger_id", "margin", "prediction", "description"), store)
+    predictions = scored.select("passenger_id", "margin", "prediction", "description")
+    return publish_predictions(predictions, store)
 
 
 def current_predictions(scored: DataFrame) -> DataFrame:
@@ -53,26 +58,31 @@ def current_predictions(scored: DataFrame) -> DataFrame:
 def upsert_predictions(delivery: DataFrame, model: SurvivalModel, store: Store) -> DataFrame:
     """Score a delivery of records and merge it into the stored table ``current_predictions``.
 
-    New passengers are inserted and known ones updated, but never by an older record. The earlier
+    New passengers are inserted and known ones updated, but never by an older record. Only the
+    stored rows that the delivery touches are aggregated again; the others are copied. The earlier
     table stays readable until the merged one is committed.
     """
-    rows = model.score(delivery)
-    if store.has("current_predictions"):
-        stored = store.read("current_predictions")
-        rows = stored.union(rows.select(*stored.columns))
-    return store.write("current_predictions", current_predictions(rows))
+    incoming = current_predictions(model.score(delivery))
+    if not store.has(_CURRENT):
+        return store.write(_CURRENT, incoming)
+
+    delivered = delivery.select("passenger_id", F.lit(True).alias("is_touched")).distinct()
+    stored = Lookup(delivered, ["passenger_id"]).join(store.read(_CURRENT))
+    touched = stored.where("is_touched").drop("is_touched")
+    untouched = stored.where(F.isnull("is_touched")).drop("is_touched")
+    return store.write(_CURRENT, untouched.union(current_predictions(touched.union(incoming))))
 
 
-def passenger_prediction_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def passenger_prediction_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the arrivals, as one delivery, into the output folder's table of current predictions.
 
     The folder's saved model is used; the first call trains it.
     """
     store = Store(spark, output)
-    if not store.has("model"):
-        Examples.read(spark, data_dir).fit().save(store)
     arrivals = read_table(spark, data_dir, "passenger_arrivals")
-    return upsert_predictions(arrivals, SurvivalModel.load(store), store)
+    return upsert_predictions(arrivals, saved_model(store, data_dir), store)
 
 
 def passenger_ticket_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +91,8 @@ def passenger_ticket_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     ticketed = read_table(spark, data_dir, "passengers").where(F.col("ticket") != "")
     scored = model.score(ticketed).select("ticket", "passenger_id", "margin")
     totals = {"ticket_rows": F.lit(1), "ticket_survivors": (F.col("margin") > 0).cast("int")}
-    return rank_in_groups(scored, ["ticket"], "margin", totals).withColumnRenamed("rank", "risk_rank")
+    ranked = rank_in_groups(scored, ["ticket"], "margin", totals)
+    return ranked.withColumnRenamed("rank", "risk_rank")
 
 
 def passenger_scoring_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +104,16 @@ def passenger_scoring_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Examples.read(spark, data_dir).fit()
     arrivals = encode(read_table(spark, data_dir, "passenger_arrivals"))
     ages = column_moments(arrivals, ["age"])["age"]
-    raw = MeanImputer({"raw_age": ages.mean}).transform(arrivals.withColumn("raw_age", F.col("age")))
     raw_features = ["raw_age" if name == "age" else name for name in FEATURES]
-    raw = raw.withColumn("raw_prediction", (weighted_sum(raw_features, model.weights) > 0).cast("int"))
+    raw = arrivals.withColumn("raw_age", F.coalesce("age", F.lit(ages.mean))).withColumn(
+        "raw_prediction", (weighted_sum(raw_features, model.weights) > 0).cast("int")
+    )
     both = predict_svm(model.preparation.transform(raw), FEATURES, model.weights)
 
-    pair = ["prediction", "raw_prediction"]
-    every_pair = small_frame(spark, [(0, 0), (0, 1), (1, 0), (1, 1)], "prediction int, raw_prediction int")
-    counts = every_pair.join(both.groupBy(*pair).agg(F.count("*").alias("row_count")), pair, "left")
-    return counts.fillna(0).withColumn("share", F.try_divide("row_count", F.lit(ages.rows)))
+    pairs = small_frame(spark, product((0, 1), repeat=2), "prediction int, raw_prediction int")
+    counts = both.groupBy(*pairs.columns).agg(F.count("*").alias("row_count"))
+    return (
+        pairs.join(counts, pairs.columns, "left")
+        .fillna(0)
+        .withColumn("share", F.try_divide("row_count", F.lit(ages.rows)))
+    )

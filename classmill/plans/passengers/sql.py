@@ -348,7 +348,8 @@ records AS (
     SELECT arrivals.*, survived FROM passenger_arrivals arrivals JOIN outcomes USING (passenger_id)),
 {labeled("records", "combined")}, {fitted("combined", "refitted")},
 again_runs AS (FROM svm_runs),
-again_rows AS MATERIALIZED (SELECT split AS rowset, label, x FROM {scaled("combined", "refitted")}),
+again_rows AS MATERIALIZED (
+    SELECT split AS rowset, label, x FROM {scaled("combined", "refitted")}),
 {sql.svm_descent(9, "again")},
 models AS (
     SELECT model, train_rows, {sql.auc("split = 'validation'")} AS validation_auc,
@@ -366,3 +367,30 @@ SELECT *, model = if(
     sum(if(model = 'retrained', 1, -1) * validation_auc) OVER () > 1e-12, 'retrained', 'current'
 ) AS is_chosen
 FROM models"""
+
+HOLDOUT_METRICS = f"""WITH RECURSIVE {labeled("passengers")},
+{fitted("(FROM labeled WHERE split = 'train')")},
+svm_runs AS (SELECT 0 AS run, 'train' AS rowset, {_DEFAULT_SETTINGS}),
+svm_rows AS MATERIALIZED (SELECT split AS rowset, label, x FROM {scaled("labeled")}),
+{sql.svm_descent(9)}
+SELECT split, {sql.CONFUSION}, avg((label = prediction)::int) AS accuracy, {sql.auc()} AS auc
+FROM {scored("labeled")} GROUP BY split"""
+
+# All columns of the grid job but the seconds, which no statement can give.
+GRID_TRIALS = f"""WITH RECURSIVE {FILE_MODEL}, {GRID},
+tried_runs AS (SELECT trial AS run, 'train' AS rowset, * FROM grid),
+tried_rows AS (FROM svm_rows),
+{sql.svm_descent(9, "tried")},
+trials AS (
+    SELECT run AS trial, any_value(w) AS weights,
+        {sql.auc("split = 'validation'")} AS validation_auc, {sql.auc("split = 'test'")} AS tested
+    FROM (SELECT run, w, split, label, {_PREDICTION} FROM tried, examples) GROUP BY run),
+winner AS (
+    SELECT coalesce(min(trial), 1) AS best FROM trials
+    WHERE validation_auc >= (SELECT max(validation_auc) FROM trials) - 1e-12),
+survivors AS (
+    SELECT count(*) FILTER (list_dot_product(weights, x) > 0) AS n
+    FROM scored_lines, trials, winner WHERE trial = best)
+SELECT grid.*, validation_auc, trial = best AS is_best, if(is_best, tested, NULL) AS test_auc,
+    if(is_best, n, NULL) AS predicted_survivors
+FROM grid JOIN trials USING (trial), winner, survivors"""

@@ -1,23 +1,17 @@
 """Studies that train many survival models. The models of one study share their passes."""
 
 from collections.abc import Sequence
-from dataclasses import astuple
+from dataclasses import asdict, replace
 from itertools import batched
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.arrays import weighted_sum
+from classmill.functions.arrays import vector_length, weighted_sum
 from classmill.functions.keys import uniform
-from classmill.models.svm import (
-    SvmRun,
-    SvmTrainer,
-    fit_svm_per_group,
-    predict_per_group,
-    target,
-    vector_length,
-)
+from classmill.models.svm_groups import fit_svm_per_group, predict_per_group
+from classmill.models.svm_trainer import SvmRun, SvmTrainer, target
 from classmill.operators.metrics import confusion_counts, hard_auc
 from classmill.operators.splits import THREE_WAY, in_split, split_of
 from classmill.operators.statistics import moments_by
@@ -36,6 +30,17 @@ from classmill.plans.passengers.model import (
 from classmill.sources.store import Store
 from classmill.sources.tables import small_frame, spread
 
+_FOLDS_SCHEMA = (
+    "trial int, iterations int, step double, regularization double, folds int, "
+    "mean_auc double, min_auc double, max_auc double, is_best boolean"
+)
+_SEEDS_SCHEMA = (
+    "seed int, train_rows bigint, validation_rows bigint, test_rows bigint, "
+    "validation_auc double, test_auc double"
+)
+_SHARES_SCHEMA = "percent int, train_rows bigint, train_auc double, validation_auc double"
+_ABLATION_SCHEMA = "left_out string, weight_length double, validation_auc double, changed bigint"
+
 
 def passenger_svm_cross_validation(
     spark: SparkSession, data_dir: str, folds: int = 5, trials: Sequence[Trial] = GRID
@@ -44,73 +49,70 @@ def passenger_svm_cross_validation(
 
     One pass gives every fold's moments, and a fold's preparation merges those of the others. All
     folds and settings then train together, in as many passes as the longest trial has iterations.
+    A fold that lacks a class has no AUC and is skipped.
     """
-    records = spread(read_labeled(spark, data_dir))
-    encoded = encode(records).withColumn("fold", F.floor(uniform("passenger_id") * folds))
+    own_fold = F.floor(uniform("passenger_id") * folds)
+    encoded = encode(spread(read_labeled(spark, data_dir))).withColumn("fold", own_fold)
     moments = moments_by(encoded, "fold", FEATURES)
-    preparations = {
-        fold: Preparation.from_parts(moments[other] for other in moments if other != fold)
-        for fold in moments
-    }
-    targets = {}
-    for fold in preparations:
+    preparations, targets = {}, {}
+    for fold in range(folds):
+        preparations[fold] = Preparation.from_parts(moments[key] for key in moments if key != fold)
         targets["train", fold] = target(F.col("fold") != fold)
         targets["held out", fold] = target(F.col("fold") == fold)
     features, positions = side_by_side(preparations)
 
-    cases = [(trial, fold) for trial in trials for fold in preparations]
-    with SvmTrainer(encoded, features, len(preparations) * len(FEATURES), targets) as trainer:
-        runs = [SvmRun(trial.settings, ("train", fold), positions[fold]) for trial, fold in cases]
-        fitted = zip(trainer.fit(runs), cases, strict=True)
-        results = trainer.evaluate([(state.weights, ("held out", fold)) for state, (_, fold) in fitted])
-
-    summaries = []
-    for own in batched(results, len(preparations)):
+    with SvmTrainer(encoded, features, folds * len(FEATURES), targets) as trainer:
+        runs = [
+            SvmRun(trial.settings, ("train", fold), positions[fold])
+            for trial in trials
+            for fold in range(folds)
+        ]
+        held_out = [("held out", fold) for _ in trials for fold in range(folds)]
+        weights = [state.weights for state in trainer.fit(runs)]
+        results = trainer.evaluate(list(zip(weights, held_out, strict=True)))
+
+    rows = []
+    for trial, own in zip(trials, batched(results, folds), strict=True):
         aucs = [result.auc for result in own if result.auc is not None]
-        summaries.append((len(aucs), fmean(aucs), min(aucs), max(aucs)) if aucs else (0, None, None, None))
-    best = best_position([mean for _, mean, _, _ in summaries], AUC_TOLERANCE)
-    rows = (
-        (position + 1, *astuple(trial.settings), *summaries[position], position == best)
-        for position, trial in enumerate(trials)
-    )
-    schema = (
-        "trial int, iterations int, step double, regularization double, folds int, "
-        "mean_auc double, min_auc double, max_auc double, is_best boolean"
-    )
-    return small_frame(spark, rows, schema)
+        row = {"trial": len(rows) + 1, **asdict(trial.settings), "folds": len(aucs)}
+        if aucs:
+            row.update(mean_auc=fmean(aucs), min_auc=min(aucs), max_auc=max(aucs))
+        rows.append({**row, "is_best": False})
+    rows[best_position([row.get("mean_auc") for row in rows], AUC_TOLERANCE)]["is_best"] = True
+    return small_frame(spark, rows, _FOLDS_SCHEMA)
 
 
 def passenger_svm_split_stability(
     spark: SparkSession, data_dir: str, seeds: Sequence[int] = range(1, 11)
 ) -> DataFrame:
-    """Repeat split, training and evaluation under several seeds, to see what the AUC owes to luck."""
-    examples = Examples.of(spread(read_labeled(spark, data_dir)))
-    draws = examples.rows.withColumns({f"u_{seed}": uniform("passenger_id", seed) for seed in seeds})
-    rows = draws.withColumns({f"split_{seed}": split_of(F.col(f"u_{seed}")) for seed in seeds})
+    """Repeat split, training and evaluation under several seeds, to see what is owed to luck."""
+    examples = Examples.read(spark, data_dir)
+    draws = {f"u_{seed}": uniform("passenger_id", seed) for seed in seeds}
+    splits = {f"split_{seed}": split_of(F.col(f"u_{seed}")) for seed in seeds}
+    examples = replace(examples, rows=spread(examples.rows).withColumns(draws).withColumns(splits))
     targets = {
-        (seed, split): target(F.col(f"split_{seed}") == split) for seed in seeds for split in THREE_WAY
+        (seed, split): target(F.col(f"split_{seed}") == split)
+        for seed in seeds
+        for split in THREE_WAY
     }
-    with Examples(examples.preparation, rows).trainer(targets) as trainer:
+    with examples.trainer(targets) as trainer:
         states = trainer.fit([SvmRun(target=(seed, "train")) for seed in seeds])
         weights = {seed: state.weights for seed, state in zip(seeds, states, strict=True)}
         results = trainer.evaluate([(weights[seed], (seed, split)) for seed, split in targets])
-    table = (
+    rows = (
         (seed, train.rows, validation.rows, test.rows, validation.auc, test.auc)
-        for seed, (train, validation, test) in zip(seeds, batched(results, 3), strict=True)
-    )
-    schema = (
-        "seed int, train_rows bigint, validation_rows bigint, test_rows bigint, "
-        "validation_auc double, test_auc double"
+        for seed, (train, validation, test) in zip(weights, batched(results, 3), strict=True)
     )
-    return small_frame(spark, table, schema)
+    return small_frame(spark, rows, _SEEDS_SCHEMA)
 
 
 def passenger_svm_learning_curve(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 5, 10, 20, 40, 80)
 ) -> DataFrame:
-    """Train on growing, nested shares of the labeled rows, to see whether more of them would help."""
-    targets = {percent: target(in_split("train") & (F.col("u") < percent / 100)) for percent in percents}
-    targets["validation"] = target(in_split("validation"))
+    """Train on growing, nested shares of the labeled rows, to see whether more would help."""
+    targets = {"validation": target(in_split("validation"))}
+    for percent in percents:
+        targets[percent] = target(in_split("train") & (F.col("u") < percent / 100))
     with Examples.read(spark, data_dir).trainer(targets) as trainer:
         states = trainer.fit([SvmRun(target=percent) for percent in percents])
         results = trainer.evaluate_each(states, list(targets))
@@ -118,7 +120,7 @@ def passenger_svm_learning_curve(
         (percent, result[percent].rows, result[percent].auc, result["validation"].auc)
         for percent, result in zip(percents, results, strict=True)
     )
-    return small_frame(spark, rows, "percent int, train_rows bigint, train_auc double, validation_auc double")
+    return small_frame(spark, rows, _SHARES_SCHEMA)
 
 
 def passenger_svm_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,34 +136,41 @@ def passenger_svm_feature_ablation(spark: SparkSession, data_dir: str) -> DataFr
         states = trainer.fit(runs)
         results = trainer.evaluate([(state.weights, "validation") for state in states])
 
-    says_one = [weighted_sum(FEATURES, state.weights) > 0 for state in states]
+    answers = [weighted_sum(FEATURES, state.weights) > 0 for state in states]
     validation = examples.rows.where(in_split("validation"))
-    changes = validation.agg(*(F.count_if(answer != says_one[0]) for answer in says_one)).first()
+    changes = validation.agg(*(F.count_if(answer != answers[0]) for answer in answers)).first()
     rows = (
         (name, state.weight_length, result.auc, changed)
         for name, state, result, changed in zip(left_out, states, results, changes, strict=True)
     )
-    return small_frame(spark, rows, "left_out string, weight_length double, validation_auc double, changed bigint")
+    return small_frame(spark, rows, _ABLATION_SCHEMA)
 
 
-def passenger_svm_per_segment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def passenger_svm_per_segment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train and save one SVM per travel class and port, and compare each with the overall model."""
     segment = ["class_group", "port"]
     examples = Examples.of(with_segments(read_labeled(spark, data_dir)))
     fitted = fit_svm_per_group(examples.rows.where(in_split("train")), segment, FEATURES)
     models = Store(spark, output).write("segment_weights", fitted)
 
-    overall = examples.scored().where(~in_split("train")).withColumnRenamed("prediction", "overall")
-    quality = predict_per_group(overall, models, segment, FEATURES).groupBy(*segment).agg(
-        F.count("*").alias("held_out_rows"),
-        hard_auc(*confusion_counts()).alias("segment_auc"),
-        hard_auc(*confusion_counts("overall")).alias("overall_auc"),
+    held_out = examples.scored().where(~in_split("train"))
+    overall = held_out.withColumnRenamed("prediction", "overall")
+    quality = (
+        predict_per_group(overall, models, segment, FEATURES)
+        .groupBy(*segment)
+        .agg(
+            F.count("*").alias("held_out_rows"),
+            hard_auc(*confusion_counts()).alias("segment_auc"),
+            hard_auc(*confusion_counts("overall")).alias("overall_auc"),
+        )
     )
     return models.join(quality, segment, "left").select(
         F.col("class_group").alias("pclass"),
         "port",
         "train_rows",
-        F.coalesce("held_out_rows", F.lit(0)).alias("held_out_rows"),
+        F.zeroifnull("held_out_rows").alias("held_out_rows"),
         vector_length("weights").alias("weight_length"),
         "segment_auc",
         "overall_auc",

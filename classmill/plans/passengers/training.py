@@ -6,9 +6,11 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.models.svm import SvmRun, SvmSettings, SvmState, SvmTrainer, target
+from classmill.functions.keys import digest
+from classmill.models.svm import SvmSettings, SvmState
+from classmill.models.svm_trainer import SvmRun, SvmTrainer, target
 from classmill.operators.splits import in_split, split_by_key
-from classmill.operators.statistics import fingerprint, moments_by
+from classmill.operators.statistics import moments_by
 from classmill.plans.passengers.model import (
     AUC_TOLERANCE,
     FEATURES,
@@ -16,19 +18,31 @@ from classmill.plans.passengers.model import (
     Preparation,
     SurvivalModel,
     encode,
+    labeled,
     read_labeled,
     side_by_side,
 )
-from classmill.plans.passengers.outcomes import newly_labeled, with_outcomes
+from classmill.plans.passengers.outcomes import newly_labeled, read_outcomes
 from classmill.sources.schemas import PASSENGERS
-from classmill.sources.store import Store
+from classmill.sources.store import Progress, Store
 from classmill.sources.tables import read_table, small_frame
 
 SETTLING = SvmSettings(iterations=100, step=1.0, regularization=0.01)
 
+_ITERATION_SCHEMA = (
+    "iteration int, weight_length double, change_length double, hinge_loss double, "
+    "violations bigint, converged boolean"
+)
+_COMPARISON_SCHEMA = (
+    "model string, train_rows bigint, validation_auc double, test_auc double, is_chosen boolean"
+)
+
 
 def passenger_svm_fit(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: SvmSettings = SvmSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: SvmSettings = SvmSettings(),
 ) -> DataFrame:
     """Train the survival SVM, save it with its preparation, and list its weights."""
     model = Examples.read(spark, data_dir).fit(settings)
@@ -51,49 +65,37 @@ def passenger_svm_converge(
     store = Store(spark, output)
     records = read_labeled(spark, data_dir)
     examples = Examples.of(records)
-    subject = [asdict(settings), fingerprint(encode(records).select("passenger_id", "label", *FEATURES))]
-    saved = store.resume("progress", subject)
-    state = SvmState(**saved["state"]) if saved else None
-    history = saved["history"] if saved else []
+    (rows_digest,) = encode(records).agg(digest(["passenger_id", "label", *FEATURES])).first()
+    progress = Progress(store, settings, rows_digest)
+    state, history = SvmState.initial(len(FEATURES)), []
+    if saved := progress.load():
+        state, history = SvmState(**saved["svm"]), saved["history"]
 
     with examples.trainer({"train": target(in_split("train"))}) as trainer:
-        for state, hinge in islice(trainer.descend(SvmRun(settings), state), stop_after):
-            history.append(
-                (
-                    state.iteration,
-                    state.weight_length,
-                    state.change_length,
-                    hinge.loss,
-                    hinge.violations,
-                    state.converged,
-                )
-            )
-            store.save("progress", {"subject": subject, "state": asdict(state), "history": history})
-    if state:
-        SurvivalModel(examples.preparation, state.weights).save(store)
-    schema = (
-        "iteration int, weight_length double, change_length double, hinge_loss double, "
-        "violations bigint, converged boolean"
-    )
-    return small_frame(spark, history, schema)
-
-
-def passenger_svm_retrain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Retrain with the arrivals whose outcome is now known, and keep the model that validates better.
-
-    The training table is published whole, so a rerun adds no record twice. Both models are saved,
-    and the document ``model_in_use`` names the chosen one.
+        iterations = islice(trainer.descend(SvmRun(settings), state), stop_after)
+        for state, hinge in iterations:
+            lengths = state.weight_length, state.change_length
+            losses = hinge.loss(state.weights), hinge.violations
+            history.append((state.iteration, *lengths, *losses, state.converged))
+            progress.save({"svm": asdict(state), "history": history})
+    SurvivalModel(examples.preparation, state.weights).save(store)
+    return small_frame(spark, history, _ITERATION_SCHEMA)
+
+
+def passenger_svm_retrain(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Retrain with the arrivals whose outcome is now known; keep the model that validates better.
+
+    The training table is published whole, so a rerun adds no record twice. Both models are saved
+    under their names. The document ``model_in_use`` names the chosen one, which also becomes the
+    folder's ``model`` for the scoring jobs.
     """
     store = Store(spark, output)
-    arrivals = read_table(spark, data_dir, "passenger_arrivals")
-    additions = newly_labeled(with_outcomes(arrivals, read_table(spark, data_dir, "passenger_outcomes")))
-    known = read_labeled(spark, data_dir).select(*PASSENGERS.names, F.lit(False).alias("is_new"))
-    table = store.write("training_table", known.union(additions.withColumn("is_new", F.lit(True))))
-
-    encoded = split_by_key(encode(table).withColumnRenamed("survived", "label"), "passenger_id")
+    encoded = split_by_key(encode(labeled(_store_training_table(data_dir, store))), "passenger_id")
     moments = moments_by(encoded, "is_new", FEATURES)
     preparations = {
-        "current": Preparation.from_parts(moments[key] for key in moments if not key),
+        "current": Preparation.from_parts(moments[is_new] for is_new in moments if not is_new),
         "retrained": Preparation.from_parts(moments.values()),
     }
     targets = {
@@ -104,16 +106,27 @@ def passenger_svm_retrain(spark: SparkSession, data_dir: str, output: str | None
     }
     features, positions = side_by_side(preparations)
     with SvmTrainer(encoded, features, 2 * len(FEATURES), targets) as trainer:
-        states = trainer.fit([SvmRun(target=name, positions=own) for name, own in positions.items()])
+        states = trainer.fit([SvmRun(target=name, positions=positions[name]) for name in positions])
         results = trainer.evaluate_each(states, ["validation", "test"])
 
     old, new = (result["validation"].auc for result in results)
     chosen = "retrained" if new is not None and new - old > AUC_TOLERANCE else "current"
-    rows = []
+    models, rows = {}, []
     for name, state, result in zip(preparations, states, results, strict=True):
         weights = [state.weights[position] for position in positions[name]]
-        SurvivalModel(preparations[name], weights).save(store, name)
-        rows.append((name, state.rows, result["validation"].auc, result["test"].auc, name == chosen))
+        models[name] = SurvivalModel(preparations[name], weights)
+        models[name].save(store, name)
+        aucs = result["validation"].auc, result["test"].auc
+        rows.append((name, state.rows, *aucs, name == chosen))
+    models[chosen].save(store)
     store.save("model_in_use", {"model": chosen})
-    schema = "model string, train_rows bigint, validation_auc double, test_auc double, is_chosen boolean"
-    return small_frame(spark, rows, schema)
+    return small_frame(spark, rows, _COMPARISON_SCHEMA)
+
+
+def _store_training_table(data_dir: str, store: Store) -> DataFrame:
+    """The labeled passengers and, marked ``is_new``, the arrivals that have an outcome."""
+    spark = store.spark
+    known = read_labeled(spark, data_dir).select(*PASSENGERS.names, F.lit(False).alias("is_new"))
+    paired = read_outcomes(spark, data_dir).join(read_table(spark, data_dir, "passenger_arrivals"))
+    additions = newly_labeled(paired).withColumn("is_new", F.lit(True))
+    return store.write("training_table", known.union(additions))

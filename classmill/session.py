@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,3 +46,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def checkpoint_and_measure(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+    """Checkpoint ``frame`` and take a whole-number aggregate in the same pass; 0 without rows."""
+    observation = Observation()
+    stored = checkpoint(frame.observe(observation, aggregate.alias("figure")))
+    return stored, observation.get["figure"] or 0

@@ -1,8 +1,17 @@
 """Small-file access through Hadoop's file systems, so that any path Spark reads also works here."""
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+class ParquetFile(NamedTuple):
+    """A file's length in bytes, and the number of pieces that it can be read in."""
+
+    size: int
+    row_groups: int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -11,18 +20,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if the folder is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match a glob pattern, from the last to the first."""
+    system, location = _locate(spark, pattern)
+    entries = system.globStatus(location) or []
+    for place in reversed(range(len(entries))):
+        yield entries[place].getPath().getName()
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named as ``DataFrame.inputFiles`` names it."""
-    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
-    return system.getFileStatus(location).getLen()
+def parquet_inputs(frame: DataFrame, fewer_than: int) -> list[ParquetFile] | None:
+    """The Parquet files behind a DataFrame, or None if it has ``fewer_than`` files or more."""
+    spark = frame.sparkSession
+    # The names stay in the JVM until it is known that there are few of them.
+    uris = frame._jdf.inputFiles()
+    if len(uris) >= fewer_than:
+        return None
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    files = []
+    for uri in uris:
+        if uri.endswith(".parquet"):
+            system, location = _locate(spark, _java(spark, "java.net.URI")(uri))
+            row_groups = reader.readFooter(system.getConf(), location).getBlocks()
+            files.append(ParquetFile(system.getFileStatus(location).getLen(), len(row_groups)))
+    return files
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -48,6 +68,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer has created {path}")
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,53 +1,55 @@
 """Delivered text files as a table with one numbered row per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.operators.joins import join_lookup
+from classmill.operators.joins import Lookup
 from classmill.operators.ordering import running_totals
 from classmill.sources import filesystem
+from classmill.sources.schemas import FILE_KEY
 from classmill.sources.store import Store
 from classmill.sources.tables import read_table, table_path
 
+TEXT_FILES = "*.{csv,tsv,txt}*"
 
-def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The lines of a delivery: the Parquet table of that name, or else the text files themselves."""
+
+def read_lines(spark: SparkSession, data_dir: str, table: str, first_id: int = 0) -> DataFrame:
+    """The lines of a delivery: the Parquet table of that name, or else the folder's text files.
+
+    A table brings its own ids. The lines of text files are numbered from ``first_id``.
+    """
     if filesystem.exists(spark, table_path(data_dir, table)):
         return read_table(spark, data_dir, table)
-    return read_text_lines(spark, data_dir)
+    return read_text_lines(spark, data_dir, first_id)
 
 
-def read_text_lines(
-    spark: SparkSession, root: str, file_pattern: str = "*.{csv,tsv,txt}*"
-) -> DataFrame:
+def read_text_lines(spark: SparkSession, root: str, first_id: int = 0) -> DataFrame:
     """``line_id, folder, file_name, line`` for the files ``<root>/<folder>/<file_name>``.
 
-    Lines are numbered from 0 in the order of folder, file name and place in the file, however
-    Spark cuts the files into pieces. The text is never sorted: each task numbers the lines that it
-    reads, and only the pieces' line counts are added up. The tasks' numbers are written out first,
-    so that counting and numbering see the same ones.
+    Lines are numbered in the order of folder, file name and place in the file, however Spark cuts
+    the files into pieces. The text is never sorted: each task numbers the lines that it reads, and
+    only the pieces' line counts are added up. The tasks' numbers are written out first, so that
+    counting and numbering see the same ones.
     """
-    text = spark.read.text(f"{root.rstrip('/')}/*/{file_pattern}", lineSep="\n")
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    pieces = Store(spark).write(
-        "lines",
-        text.select(
-            F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("folder"),
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias(
-                "file_name"
-            ),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        ),
-    )
-    piece_key = ["folder", "file_name", "start"]
-    sizes = pieces.groupBy(*piece_key).agg(
-        F.count("*").alias("lines"), F.min("place").alias("first_place")
-    )
-    shifts = running_totals(sizes, [], piece_key, ["lines"]).select(
-        *piece_key, (F.col("running_lines") - F.col("lines") - F.col("first_place")).alias("shift")
-    )
-    return join_lookup(pieces, shifts, piece_key).select(
-        (F.col("place") + F.col("shift")).alias("line_id"), "folder", "file_name", "line"
+    text = spark.read.text(f"{root.rstrip('/')}/*/{TEXT_FILES}", lineSep="\n")
+    path = F.split("_metadata.file_path", "/")
+    placed = text.select(
+        _decoded(F.element_at(path, -2)).alias("folder"),
+        _decoded(F.element_at(path, -1)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
+    lines = Store(spark).write("lines", placed)
+
+    piece = [*FILE_KEY, "start"]
+    sizes = lines.groupBy(*piece).agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    shift = F.col("running_lines") - F.col("lines") - F.col("first") + first_id
+    shifts = running_totals(sizes, [], piece, ["lines"]).select(*piece, shift.alias("shift"))
+    line_id = (F.col("place") + F.col("shift")).alias("line_id")
+    return Lookup(shifts, piece).join(lines).select(line_id, *FILE_KEY, "line")
+
+
+def _decoded(name: Column) -> Column:
+    """A name out of a URI's path, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

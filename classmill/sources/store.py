@@ -1,14 +1,13 @@
 """The output folder of a job: named tables and documents that are replaced atomically.
 
-Each write goes to a new folder ``<root>/<name>/v000001``, ``v000002``, ... and ends by creating a
-small commit file in it. Readers take the newest committed version. So a rerun replaces earlier
+Each write goes to a new folder ``<root>/<name>/v00000001``, ``v00000002``, ... and ends by creating
+a small commit file in it. Readers take the newest committed version. So a rerun replaces earlier
 output, a job that stops halfway leaves the earlier output readable, and a table can be rewritten
 from itself. Nothing is ever deleted; expiring old versions is left to the storage's own rules.
 """
 
 import json
 import logging
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -20,7 +19,7 @@ from classmill.session import scratch_folder
 from classmill.sources import filesystem
 
 _COMMIT_FILE = "_commit.json"
-_VERSION_NAME = re.compile(r"v[0-9]+")
+_VERSION_PATTERN = "v" + "[0-9]" * 8
 
 logger = logging.getLogger(__name__)
 
@@ -50,16 +49,16 @@ class Store:
     @contextmanager
     def publishing(self, name: str) -> Iterator[Version]:
         """Hand out the next version to fill, and commit it if the block ends without an error."""
-        number = max(self._numbers(name), default=0) + 1
-        version = Version(self._version_path(name, number))
+        newest = next(self._version_names(name), "v0")
+        version = Version(f"{self.path(name)}/v{int(newest[1:]) + 1:08d}")
         yield version
         notes = json.dumps(version.notes, ensure_ascii=False)
         filesystem.create_text(self.spark, f"{version.path}/{_COMMIT_FILE}", notes)
 
     def versions(self, name: str) -> Iterator[Version]:
         """The committed versions, newest first."""
-        for number in sorted(self._numbers(name), reverse=True):
-            path = self._version_path(name, number)
+        for version_name in self._version_names(name):
+            path = f"{self.path(name)}/{version_name}"
             commit_file = f"{path}/{_COMMIT_FILE}"
             if filesystem.exists(self.spark, commit_file):
                 yield Version(path, json.loads(filesystem.read_text(self.spark, commit_file)))
@@ -90,18 +89,23 @@ class Store:
             version.notes["schema"] = frame.schema.jsonValue()
             observation = Observation()
             if measure:
-                frame = frame.observe(observation, *(c.alias(n) for n, c in measure.items()))
+                named = (aggregate.alias(figure) for figure, aggregate in measure.items())
+                frame = frame.observe(observation, *named)
             frame.write.parquet(version.path, partitionBy=list(partition_by))
             version.notes["figures"] = observation.get if measure else {}
         return self._table(version)
 
+    def write_small(self, name: str, frame: DataFrame) -> DataFrame:
+        """Publish a model or a list of trials as a table of one file."""
+        return self.write(name, frame.coalesce(1))
+
     def read(self, name: str) -> DataFrame:
         """The current version of a table."""
         return self._table(self.current(name))
 
     def read_all(self, name: str) -> DataFrame:
         """All committed versions together, for a table that grows by one version per load."""
-        return self._table(*self.versions(name))
+        return self._table(*(list(self.versions(name)) or [self.current(name)]))
 
     def figures(self, name: str) -> dict:
         """The aggregates measured when the current version of a table was written."""
@@ -116,27 +120,37 @@ class Store:
         """The current version of a document."""
         return self.current(name).notes
 
-    def resume(self, name: str, subject) -> dict | None:
-        """The current version of a progress document, if its ``subject`` is the given one.
-
-        The subject says what the progress is for, such as the settings and a digest of the input.
-        """
-        saved = self.load(name) if self.has(name) else {}
-        return saved if saved.get("subject") == json.loads(json.dumps(subject)) else None
-
     def report(self, **figures) -> None:
         """Log a job's figures and keep them as the document ``report``."""
         logger.info("%s: %s", self.root, json.dumps(figures, ensure_ascii=False))
         self.save("report", figures)
 
-    def _numbers(self, name: str) -> list[int]:
-        names = filesystem.list_names(self.spark, self.path(name))
-        return [int(entry[1:]) for entry in names if _VERSION_NAME.fullmatch(entry)]
-
-    def _version_path(self, name: str, number: int) -> str:
-        return f"{self.path(name)}/v{number:06d}"
+    def _version_names(self, name: str) -> Iterator[str]:
+        return filesystem.names_descending(self.spark, f"{self.path(name)}/{_VERSION_PATTERN}")
 
     def _table(self, *versions: Version) -> DataFrame:
         schema = StructType.fromJson(versions[0].notes["schema"])
         stored = self.spark.read.schema(schema).parquet(*(version.path for version in versions))
-        return stored.select(*schema.names)
+        # Partition columns are read last, wherever they stood.
+        return stored if stored.columns == schema.names else stored.select(*schema.names)
+
+
+class Progress:
+    """How far a long training has come, kept as the document ``progress`` for a restart.
+
+    ``subject`` says what the training is on, such as its settings and a digest of its rows. What
+    was saved for another subject is not resumed.
+    """
+
+    def __init__(self, store: Store, *subject):
+        self._store = store
+        self._subject = repr(subject)
+
+    def load(self) -> dict | None:
+        """The state that was saved last, if it is for this subject."""
+        saved = next(self._store.versions("progress"), None)
+        return saved.notes["state"] if saved and saved.notes["subject"] == self._subject else None
+
+    def save(self, state: Mapping) -> None:
+        """Replace the saved state."""
+        self._store.save("progress", {"subject": self._subject, "state": state})

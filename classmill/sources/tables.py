@@ -1,9 +1,12 @@
 """Parquet input tables, and the passage of small, bounded results into and out of Spark."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -11,7 +14,9 @@ from classmill.sources import filesystem
 from classmill.sources.schemas import TABLES
 
 _LEAST_BYTES_PER_TASK = 128 << 10
-_MOST_BYTES_PER_TASK = 64 << 20
+
+# Spark cuts no file into smaller splits than this, unless it is told to.
+_LEAST_BYTES_PER_SPLIT = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,21 +30,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Share out the rows of a few small files before work that costs much per row.
+    """Share out the rows of a few Parquet row groups before work that costs much per row.
 
-    A compact file is read by one task while the other cores idle. An input with enough files or
-    bytes to occupy the cluster is returned as it is, without a shuffle.
+    A row group is read by one task while the other cores idle. An input with enough files or row
+    groups to occupy the cluster is returned as it is, without a shuffle.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = frame.inputFiles()
-    if len(files) >= cores:
-        return frame
-    size = sum(filesystem.file_size(spark, uri) for uri in files)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if tasks < 2 * max(len(files), 1) or size > cores * _MOST_BYTES_PER_TASK:
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    files = filesystem.parquet_inputs(frame, fewer_than=cores)
+    if not files:
         return frame
-    return frame.repartition(tasks)
+    readers = sum(min(groups, math.ceil(size / _LEAST_BYTES_PER_SPLIT)) for size, groups in files)
+    tasks = min(cores, sum(file.size for file in files) // _LEAST_BYTES_PER_TASK)
+    return frame.repartition(tasks) if tasks > 2 * readers else frame
+
+
+def stack(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """One table of all the given ones, in which each row starts with its own table's name."""
+    marked = (frame.select(F.lit(name).alias(name_column), "*") for name, frame in frames.items())
+    return reduce(lambda above, below: above.unionByName(below), marked)
 
 
 def collect_bounded(frame: DataFrame, most_rows: int, what: str) -> list[Row]:
@@ -53,8 +61,8 @@ def collect_bounded(frame: DataFrame, most_rows: int, what: str) -> list[Row]:
 def small_frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
     """Model parameters or trial results as a DataFrame. Rows are tuples or keyed by column."""
     struct = StructType.fromDDL(schema)
+    names = struct.names
     records = [
-        row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True))
-        for row in rows
+        row if isinstance(row, Mapping) else dict(zip(names, row, strict=True)) for row in rows
     ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -12,7 +12,9 @@ from classmill.streaming.runs import append_rows, keep_current, stream_files, st
 UNCLASSIFIED = -1
 
 
-def stream_digit_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_digit_score(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Add each new scan's prediction to a folder, and keep daily counts per predicted class.
 
     The counts follow the folder of predictions as a second stream, so each image is read and
@@ -20,12 +22,13 @@ def stream_digit_score(spark: SparkSession, data_dir: str, output: str | None =
     """
     store = Store(spark, output)
     scans = stream_table(spark, data_dir, "digit_scans")
-    scored = read_tree(spark, data_dir).transform(scans, "pixels", is_usable()).drop("pixels")
+    tree = read_tree(spark, data_dir, model_dir)
+    scored = tree.transform(scans, "pixels", is_usable()).drop("pixels")
     append_rows(scored, store, "predictions")
 
-    predictions = stream_files(spark, store.path("predictions"), scored.schema)
     counts = (
-        predictions.fillna(UNCLASSIFIED, ["prediction"])
+        stream_files(spark, store.path("predictions"), scored.schema)
+        .fillna(UNCLASSIFIED, ["prediction"])
         .groupBy(utc_day("scanned_at").alias("day"), "prediction")
         .agg(F.count("*").alias("images"), F.max("scanned_at").alias("last_scanned_at"))
     )

@@ -4,60 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.keys import utc_day
-from classmill.operators.ingest import select_status, with_status
 from classmill.operators.metrics import loss_and_accuracy
 from classmill.plans.pages.cleaning import (
     CATEGORY,
+    PAGE_FILES,
     page_fault,
-    parse_page_lines,
     read_clean_pages,
     with_numeric_measures,
 )
-from classmill.plans.pages.features import PagePreparation
-from classmill.plans.pages.stored_network import named_inputs, read_network
-from classmill.sources.schemas import LINES
+from classmill.plans.pages.model import PagePreparation, read_page_model
 from classmill.sources.store import Store
-from classmill.streaming.runs import append_rows, keep_current, stream_table
+from classmill.streaming.runs import append_lines, keep_current, stream_table
 
 
-def stream_web_page_prepare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_web_page_prepare(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Turn each line of the page files into a network input once, as the files land.
 
     The first run fits the category list and ranges on ``web_pages`` and saves them; later runs keep
-    to them. Inputs and refused lines go to ``prepared_lines`` in the same commit, divided by
-    ``status``. A refused line's reason is why it did not parse, or else the page's fault.
+    to them. A line is quarantined with the reason why it did not parse, or with its page's fault.
     """
     store = Store(spark, output)
     if not store.has("preparation"):
         PagePreparation.fit(read_clean_pages(spark, data_dir)).save(store)
 
-    parsed = parse_page_lines(stream_table(spark, data_dir, "web_page_lines"))
-    checked = with_status(parsed.withColumn("reason", F.coalesce("reason", page_fault())))
+    parsed = PAGE_FILES.parse(stream_table(spark, data_dir, PAGE_FILES.table))
+    checked = parsed.withColumn("reason", F.coalesce("reason", page_fault()))
     prepared = PagePreparation.load(store).transform(with_numeric_measures(checked))
     results = {
         "label": F.col("label"),
         "new_category": F.isnotnull(CATEGORY) & F.isnull("position"),
         "features": F.col("features"),
     }
-    accepted_only = [F.when(F.isnull("reason"), value).alias(name) for name, value in results.items()]
-    rows = prepared.select(*LINES.names, "reason", "status", *accepted_only)
-    stored = append_rows(rows, store, "prepared_lines", partition_by=["status"])
-    return select_status(stored, "accepted").select(F.col("line_id").alias("row_id"), *results)
+    accepted = append_lines(prepared, results, store, "prepared_lines")
+    return accepted.select(F.col("line_id").alias("row_id"), *results)
 
 
-def stream_web_page_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_web_page_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Keep each day's page counts and the stored network's loss and accuracy on its clean pages.
 
     The state is one row per day, so no page is ever too late.
     """
-    stored = read_network(spark, data_dir)
-    pages = stream_table(spark, data_dir, "web_pages").withColumn("is_clean", page_fault().isNull())
-    scored = stored.network.transform(with_numeric_measures(pages), named_inputs(stored))
-    clean_only = {name: F.when(F.col("is_clean"), F.col(name)) for name in ("probability", "prediction")}
-    days = scored.withColumns(clean_only).groupBy(utc_day("crawled_at").alias("day")).agg(
-        F.count("*").alias("pages"),
-        F.count("probability").alias("clean_pages"),
-        *loss_and_accuracy(),
-        F.avg("probability").alias("mean_probability"),
+    pages = stream_table(spark, data_dir, "web_pages").withColumn("fault", page_fault())
+    scored = read_page_model(spark, data_dir, model_dir).score(with_numeric_measures(pages))
+    results = ("probability", "prediction")
+    days = (
+        scored.withColumns({name: F.when(F.isnull("fault"), F.col(name)) for name in results})
+        .groupBy(utc_day("crawled_at").alias("day"))
+        .agg(
+            F.count("*").alias("pages"),
+            F.count("probability").alias("clean_pages"),
+            *loss_and_accuracy(),
+            F.avg("probability").alias("mean_probability"),
+        )
     )
     return keep_current(days, Store(spark, output), "daily_metrics")

@@ -1,76 +1,66 @@
-"""Score passengers, follow their statistics and keep learning while their records stream in."""
+"""Score passengers, follow their statistics and match their outcomes while records stream in."""
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.missing import finite
-from classmill.models.svm import SvmRun, SvmSettings, SvmState, target
-from classmill.operators.ingest import in_labeled_folder, load_records, select_status, with_status
-from classmill.operators.scaling import MeanImputer, StandardScaler
-from classmill.operators.statistics import Moments, column_moments
-from classmill.plans.passengers.model import (
-    FEATURES,
-    Examples,
-    Preparation,
-    SurvivalModel,
-    encode,
-    labeled,
-)
+from classmill.operators.ingest import in_labeled_folder, load_records
+from classmill.operators.joins import HotKeys
+from classmill.operators.statistics import per_column
+from classmill.plans.passengers.model import Examples, SurvivalModel, labeled, saved_model
 from classmill.plans.passengers.outcomes import valid_reports
-from classmill.plans.passengers.preparation import NUMBERS, parse_passenger_lines
-from classmill.sources.schemas import LINES
+from classmill.plans.passengers.preparation import NUMBERS, PASSENGER_FILES
 from classmill.sources.store import Store
-from classmill.sources.tables import read_table, small_frame, spread
-from classmill.streaming.runs import append_rows, for_each_batch, keep_current, stream_table
+from classmill.sources.tables import read_table, spread
+from classmill.streaming.runs import append_lines, append_rows, keep_current, stream_table
 
-MATCH_HOURS = 168
-ONLINE = SvmSettings(iterations=10, step=1.0, regularization=0.01)
+# An outcome counts for a record if it is reported within these seven days after it.
+MATCH_SECONDS = 168 * 3600
 
 
-def stream_passenger_file_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_passenger_file_score(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Parse, validate and score each line of the unlabeled passenger files once, as they land.
 
-    The first run trains on the labeled folder and saves the model; later runs keep to it. Scores
-    and refused lines go to ``scored_lines`` in the same commit, divided by ``status``.
+    The first run trains on the labeled folder and saves the model; later runs keep to it.
     """
     store = Store(spark, output)
     if not store.has("model"):
-        lines = spread(read_table(spark, data_dir, "passenger_lines").where(in_labeled_folder()))
-        load = load_records(parse_passenger_lines(lines), store)
+        known = read_table(spark, data_dir, PASSENGER_FILES.table).where(in_labeled_folder())
+        load = load_records(PASSENGER_FILES.parse(spread(known)), store)
         Examples.of(labeled(load.records)).fit().save(store)
 
-    lines = stream_table(spark, data_dir, "passenger_lines").where(~in_labeled_folder())
-    scored = SurvivalModel.load(store).score(with_status(parse_passenger_lines(lines)))
-    results = ["passenger_id", "margin", "prediction", "description"]
-    accepted_only = [F.when(F.isnull("reason"), F.col(name)).alias(name) for name in results]
-    rows = scored.select(*LINES.names, "reason", "status", *accepted_only)
-    stored = append_rows(rows, store, "scored_lines", partition_by=["status"])
-    return select_status(stored, "accepted").select("line_id", "file_name", *results)
+    lines = stream_table(spark, data_dir, PASSENGER_FILES.table).where(~in_labeled_folder())
+    scored = SurvivalModel.load(store).score(PASSENGER_FILES.parse(lines))
+    names = ["passenger_id", "margin", "prediction", "description"]
+    accepted = append_lines(scored, {name: F.col(name) for name in names}, store, "scored_lines")
+    return accepted.select("line_id", "file_name", *names)
 
 
-def stream_passenger_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_passenger_statistics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the statistics for imputing and scaling current while labeled records stream in.
 
     The state is one row of running moments, however many records have passed.
     """
-    columns = []
-    for name in NUMBERS:
+
+    def statistics(name: str) -> dict[str, Column]:
         value = finite(name).cast("double")
-        columns.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count(value).alias("present"),
-                F.avg(value).alias("mean"),
-                F.stddev_samp(value).alias("deviation"),
-                F.min(value).alias("minimum"),
-                F.max(value).alias("maximum"),
-            )
-        )
-    summary = labeled(stream_table(spark, data_dir, "passengers")).agg(F.array(*columns).alias("columns"))
-    return keep_current(summary.select(F.inline("columns")), Store(spark, output), "statistics")
+        return {
+            "row_count": F.count("*"),
+            "present": F.count(value),
+            "mean": F.avg(value),
+            "deviation": F.stddev_samp(value),
+            "minimum": F.min(value),
+            "maximum": F.max(value),
+        }
+
+    summary = per_column(labeled(stream_table(spark, data_dir, "passengers")), NUMBERS, statistics)
+    return keep_current(summary, Store(spark, output), "statistics")
 
 
 def stream_outcome_match(
@@ -81,34 +71,36 @@ def stream_outcome_match(
     By default no row is too late, so all rows stay in the join's state. If lateness is known to be
     bounded, ``longest_delay`` (such as ``"60 days"``) lets Spark release the older ones.
 
-    The week is part of the join key. So the rows of a passenger with very many are divided among
-    tasks, and are compared only with rows that are near in time.
+    The week is part of the join key, so a row is compared only with rows that are near in time.
+    A passenger who is hot in either table at the first run is also salted over many tasks.
     """
     store = Store(spark, output)
-    if not store.has("model"):
-        Examples.read(spark, data_dir).fit().save(store)
-    arrivals = stream_table(spark, data_dir, "passenger_arrivals").dropna(subset="recorded_at")
-    reports = valid_reports(stream_table(spark, data_dir, "passenger_outcomes")).dropna()
+    key = ["passenger_id"]
+    arrivals, hot_arrivals = _salted_stream(data_dir, "passenger_arrivals", store)
+    reports, hot_reports = _salted_stream(data_dir, "passenger_outcomes", store)
+    arrivals, reports = arrivals.dropna(subset="recorded_at"), valid_reports(reports).dropna()
     if longest_delay:
         arrivals = arrivals.withWatermark("recorded_at", longest_delay)
         reports = reports.withWatermark("reported_at", longest_delay)
 
-    predictions = SurvivalModel.load(store).score(arrivals).select(
-        "passenger_id", "recorded_at", "prediction", _week("recorded_at").alias("week")
+    # Each side is repeated for the other's salts, so that every pair meets exactly once.
+    left = (
+        saved_model(store, data_dir)
+        .score(arrivals)
+        .select(*key, "recorded_at", "prediction", F.col("salt").alias("arrival_salt"))
+        .withColumn("report_salt", hot_reports.every_salt(key))
+        .withColumn("week", _week("recorded_at"))
     )
-    report_week = _week("reported_at")
-    reports = reports.select(
-        F.col("passenger_id").alias("reported_id"),
-        "reported_at",
-        "survived",
-        F.explode(F.array(report_week - 1, report_week)).alias("record_week"),
-    )
-    is_match = F.expr(
-        "passenger_id = reported_id AND week = record_week AND reported_at >= recorded_at "
-        f"AND reported_at <= recorded_at + INTERVAL {MATCH_HOURS * 3600} SECONDS"
+    right = (
+        reports.withColumnRenamed("salt", "report_salt")
+        .withColumn("arrival_salt", hot_arrivals.every_salt(key))
+        .withColumn("week", F.explode(F.array(_week("reported_at") - 1, _week("reported_at"))))
     )
-    pairs = predictions.join(reports, is_match).select(
-        "passenger_id",
+    deadline = F.col("recorded_at") + F.expr(f"INTERVAL {MATCH_SECONDS} SECONDS")
+    in_time = F.col("reported_at").between(F.col("recorded_at"), deadline)
+    same = [left[name] == right[name] for name in (*key, "week", "arrival_salt", "report_salt")]
+    pairs = left.join(right, [*same, in_time]).select(
+        left.passenger_id,
         "recorded_at",
         "reported_at",
         "prediction",
@@ -118,54 +110,18 @@ def stream_outcome_match(
     return append_rows(pairs, store, "pairs")
 
 
-def stream_svm_online_fit(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: SvmSettings = ONLINE
-) -> DataFrame:
-    """Keep updating the survival SVM from streaming labeled records, and list its current weights.
+def _salted_stream(data_dir: str, table: str, store: Store) -> tuple[DataFrame, HotKeys]:
+    """A table as a stream with each row's ``salt``, and its hot passengers.
 
-    Each batch is first merged into the running statistics that the features are standardized by.
-    The descent then goes on over that batch for ``settings.iterations``, at a rate that keeps
-    falling. The model is saved after every batch; see ``learn_from_batch``.
+    These are found once and saved, because rows that wait in the join's state keep their salts.
     """
-    store = Store(spark, output)
-    records = encode(labeled(stream_table(spark, data_dir, "passengers"))).select("label", *FEATURES)
-    for_each_batch(records, store, "progress", lambda rows, batch: learn_from_batch(rows, batch, store, settings))
-
-    rows = []
-    if store.has("model"):
-        model, progress = SurvivalModel.load(store), store.load("progress")
-        scaler = model.preparation.scaler
-        for position, (name, weight) in enumerate(zip(FEATURES, model.weights, strict=True)):
-            seen = progress["moments"][name]["rows"]
-            rows.append((position, name, weight, scaler.means[name], scaler.deviations[name], seen))
-    schema = "position int, feature string, weight double, mean double, deviation double, rows_seen bigint"
-    return small_frame(spark, rows, schema)
-
-
-def learn_from_batch(encoded: DataFrame, batch: int, store: Store, settings: SvmSettings) -> None:
-    """Advance the saved model by one batch, unless ``progress`` shows that it already has."""
-    moments, state = dict.fromkeys(FEATURES, Moments()), SvmState([0.0] * len(FEATURES))
-    if store.has("progress"):
-        saved = store.load("progress")
-        if batch <= saved["batch"]:
-            return
-        moments = {name: Moments(**figures) for name, figures in saved["moments"].items()}
-        state = replace(SvmState(**saved["state"]), converged=False)
-
-    arrived = column_moments(encoded, FEATURES)
-    moments = {name: summary.merge(arrived[name]) for name, summary in moments.items()}
-    if arrived["age"].rows:
-        # Until an age has been seen, the age is a constant feature.
-        scaler = StandardScaler.from_moments({name: m.imputed() for name, m in moments.items()})
-        preparation = Preparation(MeanImputer({"age": moments["age"].mean}), scaler)
-        run = SvmRun(replace(settings, iterations=state.iteration + settings.iterations))
-        examples = Examples(preparation, preparation.transform(encoded))
-        with examples.trainer({"train": target(F.lit(True))}) as trainer:
-            *_, (state, _) = trainer.descend(run, state)
-        SurvivalModel(preparation, state.weights).save(store)
-    figures = {name: asdict(summary) for name, summary in moments.items()}
-    store.save("progress", {"batch": batch, "moments": figures, "state": asdict(state)})
+    spark, key, document = store.spark, ["passenger_id"], f"hot_keys_of_{table}"
+    if not store.has(document):
+        store.save(document, asdict(HotKeys.find(read_table(spark, data_dir, table), key)))
+    hot = HotKeys(**store.load(document))
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return stream_table(spark, data_dir, table).withColumn("salt", hot.own_salt(key, place)), hot
 
 
 def _week(instant: str) -> Column:
-    return F.floor(F.unix_seconds(instant) / (MATCH_HOURS * 3600))
+    return F.floor(F.unix_seconds(instant) / MATCH_SECONDS)

@@ -6,19 +6,25 @@ whether the last one ended or failed.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from classmill.sources.schemas import TABLES
+from classmill.operators.ingest import select_status, with_status
+from classmill.sources.schemas import LINES, TABLES
 from classmill.sources.store import Store
 from classmill.sources.tables import table_path
 
 FILES_PER_BATCH_SETTING = "spark.classmill.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = 10_000
 
+# Spark passes over a new file that is this much older than the newest; by default a week. A file
+# that is copied in late keeps its old time, and must not be lost.
+_OLDEST_FILE = "36500d"
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
@@ -30,10 +36,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at a path as a stream, ``spark.classmill.filesPerBatch`` at a time."""
     files = spark.conf.get(FILES_PER_BATCH_SETTING, str(_DEFAULT_FILES_PER_BATCH))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files, maxFileAge=_OLDEST_FILE)
+    return reader.schema(schema).parquet(path)
 
 
-def append_rows(rows: DataFrame, store: Store, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def append_rows(
+    rows: DataFrame, store: Store, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Add the stream's new rows to the Parquet folder ``name``, and return all that it holds.
 
     The file sink logs the files of each finished batch, and readers see only those.
@@ -43,17 +52,30 @@ def append_rows(rows: DataFrame, store: Store, name: str, partition_by: Sequence
     return store.spark.read.schema(rows.schema).parquet(store.path(name)).select(*rows.columns)
 
 
+def append_lines(
+    parsed: DataFrame, results: Mapping[str, Column], store: Store, name: str
+) -> DataFrame:
+    """Add parsed lines to the folder ``name``, and return all the accepted ones that it holds.
+
+    An accepted line is stored with its ``results``. A rejected one goes, with text and reason, to
+    the quarantine ``status=rejected`` inside that folder, so that one commit covers both.
+    """
+    if_accepted = (F.when(F.isnull("reason"), results[column]).alias(column) for column in results)
+    rows = with_status(parsed).select(*LINES.names, "reason", "status", *if_accepted)
+    return select_status(append_rows(rows, store, name, partition_by=["status"]), "accepted")
+
+
 def keep_current(summary: DataFrame, store: Store, name: str) -> DataFrame:
     """Publish a streaming aggregate with few rows as the table ``name`` after every batch."""
     writer = summary.writeStream.outputMode("complete")
-    _drain(writer.foreachBatch(lambda rows, _: store.write(name, rows.repartition(1))), store, name)
+    _drain(writer.foreachBatch(lambda rows, _: store.write(name, rows)), store, name)
     return store.read(name) if store.has(name) else store.spark.createDataFrame([], summary.schema)
 
 
 def for_each_batch(
     rows: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
-    """Call ``handle`` with each new batch and its id. After a failure the last batch comes again."""
+    """Call ``handle`` with each new batch and its id. After a failure the last one comes again."""
     _drain(rows.writeStream.foreachBatch(handle), store, name)
 
 
