@@ -71,11 +71,12 @@ def parse_numbers(text: Column) -> Column:
     """A comma-separated line as an array of doubles, with null where a field is no number.
 
     The result is null for a broken line. A line of plain digits is also the inside of a JSON
-    array, and reading it as one spares a string and a pattern match for each field.
+    array, and reading it as one spares a string and a pattern match for each field. If that fails,
+    as on a leading zero or a number beyond 32 bits, the line is read field by field.
     """
-    as_json = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<double>")
+    as_json = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<int>")
     return F.coalesce(
-        F.when(text.rlike(_PLAIN_DIGITS), as_json),
+        F.when(text.rlike(_PLAIN_DIGITS), as_json.cast("array<double>")),
         F.transform(split_fields(text, ","), parse_number),
     )
 

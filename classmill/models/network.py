@@ -1,8 +1,8 @@
 """A dense network for two classes: ReLU layers, then one sigmoid unit."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import Self
 
@@ -75,14 +75,14 @@ class Network:
             start = end
         return layers
 
-    def activations(self, inputs: np.ndarray) -> list[np.ndarray]:
+    def activations(self, inputs: np.ndarray, times: Callable = np.matmul) -> list[np.ndarray]:
         """The inputs, each hidden layer's values, and last the probabilities of class 1."""
         *hidden, output = self.layers
         values = [inputs]
         with np.errstate(over="ignore", invalid="ignore"):
             for layer in hidden:
-                values.append(np.maximum(values[-1] @ layer[:-1] + layer[-1], 0))
-            probability = 1 / (1 + np.exp(-(values[-1] @ output[:-1, 0] + output[-1, 0])))
+                values.append(np.maximum(times(values[-1], layer[:-1]) + layer[-1], 0))
+            probability = 1 / (1 + np.exp(-(times(values[-1], output[:-1]) + output[-1])[:, 0]))
         return [*values, probability]
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,12 +97,17 @@ class Network:
         return np.concatenate(pieces[::-1]), probability
 
     def transform(self, frame: DataFrame, features: Column | str) -> DataFrame:
-        """Add ``probability``, never null or NaN, and ``prediction``, which is 1 above 0.5."""
+        """Add ``probability``, never null or NaN, and ``prediction``, which is 1 above 0.5.
+
+        Equal features give exactly equal probabilities, so ties stay ties in a ranking.
+        """
+        # A tuned matrix product would add up a row differently depending on its place in the batch.
+        row_by_row = partial(np.einsum, "ij,jk->ik")
 
         @F.arrow_udf("double")
         def forward(vectors: pa.Array) -> pa.Array:
             inputs = to_numpy(vectors).reshape(len(vectors), self.sizes[0])
-            probability = np.nan_to_num(self.activations(inputs)[-1], nan=0.5)
+            probability = np.nan_to_num(self.activations(inputs, row_by_row)[-1], nan=0.5)
             return pa.array(np.where(probability < _SMALLEST_PROBABILITY, 0.0, probability))
 
         # Marked so that the optimizer does not copy the call into later filters.

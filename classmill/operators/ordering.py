@@ -155,7 +155,8 @@ class _Slices:
         """Add a group's sums in earlier and in all other slices: ``_before_*`` and ``_outside_*``.
 
         A group that spans slices opens at least one of them. So at most one group per slice needs
-        a correction, and both broadcasts hold at most two rows per slice, whatever the data.
+        a correction, and both broadcasts hold at most two rows per slice, whatever the data. The
+        result has one partition per slice, ready for a window; hashing would pile slices up.
         """
         names = [f"_{kind}_{name}" for name in amounts for kind in ("before", "outside")]
         if not self._last_slice:
@@ -179,6 +180,7 @@ class _Slices:
             .join(F.broadcast(corrections), [_GROUP, _SLICE], "left")
             .drop(_GROUP)
             .fillna(0, names)
+            .repartitionById(self._last_slice + 1, _SLICE)
         )
 
 

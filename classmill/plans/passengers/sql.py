@@ -345,7 +345,8 @@ FROM (SELECT *, {_PREDICTION} FROM own JOIN segments USING (run)) GROUP BY class
 RETRAINING = f"""WITH RECURSIVE {MODEL}, {_OUTCOMES},
 records AS (
     FROM passengers UNION ALL BY NAME
-    SELECT arrivals.*, survived FROM passenger_arrivals arrivals JOIN outcomes USING (passenger_id)),
+    SELECT arrivals.*, survived
+    FROM passenger_arrivals arrivals JOIN outcomes USING (passenger_id)),
 {labeled("records", "combined")}, {fitted("combined", "refitted")},
 again_runs AS (FROM svm_runs),
 again_rows AS MATERIALIZED (

@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from classmill.operators.joins import BROADCAST_BYTES_SETTING
 from classmill.session import session_builder
 from classmill.sources.store import Store
+from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
 
 
@@ -19,7 +21,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -29,6 +31,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root, tmp_path_factory) -> str:
+    """The smallest sample tables in several files each, with odd rows and hot keys added."""
+    return write_awkward_tables(data_root / "sf0.001", tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "output"))
@@ -44,6 +52,6 @@ def many_slices(spark):
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every lookup as too large to broadcast."""
-    limits = {"spark.classmill.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, limits):
         yield

@@ -1,18 +1,22 @@
 """Helpers to write small input tables and to compare results."""
 
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from classmill.sources.schemas import TABLES
+from classmill.sources.tables import small_frame
 
 
 @contextmanager
@@ -42,8 +46,18 @@ def deliver(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table, files:
     return str(folder)
 
 
-def sample_table(data_dir: Path, name: str) -> pa.Table:
-    return pq.read_table(data_dir / f"{name}.parquet")
+def sample_table(data_dir: Path | str, name: str) -> pa.Table:
+    return pq.read_table(Path(data_dir) / f"{name}.parquet")
+
+
+def write_text_files(root: Path, lines: Iterable[Mapping]) -> str:
+    """Lay the rows of a line table out as real files, and return their root."""
+    for row in sorted(lines, key=lambda row: row["line_id"]):
+        path = root / row["folder"] / row["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("ab") as file:
+            file.write(row["line"].encode() + b"\n")
+    return str(root)
 
 
 def line_rows(files: Mapping[str, list[str]], first_id: int = 0) -> list[dict]:
@@ -83,8 +97,31 @@ def tuples(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def evaluate(spark, values: Iterable, data_type: str, expression: Column) -> list:
+    """What an expression over the column ``value`` gives for each of the values, in order."""
+    frame = small_frame(spark, ([value] for value in values), f"value {data_type}")
+    return [row[0] for row in frame.select(expression).collect()]
+
+
 def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def largest_partition(frame: DataFrame) -> int:
+    """The most rows that one task of the table's last stage produces."""
+    places = frame.select(F.spark_partition_id(), "*").collect()
+    return max(Counter(row[0] for row in places).values())
+
+
+def lose_executor(spark) -> None:
+    """Drop what a lost executor takes with it: all cached blocks and all shuffle output."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for cached in context.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(cached, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
