@@ -9,13 +9,13 @@ DEFAULT_SEED = 10
 _SECONDS_PER_DAY = 86_400
 
 
-def uniform(key: Column | str, seed: int = DEFAULT_SEED) -> Column:
+def uniform(key: Column | str, seed: Column | int = DEFAULT_SEED) -> Column:
     """A number in [0, 1) fixed by key and seed: the first 32 bits of the MD5 of ``seed:key``.
 
     Unlike ``rand``, it does not change with partitioning, row order or task retries, and any
     other system can compute it.
     """
-    hashed = F.md5(F.concat_ws(":", F.lit(str(seed)), key))
+    hashed = F.md5(F.concat_ws(":", F.lit(seed), key))
     return F.conv(F.substring(hashed, 1, 8), 16, 10).cast("bigint") / float(2**32)
 
 

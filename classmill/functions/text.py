@@ -56,14 +56,14 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
-def parse_value(text: Column, data_type: DataType) -> Column:
-    """A field as a value of the given type; null if it is empty or does not fit."""
+def parse_values(fields: Column, data_type: DataType) -> Column:
+    """An array of fields as values of one type, with null for each that is empty or unfit."""
     if isinstance(data_type, StringType):
-        return non_empty(text)
+        return F.transform(fields, non_empty)
     if isinstance(data_type, IntegralType):
-        return parse_integer(text, data_type.simpleString())
+        return F.transform(fields, lambda field: parse_integer(field, data_type))
     if isinstance(data_type, DoubleType):
-        return parse_number(text)
+        return F.transform(fields, parse_number)
     raise TypeError(f"a field cannot be read as {data_type.simpleString()}")
 
 

@@ -17,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classmill.session import configured
+
 Block = dict[str, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
@@ -28,6 +30,9 @@ FAN_IN = 128
 _VALUES_PER_BLOCK = 1 << 18
 _VALUES_PER_BUNDLE = 1 << 23
 
+# Blocks reach Python twice as fast a few at a time as in Spark's usual batches of 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def pack(frame: DataFrame) -> DataFrame:
     """Pack a table of non-null numbers and equally long numeric arrays. No row moves."""
@@ -73,13 +78,14 @@ class Blocks(AbstractContextManager):
 
         partials = self.frame.mapInArrow(add_up, "sums array<double>")
         total = np.zeros(shape).ravel()
-        if self.partitions <= FAN_IN:
-            for row in partials.collect():
-                total += row.sums
-        else:
-            entries = partials.select(F.posexplode("sums").alias("place", "value"))
-            for place, value in entries.groupBy("place").sum("value").collect():
-                total[place] = value
+        with configured(partials.sparkSession, _SMALL_BATCHES):
+            if self.partitions <= FAN_IN:
+                for row in partials.collect():
+                    total += row.sums
+            else:
+                entries = partials.select(F.posexplode("sums").alias("place", "value"))
+                for place, value in entries.groupBy("place").sum("value").collect():
+                    total[place] = value
         return total.reshape(shape)
 
 

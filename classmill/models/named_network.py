@@ -57,7 +57,7 @@ class NamedNetwork:
         """
         stored = self.network
         frozen = stored.layers[0].size
-        packed = spread(pack(examples.select(inputs.alias("x"), "label")))
+        packed = pack(spread(examples).select(inputs.alias("x"), "label"))
         weights, adam = self.weights, Adam()
         with Blocks(repack(packed, "x", lambda x: stored.activations(x)[1])) as blocks:
             for _ in range(steps):

@@ -98,7 +98,7 @@ class TreeTrainer(BlockTrainer):
         self.width = width
         self.classes = classes
         rows = examples.select(F.col(features).alias("x"), F.col("label").cast("int"))
-        with Blocks(spread(blocks.pack(rows))) as values:
+        with Blocks(blocks.pack(spread(rows))) as values:
             own = _find_thresholds(values.frame, width, sorted(set(bins)))
             known = [np.unique(np.concatenate(edges)) for edges in zip(*own.values(), strict=True)]
             self.blocks = Blocks(blocks.repack(values.frame, "x", lambda x: _to_levels(x, known)))

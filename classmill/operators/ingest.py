@@ -17,7 +17,7 @@ from classmill.functions.keys import digest
 from classmill.functions.text import (
     parse_integer,
     parse_numbers,
-    parse_value,
+    parse_values,
     split_fields,
     without_return,
 )
@@ -93,13 +93,17 @@ def parse_records(
         cut = cut.withColumn("_fields", F.when(in_labeled_folder(), fields).otherwise(padded))
         width = F.when(in_labeled_folder(), width).otherwise(width - 1)
 
+    # Parsing all fields of a type together keeps the generated code small enough to be compiled.
     values = {}
     fits = F.lit(True) if is_valid is None else is_valid
-    for position, column in enumerate(schema):
-        text = F.get(fields, position)
-        values[column.name] = parse_value(text, column.dataType)
-        if not isinstance(column.dataType, StringType):
-            fits &= F.isnotnull(column.name) | (text == "")
+    for data_type in dict.fromkeys(column.dataType for column in schema):
+        names = [column.name for column in schema if column.dataType == data_type]
+        texts = F.array(*(F.get(fields, schema.names.index(name)) for name in names))
+        parsed = f"_{data_type.simpleString()}_values"
+        cut = cut.withColumn(parsed, parse_values(texts, data_type))
+        values.update({name: F.get(parsed, place) for place, name in enumerate(names)})
+        if not isinstance(data_type, StringType):
+            fits &= F.size(F.array_compact(parsed)) == F.size(F.array_remove(texts, ""))
     typed = cut.withColumns(values)
     return typed.select(*LINES.names, *schema.names, "field_count", _reason(width, fits))
 

@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classmill.functions.arrays import constant_array
 from classmill.functions.missing import finite
 from classmill.operators.statistics import Moments, column_moments
 
@@ -83,14 +84,21 @@ class MinMaxScaler:
         lows, highs = frame.agg(F.struct(*map(F.min, names)), F.struct(*map(F.max, names))).first()
         return cls(dict(zip(names, lows, strict=True)), dict(zip(names, highs, strict=True)))
 
-    def columns(self) -> dict[str, Column]:
-        return {
-            name: _rescale(name, low, 0.0 if low is None else self.maximums[name] - low)
-            for name, low in self.minimums.items()
-        }
+    def vector(self) -> Column:
+        """The scaled columns as one array. The expression stays small for any number of them."""
+        ranges = [
+            {"low": low, "width": None if low == high else high - low}
+            for low, high in zip(self.minimums.values(), self.maximums.values(), strict=True)
+        ]
+        return F.zip_with(
+            F.array(*self.minimums),
+            constant_array(ranges, "struct<low: double, width: double>"),
+            lambda value, own: F.nvl((value - own.low) / own.width, F.lit(0.0)),
+        )
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns(self.columns())
+        scaled = {name: F.get("_scaled", place) for place, name in enumerate(self.minimums)}
+        return frame.withColumn("_scaled", self.vector()).withColumns(scaled).drop("_scaled")
 
 
 def _rescale(name: str, origin: float | None, unit: float) -> Column:

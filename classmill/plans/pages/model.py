@@ -74,7 +74,7 @@ class PagePreparation:
         position = F.col("position")
         varies = F.get(constant_array(self.indicator_varies, "boolean"), position)
         indicators = unit_vector(F.when(varies, position), len(self.encoder.categories))
-        measures = F.array(*self.scaler.columns().values())
+        measures = self.scaler.vector()
         placed = clean.withColumn("position", self.encoder.position())
         return placed.withColumn("features", F.concat(measures, indicators.cast("array<double>")))
 

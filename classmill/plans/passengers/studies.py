@@ -8,7 +8,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.arrays import vector_length, weighted_sum
+from classmill.functions.arrays import constant_array, vector_length, weighted_sum
 from classmill.functions.keys import uniform
 from classmill.models.svm_groups import fit_svm_per_group, predict_per_group
 from classmill.models.svm_trainer import SvmRun, SvmTrainer, target
@@ -87,12 +87,12 @@ def passenger_svm_split_stability(
 ) -> DataFrame:
     """Repeat split, training and evaluation under several seeds, to see what is owed to luck."""
     examples = Examples.read(spark, data_dir)
-    draws = {f"u_{seed}": uniform("passenger_id", seed) for seed in seeds}
-    splits = {f"split_{seed}": split_of(F.col(f"u_{seed}")) for seed in seeds}
-    examples = replace(examples, rows=spread(examples.rows).withColumns(draws).withColumns(splits))
+    draws = F.transform(constant_array(seeds, "bigint"), lambda seed: uniform("passenger_id", seed))
+    splits = F.transform(draws, lambda u: split_of(u, THREE_WAY))
+    examples = replace(examples, rows=spread(examples.rows).withColumn("splits", splits))
     targets = {
-        (seed, split): target(F.col(f"split_{seed}") == split)
-        for seed in seeds
+        (seed, split): target(F.get("splits", place) == split)
+        for place, seed in enumerate(seeds)
         for split in THREE_WAY
     }
     with examples.trainer(targets) as trainer:

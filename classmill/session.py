@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The JVM only interprets a method of more bytes than this, which is many times slower.
+_LONGEST_COMPILED_METHOD = 8_000
+
 
 def session_builder(app_name: str = "classmill") -> SparkSession.Builder:
     """A builder with settings that suit the jobs. No result depends on them."""
@@ -16,11 +21,28 @@ def session_builder(app_name: str = "classmill") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.sql.codegen.hugeMethodLimit", _LONGEST_COMPILED_METHOD)
         .config("spark.checkpoint.compress", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 
 from classmill.operators.joins import BROADCAST_BYTES_SETTING
-from classmill.session import session_builder
+from classmill.session import configured, session_builder
 from classmill.sources.store import Store
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +44,7 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def many_slices(spark):
     """Keep even a few rows in many shuffle partitions, as a large table would be."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -53,5 +52,5 @@ def many_slices(spark):
 def no_broadcast(spark):
     """Treat every lookup as too large to broadcast."""
     limits = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with configured(spark, limits):
         yield

@@ -4,7 +4,7 @@ import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -19,22 +19,6 @@ from classmill.sources.schemas import TABLES
 from classmill.sources.tables import small_frame
 
 
-@contextmanager
-def settings(spark, values: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def deliver(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table, files: int = 1) -> str:
     """Add rows to an input table as new files, and return the data folder."""
     if not isinstance(rows, pa.Table):

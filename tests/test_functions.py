@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from classmill.functions import arrays, encoding, keys, missing, text
+from classmill.session import configured
 from classmill.sources.tables import small_frame
 from tests import brute_force
-from tests.support import evaluate, settings
+from tests.support import evaluate
 
 
 @pytest.fixture
@@ -125,7 +126,7 @@ def test_the_uniform_number_is_the_start_of_an_md5(spark):
 
 def test_days_are_utc_in_any_session(spark):
     instants = [datetime(2025, 1, 31, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 1, tzinfo=UTC)]
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Taipei"}):
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Taipei"}):
         found = evaluate(spark, [*instants, None], "timestamp", keys.utc_day("value"))
     assert found == ["2025-01-31", "1969-12-31", "unknown"]
 

@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from classmill.session import SHARED_FOLDER_SETTING, checkpoint, shared_folder
+from classmill.session import SHARED_FOLDER_SETTING, checkpoint, configured, shared_folder
 from classmill.sources import filesystem
 from classmill.sources.delimited import read_delimited, write_delimited
 from classmill.sources.lines import read_text_lines
 from classmill.sources.store import Progress, Store
 from classmill.sources.tables import collect_bounded, small_frame, spread
-from tests.support import line_rows, lose_executor, settings, tuples, write_text_files
+from tests.support import line_rows, lose_executor, tuples, write_text_files
 
 
 class TestSharedFolder:
@@ -131,7 +131,7 @@ class TestTextLines:
         }
         expected = line_rows(files, first_id=100)
         root = write_text_files(tmp_path, expected)
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
             found = read_text_lines(spark, root, first_id=100)
             assert tuples(found) == [tuple(row.values()) for row in expected]
 

@@ -10,11 +10,12 @@ import pytest
 from classmill.models.svm import SvmSettings
 from classmill.operators.metrics import Confusion
 from classmill.plans.passengers.model import Examples, SurvivalModel, read_labeled
+from classmill.session import configured
 from classmill.streaming import digits, online, pages, passengers
 from classmill.streaming import sql as stream_sql
 from classmill.streaming.runs import FILES_PER_BATCH_SETTING
 from tests.awkward_tables import NOON, PASSENGER
-from tests.support import assert_matches_sql, deliver, sample_table, settings
+from tests.support import assert_matches_sql, deliver, sample_table
 
 # Each job with its SQL, and for each streamed table which of its three files come late.
 STREAMS = {
@@ -85,14 +86,14 @@ def test_a_bounded_delay_keeps_the_pairs_within_it(spark, tmp_path, store):
     deliver(tmp_path, "passengers", [PASSENGER])
     deliver(tmp_path, "passenger_arrivals", [PASSENGER])
     data_dir = deliver(tmp_path, "passenger_outcomes", reports)
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
         assert passengers.stream_outcome_match(spark, data_dir, store.root, "60 days").count() == 2
 
 
 def test_the_online_model_learns_from_each_batch_once(spark, data_root, tmp_path, store):
     records = sample_table(data_root / "sf0.001", "passengers")
     few_steps = SvmSettings(iterations=3, step=1.0, regularization=0.01)
-    with settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+    with configured(spark, {FILES_PER_BATCH_SETTING: "1"}):
         data_dir = deliver(tmp_path, "passengers", records[:600], files=2)
         online.stream_svm_online_fit(spark, data_dir, store.root, few_steps)
         forget_last_commits(store)
