@@ -5,10 +5,11 @@ shards by a hash of their key. In each epoch every shard runs mini-batch Adam fr
 and the shards' weights and moments are averaged by row count. Shards and batch order depend only
 on the rows and the seed, so a run can be repeated or resumed on a cluster of any size.
 
-An epoch is one pass, which also validates the weights that the epoch before ended with.
+A shard lies in hash order and streams through its task in bundles of bounded size, each of which
+is reshuffled in every epoch. An epoch is one pass, which also validates the weights that the epoch
+before ended with.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from typing import Self
@@ -19,16 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.keys import DEFAULT_SEED
-from classmill.models.blocks import Block, Blocks, BlockTrainer, concatenate, pack
+from classmill.models.blocks import Block, Blocks, BlockTrainer, bundles, pack
 from classmill.models.network import Adam, Network
 from classmill.operators.metrics import PROBABILITY_CLIP
 from classmill.operators.splits import in_split
 from classmill.sources.store import Progress
 
-# A shard needs enough rows to make progress in an epoch, and few enough values for one task.
+# More shards share the work better, but each takes fewer steps in an epoch. So there are a few
+# while the rows are few, then one for each full shard, up to as many as one shuffle serves well.
 LEAST_SHARD_ROWS = 1_500
-MOST_SHARD_VALUES = 8_000_000
-_SHARDS_BEFORE_GROWING = 8
+FULL_SHARD_ROWS = 200_000
+FEW_SHARDS = 8
+MOST_SHARDS = 16_384
 
 
 @dataclass(frozen=True)
@@ -84,10 +87,10 @@ class TrainingState:
         }
 
 
-def shard_count(rows: int, width: int) -> int:
-    """How many shards this many fit rows are trained in."""
-    to_share_the_work = min(max(rows // LEAST_SHARD_ROWS, 2), _SHARDS_BEFORE_GROWING)
-    return max(to_share_the_work, math.ceil(rows * width / MOST_SHARD_VALUES))
+def shard_count(rows: int) -> int:
+    """How many shards this many fit rows are trained in; at least two."""
+    few = min(max(rows // LEAST_SHARD_ROWS, 2), FEW_SHARDS)
+    return min(max(few, rows // FULL_SHARD_ROWS), MOST_SHARDS)
 
 
 class NetworkTrainer(BlockTrainer):
@@ -105,11 +108,11 @@ class NetworkTrainer(BlockTrainer):
     ):
         self.settings = settings
         self._sizes = (width, *settings.hidden, 1)
-        shards = shard_count(examples.where(in_split("fit")).count(), width)
+        shards = shard_count(examples.where(in_split("fit")).count())
         sharded = (
             examples.where(in_split("fit", "validation"))
             .repartitionById(shards, F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
-            .sortWithinPartitions(key)
+            .sortWithinPartitions(F.xxhash64(key), key)
             .select("features", "label", in_split("fit").alias("is_fitted"))
         )
         self.blocks = Blocks(pack(sharded))
@@ -136,16 +139,16 @@ class NetworkTrainer(BlockTrainer):
         size = len(_to_vector(state.network, state.adam))
 
         def train_shard(blocks: Iterator[Block]) -> np.ndarray:
-            validation, fitted = np.zeros(3), []
-            for block in blocks:
-                validation += _validation_scores(state.network, block)
-                if block["is_fitted"].any():
-                    fitted.append({name: block[name][block["is_fitted"]] for name in block})
-            if not fitted:
-                return np.pad(validation, (0, 3 + size))
             random = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
-            scores, learned = _run_batches(state, concatenate(fitted), random, settings)
-            return np.concatenate([validation, scores, scores[0] * learned])
+            validation, scores, learned = np.zeros(3), np.zeros(3), state
+            for bundle in bundles(blocks):
+                validation += _validation_scores(state.network, bundle)
+                order = random.permutation(np.flatnonzero(bundle["is_fitted"]))
+                inputs, labels = bundle["features"][order], bundle["label"][order]
+                learned, predicted = _run_batches(learned, inputs, labels, settings)
+                scores += _scores(predicted, labels)
+            weighted = scores[0] * _to_vector(learned.network, learned.adam)
+            return np.concatenate([validation, scores, weighted])
 
         sums = self.blocks.sum_partitions(train_shard, 6 + size)
         validation, scores, learned = np.split(sums, [3, 6])
@@ -161,19 +164,17 @@ class NetworkTrainer(BlockTrainer):
 
 
 def _run_batches(
-    state: TrainingState, rows: Block, random: np.random.Generator, settings: NetworkSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """One epoch of mini-batch Adam on a shard: its scores, and the new state as a vector."""
+    state: TrainingState, inputs: np.ndarray, labels: np.ndarray, settings: NetworkSettings
+) -> tuple[TrainingState, np.ndarray]:
+    """Mini-batch Adam over rows in their order: the new state, and each row's probability."""
     network, adam = state.network, state.adam
-    inputs, labels = rows["features"], rows["label"]
-    order = random.permutation(len(labels))
     predicted = np.empty(len(labels))
-    for start in range(0, len(order), settings.batch_size):
-        batch = order[start : start + settings.batch_size]
+    for start in range(0, len(labels), settings.batch_size):
+        batch = slice(start, start + settings.batch_size)
         gradient, predicted[batch] = network.gradient(inputs[batch], labels[batch])
-        adam = adam.after(gradient / len(batch))
+        adam = adam.after(gradient / len(labels[batch]))
         network = Network(network.sizes, network.parameters + adam.change(settings.rate))
-    return _scores(predicted, labels), _to_vector(network, adam)
+    return replace(state, network=network, adam=adam), predicted
 
 
 def _to_vector(network: Network, adam: Adam) -> np.ndarray:

@@ -19,6 +19,7 @@ from classmill.operators.metrics import Confusion
 
 # Weights, and the name of the target to apply them to.
 Case = tuple[Sequence[float], Hashable]
+View = tuple[tuple[float, ...], ...]
 
 
 def target(rows: Column | bool = True, is_positive: Column | None = None) -> Column:
@@ -29,17 +30,24 @@ def target(rows: Column | bool = True, is_positive: Column | None = None) -> Col
 
 @dataclass(frozen=True)
 class SvmRun:
-    """One model to train: its settings, its target, and the feature positions it may use."""
+    """One model to train: its settings, the name of its target, and its view of the features.
+
+    A ``view`` has one row of factors per feature of the model, which is that linear combination of
+    the cached features. So models that scale or choose their features differently share one cache.
+    """
 
     settings: SvmSettings = SvmSettings()
     target: Hashable = "train"
-    positions: tuple[int, ...] | None = None
+    view: View | None = None
+
+    def cached_weights(self, state: SvmState) -> Sequence[float]:
+        """The weights that give the model's margin when applied to the cached features."""
+        return np.dot(state.weights, self.view) if self.view else state.weights
 
-    def advance(self, state: SvmState, hinge: Hinge, seconds: float) -> SvmState:
-        """One iteration, in which the weights of all other positions stay 0."""
-        if self.positions is not None:
-            usable = np.isin(np.arange(len(hinge.pull)), self.positions)
-            hinge = replace(hinge, pull=np.where(usable, hinge.pull, 0.0))
+    def advance(self, state: SvmState, hinge: Hinge, seconds: float = 0.0) -> SvmState:
+        """One iteration, given what a pass over the cached features found."""
+        if self.view:
+            hinge = replace(hinge, pull=np.dot(self.view, hinge.pull))
         return state.advance(self.settings, hinge, seconds)
 
 
@@ -70,21 +78,21 @@ class SvmTrainer(BlockTrainer):
         A short run is the start of a longer one with the same settings, so they are one descent.
         """
         descents = [replace(run, settings=replace(run.settings, iterations=0)) for run in runs]
-        states = [SvmState.initial(self.width)] * len(runs)
+        states = [SvmState.initial(len(run.view) if run.view else self.width) for run in runs]
         while going := [at for at, run in enumerate(runs) if not states[at].is_final(run.settings)]:
             advanced = self._advance({descents[at]: states[at] for at in going})
             for at in going:
                 states[at] = advanced[descents[at]]
         return states
 
-    def descend(self, run: SvmRun, state: SvmState) -> Iterator[tuple[SvmState, Hinge]]:
-        """Continue one run from ``state``; yield each new state with the hinge figures under it."""
-        if state.is_final(run.settings):
+    def descend(self, settings: SvmSettings, state: SvmState) -> Iterator[tuple[SvmState, Hinge]]:
+        """Continue on the target ``train``; yield each new state and the hinge figures under it."""
+        if state.is_final(settings):
             return
-        (hinge,) = self._hinges([(state.weights, run.target)])
-        while not state.is_final(run.settings):
-            state = run.advance(state, hinge, 0.0)
-            (hinge,) = self._hinges([(state.weights, run.target)])
+        (hinge,) = self._hinges([(state.weights, "train")])
+        while not state.is_final(settings):
+            state = state.advance(settings, hinge)
+            (hinge,) = self._hinges([(state.weights, "train")])
             yield state, hinge
 
     def evaluate(self, cases: Sequence[Case]) -> list[Confusion]:
@@ -100,16 +108,15 @@ class SvmTrainer(BlockTrainer):
         return [Confusion(*map(int, cells)) for cells in self.blocks.sum(count, (len(cases), 4))]
 
     def evaluate_each(
-        self, states: Sequence[SvmState], targets: Sequence[Hashable]
+        self, weights: Sequence[Sequence[float]], targets: Sequence[Hashable]
     ) -> list[dict[Hashable, Confusion]]:
-        """Each model's confusion counts on each of the targets, in one pass."""
-        cases = [(state.weights, name) for state in states for name in targets]
-        results = iter(self.evaluate(cases))
-        return [{name: next(results) for name in targets} for _ in states]
+        """The confusion counts of each model's weights on each of the targets, in one pass."""
+        results = iter(self.evaluate([(own, name) for own in weights for name in targets]))
+        return [{name: next(results) for name in targets} for _ in weights]
 
     def _advance(self, states: Mapping[SvmRun, SvmState]) -> dict[SvmRun, SvmState]:
         started = perf_counter()
-        hinges = self._hinges([(state.weights, run.target) for run, state in states.items()])
+        hinges = self._hinges([(run.cached_weights(states[run]), run.target) for run in states])
         seconds = (perf_counter() - started) / len(states)
         pairs = zip(states, hinges, strict=True)
         return {run: run.advance(states[run], hinge, seconds) for run, hinge in pairs}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.arrays import constant_array
 from classmill.operators.ordering import running_totals
-from classmill.operators.statistics import per_column
+from classmill.sources.tables import for_sketching
 
 IMPURITIES = ("gini", "entropy")
 
@@ -54,14 +54,14 @@ def approximate_thresholds(
     Each threshold is a value of the column, within ``rank_error`` of the quantile ``cut / bins``.
     """
     quantiles = constant_array((cut / bins for cut in range(1, bins)), "double")
-
-    def sketch(name: str) -> dict[str, Column]:
-        thresholds = F.percentile_approx(name, quantiles, int(1 / rank_error))
-        return {"present": F.count(name), "thresholds": thresholds}
-
+    thresholds = F.percentile_approx("value", quantiles, int(1 / rank_error))
     return (
-        per_column(frame, names, sketch)
-        .select("column_name", "present", F.posexplode("thresholds").alias("step", "threshold"))
+        for_sketching(frame)
+        .select(F.posexplode(F.array(*names)).alias("place", "value"))
+        .groupBy("place")
+        .agg(F.count("value").alias("present"), thresholds.alias("thresholds"))
+        .select("place", "present", F.posexplode("thresholds").alias("step", "threshold"))
+        .withColumn("column_name", F.get(constant_array(names, "string"), "place"))
         .select("column_name", (F.col("step") + 1).alias("cut"), "present", "threshold")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from classmill.functions.arrays import constant_array
 from classmill.operators.metrics import CELLS, accuracy, confusion_counts
 from classmill.operators.ordering import running_totals
+from classmill.sources.tables import for_sketching
 
 
 def roc_curve(scored: DataFrame, group_by: Sequence[str], score: str) -> DataFrame:
@@ -55,7 +56,8 @@ def approximate_auc(
     one, however the scores cluster or tie, and the AUC by at most both classes' moves together.
     """
     steps = constant_array(((step + 0.5) / quantiles for step in range(quantiles)), "double")
-    sketches = scored.groupBy(*group_by, "label").agg(
+    classes = for_sketching(scored).groupBy(*group_by, "label")
+    sketches = classes.agg(
         F.count("*").alias("class_rows"),
         F.percentile_approx(score, steps, 10 * quantiles).alias("quantiles"),
     )

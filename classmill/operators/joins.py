@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from classmill.functions.arrays import constant_array
 from classmill.session import checkpoint_and_measure
+from classmill.sources.tables import for_sketching
 
 BROADCAST_BYTES_SETTING = "spark.classmill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -24,7 +25,7 @@ class HotKeys:
     """The hashes of a table's most frequent keys, and into how many salts each is to be divided.
 
     A key gets salts in proportion to its rows, so that one salt is about a quarter of a task's
-    share. All hot keys together have at most four salts per task and one more each.
+    share. All hot keys together have about four salts per task, and one more each.
     """
 
     hashes: list[int]
@@ -34,7 +35,8 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """One pass over the key columns, in which each task sends a sketch of fixed size."""
         frequent = F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS})")
-        total, top = rows.select(F.xxhash64(*keys).alias("key")).agg(F.count("*"), frequent).first()
+        hashed = for_sketching(rows.select(F.xxhash64(*keys).alias("key")))
+        total, top = hashed.agg(F.count("*"), frequent).first()
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = {key: math.ceil(_SALTS_PER_TASK * tasks * count / total) for key, count in top}
         hashes = [key for key in salts if salts[key] > 1]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from classmill.functions.missing import non_empty, present
-from classmill.sources.tables import collect_bounded
+from classmill.sources.tables import collect_bounded, for_sketching
 
 _MOST_GROUPS = 10_000
 
@@ -108,7 +108,7 @@ def estimate_distinct(frame: DataFrame, names: Sequence[str], precision: int = 1
             "distinct_estimate": F.hll_sketch_estimate(sketch),
         }
 
-    return per_column(frame, names, estimate)
+    return per_column(for_sketching(frame), names, estimate)
 
 
 def position_statistics(frame: DataFrame, vectors: str, width: int) -> DataFrame:

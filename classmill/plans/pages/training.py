@@ -17,7 +17,7 @@ from classmill.operators.splits import hold_out_tail, in_split
 from classmill.plans.pages.cleaning import read_clean_pages
 from classmill.plans.pages.model import PagePreparation, TrainedPageModel
 from classmill.sources.store import Progress, Store
-from classmill.sources.tables import small_frame
+from classmill.sources.tables import LIGHT_WORK, small_frame, spread
 
 RIVAL_SVM = SvmSettings(iterations=25, step=10.0, regularization=0.01)
 
@@ -42,7 +42,8 @@ class PageExamples:
     @classmethod
     def of(cls, clean: DataFrame, store: Store) -> Self:
         """The clean pages are stored first, so that later passes do not read the texts again."""
-        clean = store.write("clean_pages", clean, measure={"digest": digest(clean.columns)})
+        measure = {"digest": digest(clean.columns)}
+        clean = store.write("clean_pages", spread(clean, LIGHT_WORK), measure=measure)
         preparation = PagePreparation.fit(clean)
         return cls(preparation, preparation.examples(hold_out_tail(clean, "row_id")), store)
 

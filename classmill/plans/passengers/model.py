@@ -4,18 +4,19 @@ from collections.abc import Hashable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.encoding import binary_flag, decode_label, fixed_indicators
 from classmill.functions.missing import fill_zero, finite
 from classmill.models.svm import SvmSettings, fit_svm, predict_svm
-from classmill.models.svm_trainer import SvmTrainer
+from classmill.models.svm_trainer import SvmTrainer, View
 from classmill.operators.scaling import MeanImputer, StandardScaler
 from classmill.operators.splits import in_split, split_by_key
 from classmill.operators.statistics import Moments, column_moments
 from classmill.sources.store import Store
-from classmill.sources.tables import read_table, small_frame
+from classmill.sources.tables import LIGHT_WORK, read_table, small_frame, spread
 
 # The features in vector order, and the ports that have an indicator of their own.
 FEATURES = ["male", "port_c", "port_q", "port_other", "pclass", "age", "sibsp", "parch", "fare"]
@@ -27,6 +28,10 @@ DESCRIPTIONS = {0: "死亡", 1: "倖存"}
 # AUCs closer together than this count as equal when models are compared.
 AUC_TOLERANCE = 1e-12
 
+# The places of the two elements that ``raw_vector`` has after the features, and its width.
+_HAS_AGE, _ONE = len(FEATURES), len(FEATURES) + 1
+RAW_WIDTH = len(FEATURES) + 2
+
 
 def labeled(records: DataFrame) -> DataFrame:
     """The records whose ``survived`` is 0 or 1, with that as ``label``."""
@@ -50,6 +55,14 @@ def encode(records: DataFrame) -> DataFrame:
     )
 
 
+def raw_vector() -> Column:
+    """The encoded features with 0 for a missing age, then whether there is an age, and then 1.
+
+    Every preparation is a linear view of it, so models with different ones can share their passes.
+    """
+    return F.array(*map(F.zeroifnull, FEATURES), F.isnotnull("age").cast("double"), F.lit(1.0))
+
+
 @dataclass(frozen=True)
 class Preparation:
     """The mean age and the features' means and deviations, as learned from labeled records."""
@@ -76,17 +89,15 @@ class Preparation:
         """Standardize the feature columns in place. A missing age, like the mean, gives 0."""
         return self.scaler.transform(encoded)
 
-
-def side_by_side(preparations: Mapping[Hashable, Preparation]) -> tuple[Column, dict]:
-    """One array that holds the features under each preparation, and each one's positions in it.
-
-    With it, models that standardize differently can be trained in the same passes.
-    """
-    columns, positions = [], {}
-    for key, preparation in preparations.items():
-        positions[key] = tuple(range(len(columns), len(columns) + len(FEATURES)))
-        columns += preparation.scaler.columns().values()
-    return F.array(*columns), positions
+    def view(self) -> View:
+        """``transform`` as linear combinations of the elements of ``raw_vector``."""
+        factors = np.zeros((len(FEATURES), RAW_WIDTH))
+        for place, name in enumerate(FEATURES):
+            if deviation := self.scaler.deviations[name]:
+                is_present = _HAS_AGE if name == "age" else _ONE
+                factors[place, place] = 1 / deviation
+                factors[place, is_present] = -self.scaler.means[name] / deviation
+        return tuple(map(tuple, factors.tolist()))
 
 
 @dataclass(frozen=True)
@@ -145,7 +156,7 @@ class Examples:
 
     def trainer(self, targets: Mapping[Hashable, Column]) -> SvmTrainer:
         """A trainer for several models at once on these rows."""
-        return SvmTrainer(self.rows, F.array(*FEATURES), len(FEATURES), targets)
+        return SvmTrainer(spread(self.rows, LIGHT_WORK), F.array(*FEATURES), len(FEATURES), targets)
 
 
 def saved_model(store: Store, data_dir: str) -> SurvivalModel:

@@ -8,16 +8,18 @@ from time import perf_counter
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.models.stages import NetworkClassifier, SvmClassifier, TreeClassifier
 from classmill.operators.metrics import Confusion, binary_metrics
-from classmill.operators.splits import in_split, split_by_key
+from classmill.operators.splits import THREE_WAY, in_split, split_by_key
 from classmill.operators.tuning import best_trial
 from classmill.plans.passengers.model import FEATURES, encode, read_labeled
+from classmill.session import checkpoint
 from classmill.sources.store import Store
-from classmill.sources.tables import small_frame
+from classmill.sources.tables import LIGHT_WORK, small_frame, spread
 
 _TRIAL_SCHEMA = "trial int, model string, validation_auc double, seconds double"
 
@@ -38,14 +40,13 @@ def passenger_model_selection(
     """Try an SVM, a tree and a network, save the best by validation AUC, and test it once."""
     records = _split_records(spark, data_dir)
     preparation = _preparation().fit(records.where(in_split("train")))
-    train, validation, test = (
-        preparation.transform(records.where(in_split(split)))
-        for split in ("train", "validation", "test")
-    )
+    vectors = vector_to_array(F.col("features")).alias("features")
+    prepared = checkpoint(preparation.transform(records).select("split", "label", vectors))
+    train, validation, test = (prepared.where(in_split(split)) for split in THREE_WAY)
     candidates = {
         "svm": SvmClassifier(),
         "tree": TreeClassifier(),
-        "network": NetworkClassifier(),
+        "network": NetworkClassifier(epochs=5, batch_size=256, rate=0.01),
     }
     models, rows = {}, []
     for trial, (name, classifier) in enumerate(candidates.items(), start=1):
@@ -64,7 +65,7 @@ def passenger_model_selection(
 
 def _split_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = split_by_key(encode(read_labeled(spark, data_dir)), "passenger_id")
-    return records.select("split", "label", *FEATURES)
+    return spread(records.select("split", "label", *FEATURES), LIGHT_WORK)
 
 
 def _preparation(*further: Estimator) -> Pipeline:

@@ -1,8 +1,8 @@
 """Studies that train many survival models. The models of one study share their passes."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, replace
-from itertools import batched
+from dataclasses import asdict
+from itertools import batched, product
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +21,12 @@ from classmill.plans.passengers.job import GRID
 from classmill.plans.passengers.model import (
     AUC_TOLERANCE,
     FEATURES,
+    RAW_WIDTH,
     Examples,
     Preparation,
     encode,
+    raw_vector,
     read_labeled,
-    side_by_side,
 )
 from classmill.sources.store import Store
 from classmill.sources.tables import small_frame, spread
@@ -52,23 +53,19 @@ def passenger_svm_cross_validation(
     A fold that lacks a class has no AUC and is skipped.
     """
     own_fold = F.floor(uniform("passenger_id") * folds)
-    encoded = encode(spread(read_labeled(spark, data_dir))).withColumn("fold", own_fold)
+    encoded = encode(read_labeled(spark, data_dir)).withColumn("fold", own_fold)
     moments = moments_by(encoded, "fold", FEATURES)
-    preparations, targets = {}, {}
+    views, targets = {}, {}
     for fold in range(folds):
-        preparations[fold] = Preparation.from_parts(moments[key] for key in moments if key != fold)
+        views[fold] = Preparation.from_parts(moments[key] for key in moments if key != fold).view()
         targets["train", fold] = target(F.col("fold") != fold)
         targets["held out", fold] = target(F.col("fold") == fold)
-    features, positions = side_by_side(preparations)
-
-    with SvmTrainer(encoded, features, folds * len(FEATURES), targets) as trainer:
-        runs = [
-            SvmRun(trial.settings, ("train", fold), positions[fold])
-            for trial in trials
-            for fold in range(folds)
-        ]
-        held_out = [("held out", fold) for _ in trials for fold in range(folds)]
-        weights = [state.weights for state in trainer.fit(runs)]
+    cases = list(product(trials, range(folds)))
+    runs = [SvmRun(trial.settings, ("train", fold), views[fold]) for trial, fold in cases]
+
+    with SvmTrainer(spread(encoded), raw_vector(), RAW_WIDTH, targets) as trainer:
+        weights = map(SvmRun.cached_weights, runs, trainer.fit(runs))
+        held_out = (("held out", fold) for _, fold in cases)
         results = trainer.evaluate(list(zip(weights, held_out, strict=True)))
 
     rows = []
@@ -86,16 +83,15 @@ def passenger_svm_split_stability(
     spark: SparkSession, data_dir: str, seeds: Sequence[int] = range(1, 11)
 ) -> DataFrame:
     """Repeat split, training and evaluation under several seeds, to see what is owed to luck."""
-    examples = Examples.read(spark, data_dir)
     draws = F.transform(constant_array(seeds, "bigint"), lambda seed: uniform("passenger_id", seed))
     splits = F.transform(draws, lambda u: split_of(u, THREE_WAY))
-    examples = replace(examples, rows=spread(examples.rows).withColumn("splits", splits))
+    examples = spread(Examples.read(spark, data_dir).rows).withColumn("splits", splits)
     targets = {
         (seed, split): target(F.get("splits", place) == split)
         for place, seed in enumerate(seeds)
         for split in THREE_WAY
     }
-    with examples.trainer(targets) as trainer:
+    with SvmTrainer(examples, F.array(*FEATURES), len(FEATURES), targets) as trainer:
         states = trainer.fit([SvmRun(target=(seed, "train")) for seed in seeds])
         weights = {seed: state.weights for seed, state in zip(seeds, states, strict=True)}
         results = trainer.evaluate([(weights[seed], (seed, split)) for seed, split in targets])
@@ -115,7 +111,7 @@ def passenger_svm_learning_curve(
         targets[percent] = target(in_split("train") & (F.col("u") < percent / 100))
     with Examples.read(spark, data_dir).trainer(targets) as trainer:
         states = trainer.fit([SvmRun(target=percent) for percent in percents])
-        results = trainer.evaluate_each(states, list(targets))
+        results = trainer.evaluate_each([state.weights for state in states], list(targets))
     rows = (
         (percent, result[percent].rows, result[percent].auc, result["validation"].auc)
         for percent, result in zip(percents, results, strict=True)
@@ -127,16 +123,18 @@ def passenger_svm_feature_ablation(spark: SparkSession, data_dir: str) -> DataFr
     """Train without each feature in turn, and count the validation predictions that change."""
     examples = Examples.read(spark, data_dir)
     left_out = ["none", *FEATURES]
+    itself = {name: tuple(float(other == name) for other in FEATURES) for name in FEATURES}
     runs = [
-        SvmRun(positions=tuple(place for place, name in enumerate(FEATURES) if name != omitted))
+        SvmRun(view=tuple(itself[name] for name in FEATURES if name != omitted))
         for omitted in left_out
     ]
     targets = {split: target(in_split(split)) for split in ("train", "validation")}
     with examples.trainer(targets) as trainer:
         states = trainer.fit(runs)
-        results = trainer.evaluate([(state.weights, "validation") for state in states])
+        weights = [run.cached_weights(state) for run, state in zip(runs, states, strict=True)]
+        results = trainer.evaluate([(own, "validation") for own in weights])
 
-    answers = [weighted_sum(FEATURES, state.weights) > 0 for state in states]
+    answers = [weighted_sum(FEATURES, own) > 0 for own in weights]
     validation = examples.rows.where(in_split("validation"))
     changes = validation.agg(*(F.count_if(answer != answers[0]) for answer in answers)).first()
     rows = (

@@ -14,13 +14,14 @@ from classmill.operators.statistics import moments_by
 from classmill.plans.passengers.model import (
     AUC_TOLERANCE,
     FEATURES,
+    RAW_WIDTH,
     Examples,
     Preparation,
     SurvivalModel,
     encode,
     labeled,
+    raw_vector,
     read_labeled,
-    side_by_side,
 )
 from classmill.plans.passengers.outcomes import newly_labeled, read_outcomes
 from classmill.sources.schemas import PASSENGERS
@@ -72,7 +73,7 @@ def passenger_svm_converge(
         state, history = SvmState(**saved["svm"]), saved["history"]
 
     with examples.trainer({"train": target(in_split("train"))}) as trainer:
-        iterations = islice(trainer.descend(SvmRun(settings), state), stop_after)
+        iterations = islice(trainer.descend(settings, state), stop_after)
         for state, hinge in iterations:
             lengths = state.weight_length, state.change_length
             losses = hinge.loss(state.weights), hinge.violations
@@ -104,17 +105,17 @@ def passenger_svm_retrain(
         "validation": target(in_split("validation")),
         "test": target(in_split("test")),
     }
-    features, positions = side_by_side(preparations)
-    with SvmTrainer(encoded, features, 2 * len(FEATURES), targets) as trainer:
-        states = trainer.fit([SvmRun(target=name, positions=positions[name]) for name in positions])
-        results = trainer.evaluate_each(states, ["validation", "test"])
+    runs = [SvmRun(target=name, view=own.view()) for name, own in preparations.items()]
+    with SvmTrainer(encoded, raw_vector(), RAW_WIDTH, targets) as trainer:
+        states = trainer.fit(runs)
+        weights = [run.cached_weights(state) for run, state in zip(runs, states, strict=True)]
+        results = trainer.evaluate_each(weights, ["validation", "test"])
 
     old, new = (result["validation"].auc for result in results)
     chosen = "retrained" if new is not None and new - old > AUC_TOLERANCE else "current"
     models, rows = {}, []
     for name, state, result in zip(preparations, states, results, strict=True):
-        weights = [state.weights[position] for position in positions[name]]
-        models[name] = SurvivalModel(preparations[name], weights)
+        models[name] = SurvivalModel(preparations[name], state.weights)
         models[name].save(store, name)
         aucs = result["validation"].auc, result["test"].auc
         rows.append((name, state.rows, *aucs, name == chosen))

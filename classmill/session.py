@@ -9,22 +9,23 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The JVM only interprets a method of more bytes than this, which is many times slower.
-_LONGEST_COMPILED_METHOD = 8_000
+SUITABLE_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.checkpoint.compress": "true",
+    # An image is a row of 6 KB, so batches of Spark's usual sizes take over 100 MB per core.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # The JVM only interprets a longer generated method, which is many times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python line of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def session_builder(app_name: str = "classmill") -> SparkSession.Builder:
     """A builder with settings that suit the jobs. No result depends on them."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.sql.codegen.hugeMethodLimit", _LONGEST_COMPILED_METHOD)
-        .config("spark.checkpoint.compress", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    return SparkSession.builder.appName(app_name).config(map=SUITABLE_SETTINGS)
 
 
 @contextmanager
@@ -43,6 +44,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. Its cores alone may be few while it scales up."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

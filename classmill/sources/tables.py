@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from classmill.session import task_count
 from classmill.sources import filesystem
 from classmill.sources.schemas import TABLES
 
-_LEAST_BYTES_PER_TASK = 128 << 10
+# How many bytes of a Parquet file are worth a task of their own, by the kind of work.
+HEAVY_WORK = 128 << 10
+LIGHT_WORK = 2 << 20
 
 # Spark cuts no file into smaller splits than this, unless it is told to.
 _LEAST_BYTES_PER_SPLIT = 4 << 20
@@ -29,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, task_bytes: int = HEAVY_WORK) -> DataFrame:
     """Share out the rows of a few Parquet row groups before work that costs much per row.
 
     A row group is read by one task while the other cores idle. An input with enough files or row
@@ -40,10 +43,18 @@ def spread(frame: DataFrame) -> DataFrame:
     if not files:
         return frame
     readers = sum(min(groups, math.ceil(size / _LEAST_BYTES_PER_SPLIT)) for size, groups in files)
-    tasks = min(cores, sum(file.size for file in files) // _LEAST_BYTES_PER_TASK)
+    tasks = min(cores, sum(file.size for file in files) // task_bytes)
     return frame.repartition(tasks) if tasks > 2 * readers else frame
 
 
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """The same rows, unshuffled, in no more partitions than keep the cluster busy.
+
+    Each partition sends a whole sketch to be merged, so their number must not grow with the input.
+    """
+    return frame.coalesce(task_count(frame.sparkSession))
+
+
 def stack(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """One table of all the given ones, in which each row starts with its own table's name."""
     marked = (frame.select(F.lit(name).alias(name_column), "*") for name, frame in frames.items())

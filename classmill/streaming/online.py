@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.models.svm import SvmSettings, SvmState
-from classmill.models.svm_trainer import SvmRun, target
+from classmill.models.svm_trainer import target
 from classmill.operators.scaling import MeanImputer, StandardScaler
 from classmill.operators.statistics import Moments, column_moments
 from classmill.plans.passengers.model import (
@@ -64,10 +64,10 @@ class OnlineSvm:
         merged = OnlineSvm(batch, moments, replace(self.state, converged=False))
         if not arrived["age"].rows:
             return merged
-        run = SvmRun(replace(settings, iterations=self.state.iteration + settings.iterations))
+        so_far = replace(settings, iterations=self.state.iteration + settings.iterations)
         examples = Examples(merged.preparation, merged.preparation.transform(encoded))
         with examples.trainer({"train": target()}) as trainer:
-            for state, _ in trainer.descend(run, merged.state):
+            for state, _ in trainer.descend(so_far, merged.state):
                 merged = replace(merged, state=state)
         return merged
 

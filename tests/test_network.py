@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from classmill.models import network_training
+from classmill.models import blocks, network_training
 from classmill.models.named_network import NamedNetwork
 from classmill.models.network import Network
 from classmill.models.network_training import NetworkSettings, NetworkTrainer, shard_count
@@ -83,19 +83,20 @@ class TestTraining:
         def gradient_on(batch, parameters):
             return Network(SIZES, parameters).gradient(X[batch], LABELS[batch])[0] / len(batch)
 
-        batches = []
+        stored = examples.where("split = 'fit'").orderBy(F.xxhash64("key"))
+        keys, batches = [row.key for row in stored.collect()], []
         for epoch in (1, 2, 3):
-            order = np.random.default_rng([SHORT.seed, epoch, 0]).permutation(FIT_ROWS)
+            order = np.random.default_rng([SHORT.seed, epoch, 0]).permutation(keys)
             batches += np.split(order, range(30, FIT_ROWS, 30))
         start = Network.initial(SIZES, SHORT.seed).parameters
         expected = brute_force.adam(start, [partial(gradient_on, batch) for batch in batches])
 
-        monkeypatch.setattr(network_training, "shard_count", lambda rows, width: 1)
+        monkeypatch.setattr(network_training, "shard_count", lambda rows: 1)
         assert train(examples).network.parameters == pytest.approx(expected, rel=1e-7)
 
     def test_several_shards_learn_what_no_linear_model_can(self, examples):
         history = train(examples, NetworkSettings(hidden=(16,), batch_size=5, rate=0.02)).history
-        assert shard_count(FIT_ROWS, 3) > 1
+        assert shard_count(FIT_ROWS) > 1
         assert history[-1].loss < history[0].loss / 2
         assert history[-1].val_acc > 0.85
 
@@ -122,11 +123,16 @@ class TestTraining:
         flipped = train(examples.withColumn("label", label))
         assert list(flipped.network.parameters) == list(train(examples).network.parameters)
 
-    @pytest.mark.parametrize("rows", [0, 4_000, 10**6, 10**12])
-    def test_no_shard_holds_all_rows_or_too_many(self, rows):
-        shards = shard_count(rows, width=35)
-        assert shards > 1
-        assert rows * 35 / shards <= network_training.MOST_SHARD_VALUES
+    def test_shards_grow_in_number_up_to_a_limit(self):
+        sizes = [0, 5_000, 10**6, 10**8, 10**12]
+        assert list(map(shard_count, sizes)) == [2, 3, 8, 500, network_training.MOST_SHARDS]
+
+    def test_a_shard_beyond_one_bundle_is_still_trained_on_whole(self, examples, monkeypatch):
+        monkeypatch.setattr(blocks, "_VALUES_PER_BLOCK", 50)
+        monkeypatch.setattr(blocks, "_VALUES_PER_BUNDLE", 100)
+        state = train(examples, NetworkSettings(hidden=(5, 4), epochs=1))
+        assert (state.history[0].fit_rows, state.history[0].validation_rows) == (200, 50)
+        assert state.adam.steps > 5
 
     def test_senseless_settings_are_refused(self):
         with pytest.raises(ValueError, match="positive"):

@@ -74,7 +74,7 @@ def test_models_that_share_passes_equal_models_trained_alone(trainer):
         SvmRun(short),
         SvmRun(SETTLES_EARLY),
         SvmRun(target="first"),
-        SvmRun(positions=(0, 2)),
+        SvmRun(view=((2.0, 0.0, 0.0), (0.0, 1.0, -1.0))),
         SvmRun(target="none"),
     ]
     with patch.object(trainer.blocks, "sum", wraps=trainer.blocks.sum) as passes:
@@ -84,7 +84,7 @@ def test_models_that_share_passes_equal_models_trained_alone(trainer):
         alone(short),
         alone(SETTLES_EARLY),
         alone(SvmSettings(), rows=GROUPS == 0),
-        alone(SvmSettings(), x=X * [1, 0, 1]),
+        alone(SvmSettings(), x=np.column_stack([2 * X[:, 0], X[:, 1] - X[:, 2]])),
         [0, 0, 0],
     ]
     assert passes.call_count == DIVERGES.iterations
@@ -102,7 +102,7 @@ def test_sums_of_many_partitions_go_through_a_shuffle(trainer, monkeypatch):
 
 
 def test_a_descent_survives_the_loss_of_its_cache(spark, trainer):
-    for state, hinge in trainer.descend(SvmRun(), SvmState.initial(3)):
+    for state, hinge in trainer.descend(SvmSettings(), SvmState.initial(3)):
         losses = np.maximum(1 - (2 * LABELS - 1) * (X @ state.weights), 0)
         assert hinge.loss(state.weights) == pytest.approx(losses.mean())
         lose_executor(spark)
