@@ -64,6 +64,11 @@ class Blocks(AbstractContextManager):
     def __exit__(self, *error) -> None:
         self.frame.unpersist()
 
+    @property
+    def are_many(self) -> bool:
+        """Whether there are too many partitions for their results to meet in one place."""
+        return self.partitions > FAN_IN
+
     def sum(self, kernel: Callable[[Block], np.ndarray], shape: int | tuple) -> np.ndarray:
         """The sum of ``kernel(block)`` over all blocks, in one pass; zeros if there are no rows."""
         return self.sum_partitions(lambda blocks: sum(map(kernel, blocks), np.zeros(shape)), shape)
@@ -79,13 +84,13 @@ class Blocks(AbstractContextManager):
         partials = self.frame.mapInArrow(add_up, "sums array<double>")
         total = np.zeros(shape).ravel()
         with configured(partials.sparkSession, _SMALL_BATCHES):
-            if self.partitions <= FAN_IN:
-                for row in partials.collect():
-                    total += row.sums
-            else:
+            if self.are_many:
                 entries = partials.select(F.posexplode("sums").alias("place", "value"))
                 for place, value in entries.groupBy("place").sum("value").collect():
                     total[place] = value
+            else:
+                for row in partials.collect():
+                    total += row.sums
         return total.reshape(shape)
 
 

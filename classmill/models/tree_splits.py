@@ -16,6 +16,14 @@ from classmill.operators.binning import GAIN_TOLERANCE
 _VALUES_AT_ONCE = 1 << 20
 
 
+def to_levels(values: np.ndarray, known: Sequence[np.ndarray]) -> np.ndarray:
+    """Replace each value by the number of its feature's known thresholds that lie below it."""
+    levels = np.empty(values.T.shape, np.min_scalar_type(max(map(len, known))))
+    for feature, column in enumerate(values.T.copy()):
+        levels[feature] = np.searchsorted(known[feature], column)
+    return levels.T.copy()
+
+
 class Split(NamedTuple):
     """A chosen candidate, its gain, and the rows per class that it sends to each side."""
 
@@ -35,6 +43,7 @@ class Candidates:
     def __init__(self, own: Sequence[np.ndarray], known: Sequence[np.ndarray]):
         levels = [np.searchsorted(edges, values) for edges, values in zip(known, own, strict=True)]
         self.feature = np.repeat(np.arange(len(own), dtype=np.int32), list(map(len, own)))
+        self.threshold = np.concatenate(own)
         self.level = np.concatenate(levels, dtype=np.int32)
         self._offset = np.cumsum([0, *(len(edges) + 1 for edges in known)])
         self._passed = np.full(self._offset[-1], -1, np.int32)

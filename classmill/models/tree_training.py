@@ -10,9 +10,8 @@ partitioning, and grows one tree per run. Here thresholds are exact quantiles, c
 and ties have a fixed winner, and all trees of a parameter search share their passes.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from time import perf_counter
 from typing import NamedTuple
 
@@ -21,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.models import blocks
-from classmill.models.blocks import Batches, Block, Blocks, BlockTrainer, packed_row, unpack
-from classmill.models.tree import MOST_NODES, ROOT, DecisionTree, Node
-from classmill.models.tree_splits import Candidates, Split, SplitSearch
+from classmill.models.blocks import Batches, Blocks, BlockTrainer, bundles, pack, repack, unpack
+from classmill.models.tree import DecisionTree
+from classmill.models.tree_growth import GrowingTree
+from classmill.models.tree_passes import TreePass
+from classmill.models.tree_splits import Candidates, SplitSearch, to_levels
 from classmill.operators.binning import IMPURITIES, exact_thresholds
-from classmill.session import checkpoint_and_measure
 from classmill.sources.store import Progress
 from classmill.sources.tables import spread
 
@@ -34,11 +33,6 @@ from classmill.sources.tables import spread
 SUBTREE_VALUES = 1 << 26
 SUBTREE_SHARE = 1 / 4
 
-_SPLIT_SCHEMA = (
-    "node bigint, below string, candidate bigint, gain double, "
-    "left array<bigint>, right array<bigint>"
-)
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -72,20 +66,6 @@ def fit_tree(
         return trainer.grow([settings])[0].tree
 
 
-class _Growth(NamedTuple):
-    """A tree in the making: rows per class and chosen split by path, and the nodes still open."""
-
-    counts: dict[str, list[int]]
-    splits: dict[str, tuple[int, float]]
-    waiting: list[str]
-
-
-class _OpenNode(NamedTuple):
-    rows: int
-    tree: int
-    path: str
-
-
 class TreeTrainer(BlockTrainer):
     """Bins and caches labeled rows once, then grows any trees whose bin counts are among ``bins``.
 
@@ -98,13 +78,11 @@ class TreeTrainer(BlockTrainer):
         self.width = width
         self.classes = classes
         rows = examples.select(F.col(features).alias("x"), F.col("label").cast("int"))
-        with Blocks(blocks.pack(spread(rows))) as values:
+        with Blocks(pack(spread(rows))) as values:
             own = _find_thresholds(values.frame, width, sorted(set(bins)))
             known = [np.unique(np.concatenate(edges)) for edges in zip(*own.values(), strict=True)]
-            self.blocks = Blocks(blocks.repack(values.frame, "x", lambda x: _to_levels(x, known)))
-            totals = self.blocks.sum(lambda b: np.bincount(b["label"], minlength=classes), classes)
-        self._totals = [int(count) for count in totals]
-        self._thresholds = {count: np.concatenate(own[count]) for count in own}
+            self.blocks = Blocks(repack(values.frame, "x", lambda x: to_levels(x, known)))
+            self._totals = _count_classes(self.blocks, classes)
         self._candidates = {count: Candidates(own[count], known) for count in own}
 
     def grow(
@@ -115,167 +93,43 @@ class TreeTrainer(BlockTrainer):
         Entries that differ only in depth are grown as one tree, which is then cut. With
         ``progress``, the trees are saved after each pass, and saved trees are grown on.
         """
-        by_depth = sorted(settings, key=lambda wish: wish.max_depth)
-        deepest = {replace(wish, max_depth=0): wish for wish in by_depth}
-        wishes = list(deepest.values())
-        saved = progress.load() if progress else None
-        growths = [_Growth(*own) for own in saved["trees"]] if saved else self._plant(wishes)
-        seconds = saved["seconds"] if saved else 0.0
-        while any(growth.waiting for growth in growths):
-            started = perf_counter()
-            self._grow_once(wishes, growths)
-            seconds += perf_counter() - started
-            if progress:
-                progress.save({"trees": growths, "seconds": seconds})
-
-        trees = dict(zip(deepest, map(self._finished_tree, wishes, growths), strict=True))
-        cut = (trees[replace(wish, max_depth=0)].cut(wish.max_depth) for wish in settings)
+        deepest = {}
+        for own in sorted(settings, key=lambda own: own.max_depth):
+            search = SplitSearch(self._candidates[own.max_bins], own.impurity, self.classes)
+            deepest[own.impurity, own.max_bins] = GrowingTree(search, own.max_depth, self._totals)
+        seconds = self._grow_together(list(deepest.values()), progress)
+        whole = {kind: tree.finished(self.width) for kind, tree in deepest.items()}
+        cut = (whole[own.impurity, own.max_bins].cut(own.max_depth) for own in settings)
         return [GrownTree(tree, seconds / len(settings)) for tree in cut]
 
-    def _plant(self, wishes: Sequence[TreeSettings]) -> list[_Growth]:
-        growths = [_Growth({}, {}, []) for _ in wishes]
-        if any(self._totals):
-            for wish, growth in zip(wishes, growths, strict=True):
-                _add_node(growth, ROOT, self._totals, wish.max_depth)
-        return growths
+    def _grow_together(self, trees: Sequence[GrowingTree], progress: Progress | None) -> float:
+        """Run passes until no node is open, and return the seconds that all passes took."""
+        seconds = 0.0
+        if saved := progress and progress.load():
+            seconds = saved["seconds"]
+            for tree, document in zip(trees, saved["trees"], strict=True):
+                tree.restore(document)
 
-    def _grow_once(self, wishes: Sequence[TreeSettings], growths: Sequence[_Growth]) -> None:
-        """One pass: split all large open nodes, or if there are none, finish all small ones."""
-        waiting = [
-            _OpenNode(sum(growth.counts[path]), tree, path)
-            for tree, growth in enumerate(growths)
-            for path in growth.waiting
-        ]
         subtree_rows = min(SUBTREE_VALUES / self.width, SUBTREE_SHARE * sum(self._totals))
-        large = [node for node in waiting if node.rows >= subtree_rows]
-        searches = [
-            SplitSearch(self._candidates[wish.max_bins], wish.impurity, self.classes)
-            for wish in wishes
-        ]
-        work = _Pass(self.blocks, growths, searches, large or waiting)
-        splits = work.split_nodes() if large else work.finish_subtrees(wishes)
-
-        examined = {(node.tree, node.path) for node in work.nodes}
-        for tree, growth in enumerate(growths):
-            growth.waiting[:] = [path for path in growth.waiting if (tree, path) not in examined]
-        for split in splits.toArrow().to_pylist():
-            _, tree, path = work.nodes[split["node"]]
-            path += split["below"]
-            growths[tree].splits[path] = split["candidate"], split["gain"]
-            # The nodes of a finished subtree are not opened again.
-            depth = wishes[tree].max_depth if large else 0
-            _add_node(growths[tree], path + "L", split["left"], depth)
-            _add_node(growths[tree], path + "R", split["right"], depth)
-        _check_size(max(len(growth.counts) for growth in growths))
-
-    def _finished_tree(self, wish: TreeSettings, growth: _Growth) -> DecisionTree:
-        nodes = []
-        for path, counts in growth.counts.items():
-            feature = threshold = gain = None
-            if path in growth.splits:
-                candidate, gain = growth.splits[path]
-                feature = int(self._candidates[wish.max_bins].feature[candidate])
-                threshold = float(self._thresholds[wish.max_bins][candidate])
-            label = counts.index(max(counts))
-            nodes.append(Node(path, feature, threshold, label, sum(counts), counts[label], gain))
-        return DecisionTree(nodes, self.width)
-
-
-class _Pass:
-    """One pass over the cached rows for some open nodes, whose results are tables of splits."""
-
-    def __init__(
-        self,
-        cached: Blocks,
-        growths: Sequence[_Growth],
-        searches: Sequence[SplitSearch],
-        nodes: Sequence[_OpenNode],
-    ):
-        # Nodes are numbered by size and dealt out in turn, which gives the tasks similar work.
-        self.nodes = sorted(nodes, reverse=True)
-        self._cached = cached
-        self._searches = [searches[node.tree] for node in self.nodes]
-        numbers = [{} for _ in growths]
-        for number, node in enumerate(self.nodes):
-            numbers[node.tree][node.path] = number
-        self._routers = [
-            _router(growth, search.candidates, own)
-            for growth, search, own in zip(growths, searches, numbers, strict=True)
-            if own
-        ]
-
-    def split_nodes(self) -> DataFrame:
-        """Each node's best split, from the sum of its partitions' histograms."""
-        searches = self._searches
-
-        def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-            node = key[0].as_py()
-            yield packed_row(searches[node].add(unpack(batches)), node=node)
-
-        def choose(node: int, histograms: Iterator[Block]) -> list[tuple[str, Split]]:
-            split = searches[node].best_split(searches[node].add(histograms))
-            return [("", split)] if split else []
-
-        histograms = self._map_rows(
-            lambda node, rows: searches[node].histogram(rows["x"], rows["label"]),
-            "node int, cells binary, counts binary",
-        )
-        if self._cached.partitions > blocks.FAN_IN:
-            salt = F.spark_partition_id() % math.isqrt(self._cached.partitions)
-            salted = histograms.withColumn("salt", salt).groupBy("node", "salt")
-            histograms = salted.applyInArrow(add, histograms.schema)
-        return self._reduce(histograms, choose)
-
-    def finish_subtrees(self, wishes: Sequence[TreeSettings]) -> DataFrame:
-        """All splits at and beneath each node, from the node's own rows."""
-        searches = self._searches
-        depths = [wishes[node.tree].max_depth - (len(node.path) - 1) for node in self.nodes]
-
-        def finish(node: int, pieces: Iterator[Block]) -> Iterator[tuple[str, Split]]:
-            rows = blocks.concatenate(list(pieces))
-            return searches[node].subtree(rows["x"], rows["label"], depths[node])
-
-        rows = self._map_rows(lambda _, rows: rows, "node int, x binary, label binary")
-        splits, count = checkpoint_and_measure(self._reduce(rows, finish), F.count("*"))
-        _check_size(2 * count // len(wishes))
-        return splits
-
-    def _map_rows(self, extract: Callable[[int, Block], Block], schema: str) -> DataFrame:
-        """What each partition extracts from those of its rows that reach each node."""
-        routers = self._routers
-
-        def emit(batches: Batches) -> Batches:
-            for bundle in blocks.bundles(unpack(batches)):
-                for route in routers:
-                    for node, places in route(bundle["x"]):
-                        rows = {name: values[places] for name, values in bundle.items()}
-                        yield packed_row(extract(node, rows), node=node)
-
-        return self._cached.frame.mapInArrow(emit, schema)
-
-    def _reduce(self, extracts: DataFrame, find_splits: Callable) -> DataFrame:
-        """The splits that each node's task finds in all that was extracted for the node."""
-
-        def find(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-            node = key[0].as_py()
-            found = find_splits(node, unpack(batches))
-            if rows := [{"node": node, "below": path, **split._asdict()} for path, split in found]:
-                yield pa.RecordBatch.from_pylist(rows)
-
-        # The work per byte is high, so the task count is set here rather than from shuffle sizes.
-        cores = extracts.sparkSession.sparkContext.defaultParallelism
-        tasks = min(len(self.nodes), max(cores, self._cached.partitions))
-        by_node = extracts.repartitionById(tasks, "node").groupBy("node")
-        return by_node.applyInArrow(find, _SPLIT_SCHEMA)
+        while nodes := [node for tree in trees for node in tree.open_nodes()]:
+            started = perf_counter()
+            if large := [node for node in nodes if node.rows >= subtree_rows]:
+                TreePass(self.blocks, large).split_nodes()
+            else:
+                TreePass(self.blocks, nodes).finish_subtrees()
+            seconds += perf_counter() - started
+            if progress:
+                progress.save({"trees": [tree.to_document() for tree in trees], "seconds": seconds})
+        return seconds
 
 
 def _find_thresholds(packed: DataFrame, width: int, bins: Sequence[int]) -> dict[int, list]:
     """For each bin count, one sorted array of at most ``bins - 1`` thresholds per feature."""
 
     def count_values(batches: Batches) -> Batches:
-        for bundle in blocks.bundles(unpack(batches)):
-            if bundle["x"].shape[1] != width:
-                raise ValueError(f"feature arrays must have {width} values")
+        for bundle in bundles(unpack(batches)):
+            if bundle["x"].shape[1] != width or not np.isfinite(bundle["x"]).all():
+                raise ValueError(f"feature arrays must hold {width} finite values")
             tallies = (np.unique(column, return_counts=True) for column in bundle["x"].T.copy())
             values, counts = zip(*tallies, strict=True)
             features = np.repeat(np.arange(width), list(map(len, values)))
@@ -289,42 +143,6 @@ def _find_thresholds(packed: DataFrame, width: int, bins: Sequence[int]) -> dict
     return {count: [edges.get((count, at), np.empty(0)) for at in range(width)] for count in bins}
 
 
-def _to_levels(values: np.ndarray, known: Sequence[np.ndarray]) -> np.ndarray:
-    """Replace each value by the number of its feature's known thresholds that lie below it."""
-    levels = np.empty(values.T.shape, np.min_scalar_type(max(map(len, known))))
-    for feature, column in enumerate(values.T.copy()):
-        levels[feature] = np.searchsorted(known[feature], column)
-    return levels.T.copy()
-
-
-def _router(growth: _Growth, candidates: Candidates, numbers: dict[str, int]) -> Callable:
-    """A function that yields each numbered node with the places of the rows that reach it."""
-    position = {path: at for at, path in enumerate(sorted(growth.counts))}
-    test = np.array([growth.splits[path][0] if path in growth.splits else -1 for path in position])
-    children = np.array([[position.get(path + side, -1) for side in "LR"] for path in position])
-    number = np.array([numbers.get(path, -1) for path in position])
-
-    def route(levels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        at = np.zeros(len(levels), int)
-        while len(moving := np.flatnonzero(test[at] >= 0)):
-            tested = test[at[moving]]
-            goes_right = levels[moving, candidates.feature[tested]] > candidates.level[tested]
-            at[moving] = children[at[moving], goes_right.astype(int)]
-        order = np.argsort(number[at], kind="stable")
-        reached, starts = np.unique(number[at][order], return_index=True)
-        for node, places in zip(reached.tolist(), np.split(order, starts[1:]), strict=True):
-            if node >= 0:
-                yield node, places
-
-    return route
-
-
-def _add_node(growth: _Growth, path: str, counts: list[int], max_depth: int) -> None:
-    growth.counts[path] = counts
-    if len(path) - 1 < max_depth and max(counts) < sum(counts):
-        growth.waiting.append(path)
-
-
-def _check_size(nodes: int) -> None:
-    if nodes > MOST_NODES:
-        raise ValueError(f"a tree has grown beyond {MOST_NODES} nodes; lower its depth")
+def _count_classes(blocks: Blocks, classes: int) -> list[int]:
+    totals = blocks.sum(lambda block: np.bincount(block["label"], minlength=classes), classes)
+    return totals.astype(int).tolist()

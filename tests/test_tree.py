@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 
-from classmill.models import blocks, tree_splits, tree_training
+from classmill.models import blocks, tree_passes, tree_splits, tree_training
 from classmill.models.tree import DecisionTree, Node
 from classmill.models.tree_training import TreeSettings, TreeTrainer, fit_tree
 from classmill.operators.binning import exact_thresholds, value_counts
@@ -95,7 +95,7 @@ class TestGrowing:
         assert both.where("prediction = ours").count() == len(x)
 
     def test_a_tree_beyond_the_size_limit_is_an_error(self, trainer, monkeypatch):
-        monkeypatch.setattr(tree_training, "MOST_NODES", 2)
+        monkeypatch.setattr(tree_passes, "MOST_NODES", 2)
         with pytest.raises(ValueError, match="lower its depth"):
             trainer.grow(SETTINGS)
 
