@@ -11,7 +11,7 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from classmill.catalog import JOBS
-from classmill.session import session_builder
+from classmill.session import start_session
 
 Job = Callable[..., object]
 
@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = JOBS[options.job]
     keywords = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
-    spark = session_builder(f"classmill {options.job}").getOrCreate()
+    spark = start_session(f"classmill {options.job}")
     result = job(spark, options.data_dir, **keywords)
     table = result if isinstance(result, DataFrame) else result.trials
     if options.result:

@@ -10,6 +10,7 @@ is reshuffled in every epoch. An epoch is one pass, which also validates the wei
 before ended with.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from typing import Self
@@ -33,6 +34,8 @@ FULL_SHARD_ROWS = 200_000
 FEW_SHARDS = 8
 MOST_SHARDS = 16_384
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -128,6 +131,7 @@ class NetworkTrainer(BlockTrainer):
             state = TrainingState(Network.initial(self._sizes, self.settings.seed))
         for epoch in range(len(state.history) + 1, self.settings.epochs + 1)[:stop_after]:
             state = self._train_epoch(state, epoch)
+            logger.info("epoch %d has a loss of %s", epoch, state.history[-1].loss)
             if epoch == self.settings.epochs:
                 state = self._validate(state)
             if progress:

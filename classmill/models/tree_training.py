@@ -10,6 +10,7 @@ partitioning, and grows one tree per run. Here thresholds are exact quantiles, c
 and ties have a fixed winner, and all trees of a parameter search share their passes.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from time import perf_counter
@@ -33,6 +34,8 @@ from classmill.sources.tables import spread
 SUBTREE_VALUES = 1 << 26
 SUBTREE_SHARE = 1 / 4
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -112,6 +115,7 @@ class TreeTrainer(BlockTrainer):
 
         subtree_rows = min(SUBTREE_VALUES / self.width, SUBTREE_SHARE * sum(self._totals))
         while nodes := [node for tree in trees for node in tree.open_nodes()]:
+            logger.info("open tree nodes: %d", len(nodes))
             started = perf_counter()
             if large := [node for node in nodes if node.rows >= subtree_rows]:
                 TreePass(self.blocks, large).split_nodes()

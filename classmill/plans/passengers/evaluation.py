@@ -1,4 +1,8 @@
-"""How well the default survival model does: overall, by rank, by segment and against outcomes."""
+"""How well a survival model does: overall, by rank, by segment and against later outcomes.
+
+Each job takes the model from ``model_dir``, the output folder of a training, or else trains the
+default one first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +10,10 @@ from pyspark.sql import functions as F
 from classmill.functions.keys import utc_day
 from classmill.operators.curves import ranking_auc, roc_curve
 from classmill.operators.metrics import binary_metrics, confusion_counts, with_rates
-from classmill.plans.passengers.model import NAMED_PORTS, Examples, read_labeled
+from classmill.operators.splits import split_by_key
+from classmill.plans.passengers.model import NAMED_PORTS, load_or_train, read_labeled
 from classmill.plans.passengers.outcomes import latest_outcomes
-from classmill.plans.passengers.scoring import current_predictions
+from classmill.plans.passengers.scoring import latest_predictions
 from classmill.sources.tables import read_table
 
 
@@ -25,25 +30,33 @@ def with_segments(records: DataFrame) -> DataFrame:
     )
 
 
-def passenger_svm_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_svm_evaluate(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Confusion counts, accuracy and the AUC of hard predictions, for each split."""
-    return binary_metrics(Examples.read(spark, data_dir).scored(), ["split"])
+    return binary_metrics(_scored_examples(spark, data_dir, model_dir), ["split"])
 
 
-def passenger_svm_ranking_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_svm_ranking_auc(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Exactly how well the margins rank survivors above the others, for each split."""
-    scored = Examples.read(spark, data_dir).scored()
+    scored = _scored_examples(spark, data_dir, model_dir)
     return ranking_auc(scored, ["split"], "margin").withColumnRenamed("auc", "ranking_auc")
 
 
-def passenger_svm_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_svm_roc_curve(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Each split's full ROC and precision curve, one point per distinct margin."""
-    return roc_curve(Examples.read(spark, data_dir).scored(), ["split"], "margin")
+    return roc_curve(_scored_examples(spark, data_dir, model_dir), ["split"], "margin")
 
 
-def passenger_svm_segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_svm_segment_metrics(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The metrics of each split by sex, class and port, with every subtotal shown as ``all``."""
-    scored = Examples.of(with_segments(read_labeled(spark, data_dir))).scored()
+    scored = _scored_examples(spark, data_dir, model_dir)
     segment = {"sex_group": "sex", "class_group": "pclass", "port": "port"}
     # Counting first keeps the cube from copying every record once per subtotal.
     counts = scored.groupBy("split", *segment, "label", "prediction").count()
@@ -51,14 +64,15 @@ def passenger_svm_segment_metrics(spark: SparkSession, data_dir: str) -> DataFra
     return with_rates(cube.where(F.isnotnull("split")).fillna("all").withColumnsRenamed(segment))
 
 
-def passenger_outcome_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_outcome_evaluation(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Per day of the record: how many current predictions have an outcome, and their quality."""
-    model = Examples.read(spark, data_dir).fit()
-    scored = model.score(read_table(spark, data_dir, "passenger_arrivals"))
+    arrivals = read_table(spark, data_dir, "passenger_arrivals")
     outcomes = latest_outcomes(read_table(spark, data_dir, "passenger_outcomes"))
     # Both sides are already reduced to one row per passenger and partitioned by it.
     days = (
-        current_predictions(scored)
+        latest_predictions(arrivals, load_or_train(spark, data_dir, model_dir))
         .join(outcomes.withColumnRenamed("survived", "label"), "passenger_id", "left")
         .groupBy(utc_day("recorded_at").alias("day"))
         .agg(
@@ -68,3 +82,8 @@ def passenger_outcome_evaluation(spark: SparkSession, data_dir: str) -> DataFram
         )
     )
     return with_rates(days).drop("accuracy")
+
+
+def _scored_examples(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    records = split_by_key(with_segments(read_labeled(spark, data_dir)), "passenger_id")
+    return load_or_train(spark, data_dir, model_dir).score(records)

@@ -137,12 +137,14 @@ class Examples:
 
     @classmethod
     def of(cls, labeled_records: DataFrame) -> Self:
+        """Fit the preparation, which takes one pass; the rows themselves stay a plan."""
         encoded = encode(labeled_records)
         preparation = Preparation.fit(encoded)
         return cls(preparation, split_by_key(preparation.transform(encoded), "passenger_id"))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The examples of the table ``passengers``."""
         return cls.of(read_labeled(spark, data_dir))
 
     def fit(self, settings: SvmSettings = SvmSettings()) -> SurvivalModel:
@@ -150,15 +152,18 @@ class Examples:
         state = fit_svm(self.rows.where(in_split("train")), FEATURES, settings)
         return SurvivalModel(self.preparation, state.weights)
 
-    def scored(self) -> DataFrame:
-        """The rows of all splits with the default model's ``margin`` and ``prediction``."""
-        return predict_svm(self.rows, FEATURES, self.fit().weights)
-
     def trainer(self, targets: Mapping[Hashable, Column]) -> SvmTrainer:
         """A trainer for several models at once on these rows."""
         return SvmTrainer(spread(self.rows, LIGHT_WORK), F.array(*FEATURES), len(FEATURES), targets)
 
 
+def load_or_train(spark: SparkSession, data_dir: str, model_dir: str | None) -> SurvivalModel:
+    """The model that a training saved in ``model_dir``, or else the default one, trained now."""
+    if model_dir:
+        return SurvivalModel.load(Store(spark, model_dir))
+    return Examples.read(spark, data_dir).fit()
+
+
 def saved_model(store: Store, data_dir: str) -> SurvivalModel:
     """The output folder's model. If it has none yet, the default one is trained and saved."""
     if not store.has("model"):

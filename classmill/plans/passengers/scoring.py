@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from classmill.functions.arrays import weighted_sum
 from classmill.models.svm import predict_svm
-from classmill.operators.joins import Lookup
 from classmill.operators.ordering import rank_in_groups
 from classmill.operators.statistics import column_moments
-from classmill.plans.passengers.model import FEATURES, Examples, SurvivalModel, encode, saved_model
+from classmill.operators.upsert import KeyedTable, greatest_per_key
+from classmill.plans.passengers.model import (
+    FEATURES,
+    SurvivalModel,
+    encode,
+    load_or_train,
+    saved_model,
+)
 from classmill.sources.delimited import write_delimited
 from classmill.sources.store import Store
 from classmill.sources.tables import read_table, small_frame
 
-_CURRENT = "current_predictions"
+# The order decides which of a passenger's rows is current: the latest, where no time is older than
+# any, and among equal times the one of the highest margin.
+_TIMED_PREDICTION = ["passenger_id", "recorded_at", "margin", "prediction", "description"]
 
 
 def publish_predictions(predictions: DataFrame, store: Store) -> DataFrame:
@@ -33,44 +41,29 @@ def passenger_svm_score(
     """Predict survival for every arrival with a saved model, and write the predictions.
 
     ``model_dir`` is the output folder of an earlier training; without it one is trained first.
+    Either way, the model that made the predictions is kept beside them.
     """
     store = Store(spark, output)
-    if model_dir is None:
-        Examples.read(spark, data_dir).fit().save(store)
-    model = SurvivalModel.load(Store(spark, model_dir or store.root))
+    load_or_train(spark, data_dir, model_dir).save(store)
+    model = SurvivalModel.load(store)
     scored = model.score(read_table(spark, data_dir, "passenger_arrivals"))
     predictions = scored.select("passenger_id", "margin", "prediction", "description")
     return publish_predictions(predictions, store)
 
 
-def current_predictions(scored: DataFrame) -> DataFrame:
-    """Each passenger's prediction from the latest record.
-
-    A record without a time is older than any other, and among equal times the highest margin
-    wins. As a maximum, this gives the same answer for any order or repetition of the records, and
-    is reduced in each task before the shuffle.
-    """
-    record = F.struct("recorded_at", "margin", "prediction", "description")
-    latest = scored.groupBy("passenger_id").agg(F.max(record).alias("latest"))
-    return latest.select("passenger_id", "latest.*")
+def latest_predictions(records: DataFrame, model: SurvivalModel) -> DataFrame:
+    """Each passenger's prediction from the latest of these records."""
+    return greatest_per_key(model.score(records).select(_TIMED_PREDICTION), "passenger_id")
 
 
-def upsert_predictions(delivery: DataFrame, model: SurvivalModel, store: Store) -> DataFrame:
-    """Score a delivery of records and merge it into the stored table ``current_predictions``.
+def current_predictions(store: Store) -> KeyedTable:
+    """The stored table of each passenger's prediction from the latest record so far."""
+    return KeyedTable(store, "current_predictions", "passenger_id")
 
-    New passengers are inserted and known ones updated, but never by an older record. Only the
-    stored rows that the delivery touches are aggregated again; the others are copied. The earlier
-    table stays readable until the merged one is committed.
-    """
-    incoming = current_predictions(model.score(delivery))
-    if not store.has(_CURRENT):
-        return store.write(_CURRENT, incoming)
 
-    delivered = delivery.select("passenger_id", F.lit(True).alias("is_touched")).distinct()
-    stored = Lookup(delivered, ["passenger_id"]).join(store.read(_CURRENT))
-    touched = stored.where("is_touched").drop("is_touched")
-    untouched = stored.where(F.isnull("is_touched")).drop("is_touched")
-    return store.write(_CURRENT, untouched.union(current_predictions(touched.union(incoming))))
+def upsert_predictions(delivery: DataFrame, model: SurvivalModel, store: Store) -> None:
+    """Score a delivery and merge it into ``current_predictions``; no older record wins."""
+    current_predictions(store).merge(model.score(delivery).select(_TIMED_PREDICTION))
 
 
 def passenger_prediction_merge(
@@ -82,12 +75,15 @@ def passenger_prediction_merge(
     """
     store = Store(spark, output)
     arrivals = read_table(spark, data_dir, "passenger_arrivals")
-    return upsert_predictions(arrivals, saved_model(store, data_dir), store)
+    upsert_predictions(arrivals, saved_model(store, data_dir), store)
+    return current_predictions(store).read()
 
 
-def passenger_ticket_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_ticket_ranking(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Rank the records of each ticket from most to least at risk, however many a ticket has."""
-    model = Examples.read(spark, data_dir).fit()
+    model = load_or_train(spark, data_dir, model_dir)
     ticketed = read_table(spark, data_dir, "passengers").where(F.col("ticket") != "")
     scored = model.score(ticketed).select("ticket", "passenger_id", "margin")
     totals = {"ticket_rows": F.lit(1), "ticket_survivors": (F.col("margin") > 0).cast("int")}
@@ -95,13 +91,15 @@ def passenger_ticket_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnRenamed("rank", "risk_rank")
 
 
-def passenger_scoring_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_scoring_skew(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Count the predictions that change if scoring skips the saved preparation.
 
     The raw prediction applies the same weights to unscaled features, and fills missing ages with
     the arrivals' own mean.
     """
-    model = Examples.read(spark, data_dir).fit()
+    model = load_or_train(spark, data_dir, model_dir)
     arrivals = encode(read_table(spark, data_dir, "passenger_arrivals"))
     ages = column_moments(arrivals, ["age"])["age"]
     raw_features = ["raw_age" if name == "age" else name for name in FEATURES]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.arrays import constant_array, vector_length, weighted_sum
 from classmill.functions.keys import uniform
+from classmill.models.svm import predict_svm
 from classmill.models.svm_groups import fit_svm_per_group, predict_per_group
 from classmill.models.svm_trainer import SvmRun, SvmTrainer, target
 from classmill.operators.metrics import confusion_counts, hard_auc
@@ -153,8 +154,9 @@ def passenger_svm_per_segment(
     fitted = fit_svm_per_group(examples.rows.where(in_split("train")), segment, FEATURES)
     models = Store(spark, output).write("segment_weights", fitted)
 
-    held_out = examples.scored().where(~in_split("train"))
-    overall = held_out.withColumnRenamed("prediction", "overall")
+    held_out = examples.rows.where(~in_split("train"))
+    scored = predict_svm(held_out, FEATURES, examples.fit().weights)
+    overall = scored.withColumnRenamed("prediction", "overall")
     quality = (
         predict_per_group(overall, models, segment, FEATURES)
         .groupBy(*segment)

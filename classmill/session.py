@@ -9,23 +9,38 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SUITABLE_SETTINGS = {
+# Settings that a session can only get at its start.
+_START_SETTINGS = {
+    "spark.checkpoint.compress": "true",
+    # Recording the Python line of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.checkpoint.compress": "true",
     # An image is a row of 6 KB, so batches of Spark's usual sizes take over 100 MB per core.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The JVM only interprets a longer generated method, which is many times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python line of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The state of a streaming join soon outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
-def session_builder(app_name: str = "classmill") -> SparkSession.Builder:
-    """A builder with settings that suit the jobs. No result depends on them."""
-    return SparkSession.builder.appName(app_name).config(map=SUITABLE_SETTINGS)
+def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with defaults that suit the jobs, where it has no settings of its own.
+
+    No result depends on them, so any other session will do as well.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map=_START_SETTINGS)
+    spark = builder.config(map=settings or {}).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -31,7 +31,11 @@ def read_text_lines(spark: SparkSession, root: str, first_id: int = 0) -> DataFr
     only the pieces' line counts are added up. The tasks' numbers are written out first, so that
     counting and numbering see the same ones.
     """
-    text = spark.read.text(f"{root.rstrip('/')}/*/{TEXT_FILES}", lineSep="\n")
+    entries = (f"{root}/{name}" for name in filesystem.names_descending(spark, f"{root}/*"))
+    folders = [entry for entry in entries if filesystem.is_folder(spark, entry)]
+    if not folders:
+        raise FileNotFoundError(f"{root} holds no folder of text files")
+    text = spark.read.text(folders, lineSep="\n", pathGlobFilter=TEXT_FILES)
     path = F.split("_metadata.file_path", "/")
     placed = text.select(
         _decoded(F.element_at(path, -2)).alias("folder"),

@@ -31,6 +31,10 @@ class Version:
     path: str
     notes: dict = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class Store:
     """An output folder with one writer at a time.

@@ -5,7 +5,6 @@ state are checkpointed in the output folder, so the next run on that folder goes
 whether the last one ended or failed.
 """
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from classmill.operators.ingest import select_status, with_status
+from classmill.sources import filesystem
 from classmill.sources.schemas import LINES, TABLES
 from classmill.sources.store import Store
 from classmill.sources.tables import table_path
@@ -28,9 +28,11 @@ _OLDEST_FILE = "36500d"
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
-    # The file source takes only folders and patterns; as a pattern, the path may be either kind.
-    pattern = re.sub(r"(.)\Z", r"[\1]", table_path(data_dir, name))
-    return stream_files(spark, pattern, TABLES[name])
+    path = table_path(data_dir, name)
+    if not filesystem.is_folder(spark, path):
+        # The file source takes only folders and patterns, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return stream_files(spark, path, TABLES[name])
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -4,22 +4,21 @@ from pathlib import Path
 import pytest
 
 from classmill.operators.joins import BROADCAST_BYTES_SETTING
-from classmill.session import configured, session_builder
+from classmill.session import configured, start_session
 from classmill.sources.store import Store
 from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        session_builder("classmill-tests")
-        .master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = start_session("classmill-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

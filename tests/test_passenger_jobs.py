@@ -56,16 +56,18 @@ def test_merging_is_unaffected_by_order_repeats_and_failures(spark, awkward_dir,
     arrivals = read_table(spark, awkward_dir, "passenger_arrivals")
     is_recent = "coalesce(recorded_at >= timestamp '2025-02-01 00:00:00Z' AND sex = 'male', false)"
     recent, late = arrivals.where(is_recent), arrivals.where(f"NOT {is_recent}")
-    before = tuples(scoring.upsert_predictions(recent, model, store))
+    table = scoring.current_predictions(store)
+    scoring.upsert_predictions(recent, model, store)
+    before = tuples(table.read())
 
     failing = late.selectExpr("* EXCEPT (fare)", "double(raise_error('stopped')) AS fare")
     with pytest.raises(Exception, match="stopped"):
         scoring.upsert_predictions(failing, model, store)
-    assert tuples(store.read("current_predictions")) == before
+    assert tuples(table.read()) == before
 
     for delivery in (late, late, recent):
-        merged = scoring.upsert_predictions(delivery, model, store)
-        assert_matches_sql(merged, passenger_sql.CURRENT_PREDICTIONS, awkward_dir)
+        scoring.upsert_predictions(delivery, model, store)
+        assert_matches_sql(table.read(), passenger_sql.CURRENT_PREDICTIONS, awkward_dir)
 
 
 def test_a_stopped_descent_goes_on_and_gives_the_same_rows(spark, awkward_dir, store):

@@ -135,6 +135,11 @@ class TestTextLines:
             found = read_text_lines(spark, root, first_id=100)
             assert tuples(found) == [tuple(row.values()) for row in expected]
 
+    def test_files_outside_any_folder_are_an_error(self, spark, tmp_path):
+        (tmp_path / "train.csv").write_text("one")
+        with pytest.raises(FileNotFoundError, match="no folder of text files"):
+            read_text_lines(spark, str(tmp_path))
+
     def test_compressed_files_are_read_and_other_files_are_not(self, spark, tmp_path):
         (tmp_path / "train").mkdir()
         (tmp_path / "train/a.csv.gz").write_bytes(gzip.compress(b"one\ntwo"))
