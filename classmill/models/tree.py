@@ -1,7 +1,7 @@
 """A decision tree over an array of numeric features, applied as a column expression."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,15 @@ class Node(NamedTuple):
         return len(self.node_path) - 1
 
 
+class _Step(NamedTuple):
+    """A node's test and the positions that it leads to. Where a row stops, that is its own."""
+
+    feature: int
+    threshold: float
+    left: int
+    right: int
+
+
 class DecisionTree:
     """A set of nodes. It may be incomplete: a row stops wherever it cannot go on."""
 
@@ -91,44 +100,62 @@ class DecisionTree:
 
         Both are null if the tree has no root or the row is not ``usable``.
         """
+        root, steps = self._layout(0)
+        stop = _walk(steps, features, F.lit(root).cast("int"), F.lit(self.depth))
         paths = constant_array((node.node_path for node in self.nodes), "string")
-        found = {"node_path": F.get(paths, "_stop"), "prediction": F.get(self._labels(), "_stop")}
-        stop = F.when(F.lit(usable), self._walk(features))
-        return frame.withColumn("_stop", stop).withColumns(found).drop("_stop")
-
-    def predict(self, features: Column | str) -> Column:
-        """The predicted class for an array column of the tree's width."""
-        return F.get(self._labels(), self._walk(features))
-
-    def _labels(self) -> Column:
-        return constant_array((node.label for node in self.nodes), "int")
-
-    def _walk(self, features: Column | str) -> Column:
-        """The position of the node where a row stops.
+        labels = constant_array((node.label for node in self.nodes), "int")
+        return (
+            frame.withColumn("_stop", F.when(F.lit(usable), stop))
+            .withColumns({"node_path": F.get(paths, "_stop"), "prediction": F.get(labels, "_stop")})
+            .drop("_stop")
+        )
 
-        The tree is held in four constant arrays and walked by a fold, one step per level. Unlike
-        nested CASE branches, the expression is no larger for a million nodes than for three.
-        """
-        position = {node.node_path: index for index, node in enumerate(self.nodes)}
-        if ROOT not in position:
-            return F.lit(None).cast("int")
+    def _layout(self, first: int) -> tuple[int | None, list[_Step]]:
+        """The root's position and each node's step, if positions count from ``first``."""
+        position = {node.node_path: here for here, node in enumerate(self.nodes, start=first)}
         steps = []
-        for here, node in enumerate(self.nodes):
+        for here, node in enumerate(self.nodes, start=first):
             if self._can_test(node):
                 left, right = (position.get(node.node_path + side, here) for side in "LR")
-                steps.append((node.feature, node.threshold, left, right))
+                steps.append(_Step(node.feature, node.threshold, left, right))
             else:
-                steps.append((0, 0.0, here, here))
-        types = ("int", "double", "int", "int")
-        tested, thresholds, lefts, rights = map(constant_array, zip(*steps, strict=True), types)
-
-        def step(here: Column, _level: Column) -> Column:
-            goes_left = F.get(features, F.get(tested, here)) <= F.get(thresholds, here)
-            return F.when(goes_left, F.get(lefts, here)).otherwise(F.get(rights, here))
-
-        return F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(position[ROOT]), step)
+                steps.append(_Step(0, 0.0, here, here))
+        return position.get(ROOT), steps
 
     def _can_test(self, node: Node) -> bool:
         if node.feature is None or node.threshold is None:
             return False
         return 0 <= node.feature < self.width and math.isfinite(node.threshold)
+
+
+def predict_each(trees: Iterable[DecisionTree], features: Column | str) -> Column:
+    """An array with each tree's predicted class. One expression serves any number of trees."""
+    starts, steps, labels = [], [], []
+    for tree in trees:
+        root, own_steps = tree._layout(len(steps))
+        starts.append({"root": root, "depth": tree.depth})
+        steps += own_steps
+        labels += (node.label for node in tree.nodes)
+
+    def predict(start: Column) -> Column:
+        return F.get(constant_array(labels, "int"), _walk(steps, features, start.root, start.depth))
+
+    return F.transform(constant_array(starts, "struct<root: int, depth: int>"), predict)
+
+
+def _walk(steps: Sequence[_Step], features: Column | str, root: Column, depth: Column) -> Column:
+    """The position of the node where a row stops.
+
+    The steps are held in four constant arrays and taken by a fold, one per level. Unlike nested
+    CASE branches, the expression is no larger for a million nodes than for three.
+    """
+    tested = constant_array((step.feature for step in steps), "int")
+    thresholds = constant_array((step.threshold for step in steps), "double")
+    lefts = constant_array((step.left for step in steps), "int")
+    rights = constant_array((step.right for step in steps), "int")
+
+    def take_step(here: Column, _level: Column) -> Column:
+        goes_left = F.get(features, F.get(tested, here)) <= F.get(thresholds, here)
+        return F.when(goes_left, F.get(lefts, here)).otherwise(F.get(rights, here))
+
+    return F.aggregate(F.array_repeat(F.lit(0), depth), root, take_step)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.encoding import decode_label
+from classmill.models.tree import predict_each
 from classmill.models.tree_training import GrownTree, TreeSettings, TreeTrainer, fit_tree
 from classmill.operators.ingest import Load, in_labeled_folder
 from classmill.operators.metrics import is_correct
@@ -126,7 +127,7 @@ def _split_images(load: Load) -> DataFrame:
 
 def _rate_trees(grown: Sequence[GrownTree], validation: DataFrame) -> list[dict]:
     """Each tree's size and accuracy. One pass over the validation images serves all trees."""
-    answers = validation.select("label", F.array(*(tree.predict("pixels") for tree, _ in grown)))
+    answers = validation.select("label", predict_each((tree for tree, _ in grown), "pixels"))
     shares = (f"avg(int(answers[{place}] <=> label))" for place in range(len(grown)))
     rows, *accuracies = answers.toDF("label", "answers").selectExpr("count(*)", *shares).first()
     return [

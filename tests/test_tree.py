@@ -8,13 +8,13 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 
 from classmill.models import blocks, tree_passes, tree_splits, tree_training
-from classmill.models.tree import DecisionTree, Node
+from classmill.models.tree import DecisionTree, Node, predict_each
 from classmill.models.tree_training import TreeSettings, TreeTrainer, fit_tree
 from classmill.operators.binning import exact_thresholds, value_counts
 from classmill.sources.store import Progress
 from classmill.sources.tables import small_frame
 from tests import brute_force
-from tests.support import lose_executor, tuples
+from tests.support import evaluate, lose_executor, tuples
 
 CLASSES = 4
 SETTINGS = [
@@ -91,7 +91,7 @@ class TestGrowing:
         frame = as_frame(spark, x, labels).withColumn("features", array_to_vector("x"))
         theirs = DecisionTreeClassifier(impurity="entropy", maxDepth=4, maxBins=32).fit(frame)
         ours = fit_tree(frame, "x", 6, CLASSES, TreeSettings("entropy", 4, 32))
-        both = theirs.transform(frame).withColumn("ours", ours.predict("x"))
+        both = theirs.transform(frame).withColumn("ours", predict_each([ours], "x")[0])
         assert both.where("prediction = ours").count() == len(x)
 
     def test_a_tree_beyond_the_size_limit_is_an_error(self, trainer, monkeypatch):
@@ -133,6 +133,12 @@ class TestWalking:
         nodes = [("T", 0, 5.0, 0), ("TR", None, None, 2), ("TLL", None, None, 3)]
         assert self.walk(spark, nodes, [[0, 0], [9, 0]]) == [("T", 0), ("TR", 2)]
 
+    def test_several_trees_are_walked_by_one_expression(self, spark):
+        stump = [Node("T", 0, 5.0, 7), Node("TL", None, None, 1), Node("TR", None, None, 2)]
+        trees = [DecisionTree(stump, 1).cut(0), DecisionTree([], 1), DecisionTree(stump, 1)]
+        found = evaluate(spark, [[5], [6]], "array<int>", predict_each(trees, "value"))
+        assert found == [[7, None, 1], [7, None, 2]]
+
     @pytest.mark.parametrize("nodes", [[], [("TL", None, None, 1)]])
     def test_there_is_no_prediction_without_a_root(self, spark, nodes):
         assert self.walk(spark, nodes, [[0, 0]]) == [(None, None)]
