@@ -80,8 +80,7 @@ class Lookup:
             return rows.join(F.broadcast(self.table), keys, "left")
 
         hot = HotKeys.find(rows if keys_like is None else keys_like, keys)
-        # Copies of a row differ only in the partition that they come from, so that is the salt.
-        salted = rows.withColumn("_salt", hot.own_salt(keys, F.spark_partition_id()))
+        salted = rows.withColumn("_salt", hot.own_salt(keys, _row_hash(rows.schema)))
         copies = self.table.withColumn("_salt", hot.every_salt(keys))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
@@ -97,6 +96,16 @@ def align_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, key, "full").where(is_paired).drop("_left", "_right")
 
 
+def _row_hash(schema: T.StructType) -> Column:
+    """Tells a key's rows apart, the same way on a retry; a random number would not.
+
+    Numbers and times are cheap to read, and copies of a row still differ in their partition.
+    """
+    cheap = (T.NumericType, T.TimestampType)
+    names = (field.name for field in schema if isinstance(field.dataType, cheap))
+    return F.xxhash64(F.spark_partition_id(), *names)
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     """The size of a row in memory: a word per column, plus the values of varying length."""
     size = F.lit(8 * (len(schema) + 1)).cast("bigint")

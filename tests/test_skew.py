@@ -54,6 +54,11 @@ class TestLookup:
         assert Counter(tuples(joined)) == Counter((*row, codes.get(row[0])) for row in records)
         assert largest_partition(joined) < ROWS / 3
 
+    @pytest.mark.usefixtures("no_broadcast")
+    def test_a_hot_key_is_spread_even_from_a_single_partition(self, spark, codes):
+        rows = spark.range(ROWS, numPartitions=1).withColumn("key", F.lit("hot"))
+        assert largest_partition(self.join(spark, rows, codes)) < ROWS / 3
+
     def test_keys_of_different_types_are_refused(self, spark):
         with pytest.raises(TypeError, match="same type"):
             Lookup(small_frame(spark, [(1,)], "id int"), ["id"]).join(spark.range(1))
