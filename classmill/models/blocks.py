@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from classmill.session import configured
 
 Block = dict[str, np.ndarray]
+Sums = dict[str, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
 # Up to this many partitions, partial results go straight to where they are needed. More of them
@@ -62,36 +63,47 @@ class Blocks(AbstractContextManager):
         self.partitions = self.frame.rdd.getNumPartitions()
 
     def __exit__(self, *error) -> None:
-        self.frame.unpersist()
+        self.release()
 
     @property
     def are_many(self) -> bool:
         """Whether there are too many partitions for their results to meet in one place."""
         return self.partitions > FAN_IN
 
-    def sum(self, kernel: Callable[[Block], np.ndarray], shape: int | tuple) -> np.ndarray:
-        """The sum of ``kernel(block)`` over all blocks, in one pass; zeros if there are no rows."""
-        return self.sum_partitions(lambda blocks: sum(map(kernel, blocks), np.zeros(shape)), shape)
+    def release(self) -> None:
+        """Free the cache."""
+        self.frame.unpersist()
+
+    def sum(self, kernel: Callable[[Block], Sums], **shapes: int | tuple) -> Sums:
+        """Add up, in one pass, the named arrays that ``kernel`` gives for each block.
+
+        ``shapes`` declares those arrays. Without any rows they are all zeros.
+        """
+        return self.sum_partitions(lambda blocks: map(kernel, blocks), **shapes)
 
     def sum_partitions(
-        self, kernel: Callable[[Iterator[Block]], np.ndarray], shape: int | tuple
-    ) -> np.ndarray:
-        """The sum of ``kernel(the partition's blocks)`` over all partitions, in one pass."""
+        self, kernel: Callable[[Iterator[Block]], Iterable[Sums]], **shapes: int | tuple
+    ) -> Sums:
+        """Like ``sum``, for a kernel that sees all of a partition's blocks and yields at will."""
+        totals = {name: np.zeros(shape) for name, shape in shapes.items()}
 
         def add_up(batches: Batches) -> Batches:
-            yield pa.record_batch({"sums": [kernel(unpack(batches)).ravel()]})
+            own = {name: np.zeros(shape) for name, shape in shapes.items()}
+            for sums in kernel(unpack(batches)):
+                for name, values in sums.items():
+                    own[name] += values
+            yield pa.record_batch({"name": list(own), "sums": [own[name].ravel() for name in own]})
 
-        partials = self.frame.mapInArrow(add_up, "sums array<double>")
-        total = np.zeros(shape).ravel()
+        partials = self.frame.mapInArrow(add_up, "name string, sums array<double>")
         with configured(partials.sparkSession, _SMALL_BATCHES):
             if self.are_many:
-                entries = partials.select(F.posexplode("sums").alias("place", "value"))
-                for place, value in entries.groupBy("place").sum("value").collect():
-                    total[place] = value
+                entries = partials.select("name", F.posexplode("sums").alias("place", "value"))
+                for name, place, value in entries.groupBy("name", "place").sum("value").collect():
+                    totals[name].flat[place] = value
             else:
-                for row in partials.collect():
-                    total += row.sums
-        return total.reshape(shape)
+                for name, sums in partials.collect():
+                    totals[name] += np.reshape(sums, shapes[name])
+        return totals
 
 
 class BlockTrainer(AbstractContextManager):
@@ -100,7 +112,7 @@ class BlockTrainer(AbstractContextManager):
     blocks: Blocks
 
     def __exit__(self, *error) -> None:
-        self.blocks.__exit__(*error)
+        self.blocks.release()
 
 
 def to_numpy(column: pa.Array) -> np.ndarray:

@@ -11,7 +11,7 @@ from typing import Self
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from classmill.models.blocks import Block, Blocks, pack, repack
+from classmill.models.blocks import Block, Blocks, Sums, pack, repack
 from classmill.models.network import BIAS_INDEX, MOST_WEIGHTS, Adam, Network
 from classmill.sources.schemas import TABLES
 from classmill.sources.tables import collect_bounded, small_frame, spread
@@ -92,9 +92,9 @@ def _mean_gradient(blocks: Blocks, layers: Sequence[np.ndarray]) -> np.ndarray:
     """The gradient of the mean cross-entropy over all rows; zeros if there are none."""
     network = Network.from_layers(layers)
 
-    def gradient_and_rows(block: Block) -> np.ndarray:
+    def add_up(block: Block) -> Sums:
         gradient, _ = network.gradient(block["x"], block["label"])
-        return np.append(gradient, len(block["label"]))
+        return {"gradient": gradient, "rows": len(block["label"])}
 
-    sums = blocks.sum(gradient_and_rows, len(network.parameters) + 1)
-    return sums[:-1] / max(sums[-1], 1)
+    sums = blocks.sum(add_up, gradient=len(network.parameters), rows=())
+    return sums["gradient"] / max(sums["rows"], 1)

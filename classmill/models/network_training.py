@@ -13,6 +13,7 @@ before ended with.
 import logging
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.keys import DEFAULT_SEED
-from classmill.models.blocks import Block, Blocks, BlockTrainer, bundles, pack
+from classmill.models.blocks import Block, Blocks, BlockTrainer, Sums, bundles, pack
 from classmill.models.network import Adam, Network
 from classmill.operators.metrics import PROBABILITY_CLIP
 from classmill.operators.splits import in_split
@@ -34,6 +35,9 @@ FULL_SHARD_ROWS = 200_000
 FEW_SHARDS = 8
 MOST_SHARDS = 16_384
 
+# The length of what ``_scores`` gives.
+_SCORES = 3
+
 logger = logging.getLogger(__name__)
 
 
@@ -79,13 +83,15 @@ class TrainingState:
 
     @classmethod
     def from_document(cls, document: dict) -> Self:
+        """The state that ``to_document`` describes."""
         network, adam = _from_vector(tuple(document["sizes"]), np.array(document["vector"]))
         return cls(network, adam, tuple(Epoch(**epoch) for epoch in document["history"]))
 
     def to_document(self) -> dict:
+        """The state as plain values, to be saved as JSON."""
         return {
             "sizes": self.network.sizes,
-            "vector": _to_vector(self.network, self.adam).tolist(),
+            "vector": _to_vector(self).tolist(),
             "history": [asdict(epoch) for epoch in self.history],
         }
 
@@ -140,31 +146,32 @@ class NetworkTrainer(BlockTrainer):
 
     def _train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
         settings = self.settings
-        size = len(_to_vector(state.network, state.adam))
 
-        def train_shard(blocks: Iterator[Block]) -> np.ndarray:
+        def train_shard(blocks: Iterator[Block]) -> Iterator[Sums]:
             random = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
-            validation, scores, learned = np.zeros(3), np.zeros(3), state
+            learned, rows = state, 0
             for bundle in bundles(blocks):
-                validation += _validation_scores(state.network, bundle)
+                yield _validation_scores(state.network, bundle)
                 order = random.permutation(np.flatnonzero(bundle["is_fitted"]))
                 inputs, labels = bundle["features"][order], bundle["label"][order]
                 learned, predicted = _run_batches(learned, inputs, labels, settings)
-                scores += _scores(predicted, labels)
-            weighted = scores[0] * _to_vector(learned.network, learned.adam)
-            return np.concatenate([validation, scores, weighted])
-
-        sums = self.blocks.sum_partitions(train_shard, 6 + size)
-        validation, scores, learned = np.split(sums, [3, 6])
-        history = (*_with_validation(state.history, validation), Epoch(epoch, *_means(scores)))
-        if not history[-1].fit_rows:
+                rows += len(order)
+                yield {"fit": _scores(predicted, labels)}
+            yield {"learned": rows * _to_vector(learned)}
+
+        sums = self.blocks.sum_partitions(
+            train_shard, validation=_SCORES, fit=_SCORES, learned=len(_to_vector(state))
+        )
+        finished = Epoch(epoch, *_means(sums["fit"]))
+        history = (*_with_validation(state.history, sums["validation"]), finished)
+        if not finished.fit_rows:
             return replace(state, history=history)
-        network, adam = _from_vector(self._sizes, learned / history[-1].fit_rows)
+        network, adam = _from_vector(self._sizes, sums["learned"] / finished.fit_rows)
         return TrainingState(network, adam, history)
 
     def _validate(self, state: TrainingState) -> TrainingState:
-        scores = self.blocks.sum(lambda block: _validation_scores(state.network, block), 3)
-        return replace(state, history=_with_validation(state.history, scores))
+        sums = self.blocks.sum(partial(_validation_scores, state.network), validation=_SCORES)
+        return replace(state, history=_with_validation(state.history, sums["validation"]))
 
 
 def _run_batches(
@@ -181,8 +188,11 @@ def _run_batches(
     return replace(state, network=network, adam=adam), predicted
 
 
-def _to_vector(network: Network, adam: Adam) -> np.ndarray:
-    return np.append(np.broadcast_arrays(network.parameters, adam.first, adam.second), adam.steps)
+def _to_vector(state: TrainingState) -> np.ndarray:
+    """The weights, Adam's two moments and its step count: all that the shards average."""
+    adam = state.adam
+    vectors = np.broadcast_arrays(state.network.parameters, adam.first, adam.second)
+    return np.append(vectors, adam.steps)
 
 
 def _from_vector(sizes: tuple[int, ...], vector: np.ndarray) -> tuple[Network, Adam]:
@@ -197,9 +207,10 @@ def _scores(probability: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array([len(labels), loss, np.count_nonzero((probability > 0.5) == labels)])
 
 
-def _validation_scores(network: Network, block: Block) -> np.ndarray:
+def _validation_scores(network: Network, block: Block) -> Sums:
     held_out = ~block["is_fitted"]
-    return _scores(network.activations(block["features"][held_out])[-1], block["label"][held_out])
+    probability = network.activations(block["features"][held_out])[-1]
+    return {"validation": _scores(probability, block["label"][held_out])}
 
 
 def _means(scores: np.ndarray) -> tuple[int, float | None, float | None]:

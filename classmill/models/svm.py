@@ -72,6 +72,7 @@ class SvmState:
 
     @classmethod
     def initial(cls, width: int) -> Self:
+        """All weights 0, before the first iteration."""
         return cls([0.0] * width)
 
     @property

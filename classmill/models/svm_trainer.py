@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.models.blocks import Block, Blocks, BlockTrainer, pack, to_numpy
+from classmill.models.blocks import Block, Blocks, BlockTrainer, Sums, pack, to_numpy
 from classmill.models.svm import Hinge, SvmSettings, SvmState
-from classmill.operators.metrics import Confusion
+from classmill.operators.metrics import CELLS, Confusion
 
 # Weights, and the name of the target to apply them to.
 Case = tuple[Sequence[float], Hashable]
+
+# A matrix, as tuples so that runs can be compared; see ``SvmRun``.
 View = tuple[tuple[float, ...], ...]
 
 
@@ -99,13 +101,16 @@ class SvmTrainer(BlockTrainer):
         """The confusion counts for each pair of weights and target, in one pass."""
         weights, columns = self._arrange(cases)
 
-        def count(block: Block) -> np.ndarray:
+        def count(block: Block) -> Sums:
             z = block["z"].T[columns]
-            yes = weights @ block["x"].T.astype(float, copy=False) > 0
-            cells = ((z > 0) & yes, (z < 0) & yes, (z < 0) & ~yes, (z > 0) & ~yes)
-            return np.column_stack([np.count_nonzero(cell, axis=1) for cell in cells])
+            predicted = weights @ block["x"].T.astype(float, copy=False) > 0
+            return {
+                cell: np.count_nonzero((z == 2 * label - 1) & (predicted == bool(answer)), axis=1)
+                for cell, (label, answer) in CELLS.items()
+            }
 
-        return [Confusion(*map(int, cells)) for cells in self.blocks.sum(count, (len(cases), 4))]
+        counts = self.blocks.sum(count, **dict.fromkeys(CELLS, len(cases)))
+        return [Confusion(*map(int, cells)) for cells in zip(*counts.values(), strict=True)]
 
     def evaluate_each(
         self, weights: Sequence[Sequence[float]], targets: Sequence[Hashable]
@@ -124,15 +129,19 @@ class SvmTrainer(BlockTrainer):
     def _hinges(self, cases: Sequence[Case]) -> list[Hinge]:
         weights, columns = self._arrange(cases)
 
-        def add_up(block: Block) -> np.ndarray:
+        def add_up(block: Block) -> Sums:
             x, z = block["x"].astype(float, copy=False), block["z"].T[columns]
             pulling = z * (z * (weights @ x.T) < 1)
-            counts = [np.count_nonzero(signs, axis=1) for signs in (pulling, z)]
-            return np.column_stack([*counts, pulling.astype(float) @ x])
+            return {
+                "pull": pulling.astype(float) @ x,
+                "violations": np.count_nonzero(pulling, axis=1),
+                "rows": np.count_nonzero(z, axis=1),
+            }
 
+        sums = self.blocks.sum(add_up, pull=weights.shape, violations=len(cases), rows=len(cases))
         return [
-            Hinge(sums[2:] / self._divisor, violations=int(sums[0]), rows=int(sums[1]))
-            for sums in self.blocks.sum(add_up, (len(cases), 2 + self.width))
+            Hinge(pull / self._divisor, int(violations), int(rows))
+            for pull, violations, rows in zip(*sums.values(), strict=True)
         ]
 
     def _arrange(self, cases: Sequence[Case]) -> tuple[np.ndarray, list[int]]:

@@ -21,7 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.models.blocks import Batches, Blocks, BlockTrainer, bundles, pack, repack, unpack
+from classmill.models.blocks import (
+    Batches,
+    Block,
+    Blocks,
+    BlockTrainer,
+    Sums,
+    bundles,
+    pack,
+    repack,
+    unpack,
+)
 from classmill.models.tree import DecisionTree
 from classmill.models.tree_growth import GrowingTree
 from classmill.models.tree_passes import TreePass
@@ -148,5 +158,7 @@ def _find_thresholds(packed: DataFrame, width: int, bins: Sequence[int]) -> dict
 
 
 def _count_classes(blocks: Blocks, classes: int) -> list[int]:
-    totals = blocks.sum(lambda block: np.bincount(block["label"], minlength=classes), classes)
-    return totals.astype(int).tolist()
+    def count(block: Block) -> Sums:
+        return {"rows": np.bincount(block["label"], minlength=classes)}
+
+    return blocks.sum(count, rows=classes)["rows"].astype(int).tolist()

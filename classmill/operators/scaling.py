@@ -23,17 +23,20 @@ class MeanImputer:
 
     @classmethod
     def fit(cls, frame: DataFrame, names: Sequence[str]) -> Self:
+        """Take the named columns' means. A column without any value is an error."""
         values = frame.select(*(finite(name).alias(name) for name in names))
         return cls.from_moments(column_moments(values, names))
 
     @classmethod
     def from_moments(cls, moments: Mapping[str, Moments]) -> Self:
+        """Fit from moments that are already known, without a pass."""
         for name, summary in moments.items():
             if not summary.present:
                 raise ValueError(f"cannot impute {name}: no {name} is present in any row")
         return cls({name: summary.mean for name, summary in moments.items()})
 
     def transform(self, frame: DataFrame) -> DataFrame:
+        """Fill the fitted columns in place."""
         return frame.withColumns(
             {name: F.coalesce(finite(name), F.lit(mean)) for name, mean in self.means.items()}
         )
@@ -51,22 +54,24 @@ class StandardScaler:
 
     @classmethod
     def fit(cls, frame: DataFrame, names: Sequence[str]) -> Self:
+        """Take the mean and deviation of the named columns' non-null values."""
         return cls.from_moments(column_moments(frame, names))
 
     @classmethod
     def from_moments(cls, moments: Mapping[str, Moments]) -> Self:
+        """Fit from moments that are already known, without a pass."""
         return cls(
             {name: summary.mean for name, summary in moments.items()},
             {name: summary.deviation for name, summary in moments.items()},
         )
 
-    def columns(self) -> dict[str, Column]:
-        return {
-            name: _rescale(name, mean, self.deviations[name]) for name, mean in self.means.items()
-        }
-
     def transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns(self.columns())
+        """Standardize the fitted columns in place."""
+        scaled = dict.fromkeys(self.means, F.lit(0.0))
+        for name, deviation in self.deviations.items():
+            if deviation:
+                scaled[name] = F.zeroifnull((F.col(name) - self.means[name]) / deviation)
+        return frame.withColumns(scaled)
 
 
 @dataclass(frozen=True)
@@ -81,6 +86,7 @@ class MinMaxScaler:
 
     @classmethod
     def fit(cls, frame: DataFrame, names: Sequence[str]) -> Self:
+        """Take the range of the named columns' non-null values."""
         lows, highs = frame.agg(F.struct(*map(F.min, names)), F.struct(*map(F.max, names))).first()
         return cls(dict(zip(names, lows, strict=True)), dict(zip(names, highs, strict=True)))
 
@@ -97,11 +103,6 @@ class MinMaxScaler:
         )
 
     def transform(self, frame: DataFrame) -> DataFrame:
+        """Scale the fitted columns in place."""
         scaled = {name: F.get("_scaled", place) for place, name in enumerate(self.minimums)}
         return frame.withColumn("_scaled", self.vector()).withColumns(scaled).drop("_scaled")
-
-
-def _rescale(name: str, origin: float | None, unit: float) -> Column:
-    if not unit:
-        return F.lit(0.0)
-    return F.zeroifnull((F.col(name) - float(origin)) / float(unit))

@@ -56,6 +56,9 @@ def run_digit_job(
     tries all combinations and keeps the best by validation accuracy, without training it again.
     Trials share their passes, and each is charged its share of the seconds. The trees are saved
     after every pass, so a restart on the same files keeps the finished ones and grows on the rest.
+
+    Writes ``records``, ``quarantine``, ``tree``, ``predictions``, ``trials``, and a ``report`` with
+    the line and split counts and the kept trial's parameters and accuracies.
     """
     plan = TrialPlan.for_mode(mode, DEFAULT, SWEEP, GRID)
     store = Store(spark, output)

@@ -16,7 +16,11 @@ from classmill.sources.store import Store
 def web_page_prepare_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load and clean the page files, scale every feature to 0..1, and write train and test sets."""
+    """Load and clean the page files, scale every feature to 0..1, and write train and test sets.
+
+    Writes ``records``, ``quarantine``, ``examples`` by split, the ``preparation`` with the
+    features' names, and a ``report`` of the lines read and the pages kept.
+    """
     store = Store(spark, output)
     load = PAGE_FILES.load(data_dir, store)
     clean = clean_pages(as_pages(load.records))
@@ -35,7 +39,11 @@ def web_page_network_job(
     output: str | None = None,
     settings: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
-    """Load the page files, train the network, and score each kept page with its split's metrics."""
+    """Load the page files, train the network, and score each kept page with its split's metrics.
+
+    Writes ``records``, ``quarantine``, ``model``, the ``history`` per epoch, ``predictions``, and a
+    ``report`` with each split's pages, loss and accuracy.
+    """
     store = Store(spark, output)
     load = PAGE_FILES.load(data_dir, store)
     examples = PageExamples.of(clean_pages(as_pages(load.records)), store)

@@ -51,11 +51,13 @@ class PagePreparation:
 
     @classmethod
     def load(cls, store: Store) -> Self:
+        """Read what ``save`` published."""
         saved = store.load("preparation")
         encoder, scaler = OneHotEncoder(**saved["encoder"]), MinMaxScaler(**saved["scaler"])
         return cls(encoder, scaler, saved["indicator_varies"])
 
     def save(self, store: Store) -> None:
+        """Publish the document ``preparation``, which also lists the features' names."""
         store.save("preparation", {"feature_names": self.feature_names, **asdict(self)})
 
     @property
@@ -92,6 +94,7 @@ class TrainedPageModel:
 
     @classmethod
     def load(cls, store: Store) -> Self:
+        """Read what ``save`` published."""
         parts = Store(store.spark, store.current("model").path)
         return cls(PagePreparation.load(parts), Network.from_frame(parts.read("network")))
 

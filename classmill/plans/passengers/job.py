@@ -54,7 +54,10 @@ def run_passenger_job(
 
     Mode ``sweep`` also rates one parameter at a time, but keeps the default model. Mode ``grid``
     tries all combinations and keeps the best by validation AUC, without training it again. Trials
-    share their passes, and each is charged its share of the seconds. Every output is published
+    share their passes, and each is charged its share of the seconds.
+
+    Writes ``records``, ``quarantine``, ``model``, ``predictions``, ``trials``, and a ``report``
+    with the line and split counts and the kept trial's parameters and AUCs. Each is published
     whole, so a restart after a stop records each trial once.
     """
     plan = TrialPlan.for_mode(mode, DEFAULT, SWEEP, GRID)

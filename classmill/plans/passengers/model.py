@@ -109,12 +109,14 @@ class SurvivalModel:
 
     @classmethod
     def load(cls, store: Store, name: str = "model") -> Self:
+        """Read what ``save`` published."""
         document = store.load(name)
         imputer = MeanImputer(**document["preparation"]["imputer"])
         scaler = StandardScaler(**document["preparation"]["scaler"])
         return cls(Preparation(imputer, scaler), document["weights"])
 
     def save(self, store: Store, name: str = "model") -> None:
+        """Publish weights and preparation as one document."""
         store.save(name, asdict(self))
 
     def score(self, records: DataFrame) -> DataFrame:
