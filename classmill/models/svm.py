@@ -26,6 +26,9 @@ from classmill.functions.arrays import weighted_sum
 
 CONVERGENCE_TOLERANCE = 0.001
 
+# One long running sum drifts in its last digits, which large weights magnify in a margin near 0.
+_PARTIAL_SUMS = 64
+
 
 @dataclass(frozen=True)
 class SvmSettings:
@@ -103,15 +106,11 @@ def fit_svm(
     The products z * x are cached, and each iteration is one aggregate over them in the JVM.
     """
     signed = examples.selectExpr(*(f"(2 * label - 1) * `{name}` AS `{name}`" for name in features))
-    pulls = (f"nvl(sum(if(violates, `{name}`, 0)), 0)" for name in features)
-    sums = ["count(*)", "count_if(violates)", *pulls]
     state = SvmState.initial(len(features))
     signed.persist()
     try:
         while not state.is_final(settings):
-            tested = signed.withColumn("violates", weighted_sum(features, state.weights) < 1)
-            rows, violations, *pull = tested.selectExpr(*sums).first()
-            state = state.advance(settings, Hinge(np.array(pull, float), violations, rows))
+            state = state.advance(settings, _hinge(signed, state.weights))
     finally:
         signed.unpersist()
     return state
@@ -126,3 +125,16 @@ def with_margin(frame: DataFrame, margin: Column) -> DataFrame:
     """Add the given ``margin`` and ``prediction``, which is 1 if it exceeds 0 and otherwise 0."""
     scored = frame.withColumn("margin", margin)
     return scored.withColumn("prediction", (F.col("margin") > 0).cast("int"))
+
+
+def _hinge(signed: DataFrame, weights: Sequence[float]) -> Hinge:
+    """One pass over a table whose columns are the products z * x."""
+    names = signed.columns
+    sums = ["count(*)", "count_if(_violates)", *(f"sum(if(_violates, `{n}`, 0))" for n in names)]
+    parts = (
+        signed.withColumn("_violates", weighted_sum(names, weights) < 1)
+        .groupBy(F.pmod(F.hash(*names), F.lit(_PARTIAL_SUMS)))
+        .agg(*map(F.expr, sums))
+    )
+    totals = sum((np.array(part[1:], float) for part in parts.collect()), np.zeros(len(sums)))
+    return Hinge(pull=totals[2:], violations=int(totals[1]), rows=int(totals[0]))

@@ -68,10 +68,11 @@ def svm_descent(width: int, name: str = "svm") -> str:
     """``<name>_descent``, every iteration of every run, and ``<name>``, each run's last.
 
     Reads ``<name>_runs(run, rowset, iterations, step, regularization)`` and
-    ``<name>_rows(rowset, label, x)``.
+    ``<name>_rows(rowset, label, x)``. The sums are compensated, because large weights magnify their
+    last digits in a margin near 0.
     """
     pulls = ", ".join(
-        f"coalesce(sum(z * x[{i}]) FILTER (z * list_dot_product(w, x) < 1), 0)"
+        f"coalesce(fsum(z * x[{i}]) FILTER (z * list_dot_product(w, x) < 1), 0)"
         for i in range(1, width + 1)
     )
     return f"""{name}_descent AS (
