@@ -166,8 +166,8 @@ def load_or_train(spark: SparkSession, data_dir: str, model_dir: str | None) ->
     return Examples.read(spark, data_dir).fit()
 
 
-def saved_model(store: Store, data_dir: str) -> SurvivalModel:
-    """The output folder's model. If it has none yet, the default one is trained and saved."""
+def saved_model(store: Store, data_dir: str, model_dir: str | None = None) -> SurvivalModel:
+    """The output folder's model. If it has none yet, it gets that of ``load_or_train``."""
     if not store.has("model"):
-        Examples.read(store.spark, data_dir).fit().save(store)
+        load_or_train(store.spark, data_dir, model_dir).save(store)
     return SurvivalModel.load(store)

@@ -67,15 +67,15 @@ def upsert_predictions(delivery: DataFrame, model: SurvivalModel, store: Store)
 
 
 def passenger_prediction_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Merge the arrivals, as one delivery, into the output folder's table of current predictions.
 
-    The folder's saved model is used; the first call trains it.
+    The folder keeps to one model, which the first call takes from ``model_dir`` or else trains.
     """
     store = Store(spark, output)
     arrivals = read_table(spark, data_dir, "passenger_arrivals")
-    upsert_predictions(arrivals, saved_model(store, data_dir), store)
+    upsert_predictions(arrivals, saved_model(store, data_dir, model_dir), store)
     return current_predictions(store).read()
 
 

@@ -31,9 +31,9 @@ _DEFAULT_SETTINGS = {
 
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with defaults that suit the jobs, where it has no settings of its own.
+    """A session with defaults that suit the jobs. SQL settings from elsewhere take precedence.
 
-    No result depends on them, so any other session will do as well.
+    The jobs run in any other session as well.
     """
     builder = SparkSession.builder.appName(app_name).config(map=_START_SETTINGS)
     spark = builder.config(map=settings or {}).getOrCreate()

@@ -3,7 +3,7 @@
 Each write goes to a new folder ``<root>/<name>/v00000001``, ``v00000002``, ... and ends by creating
 a small commit file in it. Readers take the newest committed version. So a rerun replaces earlier
 output, a job that stops halfway leaves the earlier output readable, and a table can be rewritten
-from itself. Nothing is ever deleted; expiring old versions is left to the storage's own rules.
+from itself. Nothing is ever deleted; clearing superseded versions is left to the folder's owner.
 """
 
 import json

@@ -32,14 +32,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def spread(frame: DataFrame, task_bytes: int = HEAVY_WORK) -> DataFrame:
+def spread(
+    frame: DataFrame, task_bytes: int = HEAVY_WORK, files_of: DataFrame | None = None
+) -> DataFrame:
     """Share out the rows of a few Parquet row groups before work that costs much per row.
 
     A row group is read by one task while the other cores idle. An input with enough files or row
-    groups to occupy the cluster is returned as it is, without a shuffle.
+    groups to occupy the cluster is returned as it is, without a shuffle. A stream does not know its
+    files in advance, so it goes by those of the table ``files_of``.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    files = filesystem.parquet_inputs(frame, fewer_than=cores)
+    files = filesystem.parquet_inputs(frame if files_of is None else files_of, fewer_than=cores)
     if not files:
         return frame
     readers = sum(min(groups, math.ceil(size / _LEAST_BYTES_PER_SPLIT)) for size, groups in files)

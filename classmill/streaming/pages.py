@@ -14,7 +14,7 @@ from classmill.plans.pages.cleaning import (
 )
 from classmill.plans.pages.model import PagePreparation, read_page_model
 from classmill.sources.store import Store
-from classmill.streaming.runs import append_lines, keep_current, stream_table
+from classmill.streaming.runs import append_lines, keep_current, stream_lines, stream_table
 
 
 def stream_web_page_prepare(
@@ -29,7 +29,7 @@ def stream_web_page_prepare(
     if not store.has("preparation"):
         PagePreparation.fit(read_clean_pages(spark, data_dir)).save(store)
 
-    parsed = PAGE_FILES.parse(stream_table(spark, data_dir, PAGE_FILES.table))
+    parsed = PAGE_FILES.parse(stream_lines(spark, data_dir, PAGE_FILES.table))
     checked = parsed.withColumn("reason", F.coalesce("reason", page_fault()))
     prepared = PagePreparation.load(store).transform(with_numeric_measures(checked))
     results = {

@@ -14,7 +14,13 @@ from classmill.plans.passengers.outcomes import valid_reports
 from classmill.plans.passengers.preparation import NUMBERS, PASSENGER_FILES
 from classmill.sources.store import Store
 from classmill.sources.tables import read_table, spread
-from classmill.streaming.runs import append_lines, append_rows, keep_current, stream_table
+from classmill.streaming.runs import (
+    append_lines,
+    append_rows,
+    keep_current,
+    stream_lines,
+    stream_table,
+)
 
 # An outcome counts for a record if it is reported within these seven days after it.
 MATCH_SECONDS = 168 * 3600
@@ -33,7 +39,7 @@ def stream_passenger_file_score(
         load = load_records(PASSENGER_FILES.parse(spread(known)), store)
         Examples.of(labeled(load.records)).fit().save(store)
 
-    lines = stream_table(spark, data_dir, PASSENGER_FILES.table).where(~in_labeled_folder())
+    lines = stream_lines(spark, data_dir, PASSENGER_FILES.table).where(~in_labeled_folder())
     scored = SurvivalModel.load(store).score(PASSENGER_FILES.parse(lines))
     names = ["passenger_id", "margin", "prediction", "description"]
     accepted = append_lines(scored, {name: F.col(name) for name in names}, store, "scored_lines")

@@ -16,7 +16,7 @@ from classmill.operators.ingest import select_status, with_status
 from classmill.sources import filesystem
 from classmill.sources.schemas import LINES, TABLES
 from classmill.sources.store import Store
-from classmill.sources.tables import table_path
+from classmill.sources.tables import read_table, spread, table_path
 
 FILES_PER_BATCH_SETTING = "spark.classmill.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = 10_000
@@ -35,6 +35,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, path, TABLES[name])
 
 
+def stream_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of lines as a stream, shared out for parsing if it has only a few files."""
+    return spread(stream_table(spark, data_dir, name), files_of=read_table(spark, data_dir, name))
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at a path as a stream, ``spark.classmill.filesPerBatch`` at a time."""
     files = spark.conf.get(FILES_PER_BATCH_SETTING, str(_DEFAULT_FILES_PER_BATCH))

@@ -3,6 +3,7 @@ import pytest
 from classmill import cli
 from classmill.catalog import JOBS
 from classmill.models.network_training import NetworkSettings
+from classmill.plans.pages import sql as page_sql
 from classmill.plans.passengers import sql as passenger_sql
 from tests.support import assert_matches_sql, sample_table, write_text_files
 
@@ -42,3 +43,9 @@ def test_the_passenger_job_runs_from_real_text_files(data_root, tmp_path, store,
 def test_settings_reach_the_job_and_the_result_is_written(spark, awkward_dir, tmp_path):
     cli.main(["passenger_svm_fit", awkward_dir, "--iterations", "0", "--result", f"{tmp_path}/w"])
     assert [row.weight for row in spark.read.parquet(f"{tmp_path}/w").collect()] == [0.0] * 9
+
+
+def test_the_result_of_a_load_serves_as_the_table_of_other_jobs(spark, awkward_dir, tmp_path):
+    cli.main(["web_page_file_ingest", awkward_dir, "--result", f"{tmp_path}/web_pages.parquet"])
+    expected = f"WITH {page_sql.PARSED_LINES}, {page_sql.clean('loaded_pages')} FROM clean"
+    assert_matches_sql(JOBS["web_page_clean"](spark, str(tmp_path)), expected, awkward_dir)

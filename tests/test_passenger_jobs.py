@@ -12,7 +12,7 @@ from classmill.plans.passengers.selection import passenger_model_selection
 from classmill.sources.delimited import read_delimited
 from classmill.sources.tables import read_table
 from tests.awkward_tables import PASSENGER
-from tests.support import assert_matches_sql, assert_same_table, deliver, run_sql, tuples
+from tests.support import assert_matches_sql, deliver, run_sql, sample_table, tuples
 
 
 def test_the_grid_job_records_each_trial_once_and_scores_with_the_winner(spark, awkward_dir, store):
@@ -51,6 +51,16 @@ def test_a_saved_model_scores_into_a_table_and_files(spark, awkward_dir, store,
     assert_matches_sql(files, passenger_sql.SCORED_ARRIVALS, awkward_dir)
 
 
+def test_reports_use_a_saved_model_and_need_no_labeled_records(spark, awkward_dir, store, tmp_path):
+    training.passenger_svm_fit(spark, awkward_dir, store.root)
+    arrivals = sample_table(awkward_dir, "passenger_arrivals")
+    data_dir = deliver(tmp_path, "passenger_arrivals", arrivals)
+    drift = preparation.passenger_scoring_drift(spark, data_dir, store.root)
+    skew = scoring.passenger_scoring_skew(spark, data_dir, store.root)
+    assert_matches_sql(drift, passenger_sql.SCORING_DRIFT, awkward_dir)
+    assert_matches_sql(skew, passenger_sql.SCORING_SKEW, awkward_dir)
+
+
 def test_merging_is_unaffected_by_order_repeats_and_failures(spark, awkward_dir, store):
     model = Examples.read(spark, awkward_dir).fit()
     arrivals = read_table(spark, awkward_dir, "passenger_arrivals")
@@ -76,7 +86,7 @@ def test_a_stopped_descent_goes_on_and_gives_the_same_rows(spark, awkward_dir, s
     resumed = training.passenger_svm_converge(spark, awkward_dir, store.root, settings)
     whole = f"FROM ({passenger_sql.CONVERGENCE}) WHERE iteration <= 6"
     assert stopped.count() == 2
-    assert_same_table(resumed.toArrow(), run_sql(whole, awkward_dir))
+    assert_matches_sql(resumed, whole, awkward_dir)
     assert len(list(store.versions("progress"))) == 6
 
 
