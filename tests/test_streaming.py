@@ -15,7 +15,7 @@ from classmill.streaming import digits, online, pages, passengers
 from classmill.streaming import sql as stream_sql
 from classmill.streaming.runs import FILES_PER_BATCH_SETTING
 from tests.awkward_tables import NOON, PASSENGER
-from tests.support import assert_matches_sql, deliver, sample_table
+from tests.support import assert_matches_sql, deliver, sample_table, tuples
 
 # Each job with its SQL, and for each streamed table which of its three files come late.
 STREAMS = {
@@ -78,7 +78,7 @@ def test_landing_files_are_scored_once_and_bad_lines_are_kept(spark, awkward_dir
     assert quarantine.dropna(subset=["line", "reason"]).count() == len(unlabeled) - scored.count()
 
 
-def test_a_bounded_delay_keeps_the_pairs_within_it(spark, tmp_path, store):
+def test_a_bounded_delay_keeps_the_pairs_and_releases_old_rows(spark, tmp_path, store):
     reports = [
         {"passenger_id": 1, "survived": 1, "reported_at": NOON + timedelta(days)}
         for days in (-1, 0, 6, 8)
@@ -88,6 +88,14 @@ def test_a_bounded_delay_keeps_the_pairs_within_it(spark, tmp_path, store):
     data_dir = deliver(tmp_path, "passenger_outcomes", reports)
     with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
         assert passengers.stream_outcome_match(spark, data_dir, store.root, "60 days").count() == 2
+        next_year = NOON + timedelta(365)
+        deliver(tmp_path, "passenger_arrivals", [{**PASSENGER, "recorded_at": next_year}])
+        deliver(tmp_path, "passenger_outcomes", [{**reports[0], "reported_at": next_year}])
+        assert passengers.stream_outcome_match(spark, data_dir, store.root, "60 days").count() == 3
+
+    for side, time in (("left", "recorded_at"), ("right", "reported_at")):
+        state = spark.read.load(store.path("checkpoints/pairs"), "statestore", joinSide=side)
+        assert tuples(state.selectExpr(f"year(value.{time})").distinct()) == [(next_year.year,)]
 
 
 def test_the_online_model_learns_from_each_batch_once(spark, data_root, tmp_path, store):
