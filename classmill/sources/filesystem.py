@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files and folders that match a glob pattern, from the last to the first."""
     system, location = _locate(spark, pattern)
