@@ -8,7 +8,8 @@ import numpy as np
 
 # Every so many values, the position of the value's bit is noted for ``select``.
 _SAMPLE_STEP = 128
-_HEADER = struct.Struct("<IIB")
+# The number of values, the bytes of their high bits, and the width of their low bits.
+_HEADER = "<IIB"
 
 
 @dataclass(frozen=True)
@@ -39,14 +40,14 @@ class EliasFano:
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Self:
-        count, high_size, width = _HEADER.unpack_from(data)
+        count, high_size, width = struct.unpack_from(_HEADER, data)
         low_size = -(-count * width // 8)
-        body = np.frombuffer(data, np.uint8, offset=_HEADER.size)
+        body = np.frombuffer(data, np.uint8, offset=struct.calcsize(_HEADER))
         low, high, samples = np.split(body, [low_size, low_size + high_size])
         return cls(count, width, low, high, samples.view("<u4"))
 
     def to_bytes(self) -> bytes:
-        header = _HEADER.pack(self.count, len(self.high), self.width)
+        header = struct.pack(_HEADER, self.count, len(self.high), self.width)
         return b"".join([header, self.low.tobytes(), self.high.tobytes(), self.samples.tobytes()])
 
     def select(self, place: int) -> int:

@@ -37,7 +37,8 @@ from classmill.sources import filesystem
 
 _MARK = b"EFTOKEN1"
 # The numbers of ids, of bytes of boundaries and of documents with an id; id width; mark.
-_FOOTER = struct.Struct("<QQQB8s")
+_FOOTER = "<QQQB8s"
+_FOOTER_SIZE = struct.calcsize(_FOOTER)
 
 _TEXT_BYTES_PER_TASK = 64 << 20
 _LEAST_TEXT_BYTES_PER_TASK = 1 << 20
@@ -117,11 +118,11 @@ class TokenFile:
     def __init__(self, uri: str):
         system, path = FileSystem.from_uri(uri)
         self._file = system.open_input_file(path)
-        footer = self._file.read_at(_FOOTER.size, max(self._file.size() - _FOOTER.size, 0))
+        footer = self._file.read_at(_FOOTER_SIZE, max(self._file.size() - _FOOTER_SIZE, 0))
         if not footer.endswith(_MARK):
             self._file.close()
             raise ValueError(f"{uri} is no complete token file")
-        n_ids, index_size, self._named, width, _ = _FOOTER.unpack(footer)
+        n_ids, index_size, self._named, width, _ = struct.unpack(_FOOTER, footer)
         self._id_type = np.dtype(f"<u{width}")
         self._names_at = n_ids * width + index_size
         self.boundaries = EliasFano.from_bytes(self._file.read_at(index_size, n_ids * width))
@@ -188,7 +189,7 @@ def _write_file(
             block = next(more, None) if n_ids < enough_ids else None
         boundaries = EliasFano.encode(offsets_of(np.concatenate(counts)))
         index, named = boundaries.to_bytes(), np.concatenate(doc_ids)
-        footer = _FOOTER.pack(n_ids, len(index), len(named), id_type.itemsize, _MARK)
+        footer = struct.pack(_FOOTER, n_ids, len(index), len(named), id_type.itemsize, _MARK)
         file.write(index + named.tobytes() + footer)
     return {"file": name, "n_documents": boundaries.count - 1, "n_tokens": n_ids}
 
