@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classmill.session import checkpoint_and_measure
+from classmill.session import checkpoint_and_measure, task_count
 from classmill.sources.tables import collect_bounded, small_frame
 
 _SLICE, _PLACE, _GROUP = "_slice", "_place", "_group"
@@ -20,6 +20,7 @@ _SLICE, _PLACE, _GROUP = "_slice", "_place", "_group"
 _PLACE_BITS = 33
 _MOST_RUNS = 1_000_000
 _RANGE_BITS = 12
+_COPIES_PER_RUN = 256
 
 
 def number_rows(
@@ -46,6 +47,22 @@ def number_rows(
     )
 
 
+def number_copies(frame: DataFrame, name: str) -> DataFrame:
+    """Add column ``name``, which numbers equal rows from 0, so that every row can be told apart."""
+    return repeat_rows(frame.groupBy(*frame.columns).agg(F.count("*").alias(name)), name)
+
+
+def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, which then numbers them from 0.
+
+    The copies are made in short runs that any task may take.
+    """
+    firsts = F.sequence(F.lit(0).cast("bigint"), F.col(times) - 1, F.lit(_COPIES_PER_RUN))
+    runs = frame.withColumn("_first", F.explode(firsts)).repartition(task_count(frame.sparkSession))
+    end = F.least(times, F.col("_first") + _COPIES_PER_RUN)
+    return runs.withColumn(times, F.explode(F.sequence("_first", end - 1))).drop("_first")
+
+
 def running_totals(
     frame: DataFrame,
     group_by: Sequence[str],
@@ -65,7 +82,7 @@ def running_totals(
     for name in amounts:
         totals[f"running_{name}"] = F.sum(name).over(so_far) + F.col(f"_before_{name}")
         totals[f"total_{name}"] = F.sum(name).over(whole) + F.col(f"_outside_{name}")
-    return rows.withColumns(totals).select(*frame.columns, *totals)
+    return slices.for_windows(rows).withColumns(totals).select(*frame.columns, *totals)
 
 
 def rank_in_groups(
@@ -85,7 +102,7 @@ def rank_in_groups(
     added = {"rank": F.rank().over(ordered) + F.col("_before_group") - F.col("_before_ties")}
     for name, amount in totals.items():
         added[name] = F.sum(amount).over(whole) + F.col(f"_outside_{name}")
-    return rows.withColumns(added).select(*frame.columns, *added)
+    return slices.for_windows(rows).withColumns(added).select(*frame.columns, *added)
 
 
 def order_statistic(frame: DataFrame, key: str, place_among: Callable[[int], int]) -> int | None:
@@ -155,8 +172,7 @@ class _Slices:
         """Add a group's sums in earlier and in all other slices: ``_before_*`` and ``_outside_*``.
 
         A group that spans slices opens at least one of them. So at most one group per slice needs
-        a correction, and both broadcasts hold at most two rows per slice, whatever the data. The
-        result has one partition per slice, ready for a window; hashing would pile slices up.
+        a correction, and both broadcasts hold at most two rows per slice, whatever the data.
         """
         names = [f"_{kind}_{name}" for name in amounts for kind in ("before", "outside")]
         if not self._last_slice:
@@ -180,9 +196,12 @@ class _Slices:
             .join(F.broadcast(corrections), [_GROUP, _SLICE], "left")
             .drop(_GROUP)
             .fillna(0, names)
-            .repartitionById(self._last_slice + 1, _SLICE)
         )
 
+    def for_windows(self, rows: DataFrame) -> DataFrame:
+        """One partition per slice. The hashing that a window asks for would pile slices up."""
+        return rows.repartitionById(self._last_slice + 1, _SLICE) if self._last_slice else rows
+
 
 def _with_group(frame: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Add the group as one struct, under which null keys match and no keys make one group."""

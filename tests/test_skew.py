@@ -127,3 +127,10 @@ class TestOrdering:
         assert "2, Partial" in physical_plan(top)
         hottest = sorted(value for key, value in records if key == "hot")[-2:]
         assert [value for key, value, _ in tuples(top) if key == "hot"] == hottest
+
+
+def test_copies_of_a_row_are_numbered_by_many_tasks(frame, records):
+    numbered = ordering.number_copies(frame, "copy")
+    expected = {(*row, copy) for row, count in Counter(records).items() for copy in range(count)}
+    assert Counter(tuples(numbered)) == Counter(expected)
+    assert largest_partition(numbered) < ROWS / 3
