@@ -87,7 +87,7 @@ def score_corpus(
     equally likely. An empty table gives no rows; other columns are ignored.
     """
     texts = documents.select(doc_id(), training.eqNullSafe(True).alias("training"), "text")
-    words = KeyKind(_training_tokens, _BYTES_PER_DISTINCT_WORD, exact=True, least=1)
+    words = KeyKind(_token_tally, _BYTES_PER_DISTINCT_WORD, exact=True, least=1)
     tally = CorpusTally(texts, words)
     symbols = _Symbols.choose(materialize(tally.counts()), settings.common_words)
     encoded = materialize(tally.apply(partial(_encode, symbols=symbols), _ENCODED))
@@ -148,11 +148,12 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys, words.offsets[1:], _END_KEY), words.counts + 1
 
 
-def _training_tokens(rows: pa.Table) -> Tally:
-    texts = rows["text"].filter(rows["training"])
-    keys = [_tokens(block)[0] for block in text_blocks(texts)]
-    counted = pd.Series(np.concatenate([np.zeros(0, np.uint64), *keys])).value_counts(sort=False)
-    return Tally.of(counted.index.to_numpy(), counted.to_numpy())
+def _token_tally(rows: pa.Table) -> Tally:
+    """The tokens of all texts ask for their counts, but only those of training texts add to them."""
+    keys, lengths = map(np.concatenate, zip(*map(_tokens, text_blocks(rows["text"]))))
+    codes, distinct_keys = pd.factorize(keys)
+    trains = np.repeat(rows["training"].to_numpy(), lengths)
+    return Tally.of(distinct_keys, np.bincount(codes[trains], minlength=len(distinct_keys)))
 
 
 def _encode(rows: pa.Table, totals: Totals, symbols: _Symbols) -> pa.Table:

@@ -1,9 +1,10 @@
 """Plain versions of the operators, written for clarity alone."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise, product
 
 
 def words_of(text: str | None, lower: bool = False) -> list[str]:
@@ -60,3 +61,88 @@ def without_repeats(rows, length: int) -> dict:
         kept = bytes(byte for byte, flag in zip(data, gone) if not flag)
         result[doc_id] = [(run[0], run[-1] + 1) for run in runs], kept
     return result
+
+
+def repetition_counts(text: str | None) -> tuple[int, ...]:
+    """Words, their code points, symbols, repeated lines, and words in repeated windows."""
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    windows = list(zip(words, words[1:], words[2:]))
+    seen = Counter(windows)
+    covered = {at + step for at, own in enumerate(windows) if seen[own] > 1 for step in range(3)}
+    symbols = sum(letter in "#*$%&|<>" for letter in text or "")
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
+
+
+def mix_targets(sizes: dict, weights: dict, budget: float, most_epochs: int = 3) -> dict:
+    """Share the budget by weight, and share out again what exceeds a source's epochs."""
+    targets = {source: 0.0 for source in sizes if not weights[source]}
+    while free := [source for source in sizes if source not in targets]:
+        level = (budget - sum(targets.values())) / sum(weights[source] for source in free)
+        full = [own for own in free if level * weights[own] > most_epochs * sizes[own]]
+        targets |= {own: min(level * weights[own], most_epochs * sizes[own]) for own in full or free}
+    return targets
+
+
+def padded_total(histogram: dict, boundaries) -> int:
+    """The tokens of all sequences if each is padded to the next boundary."""
+    return sum(
+        count * min(bound for bound in boundaries if bound >= length)
+        for length, count in histogram.items()
+    )
+
+
+def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    """``kind, start, end`` of the matches that are long enough, by start and then by kind."""
+    names = "(?:password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", rf"""(?ai){names}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+        ("access", "(AKIA[A-Z0-9]+)", 18),
+        ("hex", "([0-9a-f]+)", 16),
+    ]
+    spans = [
+        (kind, *match.span())
+        for kind, pattern, least in rules
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= least
+    ]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def unigram_scores(rows, trains) -> dict:
+    """Each id's tokens, known tokens, all training tokens and add-one log10 probability."""
+    tokens = {doc_id: [*words_of(text, lower=True), " end"] for doc_id, text in rows}
+    counts = Counter(token for doc_id in tokens if trains(doc_id) for token in tokens[doc_id])
+    whole = counts.total() + len(counts) + 1
+    return {
+        doc_id: (
+            len(own),
+            sum(token in counts for token in own),
+            whole - len(counts) - 1,
+            math.fsum(math.log10((counts[token] + 1) / whole) for token in own),
+        )
+        for doc_id, own in tokens.items()
+    }
+
+
+def path_probabilities(model, symbols) -> dict:
+    """The joint probability of a sequence with each path of states."""
+    return {
+        path: model.start[path[0]]
+        * math.prod(model.transition[move] for move in pairwise(path))
+        * math.prod(model.emission[emitted] for emitted in zip(symbols, path))
+        for path in product(range(len(model.start)), repeat=len(symbols))
+    }
+
+
+def best_matches(queries, candidates, k: int) -> list[tuple]:
+    """``query_id, rank, vec_id, score`` from the scores of all pairs."""
+    found = []
+    for query_id, query in queries:
+        scores = sorted(
+            (-sum(a * b for a, b in zip(query, vector)), vec_id)
+            for vec_id, vector in candidates
+            if vec_id != query_id
+        )
+        found += [(query_id, at + 1, own, -score) for at, (score, own) in enumerate(scores[:k])]
+    return sorted(found)
