@@ -12,14 +12,13 @@ from typing import NamedTuple, Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.llm.arrays import GOLDEN, changes, distinct, mix, offsets_of, owners, segment_sums
 from classmill.llm.corpus import materialize
 from classmill.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
 from classmill.llm.texts import Spans, TextBlock, text_blocks
-from classmill.session import task_count
 
 _OPENING_BYTES = (4, 6)
 _COUNTING_BLOCK_BYTES = 2 << 20
@@ -99,7 +98,9 @@ class ToxicityModel:
             byte - np.searchsorted(continuing, byte)
             for byte in (block.offsets[row], sentences.starts[bad], sentences.ends[bad])
         )
-        found = pa.record_batch({"start": start, "end": end, "score": probability(hazards[bad])})
+        found = pa.record_batch(
+            {"start": start - origin, "end": end - origin, "score": probability(hazards[bad])}
+        )
         offsets = np.searchsorted(bad, sentences.offsets).astype(np.int32)
         return pa.record_batch(
             {
@@ -169,7 +170,7 @@ def _hits(block: TextBlock, cues: pd.Index) -> tuple[Spans, np.ndarray, np.ndarr
 
 
 def _sample(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """``draw, text, label`` within both bounds. Only lists of bounded length are broadcast."""
+    """``draw, text, label`` within both bounds. Only the drawn ids and sizes leave the tasks."""
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
     drawn = materialize(
         usable.groupBy("doc_id")
@@ -186,10 +187,10 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings)
         .withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
         .where(F.col("size") <= settings.most_bytes)
     )
-    total = F.sum("size").over(Window.partitionBy(F.col("size") * 0).orderBy("draw"))
-    fitting = texts.select("draw", total.alias("total")).where(F.col("total") <= settings.most_bytes)
-    chosen = texts.join(F.broadcast(fitting), "draw", "left_semi").select("draw", "text", "label")
-    return chosen.repartition(task_count(documents.sparkSession))
+    sizes = texts.select("draw", "size").toArrow().sort_by("draw")
+    beyond = sizes["draw"].filter(np.cumsum(sizes["size"], dtype=np.int64) > settings.most_bytes)
+    chosen = texts.where(F.col("draw") < beyond[0].as_py()) if len(beyond) else texts
+    return chosen.drop("size").repartition(documents.sparkSession.sparkContext.defaultParallelism)
 
 
 def _leaning_features(sample: DataFrame, count: int) -> np.ndarray:
