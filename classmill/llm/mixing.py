@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from classmill.llm.corpus import materialize, whole_row, words
 from classmill.operators.joins import Lookup
-from classmill.operators.ordering import number_rows, running_totals
+from classmill.operators.ordering import number_rows, repeat_rows, running_totals
 
 _UNIFORM_BITS = 52
 
@@ -90,15 +90,21 @@ def mix_sources(
 def apply_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as ``mix`` takes it whole.
 
-    Wordless documents add nothing to a mix and go. Repeated rows share their copies evenly,
-    rounded to whole ones.
+    Wordless documents add nothing to a mix and go. Of rows with the same id, source and text, any
+    one stands for all.
     """
-    whole_copies = F.expr("taken div nullif(size, 0)")
-    copies = F.round(F.avg(whole_copies)).cast("int").alias("copies")
-    counts = mix.groupBy(_id_key(), "row_key").agg(copies).where(F.col("copies") > 0)
+    keys = ["id_key", "row_key"]
+    copies = F.sum(F.expr("taken div nullif(size, 0)")).alias("copies")
+    counts = mix.groupBy(_id_key(), "row_key").agg(copies, (F.count("*") > 1).alias("is_repeated"))
+    counts = materialize(counts.where(F.col("copies") > 0))
     rows = documents.select(whole_row(documents), _id_key(), _row_key())
-    chosen = rows.join(materialize(counts), ["id_key", "row_key"])
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+    single = rows.join(counts.where("not is_repeated"), keys)
+    mixed = single.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    if counts.where("is_repeated").isEmpty():
+        return mixed
+    repeated = rows.dropDuplicates(keys).join(counts.where("is_repeated"), keys)
+    return mixed.union(repeat_rows(repeated, "copies").select("row.*"))
 
 
 def word_variety(word_list: Column) -> Column:
