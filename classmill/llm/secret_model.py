@@ -48,7 +48,10 @@ class SecretModel:
         if not all(counts.values()):
             return cls([0.0] * _STATES**2)
         random, ordinary = _probabilities(counts[True]), _probabilities(counts[False])
-        return cls([math.log2(one / other) for one, other in zip(random, ordinary)])
+        ratios = [math.log2(one / other) for one, other in zip(random, ordinary)]
+        # Rules and placeholders repeat one character, which is no sign of chance.
+        ratios[:: _STATES + 1] = (min(ratio, 0.0) for ratio in ratios[:: _STATES + 1])
+        return cls(ratios)
 
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a token in bits; positive if it looks random."""
@@ -59,13 +62,16 @@ class SecretModel:
 def identifiers_of(words: Column, salt: Column) -> Column:
     """Identifiers in the usual styles, made of an array of lower-case words."""
     number = F.pmod(salt, F.pow(10, 1 + F.pmod(salt, 7) % 4).cast("int")).cast("string")
-    capitalized = F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
+    titles = F.transform(words, lambda word: F.initcap(word))
+    capitalized = F.array_join(titles, "")
     return F.array(
         *(F.array_join(words, separator) for separator in ("", "_", "-", "/")),
         *(F.upper(F.array_join(words, separator)) for separator in ("", "_")),
         capitalized,
         F.concat(words[0], capitalized, number),
+        F.concat(words[0], F.substring(number, 1, 2), capitalized),
         F.concat_ws("_", words, number),
+        F.concat_ws("/", words[0], number, F.concat_ws("-", number, titles)),
     )
 
 
