@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from classmill.functions.arrays import constant_array
 from classmill.llm.arrays import offsets_of
 from classmill.llm.corpus import materialize
-from classmill.operators.ordering import number_rows
+from classmill.operators.ordering import number_copies, number_rows
+
+_ID_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,26 @@ def pack_batches(
     )
 
 
+def fill_batches(sequences: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
+    """``batch_id, padded_length, lengths, ids``: the batches of ``pack_batches``, ready to train on.
+
+    ``tokens`` has one row of ``doc_id, ids`` per document, as token files give it. A batch's
+    ``ids`` are its padded sequences in the order of their slots, as little-endian 32-bit numbers.
+    A sequence whose document is not among the tokens is all padding and has length 0.
+    """
+    length = F.when(F.isnotnull("ids"), F.col("n_tokens")).otherwise(0).cast("int")
+    own = F.substr("ids", _ID_BYTES * F.col("start") + 1, _ID_BYTES * length)
+    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    padded = F.rpad(F.coalesce(own, F.lit(b"")), _ID_BYTES * F.col("padded_length"), padding)
+    slot = F.struct("slot", length.alias("length"), padded.alias("ids"))
+    return (
+        sequences.join(tokens.select("doc_id", "ids").hint("merge"), "doc_id", "left")
+        .groupBy("batch_id", "padded_length")
+        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+        .select("batch_id", "padded_length", F.col("slots.length").alias("lengths"), "slots.ids")
+    )
+
+
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The rising bucket lengths, at most ``buckets``, under which the padded total is least.
 
@@ -115,11 +137,10 @@ def _with_another_bucket(
 
 def _cut(documents: DataFrame, max_length: int) -> DataFrame:
     """The sequences. Copies of a document are numbered, so that they go to different batches."""
-    counted = documents.where(F.col("length") > 0).groupBy("doc_id", "length").count()
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(max_length))
     n_tokens = F.least(F.col("length") - F.col("start"), F.lit(max_length)).alias("n_tokens")
     return (
-        counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        number_copies(documents.where(F.col("length") > 0), "copy")
         .withColumn("start", F.explode(starts))
         .select("doc_id", "start", "copy", n_tokens)
     )
