@@ -84,8 +84,8 @@ def write_token_files(
             yield pa.record_batch(columns | {name: [value] for name, value in entry.items()})
 
     texts = documents.select(doc_id(), "text")
-    ordered = texts.repartitionByRange(_writing_tasks(texts), "doc_id")
-    ordered = ordered.sortWithinPartitions("doc_id", F.xxhash64("text"))
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = texts.repartitionByRange(_writing_tasks(texts), *order).sortWithinPartitions(*order)
     files = materialize(ordered.mapInArrow(write_partition, _WRITTEN))
     start = (F.col("running_n_tokens") - F.col("n_tokens")).alias("start")
     placed = running_totals(files, [], ["task", "sequence"], ["n_tokens"])
