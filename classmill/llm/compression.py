@@ -51,6 +51,11 @@ class QualityRules:
     most_odd_share: float = 0.3
     level: int = 3
 
+    def __post_init__(self):
+        lengths = [length for length, _, _ in self.bands]
+        if not lengths or lengths != sorted(set(lengths)) or min(self.chunk_bytes, *lengths) < 1:
+            raise ValueError("the bands need positive, rising lengths, and a chunk at least a byte")
+
     def band(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the most ratio for texts of these lengths."""
         known, least, most = np.array(self.bands).T
