@@ -1,51 +1,30 @@
 """The exact Jaccard self-join of documents on their word n-grams, by prefix trees.
 
-1. Shingles are counted over the corpus and put in one global order, the rarest first. Those that
-   a single document has can add to no overlap, so only their number is kept.
-2. Documents with the same size and the same shared shingles, such as copies, relate alike to all
-   others. They go on as one weighted *profile*.
-3. Similar sets meet early in the order. Each early shingle belongs to the *cell* of the first
-   profile that has it, so a profile goes to a few cells, however many shingles it has.
-4. A cell stores its sets in a prefix tree and joins them by walking it. A large cell is cut into
-   blocks, which are joined two at a time. Only link counts and spanning forests leave a task.
+1. ``shingles`` puts each document's set in one global order, and merges documents that relate
+   alike to all others, such as copies, into one weighted profile.
+2. ``set_cells`` brings the profiles that could be similar together, in blocks of bounded size.
+3. ``prefix_tree`` stores a block in a trie and joins it with another by one walk.
+4. ``components`` connects the links that the tasks have found.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classmill.llm.arrays import distinct, sorted_groups
 from classmill.llm.components import connected_components
 from classmill.llm.corpus import doc_id, materialize, whole_row
-from classmill.llm.prefix_tree import SetBlock, similar_sets
-from classmill.llm.tally import CorpusTally, KeyKind, Tally, Totals
-from classmill.llm.texts import text_blocks, window_hashes
-from classmill.session import task_count
-
-_BYTES_PER_WORD = 6
-# A shingle's place in the global order is its frequency class, followed by this much of its hash.
-_HASH_BITS = 57
-_MEETING = ["cell", "stored_block", "probing_block"]
-
-_SETS = "doc_id bigint, n_shingles bigint, profile binary, shared array<bigint>"
-_LINKS = "node bigint, first_id bigint, root_id bigint, n_links bigint"
+from classmill.llm.set_cells import SetCells
+from classmill.llm.shingles import ordered_sets, profiles_of
 
 
 @dataclass(frozen=True)
 class JoinSettings:
     """Shingles of ``ngram`` words link at a similarity of ``threshold`` or more.
 
-    A block holds about ``block_sets`` sets or ``block_shingles`` shingles, whichever is reached
-    first. These two bound a task's memory and have no influence on the result.
+    A block holds at most about ``block_sets`` sets and ``block_shingles`` shingles. These two
+    bound a task's memory and have no influence on the result.
     """
 
     ngram: int = 5
@@ -63,37 +42,37 @@ class JoinSettings:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
-def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def jaccard_join(
+    documents: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True
+) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every row of ``doc_id, text``.
 
     A document's set holds the distinct shingles of its whole text, with A to Z in lower case; a
     text of fewer words is one shingle. ``n_links`` counts the other rows that reach the threshold,
     ties included, and ``component_id`` is the smallest id reachable by links. Shingles are told
-    apart by their hashes.
+    apart by their hashes. Without ``count_links`` there is no ``n_links``, and the same components
+    are found without comparing all members of a large group of near copies with each other.
 
     A null or wordless text has the empty set and no links. So has a row without an id, whose
     component is null. Repeated rows are each returned and link like any copies; rows that share
     an id may join their components. An empty table gives no rows; other columns are ignored.
     """
-    shingles = KeyKind(partial(_shingle_tally, ngram=settings.ngram), _BYTES_PER_WORD)
-    tally = CorpusTally(documents.select(doc_id(), "text"), shingles)
-    sets = materialize(tally.apply(partial(_ordered_sets, settings=settings), _SETS))
-    profiles = materialize(_profiles(sets))
-    links = materialize(_join_blocks(_meetings(profiles, settings), profiles, settings))
+    sets = materialize(ordered_sets(documents, settings.ngram, settings.ratio))
+    profiles = materialize(profiles_of(sets))
+    cells = SetCells(profiles, settings.ratio, settings.block_sets, settings.block_shingles)
+    links = cells.all_links() if count_links else cells.spanning_links()
     outcomes = materialize(_outcomes(profiles, links, settings.ratio))
 
     # Giving the rows without a profile a key of their own keeps them from meeting in one task.
     key = F.coalesce("profile", F.col("doc_id").cast("string").cast("binary"))
-    return (
-        sets.select("doc_id", "n_shingles", key.alias("profile"))
-        .join(outcomes, "profile", "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.zeroifnull("n_links").alias("n_links"),
-        )
+    keyed = sets.select("doc_id", "n_shingles", key.alias("profile"))
+    classes = keyed.join(outcomes, "profile", "left").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -102,147 +81,15 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each component, with all its columns.
 
     Wordless texts and rows without an id duplicate nothing and stay. Of rows that share an id,
-    the one whose text sorts first stays.
-    """
-    classes = jaccard_join(documents, settings)
-    later = classes.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    rows = documents.select(whole_row(documents), doc_id()).join(later, "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    firsts = rows.withColumn("place", place).where("place = 1 or doc_id is null")
-    return firsts.select("row.*")
-
-
-def _shingle_sets(texts: pa.ChunkedArray, ngram: int) -> Iterator[np.ndarray]:
-    for block in text_blocks(texts):
-        words = block.words()
-        hashes = block.lowered().hashes(words.starts, words.ends)
-        windows = window_hashes(hashes, ngram)
-        for first, last in pairwise(words.offsets.tolist()):
-            if last - first >= ngram:
-                yield distinct(windows[first : last - ngram + 1])
-            else:
-                yield window_hashes(hashes[first:last], max(last - first, 1))
-
-
-def _shingle_tally(rows: pa.Table, ngram: int) -> Tally:
-    return Tally.of(np.concatenate(list(_shingle_sets(rows["text"], ngram))))
-
-
-def _ordered_sets(rows: pa.Table, totals: Totals, settings: JoinSettings) -> pa.Table:
-    """Each document's size and, if it shares enough to link at all, its profile.
-
-    The shared shingles, in the global order, are given once per profile and shard.
+    the one whose text has the least hash stays.
     """
-    sets = list(_shingle_sets(rows["text"], settings.ngram))
-    sizes = [len(own) for own in sets]
-    hashes, counts, _ = totals.of(np.concatenate(sets))
-    frequency_class = np.frexp(counts)[1].astype(np.int64)
-    places = (frequency_class << _HASH_BITS) | (hashes >> (64 - _HASH_BITS)).view(np.int64)
-
-    ratio, seen = settings.ratio, set()
-    profiles, shared_lists = [], []
-    for own_id, own in zip(rows["doc_id"].to_pylist(), np.split(places, np.cumsum(sizes)[:-1])):
-        shared = own[own >= 1 << _HASH_BITS]
-        profile = None
-        if own_id is not None and len(own) and len(shared) >= math.ceil(ratio * len(own)):
-            shared.sort()
-            profile = xxhash.xxh3_128_digest(shared, seed=len(own))
-        profiles.append(profile)
-        shared_lists.append(shared if profile and profile not in seen else None)
-        seen.add(profile)
-    return pa.table(
-        {
-            "doc_id": rows["doc_id"],
-            "n_shingles": pa.array(sizes, pa.int64()),
-            "profile": pa.array(profiles, pa.binary()),
-            "shared": pa.array(shared_lists, pa.list_(pa.int64())),
-        }
-    )
-
-
-def _profiles(sets: DataFrame) -> DataFrame:
-    return (
-        sets.where(F.col("profile").isNotNull())
-        .groupBy("profile", "n_shingles")
-        .agg(
-            F.min("doc_id").alias("first_id"),
-            F.count("*").alias("weight"),
-            F.first("shared", ignorenulls=True).alias("shared"),
-        )
-        .withColumns({"node": F.monotonically_increasing_id(), "n_shared": F.size("shared")})
-    )
-
-
-def _meetings(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Which profile takes part in which pair of blocks, and the shingles that its cell owns."""
-    ratio = settings.ratio
-    # A partner has all but this many of a set's shingles, so it has one of any more than that.
-    spare = F.expr(f"n_shingles * {ratio.denominator - ratio.numerator} div {ratio.denominator}")
-    unshared = F.col("n_shingles") - F.col("n_shared")
-    prefix = F.slice("shared", 1, (spare - unshared + 1).cast("int"))
-    early = profiles.select("node", "n_shared", F.explode(prefix).alias("shingle"))
-    owners = early.groupBy("shingle").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
-    owners = materialize(owners.where(F.col("cell") < F.col("last")).drop("last"))
-    seats = early.join(owners, "shingle").groupBy("cell", "node", "n_shared")
-    seats = materialize(seats.agg(F.collect_list("shingle").alias("owned")))
-
-    load = F.greatest(F.lit(1 / settings.block_sets), F.col("n_shared") / settings.block_shingles)
-    blocks = F.least(F.ceil(F.sum(load)), F.count("*"))
-    cells = materialize(seats.groupBy("cell").agg(blocks.alias("blocks")))
-    return (
-        seats.join(cells, "cell")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .select("node", "cell", "owned", "block", "blocks")
-    )
-
-
-def _join_blocks(meetings: DataFrame, profiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    def join_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for members in sorted_groups(batches, _MEETING):
-            found.append(_links_within(members, settings.ratio))
-            if len(found) == 1_000:
-                yield pa.concat_batches(found)
-                found = []
-        if found:
-            yield pa.concat_batches(found)
-
-    sets = profiles.select("node", "first_id", "weight", "n_shingles", "shared")
-    return (
-        meetings.join(sets.hint("merge"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("stored_block", F.least("block", "other"))
-        .withColumn("probing_block", F.greatest("block", "other"))
-        .repartition(task_count(profiles.sparkSession), *_MEETING)
-        .sortWithinPartitions(*_MEETING)
-        .mapInArrow(join_partition, _LINKS)
-    )
-
-
-def _links_within(members: pa.Table, ratio: Fraction) -> pa.RecordBatch:
-    """For each profile linked within a pair of blocks: its links, and the least id it reaches."""
-    ids, weights, sizes, block = (
-        members[name].to_numpy() for name in ("first_id", "weight", "n_shingles", "block")
-    )
-    elements = members["shared"].to_numpy()
-    stored = np.flatnonzero(block == members["stored_block"][0].as_py())
-    probing = np.flatnonzero(block == members["probing_block"][0].as_py())
-    links, roots = np.zeros(len(ids), np.int64), ids.copy()
-    if len(stored) and len(probing):
-        owned = np.concatenate(members["owned"].to_numpy())
-        sides = (SetBlock(elements[side], sizes[side]) for side in (stored, probing))
-        for found, partners in similar_sets(*sides, ratio, owned):
-            own, others = stored[found], probing[partners]
-            # Within one block each pair is found from both sides.
-            others = others[(others > own) | (block[others] != block[own])]
-            links[own] += weights[others].sum()
-            links[others] += weights[own]
-            merged = distinct(np.append(roots[others], roots[own]))
-            if len(merged) > 1:
-                roots[np.isin(roots, merged)] = merged[0]
-    columns = {"node": members["node"].to_numpy(), "first_id": ids, "root_id": roots}
-    columns["n_links"] = links
-    return pa.record_batch({name: values[links > 0] for name, values in columns.items()})
+    classes = jaccard_join(documents, settings, count_links=False)
+    later = materialize(classes.where(F.col("component_id") < F.col("doc_id")).select("doc_id"))
+    rows = documents.select(whole_row(documents), doc_id(), F.xxhash64("text").alias("variant"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("variant"))
+    named = rows.where(F.isnotnull("doc_id")).withColumn("place", place).where("place = 1")
+    firsts = named.join(later.distinct(), "doc_id", "left_anti").select("row.*")
+    return firsts.union(rows.where(F.isnull("doc_id")).select("row.*"))
 
 
 def _outcomes(profiles: DataFrame, links: DataFrame, ratio: Fraction) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, groupby, pairwise, product
 
@@ -28,20 +28,16 @@ def components_of(nodes, edges) -> dict:
 
 
 def jaccard_classes(rows, ngram: int = 5, threshold: Fraction = Fraction(4, 5)) -> dict:
-    """Each id's set size, component and number of links, from all pairs that overlap."""
-    sets, holders = {}, defaultdict(list)
+    """Each id's set size, component and number of links, from all pairs."""
+    sets, links = {}, []
     for doc_id, text in rows:
         words = words_of(text, lower=True)
         starts = range(max(len(words) - ngram + 1, 1)) if words else []
-        sets[doc_id] = {tuple(words[start : start + ngram]) for start in starts}
-        for shingle in sets[doc_id]:
-            holders[shingle].append(doc_id)
-    overlaps = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    links = [
-        (one, other)
-        for (one, other), common in overlaps.items()
-        if common >= threshold * (len(sets[one]) + len(sets[other]) - common)
-    ]
+        sets[doc_id] = {" ".join(words[start : start + ngram]) for start in starts}
+    for one, other in combinations(sets, 2):
+        common = len(sets[one] & sets[other])
+        if common and common >= threshold * (len(sets[one]) + len(sets[other]) - common):
+            links.append((one, other))
     component, degree = components_of(sets, links), Counter(end for link in links for end in link)
     return {doc_id: (len(own), component[doc_id], degree[doc_id]) for doc_id, own in sets.items()}
 

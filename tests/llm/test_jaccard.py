@@ -7,8 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from classmill.llm.components import connected_components
+from classmill.llm.corpus import materialize
 from classmill.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_join
 from classmill.llm.prefix_tree import SetBlock, similar_sets
+from classmill.llm.set_cells import SetCells
+from classmill.llm.shingles import ordered_sets, profiles_of
 from classmill.sources.tables import small_frame
 from tests.llm.brute_force import components_of, jaccard_classes
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, edited, numbered, prose
@@ -62,6 +65,21 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, no_broadcast, c
     assert classes_of(jaccard_join(documents_of(spark, rows), chosen)) == expected
 
 
+def test_a_large_group_of_near_copies_is_connected_without_comparing_all_its_blocks(spark):
+    rng = random.Random(5)
+    original = prose(rng, 300)
+    group = [edited(rng, original, 2) for _ in range(400)]
+    outliers = [edited(rng, group[place], 6) for place in range(20)]
+    rows = numbered([" ".join(words) for words in group + outliers])
+    chosen = JoinSettings(block_sets=20)
+    found = jaccard_join(documents_of(spark, rows), chosen, count_links=False)
+    assert classes_of(found) == {key: own[:2] for key, own in jaccard_classes(rows).items()}
+
+    profiles = materialize(profiles_of(ordered_sets(documents_of(spark, rows), 5, chosen.ratio)))
+    links = SetCells(profiles, chosen.ratio, 20, chosen.block_shingles).spanning_links()
+    assert links.groupBy().sum("n_links").first()[0] < len(group) ** 2 / 4
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     first, second = ([f"{letter}{place}" for place in range(104)] for letter in "ab")
     texts = [first, first[:84], second, second[:83]]
