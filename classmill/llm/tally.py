@@ -5,6 +5,10 @@ Here the texts are dealt into *shards* of bounded size instead. Each shard sums
 sends one packed row to each *bucket* of the key space; each bucket adds up and answers with one
 packed row per shard; and a cogroup puts the answers beside the texts again. A key that is in every
 text thus weighs one entry per shard, and no table of counts is ever broadcast or collected.
+
+On a very large corpus those rows would hold a key or two each, and a bucket would hear from
+millions of shards. *Relays* then stand between the two. Each is a bucket to some of the shards, for
+a wider range of keys, and a shard to the buckets of that range. Results are the same either way.
 """
 
 import math
@@ -16,7 +20,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from classmill.llm.arrays import changes
@@ -25,8 +31,10 @@ from classmill.session import task_count
 SHARD_BYTES = 8 << 20
 _KEYS_PER_BUCKET = 1 << 20
 _GROUPS_PER_TASK = 16
+# A shard sends at most this many rows. Where there are more buckets, it sends them to relays.
+_MOST_RECEIVERS = 4_096
 
-_PACKETS = "shard int, bucket int, keys binary, counts binary, marks binary"
+_PACKETS = "sender int, receiver int, keys binary, counts binary, marks binary"
 
 
 class Tally(NamedTuple):
@@ -73,68 +81,87 @@ class KeyKind:
 
 
 @dataclass(frozen=True)
-class _Buckets:
-    """Equal ranges of the key space, and the packed rows in which their entries travel."""
+class _Hop:
+    """One step towards the ``buckets``, which are equal ranges of the key space.
+
+    A receiver takes the keys of ``span`` buckets, from one in ``span`` senders. With a span of 1
+    the receivers are the buckets themselves.
+    """
 
-    count: int
+    buckets: int
     exact: bool
+    span: int = 1
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """Keys as far as they are told apart. Sorted slots are in bucket order."""
         return keys if self.exact else (self._range_of(keys) << 32) | (keys & 0xFFFFFFFF)
 
-    def send(self, shard: int, found: Tally) -> pa.Table:
-        """A shard's own sums, as one row per bucket."""
-        own, _ = found._replace(keys=self.slots(found.keys)).combined()
+    def send(self, sender: int, found: Tally) -> pa.Table:
+        """The sums of a shard's own keys, as one row per receiver."""
+        return self.forward(sender, found._replace(keys=self.slots(found.keys)))
+
+    def forward(self, sender: int, entries: Tally) -> pa.Table:
+        """The sums of entries that are under their slots already, as one row per receiver."""
+        own, _ = entries.combined()
         buckets = self._range_of(own.keys) if self.exact else own.keys >> 32
-        return self.pack(own, np.broadcast_to(shard, buckets.shape), buckets)
+        receivers = buckets // self.span * self.span + sender % self.span
+        return self._pack(own, np.broadcast_to(sender, receivers.shape), receivers)
 
-    def pack(self, entries: Tally, shards: np.ndarray, buckets: np.ndarray) -> pa.Table:
-        """One row for each run of entries with the same shard and bucket."""
-        firsts = np.flatnonzero(changes(shards) | changes(buckets))
-        cuts = list(pairwise([*firsts, len(shards)]))
-        columns = {"shard": shards[firsts].astype("i4"), "bucket": buckets[firsts].astype("i4")}
-        for name, values, kind in zip(Tally._fields, entries, self._types()):
-            typed = values.astype(kind, copy=False)
-            columns[name] = pa.array([typed[a:b].tobytes() for a, b in cuts], pa.binary())
-        return pa.table(columns)
+    def reply(self, receiver: int, senders: np.ndarray, totals: Tally, least: int) -> pa.Table:
+        """Of the totals that were asked for, those that reach ``least``: one row per sender."""
+        wanted = np.flatnonzero(totals.counts >= least)
+        return self._pack(totals.take(wanted), senders[wanted], np.full(len(wanted), receiver))
 
     def unpack(self, packets: pa.Table) -> tuple[Tally, np.ndarray]:
-        """The entries of packed rows under their slots, and the shard of each."""
+        """The entries of packed rows under their slots, and the sender of each."""
         keys, counts, marks = (
             np.frombuffer(b"".join(packets[name].to_pylist()), kind)
             for name, kind in zip(Tally._fields, self._types())
         )
-        sizes = [packed.as_buffer().size // marks.itemsize for packed in packets["marks"]]
-        if not self.exact:
-            keys = np.repeat(packets["bucket"].to_numpy().astype(np.uint64) << 32, sizes) | keys
-        return Tally(keys, counts, marks), np.repeat(packets["shard"].to_numpy(), sizes)
+        sizes = pc.binary_length(packets["marks"]).to_numpy() // marks.itemsize
+        if keys.itemsize < 8:
+            keys = np.repeat(packets["receiver"].to_numpy().astype(np.uint64) << 32, sizes) | keys
+        return Tally(keys, counts, marks), np.repeat(packets["sender"].to_numpy(), sizes)
+
+    def _pack(self, entries: Tally, senders: np.ndarray, receivers: np.ndarray) -> pa.Table:
+        firsts = np.flatnonzero(changes(senders) | changes(receivers))
+        cuts = list(pairwise([*firsts, len(senders)]))
+        ends = {"sender": senders[firsts], "receiver": receivers[firsts]}
+        columns = {name: numbers.astype(np.int32) for name, numbers in ends.items()}
+        for name, values, kind in zip(Tally._fields, entries, self._types()):
+            typed = values.astype(kind, copy=False)
+            columns[name] = pa.array([typed[a:b].tobytes() for a, b in cuts], pa.binary())
+        return pa.table(columns)
 
     def _range_of(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * np.uint64(self.count)) >> 32
+        return ((keys >> 32) * np.uint64(self.buckets)) >> 32
 
     def _types(self) -> tuple[str, str, str]:
-        return "<u8" if self.exact else "<u4", "<i8", "<u4"
+        """The upper half of an inexact slot is its bucket, which a bucket need not be told."""
+        return "<u8" if self.exact or self.span > 1 else "<u4", "<i8", "<u4"
 
 
 class Totals:
-    """The corpus-wide totals of the keys of one shard."""
+    """The corpus-wide totals of the keys that one shard or relay has asked for."""
 
-    def __init__(self, answers: pa.Table, buckets: _Buckets):
-        known, _ = buckets.unpack(answers)
-        self._buckets = buckets
+    def __init__(self, answers: pa.Table, hop: _Hop):
+        known, _ = hop.unpack(answers)
+        self._hop = hop
         self._slots = pd.Index(known.keys)
         # An absent key is found at place -1, which holds zero.
         self._counts = np.append(known.counts, 0)
         self._marks = np.append(known.marks, np.uint32(0))
 
     def of(self, keys: np.ndarray) -> Tally:
-        places = self._slots.get_indexer(self._buckets.slots(keys))
-        return Tally(keys, self._counts[places], self._marks[places])
+        return self.of_slots(self._hop.slots(keys))._replace(keys=keys)
+
+    def of_slots(self, slots: np.ndarray) -> Tally:
+        places = self._slots.get_indexer(slots)
+        return Tally(slots, self._counts[places], self._marks[places])
 
 
 class CorpusTally:
-    """The keys of a table that has the column ``text``. Its other columns choose the shard.
+    """The keys of a table that has the column ``text``. The hash of a whole row chooses its shard.
 
     One scan measures the text, so that shards and buckets have the same size on any corpus.
     """
@@ -145,57 +172,94 @@ class CorpusTally:
         row_bytes = F.zeroifnull(F.octet_length("text")) + 8 * len(texts.columns)
         self.size = texts.agg(F.sum(row_bytes)).first()[0] or 0
         self._shards = self._whole_waves(self.size / SHARD_BYTES)
-        keys = self.size / kind.bytes_per_key
-        self._buckets = _Buckets(self._whole_waves(keys / _KEYS_PER_BUCKET), kind.exact)
+        buckets = self._whole_waves(self.size / kind.bytes_per_key / _KEYS_PER_BUCKET)
+        self._first_hop = _Hop(buckets, kind.exact, math.ceil(buckets / _MOST_RECEIVERS))
+        self._last_hop = _Hop(buckets, kind.exact)
 
     def counts(self) -> DataFrame:
         """The table ``key, count`` of all keys that reach the least total. No text is moved."""
-        kind, buckets = self._kind, self._buckets
+        kind, first, last = self._kind, self._first_hop, self._last_hop
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                step = max(1, len(batch) * SHARD_BYTES // max(batch.nbytes, 1))
-                for start in range(0, len(batch), step):
-                    rows = pa.Table.from_batches([batch.slice(start, step)])
-                    yield from buckets.send(0, kind.find(rows)).to_batches()
+            shards = _shard_sized(batches)
+            for number, rows in enumerate(shards, start=TaskContext.get().partitionId()):
+                yield from first.send(number, kind.find(rows)).to_batches()
 
         def add_up(packets: pa.Table) -> pa.Table:
-            totals, _ = buckets.unpack(packets)[0].combined()
+            totals, _ = last.unpack(packets)[0].combined()
             totals = totals.take(totals.counts >= kind.least)
             return pa.table({"key": totals.keys.view(np.int64), "count": totals.counts})
 
-        packets = self._texts.mapInArrow(send, _PACKETS)
-        by_bucket = self._grouped(packets, "bucket", buckets.count)
-        return by_bucket.applyInArrow(add_up, "key bigint, count bigint")
+        received = self._received(self._texts.mapInArrow(send, _PACKETS))
+        return self._at_buckets(received).applyInArrow(add_up, "key bigint, count bigint")
 
     def apply(self, use: Callable[[pa.Table, Totals], pa.Table], schema: str) -> DataFrame:
         """The rows that ``use`` makes of each shard and the totals of its keys."""
-        kind, buckets = self._kind, self._buckets
+        kind, first = self._kind, self._first_hop
 
         def ask(key: tuple, rows: pa.Table) -> pa.Table:
-            return buckets.send(key[0].as_py(), kind.find(rows))
+            return first.send(key[0].as_py(), kind.find(rows))
+
+        def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            return use(rows, Totals(answers, first))
+
+        identity = F.xxhash64(*self._texts.columns)
+        dealt = self._texts.withColumn("sender", F.pmod(identity, self._shards).cast("int"))
+        shards = self._grouped(dealt, "sender", self._shards)
+        answers = self._answers(self._received(shards.applyInArrow(ask, _PACKETS)))
+        beside = shards.cogroup(self._grouped(answers, "sender", self._shards))
+        return beside.applyInArrow(finish, schema)
+
+    def _answers(self, received: GroupedData) -> DataFrame:
+        """The replies of those who have received the shards' questions."""
+        least, first, last = self._kind.least, self._first_hop, self._last_hop
 
         def answer(key: tuple, packets: pa.Table) -> pa.Table:
-            asked, shards = buckets.unpack(packets)
+            asked, senders = last.unpack(packets)
             totals, places = asked.combined()
-            wanted = np.flatnonzero(totals.counts[places] >= kind.least)
-            bucket = np.broadcast_to(key[0].as_py(), wanted.shape)
-            return buckets.pack(totals.take(places[wanted]), shards[wanted], bucket)
+            return last.reply(key[0].as_py(), senders, totals.take(places), least)
 
-        def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            return use(rows, Totals(answers, buckets))
+        def pass_back(key: tuple, packets: pa.Table, answers: pa.Table) -> pa.Table:
+            asked, senders = first.unpack(packets)
+            totals = Totals(answers, last).of_slots(asked.keys)
+            return first.reply(key[0].as_py(), senders, totals, least)
 
-        identity = F.xxhash64(*(name for name in self._texts.columns if name != "text"))
-        dealt = self._texts.withColumn("shard", F.pmod(identity, self._shards).cast("int"))
-        shards = self._grouped(dealt, "shard", self._shards)
-        questions = self._grouped(shards.applyInArrow(ask, _PACKETS), "bucket", buckets.count)
-        answers = self._grouped(questions.applyInArrow(answer, _PACKETS), "shard", self._shards)
-        return shards.cogroup(answers).applyInArrow(finish, schema)
+        answers = self._at_buckets(received).applyInArrow(answer, _PACKETS)
+        if first == last:
+            return answers
+        at_relays = received.cogroup(self._grouped(answers, "sender", last.buckets))
+        return at_relays.applyInArrow(pass_back, _PACKETS)
+
+    def _at_buckets(self, received: GroupedData) -> GroupedData:
+        first, last = self._first_hop, self._last_hop
+
+        def relay(key: tuple, packets: pa.Table) -> pa.Table:
+            return last.forward(key[0].as_py(), first.unpack(packets)[0])
+
+        return received if first == last else self._received(received.applyInArrow(relay, _PACKETS))
+
+    def _received(self, packets: DataFrame) -> GroupedData:
+        return self._grouped(packets, "receiver", self._last_hop.buckets)
 
     def _whole_waves(self, groups: float) -> int:
         return self._tasks * max(1, math.ceil(groups / self._tasks))
 
-    def _grouped(self, frame: DataFrame, number: str, count: int):
+    def _grouped(self, frame: DataFrame, number: str, count: int) -> GroupedData:
         """Deal numbered groups out in turn; hashing them would give some tasks several more."""
         tasks = max(self._tasks, math.ceil(count / _GROUPS_PER_TASK))
         return frame.repartitionById(tasks, number).groupBy(number)
+
+
+def _shard_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a partition in tables of about a shard's size, whatever size its batches have."""
+    pending, size = [], 0
+    for batch in batches:
+        step = max(1, len(batch) * SHARD_BYTES // max(4 * batch.nbytes, 1))
+        for start in range(0, len(batch), step):
+            pending.append(batch.slice(start, step))
+            size += pending[-1].nbytes
+            if size >= SHARD_BYTES:
+                yield pa.Table.from_batches(pending)
+                pending, size = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
