@@ -33,6 +33,16 @@ def fold_of(key: Column | str, folds: int) -> Column:
     return F.crc32(F.concat_ws("", key).cast("binary")) % folds
 
 
+def draw_rows(frame: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, chosen by the hash of a key and thus the same in any row order.
+
+    A filter first leaves about twice as many. Otherwise every task would send that many of its own.
+    """
+    stride = max(1, frame.count() // (2 * max(most, 1)))
+    thinned = frame.where(F.pmod(F.xxhash64(key), F.lit(stride)) == 0)
+    return thinned.orderBy(F.xxhash64(key), key).limit(most)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to a new table in the shared folder and read it from there.
 

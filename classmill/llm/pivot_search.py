@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classmill.llm.corpus import materialize
+from classmill.llm.corpus import draw_rows, materialize
 from classmill.llm.pivot_table import PivotTable, Vectors, farthest_first, pivot_distances
 from classmill.session import task_count
 
@@ -64,7 +64,7 @@ class PivotIndex:
     def build(cls, vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> Self:
         """Index all rows of ``vec_id, vector`` in which neither is null; see ``quantize``."""
         usable = _usable(vectors)
-        drawn = usable.orderBy(F.xxhash64("vec_id")).limit(settings.sample_size).collect()
+        drawn = draw_rows(usable, "vec_id", settings.sample_size).collect()
         pivots = farthest_first(_matrix([row.vector for row in drawn]), settings.pivots)
         return cls(pivots, materialize(_with_distances(usable, pivots)), settings)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.llm.arrays import GOLDEN, changes, distinct, mix, offsets_of, owners, segment_sums
-from classmill.llm.corpus import materialize
+from classmill.llm.corpus import draw_rows, materialize
 from classmill.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
 from classmill.llm.texts import Spans, TextBlock, text_blocks
 
@@ -172,13 +172,9 @@ def _hits(block: TextBlock, cues: pd.Index) -> tuple[Spans, np.ndarray, np.ndarr
 def _sample(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """``draw, text, label`` within both bounds. Only the drawn ids and sizes leave the tasks."""
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
-    drawn = materialize(
-        usable.groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("label"))
-        .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(settings.most_documents)
-    )
+    by_id = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
+    known = materialize(by_id.join(documents.select("doc_id").distinct(), "doc_id"))
+    drawn = draw_rows(known, "doc_id", settings.most_documents)
     texts = materialize(
         documents.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
