@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import Literal, get_args, get_origin
 
@@ -18,16 +18,19 @@ Job = Callable[..., object]
 _OPTION_HELP = {
     "output": "the folder for models, tables and reports (default: a new one in the shared folder)",
     "model_dir": "the output folder of the training whose model is to be used",
+    "train": "the labeled files, folders or glob patterns (default: train/ and train.*)",
+    "score": "the unlabeled files, folders or glob patterns (default: all others, if none is named)",
+    "pattern": "read only the files whose name matches this glob; the others are reported",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Parse the command line, run the job that it names, and show the start of the result."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("classmill").setLevel(logging.INFO)
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     keywords = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
     spark = start_session(f"classmill {options.job}")
     result = job(spark, options.data_dir, **keywords)
@@ -39,11 +42,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         table.show(options.show)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One command per job, with an option for each parameter and each field of its settings."""
     parser = argparse.ArgumentParser(prog="classmill", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder of the input tables or files")
@@ -65,7 +68,7 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation, default) -> None:
-    """Numbers, text and lists of them get an option; anything else keeps its default."""
+    """Switches, numbers, text and lists of them get an option; anything else keeps its default."""
     origin, members = get_origin(annotation), get_args(annotation)
     kind = {"type": annotation}
     if origin is Literal:
@@ -74,9 +77,13 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation, default
         kind = {"type": members[0]}
     elif origin in (tuple, Sequence):
         kind = {"type": members[0], "nargs": "+"}
-    if kind["type"] in (int, float, str):
-        explanation = _OPTION_HELP.get(name, f"default: {default}")
-        command.add_argument(f"--{name.replace('_', '-')}", help=explanation, **kind)
+    flag = f"--{name.replace('_', '-')}"
+    usual = "the job's own list" if default == () else default
+    explanation = _OPTION_HELP.get(name, f"default: {usual}")
+    if annotation is bool:
+        command.add_argument(flag, help=explanation, action=argparse.BooleanOptionalAction)
+    elif kind["type"] in (int, float, str):
+        command.add_argument(flag, help=explanation, **kind)
     command.set_defaults(**{name: default})
 
 
