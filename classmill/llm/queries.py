@@ -3,59 +3,71 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.llm.compression import judge_quality
+from classmill.llm.compression import QualityRules, judge_quality
 from classmill.llm.corpus import fold_of, read_corpus_table
-from classmill.llm.jaccard import jaccard_join
-from classmill.llm.language_model import score_corpus
-from classmill.llm.mixing import mix_sources
-from classmill.llm.packing import pack_batches
-from classmill.llm.pivot_search import PivotIndex, quantize
-from classmill.llm.repeats import remove_repeats
+from classmill.llm.jaccard import JoinSettings, jaccard_join
+from classmill.llm.language_model import LanguageModelSettings, score_corpus
+from classmill.llm.mixing import MixSettings, mix_sources
+from classmill.llm.packing import PackingSettings, pack_batches
+from classmill.llm.pivot_search import PivotIndex, SearchSettings, quantize
+from classmill.llm.repeats import RepeatSettings, remove_repeats
 from classmill.llm.secret_model import SecretModel
-from classmill.llm.secret_scan import PATTERN_KINDS, labelled_samples, scan_secrets
+from classmill.llm.secret_scan import PATTERN_KINDS, ScanSettings, labelled_samples, scan_secrets
 from classmill.llm.token_files import read_token_files, write_token_files
 from classmill.llm.tokenizing import Vocabulary
-from classmill.llm.toxicity import ToxicityModel, score_toxicity
+from classmill.llm.toxicity import ToxicityModel, ToxicitySettings, score_toxicity
 from classmill.session import scratch_folder
 from classmill.sources.tables import LIGHT_WORK, spread
 
 
-def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_classes(
+    spark: SparkSession, data_dir: str, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """Each document's class of near copies and its number of links, on five-word shingles."""
-    return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), settings)
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Each document's repetition counts and compression ratios, and whether it is kept."""
-    verdicts = judge_quality(_spread_documents(spark, data_dir))
+    verdicts = judge_quality(_spread_documents(spark, data_dir), rules)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     first = ["doc_id", *counts, "base_failed", "kept", "reason"]
     return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(
+    spark: SparkSession, data_dir: str, settings: MixSettings = MixSettings()
+) -> DataFrame:
     """The words taken of each document when the sources weigh 5, 2, 1, 5, ... in name order."""
-    return mix_sources(_spread_documents(spark, data_dir)).drop("row_key")
+    return mix_sources(_spread_documents(spark, data_dir), settings).drop("row_key")
 
 
-def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
-    folder = scratch_folder(spark)
+    folder = output or scratch_folder(spark)
     documents = read_corpus_table(spark, data_dir, "documents")
-    write_token_files(documents, folder, Vocabulary.load(spark))
+    write_token_files(documents, folder, Vocabulary.load(spark, tokenizer))
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def length_bucket_batches(
+    spark: SparkSession, data_dir: str, settings: PackingSettings = PackingSettings()
+) -> DataFrame:
     """The batch of every sequence of the documents' token ids, each text with one end id."""
     length = Vocabulary.load(spark).token_count(F.col("text")) + 1
-    return pack_batches(_spread_documents(spark, data_dir), length)
+    return pack_batches(_spread_documents(spark, data_dir), length, settings)
 
 
-def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_passage_report(
+    spark: SparkSession, data_dir: str, settings: RepeatSettings = RepeatSettings()
+) -> DataFrame:
     """What each document loses when repeats of 100 bytes are removed, and a digest of the rest."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), settings).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -64,10 +76,12 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_report(
+    spark: SparkSession, data_dir: str, settings: ScanSettings = ScanSettings()
+) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
     documents = _spread_documents(spark, data_dir)
-    found = scan_secrets(documents, SecretModel.fit(labelled_samples(documents)))
+    found = scan_secrets(documents, SecretModel.fit(labelled_samples(documents)), settings)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -84,11 +98,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, settings: ToxicitySettings = ToxicitySettings()
+) -> DataFrame:
     """Each document's toxicity and offending sentences; a fifth of the labels is held out."""
     documents, held_out = _spread_documents(spark, data_dir), fold_of("doc_id", 5) == 0
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    return score_toxicity(documents, ToxicityModel.fit(documents, labels)).select(
+    return score_toxicity(documents, ToxicityModel.fit(documents, labels, settings)).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
@@ -97,13 +113,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, settings: LanguageModelSettings = LanguageModelSettings()
+) -> DataFrame:
     """Each document's log10 probability under word counts and under the hidden Markov model.
 
     A seventh of the documents is held out of training.
     """
     documents = _spread_documents(spark, data_dir)
-    return score_corpus(documents, training=fold_of("doc_id", 7) != 2).scores.select(
+    return score_corpus(documents, fold_of("doc_id", 7) != 2, settings).scores.select(
         "doc_id",
         (~F.col("training")).alias("held_out"),
         "n_tokens",
@@ -115,11 +133,34 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every embedding whose id is divisible by 50, the five that match it best."""
+def top_inner_products(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    query_every: int = 50,
+    settings: SearchSettings = SearchSettings(),
+) -> DataFrame:
+    """For every embedding whose id is divisible by ``query_every``, the ``k`` that match best."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    index = PivotIndex.build(embeddings.withColumn("vector", quantize(F.col("embedding"))))
-    return index.search(index.table.where(F.col("vec_id") % 50 == 0), k=5)
+    index = PivotIndex.build(embeddings.withColumn("vector", quantize(F.col("embedding"))), settings)
+    return index.search(index.table.where(F.col("vec_id") % query_every == 0), k)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        toxicity_scores,
+        secret_report,
+        near_duplicate_classes,
+        repeated_passage_report,
+        language_model_scores,
+        top_inner_products,
+        source_mix,
+        token_file_round_trip,
+        length_bucket_batches,
+    )
+}
 
 
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:

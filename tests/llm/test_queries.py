@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from classmill import cli
 from classmill.llm import queries, sql
 from classmill.llm.tokenizing import DEFAULT_VOCABULARY
 from tests.llm import brute_force
@@ -55,6 +56,13 @@ def test_a_query_matches_its_sql(spark, data_dir, query):
     assert_same_table(query(spark, data_dir).select(expected.column_names).toArrow(), expected)
 
 
+def test_a_job_takes_its_settings_from_the_command_line(spark, data_dir, tmp_path):
+    options = ["--least-words", "999999", "--result", f"{tmp_path}/verdicts"]
+    cli.main(["quality_verdicts", data_dir, *options], queries.JOBS)
+    reasons = spark.read.parquet(f"{tmp_path}/verdicts").select("reason").distinct()
+    assert tuples(reasons) == [("too_short",)]
+
+
 def test_the_bands_keep_what_is_labelled_good_and_passes_the_base_rules(spark, data_dir):
     verdicts = by_id(queries.quality_verdicts(spark, data_dir))
     good = [verdicts[key] for key, quality in pairs_of(data_dir, "labels", "quality") if quality]
