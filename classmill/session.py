@@ -12,6 +12,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Settings that a session can only get at its start.
 _START_SETTINGS = {
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

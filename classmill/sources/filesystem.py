@@ -32,6 +32,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def resolve(spark: SparkSession, folder: str, path: str) -> str:
+    """A path that is relative to a folder, or absolute already."""
+    return _java(spark, "org.apache.hadoop.fs.Path")(folder, path).toString()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that match a glob pattern, in order."""
+    system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files and folders that match a glob pattern, from the last to the first."""
     system, location = _locate(spark, pattern)

@@ -8,6 +8,8 @@ from itself. Nothing is ever deleted; clearing superseded versions is left to th
 
 import json
 import logging
+import posixpath
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -50,11 +52,15 @@ class Store:
         """The folder that holds everything stored under ``name``."""
         return f"{self.root}/{name}"
 
+    def version_path(self, name: str, number: int) -> str:
+        """The folder of one version. They are numbered from 1."""
+        return f"{self.path(name)}/v{number:08d}"
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[Version]:
         """Hand out the next version to fill, and commit it if the block ends without an error."""
         newest = next(self._version_names(name), "v0")
-        version = Version(f"{self.path(name)}/v{int(newest[1:]) + 1:08d}")
+        version = Version(self.version_path(name, int(newest[1:]) + 1))
         yield version
         notes = json.dumps(version.notes, ensure_ascii=False)
         filesystem.create_text(self.spark, f"{version.path}/{_COMMIT_FILE}", notes)
@@ -67,6 +73,11 @@ class Store:
             if filesystem.exists(self.spark, commit_file):
                 yield Version(path, json.loads(filesystem.read_text(self.spark, commit_file)))
 
+    def committed(self, name: str) -> list[str]:
+        """The folders of the committed versions, oldest first, without opening any file."""
+        commits = f"{self.path(name)}/{_VERSION_PATTERN}/{_COMMIT_FILE}"
+        return [posixpath.dirname(path) for path in filesystem.matching(self.spark, commits)]
+
     def has(self, name: str) -> bool:
         """Whether any version is committed."""
         return next(self.versions(name), None) is not None
@@ -84,13 +95,15 @@ class Store:
         frame: DataFrame,
         partition_by: Sequence[str] = (),
         measure: Mapping[str, Column] | None = None,
+        **notes,
     ) -> DataFrame:
         """Publish a Parquet table and return it as stored.
 
-        ``measure`` names aggregates to take while the rows are written; see ``figures``.
+        ``measure`` names aggregates to take while the rows are written; see ``figures``. Further
+        ``notes`` are committed with the table; see ``load``.
         """
         with self.publishing(name) as version:
-            version.notes["schema"] = frame.schema.jsonValue()
+            version.notes.update(notes, schema=frame.schema.jsonValue())
             observation = Observation()
             if measure:
                 named = (aggregate.alias(figure) for figure, aggregate in measure.items())
@@ -109,7 +122,7 @@ class Store:
 
     def read_all(self, name: str) -> DataFrame:
         """All committed versions together, for a table that grows by one version per load."""
-        return self._table(*(list(self.versions(name)) or [self.current(name)]))
+        return self._table(self.current(name), self.committed(name))
 
     def figures(self, name: str) -> dict:
         """The aggregates measured when the current version of a table was written."""
@@ -132,9 +145,9 @@ class Store:
     def _version_names(self, name: str) -> Iterator[str]:
         return filesystem.names_descending(self.spark, f"{self.path(name)}/{_VERSION_PATTERN}")
 
-    def _table(self, *versions: Version) -> DataFrame:
-        schema = StructType.fromJson(versions[0].notes["schema"])
-        stored = self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+    def _table(self, version: Version, paths: Sequence[str] = ()) -> DataFrame:
+        schema = StructType.fromJson(version.notes["schema"])
+        stored = self.spark.read.schema(schema).parquet(*paths or [version.path])
         # Partition columns are read last, wherever they stood.
         return stored if stored.columns == schema.names else stored.select(*schema.names)
 
@@ -158,3 +171,7 @@ class Progress:
     def save(self, state: Mapping) -> None:
         """Replace the saved state."""
         self._store.save("progress", {"subject": self._subject, "state": state})
+
+    def new_folder(self) -> str:
+        """An unused path for a table that a state refers to. It lasts as long as the states do."""
+        return f"{self._store.path('progress_tables')}/{uuid.uuid4().hex}"
