@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import constant_array
-from classmill.sources.tables import collect_bounded, small_frame
+from classmill.sources.tables import small_frame
 
 ROOT = "T"
-MOST_NODES = 2_000_000
 
-_NODE_SCHEMA = (
+NODE_SCHEMA = (
     "node_path string, feature int, threshold double, label int, "
     "row_count bigint, correct bigint, gain double"
 )
@@ -39,6 +38,19 @@ class Node(NamedTuple):
         return len(self.node_path) - 1
 
 
+class TreeSummary(NamedTuple):
+    """A trained tree's size, and how many of its training rows it predicts right."""
+
+    depth: int
+    leaves: int
+    train_rows: int
+    correct: int
+
+    @property
+    def train_accuracy(self) -> float | None:
+        return self.correct / self.train_rows if self.train_rows else None
+
+
 class _Step(NamedTuple):
     """A node's test and the positions that it leads to. Where a row stops, that is its own."""
 
@@ -49,40 +61,28 @@ class _Step(NamedTuple):
 
 
 class DecisionTree:
-    """A set of nodes. It may be incomplete: a row stops wherever it cannot go on."""
+    """A set of nodes that is held whole; see ``tree_table`` for larger ones.
+
+    It may be incomplete: a row stops wherever it cannot go on.
+    """
 
     def __init__(self, nodes: Iterable[Node], width: int):
         self.nodes = sorted(nodes, key=lambda node: node.node_path)
         self.width = width
 
-    @classmethod
-    def from_frame(cls, nodes: DataFrame, width: int) -> Self:
-        """Load a table with at least the first four columns of ``to_frame``."""
-        columns = [name for name in Node._fields if name in nodes.columns]
-        rows = collect_bounded(nodes.select(*columns), MOST_NODES, "nodes in a tree")
-        return cls((Node(**row.asDict()) for row in rows), width)
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per node, with the fields of ``Node``."""
-        return small_frame(spark, self.nodes, _NODE_SCHEMA)
+        return small_frame(spark, self.nodes, NODE_SCHEMA)
 
     @property
     def depth(self) -> int:
         return max((node.depth for node in self.nodes), default=0)
 
-    @property
-    def leaves(self) -> list[Node]:
-        return [node for node in self.nodes if node.feature is None]
-
-    @property
-    def train_rows(self) -> int:
-        return sum(leaf.row_count for leaf in self.leaves)
-
-    @property
-    def train_accuracy(self) -> float | None:
-        """Known from the leaves' counts, without another pass."""
-        rows = self.train_rows
-        return sum(leaf.correct for leaf in self.leaves) / rows if rows else None
+    def summary(self) -> TreeSummary:
+        """Known from the leaves' counts, without another pass over the training rows."""
+        leaves = [node for node in self.nodes if node.feature is None]
+        rows, correct = sum(leaf.row_count for leaf in leaves), sum(leaf.correct for leaf in leaves)
+        return TreeSummary(self.depth, len(leaves), rows, correct)
 
     def cut(self, depth: int) -> Self:
         """The tree that the same training would have given under this depth limit."""
@@ -147,7 +147,7 @@ def _walk(steps: Sequence[_Step], features: Column | str, root: Column, depth: C
     """The position of the node where a row stops.
 
     The steps are held in four constant arrays and taken by a fold, one per level. Unlike nested
-    CASE branches, the expression is no larger for a million nodes than for three.
+    CASE branches, the expression is no larger for thousands of nodes than for three.
     """
     tested = constant_array((step.feature for step in steps), "int")
     thresholds = constant_array((step.threshold for step in steps), "double")

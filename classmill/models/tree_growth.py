@@ -1,11 +1,12 @@
 """A tree while it grows: the splits chosen so far, and the nodes that still wait for theirs."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-from classmill.models.tree import ROOT, DecisionTree, Node
+from classmill.models.tree import ROOT, DecisionTree
 from classmill.models.tree_splits import Split, SplitSearch
 
 # Given rows as levels, yields each node's number with the places of the rows that reach it.
@@ -13,35 +14,50 @@ Router = Callable[[np.ndarray], Iterator[tuple[int, np.ndarray]]]
 
 
 class GrowingTree:
-    """Starts as a root with ``totals`` rows per class. Without any rows it has no node."""
+    """Starts as a root with ``totals`` rows per class. Without any rows it has no node.
 
-    def __init__(self, search: SplitSearch, max_depth: int, totals: list[int]):
+    The nodes that still wait after the last pass lie in a table of subtrees, under the tree's
+    ``number``; ``stored_nodes`` counts its rows there. ``seconds`` is the time spent per depth.
+    """
+
+    def __init__(self, number: int, search: SplitSearch, max_depth: int, totals: list[int]):
+        self.number = number
         self.search = search
         self.max_depth = max_depth
         self.counts: dict[str, list[int]] = {}
         self.splits: dict[str, tuple[int, float]] = {}
         self.waiting: set[str] = set()
+        self.stored_nodes = 0
+        self.seconds: Counter[int] = Counter()
         if any(totals):
-            self._add_node(ROOT, totals, is_final=False)
+            self._add_node(ROOT, totals)
 
     def to_document(self) -> dict:
         """All that has been found so far."""
-        return {"counts": self.counts, "splits": self.splits, "waiting": sorted(self.waiting)}
+        return {
+            "counts": self.counts,
+            "splits": self.splits,
+            "waiting": sorted(self.waiting),
+            "stored_nodes": self.stored_nodes,
+            "seconds": sorted(self.seconds.items()),
+        }
 
     def restore(self, document: dict) -> None:
         """Go on from what ``to_document`` gave for the same rows and settings."""
         self.counts, self.splits = document["counts"], document["splits"]
         self.waiting = set(document["waiting"])
+        self.stored_nodes = document["stored_nodes"]
+        self.seconds = Counter(dict(document["seconds"]))
 
     def open_nodes(self) -> list["OpenNode"]:
         """The nodes whose best split is yet to be sought."""
         return [OpenNode(self, path, sum(self.counts[path])) for path in sorted(self.waiting)]
 
-    def add(self, path: str, split: Split, is_final: bool) -> None:
-        """Split a node. Its children are opened in turn, unless the split ``is_final``."""
+    def add(self, path: str, split: Split) -> None:
+        """Split a node, and open its children in turn."""
         self.splits[path] = split.candidate, split.gain
-        self._add_node(path + "L", split.left, is_final)
-        self._add_node(path + "R", split.right, is_final)
+        self._add_node(path + "L", split.left)
+        self._add_node(path + "R", split.right)
 
     def router(self, numbers: Mapping[str, int]) -> Router:
         """Sends rows down the splits so far, to the leaves that ``numbers`` names."""
@@ -65,24 +81,22 @@ class GrowingTree:
 
         return route
 
-    def finished(self, width: int) -> DecisionTree:
-        """The tree as it stands. Each node predicts its commonest class, the lowest on a tie."""
-        candidates = self.search.candidates
-        nodes = []
-        for path, counts in self.counts.items():
-            feature = threshold = gain = None
-            if path in self.splits:
-                candidate, gain = self.splits[path]
-                feature = int(candidates.feature[candidate])
-                threshold = float(candidates.threshold[candidate])
-            label = counts.index(max(counts))
-            nodes.append(Node(path, feature, threshold, label, sum(counts), counts[label], gain))
+    def top(self, width: int) -> DecisionTree:
+        """The nodes that do not wait."""
+        nodes = (
+            self.search.node(path, counts, *self.splits.get(path, ()))
+            for path, counts in self.counts.items()
+            if path not in self.waiting
+        )
         return DecisionTree(nodes, width)
 
-    def _add_node(self, path: str, counts: list[int], is_final: bool) -> None:
+    def seconds_to(self, max_depth: int) -> float:
+        """The time that it took to grow as far as this depth limit allows."""
+        return sum(seconds for depth, seconds in self.seconds.items() if depth < max_depth)
+
+    def _add_node(self, path: str, counts: list[int]) -> None:
         self.counts[path] = counts
-        is_pure = max(counts) == sum(counts)
-        if not (is_final or is_pure) and len(path) - 1 < self.max_depth:
+        if max(counts) < sum(counts) and len(path) - 1 < self.max_depth:
             self.waiting.add(path)
 
 
@@ -92,8 +106,3 @@ class OpenNode(NamedTuple):
     tree: GrowingTree
     path: str
     rows: int
-
-    @property
-    def depth_left(self) -> int:
-        """How many levels may still grow beneath it."""
-        return self.tree.max_depth - (len(self.path) - 1)

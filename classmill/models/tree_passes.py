@@ -1,30 +1,37 @@
 """The two kinds of Spark job that grow trees. Both map over the cached rows and reduce by node."""
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from classmill.models.blocks import Batches, Block, Blocks, bundles, concatenate, packed_row, unpack
-from classmill.models.tree import MOST_NODES
-from classmill.models.tree_growth import OpenNode
-from classmill.models.tree_splits import Split
-from classmill.session import checkpoint_and_measure, task_count
+from classmill.models.blocks import Batches, Block, Blocks, bundles, packed_row, unpack
+from classmill.models.tree import NODE_SCHEMA
+from classmill.models.tree_growth import GrowingTree, OpenNode
+from classmill.models.tree_splits import Split, SplitSearch
+from classmill.models.tree_table import node_depth
+from classmill.session import task_count
 
-# Splits by their paths from an open node; that of the node itself is empty.
-Splits = Iterable[tuple[str, Split]]
+SUBTREE_SCHEMA = f"tree int, {NODE_SCHEMA}"
 
-_SPLIT_SCHEMA = (
-    "node bigint, below string, candidate bigint, gain double, "
-    "left array<bigint>, right array<bigint>"
-)
+# The numbers of open nodes, each with a block of what one task has for it.
+ByNode = Iterator[tuple[int, Block]]
+# How many rows a pass has searched for each tree at each depth.
+Work = Counter[tuple[GrowingTree, int]]
+
+_SPLIT_SCHEMA = "node int, candidate bigint, gain double, left array<bigint>, right array<bigint>"
+# A task keeps adding up its histograms for as long as they fit this many cells.
+_HELD_CELLS = 1 << 23
 
 
 class TreePass:
-    """One pass for some open nodes of any trees, which adds the splits that it finds to them."""
+    """One pass for some open nodes of any trees."""
 
     def __init__(self, blocks: Blocks, nodes: Iterable[OpenNode]):
         self._blocks = blocks
@@ -34,76 +41,112 @@ class TreePass:
         for number, node in enumerate(self._nodes):
             self._numbers[node.tree][node.path] = number
 
-    def split_nodes(self) -> None:
+    def split_nodes(self) -> Work:
         """Split each node once. Only histograms are shuffled, so a node may be of any size."""
         searches = [node.tree.search for node in self._nodes]
 
-        def count(node: int, rows: Block) -> Block:
-            return searches[node].histogram(rows["x"], rows["label"])
-
         def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             node = key[0].as_py()
             yield packed_row(searches[node].add(unpack(batches)), node=node)
 
-        def choose(node: int, histograms: Iterator[Block]) -> Splits:
+        def choose(node: int, histograms: Iterator[Block]) -> list[dict]:
             split = searches[node].best_split(searches[node].add(histograms))
-            return [("", split)] if split else []
+            return [{"node": node, **split._asdict()}] if split else []
 
-        histograms = self._map(count, "node int, cells binary, counts binary")
+        histograms = self._map(lambda reached: _count(reached, searches), "cells", "counts")
         if self._blocks.are_many:
             salt = F.spark_partition_id() % math.isqrt(self._blocks.partitions)
             salted = histograms.withColumn("salt", salt).groupBy("node", "salt")
             histograms = salted.applyInArrow(add, histograms.schema)
-        self._record(self._reduce(histograms, choose), len(self._nodes), is_final=False)
-
-    def finish_subtrees(self) -> None:
-        """Grow all that lies beneath each node. Its rows go to one task, so they must be few."""
-        searches = [node.tree.search for node in self._nodes]
-        depths = [node.depth_left for node in self._nodes]
-
-        def finish(node: int, pieces: Iterator[Block]) -> Splits:
-            rows = concatenate(list(pieces))
-            return searches[node].subtree(rows["x"], rows["label"], depths[node])
-
-        rows = self._map(lambda _, rows: rows, "node int, x binary, label binary")
-        splits, count = checkpoint_and_measure(self._reduce(rows, finish), F.count("*"))
-        self._record(splits, count, is_final=True)
-
-    def _map(self, extract: Callable[[int, Block], Block], schema: str) -> DataFrame:
-        """What each partition extracts from those of its rows that reach each node."""
+        for row in self._reduce(histograms, choose, _SPLIT_SCHEMA).toArrow().to_pylist():
+            tree, path, _ = self._nodes[row.pop("node")]
+            tree.add(path, Split(**row))
+
+        work = Counter()
+        for tree, path, rows in self._nodes:
+            tree.waiting.remove(path)
+            work[tree, len(path) - 1] += rows
+        return work
+
+    def finish_subtrees(self, folder: str) -> Work:
+        """Write each node, and all that grows beneath it, to a new table of ``SUBTREE_SCHEMA``.
+
+        A node's rows go to one task, so they must be few. Only their count comes back from there.
+        """
+        starts = [(tree.number, tree.search, path, tree.max_depth) for tree, path, _ in self._nodes]
+
+        def shrink(reached: ByNode) -> ByNode:
+            for node, rows in reached:
+                yield node, {**starts[node][1].candidates.shrink(rows["x"]), "label": rows["label"]}
+
+        def finish(node: int, pieces: Iterator[Block]) -> list[dict]:
+            number, search, path, max_depth = starts[node]
+            parts = ((search.candidates.expand(piece), piece["label"]) for piece in pieces)
+            levels, labels = map(np.concatenate, zip(*parts, strict=True))
+            found = search.subtree(levels, labels, path, max_depth)
+            return [{"tree": number, **own._asdict()} for own in found]
+
+        rows = self._map(shrink, "marks", "bins", "label")
+        self._reduce(rows, finish, SUBTREE_SCHEMA).write.parquet(folder)
+
+        stored = rows.sparkSession.read.schema(SUBTREE_SCHEMA).parquet(folder)
+        searched = F.sum(F.when(F.col("correct") < F.col("row_count"), F.col("row_count")))
+        levels = stored.groupBy("tree", node_depth()).agg(F.count("*"), F.zeroifnull(searched))
+        trees, work = {tree.number: tree for tree in self._numbers}, Counter()
+        for number, depth, nodes, searched_rows in levels.collect():
+            trees[number].stored_nodes += nodes
+            if depth < trees[number].max_depth:
+                work[trees[number], depth] = searched_rows
+        return work
+
+    def _map(self, extract: Callable[[ByNode], ByNode], *arrays: str) -> DataFrame:
+        """The named arrays that each partition extracts from its rows, as they reach the nodes."""
         routers = [tree.router(numbers) for tree, numbers in self._numbers.items()]
 
-        def emit(batches: Batches) -> Batches:
+        def reached(batches: Batches) -> ByNode:
             for bundle in bundles(unpack(batches)):
                 for route in routers:
                     for node, places in route(bundle["x"]):
-                        rows = {name: values[places] for name, values in bundle.items()}
-                        yield packed_row(extract(node, rows), node=node)
+                        yield node, {name: values[places] for name, values in bundle.items()}
+
+        def emit(batches: Batches) -> Batches:
+            return (packed_row(block, node=node) for node, block in extract(reached(batches)))
 
+        schema = ", ".join(["node int", *(f"{name} binary" for name in arrays)])
         return self._blocks.frame.mapInArrow(emit, schema)
 
     def _reduce(
-        self, extracts: DataFrame, find_splits: Callable[[int, Iterator[Block]], Splits]
+        self, extracts: DataFrame, find: Callable[[int, Iterator[Block]], list[dict]], schema: str
     ) -> DataFrame:
-        """The splits that each node's task finds in all that was extracted for the node."""
+        """The rows that each node's task finds in all that was extracted for the node."""
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-        def find(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-            node = key[0].as_py()
-            found = find_splits(node, unpack(batches))
-            if rows := [{"node": node, "below": path, **split._asdict()} for path, split in found]:
-                yield pa.RecordBatch.from_pylist(rows)
+        def find_rows(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+            if rows := find(key[0].as_py(), unpack(batches)):
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
         # The work per byte is high, so the task count is set here rather than from shuffle sizes.
         tasks = min(len(self._nodes), task_count(extracts.sparkSession))
         by_node = extracts.repartitionById(tasks, "node").groupBy("node")
-        return by_node.applyInArrow(find, _SPLIT_SCHEMA)
-
-    def _record(self, splits: DataFrame, most_splits: int, is_final: bool) -> None:
-        nodes = sum(len(tree.counts) for tree in self._numbers) + 2 * most_splits
-        if nodes > MOST_NODES * len(self._numbers):
-            raise ValueError(f"a tree would grow beyond {MOST_NODES} nodes; lower its depth")
-        for row in splits.toArrow().to_pylist():
-            tree, path, _ = self._nodes[row.pop("node")]
-            tree.add(path + row.pop("below"), Split(**row), is_final)
-        for node in self._nodes:
-            node.tree.waiting.remove(node.path)
+        return by_node.applyInArrow(find_rows, schema)
+
+
+def _count(reached: ByNode, searches: Sequence[SplitSearch]) -> ByNode:
+    """One histogram for each node and task, or a few where the task cannot hold them all."""
+    held, cells = defaultdict(list), 0
+
+    def sums() -> ByNode:
+        while held:
+            node, parts = held.popitem()
+            yield node, parts[0] if len(parts) == 1 else searches[node].add(parts)
+
+    for node, rows in reached:
+        held[node].append(searches[node].histogram(rows["x"], rows["label"]))
+        cells += len(held[node][-1]["cells"])
+        if cells > _HELD_CELLS:
+            held.update({node: [histogram] for node, histogram in sums()})
+            cells = sum(len(histogram["cells"]) for (histogram,) in held.values())
+            if cells > _HELD_CELLS // 2:
+                yield from sums()
+                cells = 0
+    yield from sums()

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from classmill.models.blocks import Block
+from classmill.models.tree import Node
 from classmill.operators.binning import GAIN_TOLERANCE
 
 _VALUES_AT_ONCE = 1 << 20
@@ -54,6 +55,30 @@ class Candidates:
         """For each value, the highest candidate that sends it to the right; -1 if none does."""
         return self._passed[self._offset[features] + levels]
 
+    def shrink(self, levels: np.ndarray) -> Block:
+        """Rows with only what these candidates tell apart, to be shuffled.
+
+        Each feature that has a candidate takes one bit of ``marks``. Where that is set, ``bins``
+        says how many of the feature's candidates send the row to the right.
+        """
+        used, firsts = np.unique(self.feature, return_index=True)
+        places = np.flatnonzero(own := levels.take(used, axis=1))
+        columns = places % max(len(used), 1)
+        passed = self.highest_passed(used[columns], own.ravel()[places])
+        marks = np.zeros(own.shape, bool)
+        marks.ravel()[places] = passed >= 0
+        bins = (passed - firsts[columns] + 1)[passed >= 0]
+        return {"marks": np.packbits(marks, axis=1), "bins": bins}
+
+    def expand(self, shrunk: Block) -> np.ndarray:
+        """Levels that each candidate divides just as it did those given to ``shrink``."""
+        used, firsts = np.unique(self.feature, return_index=True)
+        rows, columns = np.nonzero(np.unpackbits(shrunk["marks"], axis=1))
+        shape = len(shrunk["marks"]), len(self._offset) - 1
+        levels = np.zeros(shape, np.min_scalar_type(self.level.max(initial=0) + 1))
+        levels[rows, used[columns]] = self.level[firsts[columns] + shrunk["bins"] - 1] + 1
+        return levels
+
 
 @dataclass(frozen=True)
 class SplitSearch:
@@ -114,19 +139,33 @@ class SplitSearch:
         return Split(int(lowest), float(gains[best]), *sides)
 
     def subtree(
-        self, levels: np.ndarray, labels: np.ndarray, depth: int
-    ) -> Iterator[tuple[str, Split]]:
-        """The splits of a node and beneath it, parents first, by their paths from that node."""
-        waiting = [("", np.arange(len(labels)))]
+        self, levels: np.ndarray, labels: np.ndarray, path: str, max_depth: int
+    ) -> Iterator[Node]:
+        """The node at ``path``, which these rows reach, and all that grow beneath it."""
+        waiting = [(path, np.arange(len(labels)))]
         while waiting:
             path, rows = waiting.pop()
-            if len(path) == depth or np.ptp(labels[rows]) == 0:
+            counts = np.bincount(labels[rows]).tolist()
+            may_split = len(path) - 1 < max_depth and max(counts) < len(rows)
+            split = may_split and self.best_split(self.histogram(levels[rows], labels[rows]))
+            if not split:
+                yield self.node(path, counts)
                 continue
-            if split := self.best_split(self.histogram(levels[rows], labels[rows])):
-                yield path, split
-                tested = levels[rows, self.candidates.feature[split.candidate]]
-                goes_right = tested > self.candidates.level[split.candidate]
-                waiting += [(path + "L", rows[~goes_right]), (path + "R", rows[goes_right])]
+            yield self.node(path, counts, split.candidate, split.gain)
+            tested = levels[rows, self.candidates.feature[split.candidate]]
+            goes_right = tested > self.candidates.level[split.candidate]
+            waiting += [(path + "L", rows[~goes_right]), (path + "R", rows[goes_right])]
+
+    def node(
+        self, path: str, counts: list[int], candidate: int | None = None, gain: float | None = None
+    ) -> Node:
+        """A node with ``counts`` rows per class. It predicts the commonest, the lowest on a tie."""
+        feature = threshold = None
+        if candidate is not None:
+            feature = int(self.candidates.feature[candidate])
+            threshold = float(self.candidates.threshold[candidate])
+        correct = max(counts)
+        return Node(path, feature, threshold, counts.index(correct), sum(counts), correct, gain)
 
     def _mass(self, counts: np.ndarray) -> np.ndarray:
         """Impurity times size, for class counts along the last axis."""

@@ -3,7 +3,8 @@
 The method follows PLANET (Panda, Herbach, Basu and Bayardo, 2009). Large nodes are split level by
 level: every partition emits a class histogram per node, the histograms are shuffled by node and
 summed, and each node's task picks its split. Once a node is small, a histogram would outweigh its
-rows, so the rows are shuffled instead, and one task finishes that whole subtree.
+rows, so the rows are shuffled instead, and one task finishes that whole subtree. Subtrees are
+written to a table and never gathered, so a tree may have any number of nodes.
 
 Spark's own ``DecisionTreeClassifier`` takes its thresholds from a sample, which changes with the
 partitioning, and grows one tree per run. Here thresholds are exact quantiles, counts are integers
@@ -32,13 +33,14 @@ from classmill.models.blocks import (
     repack,
     unpack,
 )
-from classmill.models.tree import DecisionTree
 from classmill.models.tree_growth import GrowingTree
-from classmill.models.tree_passes import TreePass
+from classmill.models.tree_passes import SUBTREE_SCHEMA, TreePass
 from classmill.models.tree_splits import Candidates, SplitSearch, to_levels
+from classmill.models.tree_table import Tree, complete_trees
 from classmill.operators.binning import IMPURITIES, exact_thresholds
+from classmill.session import scratch_folder
 from classmill.sources.store import Progress
-from classmill.sources.tables import spread
+from classmill.sources.tables import small_frame, spread
 
 # A subtree goes to one task only if it is below both this many values and this share of the rows.
 SUBTREE_VALUES = 1 << 26
@@ -61,9 +63,9 @@ class TreeSettings:
 
 
 class GrownTree(NamedTuple):
-    """A tree and its share of the time spent on the trees that were grown with it."""
+    """A tree and its time: a share of the binning, and of each pass by the rows it searched."""
 
-    tree: DecisionTree
+    tree: Tree
     seconds: float
 
 
@@ -73,7 +75,7 @@ def fit_tree(
     width: int,
     classes: int,
     settings: TreeSettings = TreeSettings(),
-) -> DecisionTree:
+) -> Tree:
     """Train one tree on all rows of a table with an array column and an integer ``label``."""
     with TreeTrainer(examples, features, width, classes, [settings.max_bins]) as trainer:
         return trainer.grow([settings])[0].tree
@@ -88,8 +90,10 @@ class TreeTrainer(BlockTrainer):
     def __init__(
         self, examples: DataFrame, features: str, width: int, classes: int, bins: Iterable[int]
     ):
+        started = perf_counter()
         self.width = width
         self.classes = classes
+        self._spark = examples.sparkSession
         rows = examples.select(F.col(features).alias("x"), F.col("label").cast("int"))
         with Blocks(pack(spread(rows))) as values:
             own = _find_thresholds(values.frame, width, sorted(set(bins)))
@@ -97,6 +101,7 @@ class TreeTrainer(BlockTrainer):
             self.blocks = Blocks(repack(values.frame, "x", lambda x: to_levels(x, known)))
             self._totals = _count_classes(self.blocks, classes)
         self._candidates = {count: Candidates(own[count], known) for count in own}
+        self._binning_seconds = perf_counter() - started
 
     def grow(
         self, settings: Sequence[TreeSettings], progress: Progress | None = None
@@ -106,35 +111,51 @@ class TreeTrainer(BlockTrainer):
         Entries that differ only in depth are grown as one tree, which is then cut. With
         ``progress``, the trees are saved after each pass, and saved trees are grown on.
         """
-        deepest = {}
-        for own in sorted(settings, key=lambda own: own.max_depth):
-            search = SplitSearch(self._candidates[own.max_bins], own.impurity, self.classes)
-            deepest[own.impurity, own.max_bins] = GrowingTree(search, own.max_depth, self._totals)
-        seconds = self._grow_together(list(deepest.values()), progress)
-        whole = {kind: tree.finished(self.width) for kind, tree in deepest.items()}
-        cut = (whole[own.impurity, own.max_bins].cut(own.max_depth) for own in settings)
-        return [GrownTree(tree, seconds / len(settings)) for tree in cut]
-
-    def _grow_together(self, trees: Sequence[GrowingTree], progress: Progress | None) -> float:
-        """Run passes until no node is open, and return the seconds that all passes took."""
-        seconds = 0.0
+        by_depth = sorted(settings, key=lambda own: own.max_depth)
+        depths = {(own.impurity, own.max_bins): own.max_depth for own in by_depth}
+        growing = {}
+        for number, ((impurity, bins), depth) in enumerate(depths.items()):
+            search = SplitSearch(self._candidates[bins], impurity, self.classes)
+            growing[impurity, bins] = GrowingTree(number, search, depth, self._totals)
+
+        trees = list(growing.values())
+        subtrees = self._grow_together(trees, progress)
+        tops = [tree.top(self.width) for tree in trees]
+        whole = complete_trees(tops, subtrees, [tree.stored_nodes for tree in trees])
+
+        def cut(own: TreeSettings) -> GrownTree:
+            tree = growing[own.impurity, own.max_bins]
+            seconds = self._binning_seconds / len(trees) + tree.seconds_to(own.max_depth)
+            return GrownTree(whole[tree.number].cut(own.max_depth), seconds)
+
+        return list(map(cut, settings))
+
+    def _grow_together(self, trees: Sequence[GrowingTree], progress: Progress | None) -> DataFrame:
+        """Split nodes while any is large, finish the others, and return the table of subtrees."""
+        folder = None
         if saved := progress and progress.load():
-            seconds = saved["seconds"]
+            folder = saved["subtrees"]
             for tree, document in zip(trees, saved["trees"], strict=True):
                 tree.restore(document)
 
         subtree_rows = min(SUBTREE_VALUES / self.width, SUBTREE_SHARE * sum(self._totals))
-        while nodes := [node for tree in trees for node in tree.open_nodes()]:
+        while not folder and (nodes := [node for tree in trees for node in tree.open_nodes()]):
             logger.info("open tree nodes: %d", len(nodes))
             started = perf_counter()
             if large := [node for node in nodes if node.rows >= subtree_rows]:
-                TreePass(self.blocks, large).split_nodes()
+                work = TreePass(self.blocks, large).split_nodes()
             else:
-                TreePass(self.blocks, nodes).finish_subtrees()
-            seconds += perf_counter() - started
+                folder = progress.new_folder() if progress else scratch_folder(self._spark)
+                work = TreePass(self.blocks, nodes).finish_subtrees(folder)
+            seconds_per_row = (perf_counter() - started) / work.total()
+            for (tree, depth), rows in work.items():
+                tree.seconds[depth] += seconds_per_row * rows
             if progress:
-                progress.save({"trees": [tree.to_document() for tree in trees], "seconds": seconds})
-        return seconds
+                progress.save({"trees": [tree.to_document() for tree in trees], "subtrees": folder})
+
+        if not folder:
+            return small_frame(self._spark, [], SUBTREE_SCHEMA)
+        return self._spark.read.schema(SUBTREE_SCHEMA).parquet(folder)
 
 
 def _find_thresholds(packed: DataFrame, width: int, bins: Sequence[int]) -> dict[int, list]:

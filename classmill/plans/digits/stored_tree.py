@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classmill.models.tree import DecisionTree
+from classmill.models.tree_table import StoredTree, Tree, load_tree
 from classmill.operators.joins import align_rows
 from classmill.operators.metrics import is_correct, multiclass_accuracy, sum_if
 from classmill.operators.ordering import head
@@ -28,28 +28,29 @@ from classmill.sources.tables import read_table, small_frame
 MOST_PREVIEW_IMAGES = 25
 DEEPEST_CUT = 15
 
-# The columns of a stored digit tree, by the names that ``DecisionTree`` has for them.
+# The columns of a stored digit tree, by the names that ``Node`` has for them.
 _NODE_COLUMNS = {"feature": "pixel", "label": "digit", "row_count": "images"}
 
 
-def node_table(spark: SparkSession, tree: DecisionTree) -> DataFrame:
+def node_table(spark: SparkSession, tree: Tree) -> DataFrame:
     """A tree in the layout of ``tree_nodes``, with ``images, correct, gain`` besides."""
     return tree.to_frame(spark).withColumnsRenamed(_NODE_COLUMNS)
 
 
-def save_tree(tree: DecisionTree, store: Store) -> DataFrame:
+def save_tree(tree: Tree, store: Store) -> DataFrame:
     """Publish a tree's ``node_table`` as the table ``tree``."""
-    return store.write_small("tree", node_table(store.spark, tree))
+    write = store.write if isinstance(tree, StoredTree) else store.write_small
+    return write("tree", node_table(store.spark, tree))
 
 
-def read_tree(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DecisionTree:
+def read_tree(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Tree:
     """The tree saved in ``model_dir``, or else that of the table ``tree_nodes``."""
     if model_dir:
         nodes = Store(spark, model_dir).read("tree")
     else:
         nodes = read_table(spark, data_dir, "tree_nodes")
     names = {stored: own for own, stored in _NODE_COLUMNS.items()}
-    return DecisionTree.from_frame(nodes.withColumnsRenamed(names), PIXELS)
+    return load_tree(nodes.withColumnsRenamed(names), PIXELS)
 
 
 def digit_tree_score(

@@ -6,13 +6,16 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from classmill.models import blocks, tree_passes, tree_splits, tree_training
+from classmill.models import blocks, tree_passes, tree_splits, tree_table, tree_training
 from classmill.models.tree import DecisionTree, Node, predict_each
+from classmill.models.tree_table import StoredTree, load_tree, rate_trees
 from classmill.models.tree_training import TreeSettings, TreeTrainer, fit_tree
 from classmill.operators.binning import exact_thresholds, value_counts
 from classmill.sources.store import Progress
 from classmill.sources.tables import small_frame
+from classmill.streaming.runs import append_rows, stream_files
 from tests import brute_force
 from tests.support import evaluate, lose_executor, tuples
 
@@ -94,10 +97,36 @@ class TestGrowing:
         both = theirs.transform(frame).withColumn("ours", predict_each([ours], "x")[0])
         assert both.where("prediction = ours").count() == len(x)
 
-    def test_a_tree_beyond_the_size_limit_is_an_error(self, trainer, monkeypatch):
-        monkeypatch.setattr(tree_passes, "MOST_NODES", 2)
-        with pytest.raises(ValueError, match="lower its depth"):
-            trainer.grow(SETTINGS)
+    @pytest.mark.parametrize("held_cells", [40, 4_000, 10**6])
+    def test_a_task_adds_up_its_histograms_within_any_budget(
+        self, trainer, expected, monkeypatch, held_cells
+    ):
+        monkeypatch.setattr(blocks, "_VALUES_PER_BLOCK", 120)
+        monkeypatch.setattr(blocks, "_VALUES_PER_BUNDLE", 120)
+        monkeypatch.setattr(tree_passes, "_HELD_CELLS", held_cells)
+        with blocks.Blocks(blocks.repack(trainer.blocks.frame, "x", np.copy).coalesce(2)) as small:
+            monkeypatch.setattr(trainer, "blocks", small)
+            assert nodes_of(trainer.grow(SETTINGS)) == expected
+
+    @pytest.mark.usefixtures("no_broadcast")
+    def test_trees_too_large_to_hold_are_the_same_and_rate_alike(
+        self, spark, trainer, expected, monkeypatch
+    ):
+        examples = as_frame(spark, X + 0.01, LABELS)
+        held = [tree for tree, _ in trainer.grow(SETTINGS)]
+        monkeypatch.setattr(tree_table, "HELD_NODES", 7)
+        stored = [tree for tree, _ in trainer.grow(SETTINGS)]
+        assert [isinstance(tree, StoredTree) for tree in stored] == [True, False, True, False]
+        assert [tuples(tree.to_frame(spark).drop("gain")) for tree in stored] == expected
+
+        held, stored = ([*trees, trees[0].cut(4)] for trees in (held, stored))
+        assert [tree.summary() for tree in stored] == [tree.summary() for tree in held]
+        found, wanted = (rate_trees(trees, examples, "x") for trees in (stored, held))
+        assert [rating[:2] for rating in found] == [rating[:2] for rating in wanted]
+
+    def test_a_tree_is_charged_for_its_own_levels(self, trainer):
+        deep, shallow, _, stump = (seconds for _, seconds in trainer.grow(SETTINGS))
+        assert deep > shallow > stump > 0
 
     def test_senseless_settings_are_refused(self):
         with pytest.raises(ValueError, match="gini or entropy"):
@@ -142,3 +171,31 @@ class TestWalking:
     @pytest.mark.parametrize("nodes", [[], [("TL", None, None, 1)]])
     def test_there_is_no_prediction_without_a_root(self, spark, nodes):
         assert self.walk(spark, nodes, [[0, 0]]) == [(None, None)]
+
+
+class TestStoredTree:
+    @pytest.fixture
+    def damaged(self) -> DecisionTree:
+        """A deep random tree in which some nodes are absent and some cannot test a row."""
+        random, nodes, paths = np.random.default_rng(9), [], ["T"]
+        while paths:
+            path = paths.pop()
+            test = int(random.integers(12)), float(random.normal() / 3)
+            if len(path) > 3 and random.random() < 0.1:
+                test = [(None, 0.0), (0, None), (0, nan), (12, 0.0)][len(nodes) % 4]
+            nodes.append(Node(path, *test, len(nodes)))
+            paths += (path + side for side in "LR" if len(path) < 11 and random.random() < 0.97)
+        return DecisionTree(nodes, width=12)
+
+    def test_rows_stop_where_they_do_in_the_held_tree(self, spark, damaged, monkeypatch, store):
+        monkeypatch.setattr(tree_table, "HELD_NODES", 4)
+        stored = load_tree(damaged.to_frame(spark), damaged.width)
+        assert (len(stored.top.nodes), stored.depth) == (3, 10)
+
+        x = np.random.default_rng(10).normal(size=(500, 12))
+        rows = store.write("rows", as_frame(spark, x, np.arange(500)))
+        usable = F.col("label") % 50 > 0
+        expected = tuples(damaged.transform(rows, "x", usable))
+        assert tuples(stored.transform(rows, "x", usable)) == expected
+        stream = stream_files(spark, store.current("rows").path, rows.schema)
+        assert tuples(append_rows(stored.transform(stream, "x", usable), store, "out")) == expected
