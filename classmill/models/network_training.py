@@ -1,39 +1,36 @@
 """Train a dense network on Spark by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-One Spark job per mini-batch would be far too slow. The rows are therefore shuffled once into
-shards by a hash of their key. In each epoch every shard runs mini-batch Adam from the same state,
-and the shards' weights and moments are averaged by row count. Shards and batch order depend only
-on the rows and the seed, so a run can be repeated or resumed on a cluster of any size.
-
-A shard lies in hash order and streams through its task in bundles of bounded size, each of which
-is reshuffled in every epoch. An epoch is one pass, which also validates the weights that the epoch
-before ended with.
+One Spark job per mini-batch would be far too slow. The rows are therefore shuffled once, by a hash
+of their key, into shards of the same size on any table. In each epoch every shard is reshuffled and
+runs mini-batch Adam from the same state, and the shards' weights and moments are averaged by row
+count. Shards and batch order depend only on the rows and the settings, so a run can be repeated or
+resumed on a cluster of any size.
+
+An epoch is one pass, which also validates the weights that the epoch before ended with.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import groupby
 from typing import Self
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.keys import DEFAULT_SEED
-from classmill.models.blocks import Block, Blocks, BlockTrainer, Sums, bundles, pack
+from classmill.models.blocks import Block, Blocks, BlockTrainer, Sums, concatenate, pack
 from classmill.models.network import Adam, Network
 from classmill.operators.metrics import PROBABILITY_CLIP
 from classmill.operators.splits import in_split
 from classmill.sources.store import Progress
 
-# More shards share the work better, but each takes fewer steps in an epoch. So there are a few
-# while the rows are few, then one for each full shard, up to as many as one shuffle serves well.
-LEAST_SHARD_ROWS = 1_500
-FULL_SHARD_ROWS = 200_000
-FEW_SHARDS = 8
-MOST_SHARDS = 16_384
+# A task trains its shards one after another. These two numbers only divide the shards among tasks.
+_SINGLE_SHARD_TASKS = 256
+_SHARDS_PER_TASK = 128
 
 # The length of what ``_scores`` gives.
 _SCORES = 3
@@ -43,18 +40,27 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The units per hidden layer, and how they are trained."""
+    """The units per hidden layer, and how they are trained.
+
+    There is one shard for every ``shard_rows`` fit rows, so an epoch takes about ``shard_rows /
+    batch_size`` steps. Larger shards learn more per epoch; smaller ones keep more cores busy.
+    """
 
     hidden: tuple[int, ...] = (40, 30)
     epochs: int = 15
     batch_size: int = 30
     rate: float = 0.001
     seed: int = DEFAULT_SEED
+    shard_rows: int = 2_000
 
     def __post_init__(self):
-        if min(self.batch_size, self.rate, *self.hidden) <= 0 or min(self.epochs, self.seed) < 0:
+        sizes = self.batch_size, self.shard_rows, *self.hidden
+        if min(self.rate, *sizes) <= 0 or min(self.epochs, self.seed) < 0:
             raise ValueError(f"sizes and rate must be positive and nothing negative: {self}")
 
+    def shard_count(self, fit_rows: int) -> int:
+        return max(1, math.ceil(fit_rows / self.shard_rows))
+
 
 @dataclass(frozen=True)
 class Epoch:
@@ -96,12 +102,6 @@ class TrainingState:
         }
 
 
-def shard_count(rows: int) -> int:
-    """How many shards this many fit rows are trained in; at least two."""
-    few = min(max(rows // LEAST_SHARD_ROWS, 2), FEW_SHARDS)
-    return min(max(few, rows // FULL_SHARD_ROWS), MOST_SHARDS)
-
-
 class NetworkTrainer(BlockTrainer):
     """Trains on the rows of split ``fit`` and watches those of split ``validation``.
 
@@ -117,12 +117,14 @@ class NetworkTrainer(BlockTrainer):
     ):
         self.settings = settings
         self._sizes = (width, *settings.hidden, 1)
-        shards = shard_count(examples.where(in_split("fit")).count())
+        shards = settings.shard_count(examples.where(in_split("fit")).count())
+        tasks = max(min(shards, _SINGLE_SHARD_TASKS), shards // _SHARDS_PER_TASK)
+        shard = F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
         sharded = (
             examples.where(in_split("fit", "validation"))
-            .repartitionById(shards, F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
-            .sortWithinPartitions(F.xxhash64(key), key)
-            .select("features", "label", in_split("fit").alias("is_fitted"))
+            .repartitionById(tasks, shard)
+            .sortWithinPartitions(shard, F.xxhash64(key), key)
+            .select(shard.alias("shard"), "features", "label", in_split("fit").alias("is_fitted"))
         )
         self.blocks = Blocks(pack(sharded))
 
@@ -147,20 +149,21 @@ class NetworkTrainer(BlockTrainer):
     def _train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
         settings = self.settings
 
-        def train_shard(blocks: Iterator[Block]) -> Iterator[Sums]:
-            random = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
-            learned, rows = state, 0
-            for bundle in bundles(blocks):
-                yield _validation_scores(state.network, bundle)
-                order = random.permutation(np.flatnonzero(bundle["is_fitted"]))
-                inputs, labels = bundle["features"][order], bundle["label"][order]
-                learned, predicted = _run_batches(learned, inputs, labels, settings)
-                rows += len(order)
-                yield {"fit": _scores(predicted, labels)}
-            yield {"learned": rows * _to_vector(learned)}
+        def train_shards(blocks: Iterator[Block]) -> Iterator[Sums]:
+            for shard, pieces in groupby(_by_shard(blocks), lambda piece: int(piece["shard"][0])):
+                fitted = []
+                for piece in pieces:
+                    yield _validation_scores(state.network, piece)
+                    fitted.append(_rows_of(piece, piece["is_fitted"]))
+                rows = concatenate(fitted)
+                random = np.random.default_rng([settings.seed, epoch, shard])
+                rows = _rows_of(rows, random.permutation(len(rows["label"])))
+                learned, predicted = _run_batches(state, rows["features"], rows["label"], settings)
+                yield {"fit": _scores(predicted, rows["label"])}
+                yield {"learned": len(predicted) * _to_vector(learned)}
 
         sums = self.blocks.sum_partitions(
-            train_shard, validation=_SCORES, fit=_SCORES, learned=len(_to_vector(state))
+            train_shards, validation=_SCORES, fit=_SCORES, learned=len(_to_vector(state))
         )
         finished = Epoch(epoch, *_means(sums["fit"]))
         history = (*_with_validation(state.history, sums["validation"]), finished)
@@ -174,6 +177,17 @@ class NetworkTrainer(BlockTrainer):
         return replace(state, history=_with_validation(state.history, sums["validation"]))
 
 
+def _by_shard(blocks: Iterator[Block]) -> Iterator[Block]:
+    """The same rows in blocks that each belong to one shard."""
+    for block in blocks:
+        for shard in np.unique(block["shard"]):
+            yield _rows_of(block, block["shard"] == shard)
+
+
+def _rows_of(block: Block, chosen: np.ndarray) -> Block:
+    return {name: values[chosen] for name, values in block.items()}
+
+
 def _run_batches(
     state: TrainingState, inputs: np.ndarray, labels: np.ndarray, settings: NetworkSettings
 ) -> tuple[TrainingState, np.ndarray]:

@@ -16,7 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +30,9 @@ from classmill.models.network import Network
 from classmill.models.network_training import NetworkSettings, NetworkTrainer
 from classmill.models.svm import SvmSettings, with_margin
 from classmill.models.svm_trainer import SvmRun, SvmTrainer, target
-from classmill.models.tree import DecisionTree, Node
+from classmill.models.tree_table import Tree, load_tree
 from classmill.models.tree_training import TreeSettings, TreeTrainer
-from classmill.session import checkpoint
+from classmill.operators.ordering import number_copies
 
 
 def _param(name: str, meaning: str, convert: Callable) -> Param:
@@ -116,18 +121,37 @@ class SvmClassifier(_Classifier):
 
 
 class TreeModel(_Fitted):
-    """A decision tree. Adds ``node_path`` and ``prediction``."""
+    """A decision ``tree``, saved as a table of nodes. Adds ``node_path`` and ``prediction``."""
 
-    nodes = _param("nodes", "the fields of each node", TypeConverters.toList)
     width = _param("width", "the number of features", TypeConverters.toInt)
 
-    def to_tree(self) -> DecisionTree:
-        """The tree itself, to describe, cut or store as a table."""
-        nodes = (Node(*node) for node in self.getOrDefault(self.nodes))
-        return DecisionTree(nodes, self.getOrDefault(self.width))
+    def __init__(self, tree: Tree | None = None, **params):
+        super().__init__(**params)
+        self.tree = tree
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TreeReader(cls)
+
+    def write(self) -> DefaultParamsWriter:
+        return _TreeWriter(self)
 
     def _score(self, dataset: DataFrame, features: Column) -> DataFrame:
-        return self.to_tree().transform(dataset, features)
+        return self.tree.transform(dataset, features)
+
+
+class _TreeWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.tree.to_frame(self.sparkSession).write.parquet(f"{path}/nodes")
+
+
+class _TreeReader(DefaultParamsReader):
+    def load(self, path: str) -> TreeModel:
+        model = super().load(path)
+        nodes = self.sparkSession.read.parquet(f"{path}/nodes")
+        model.tree = load_tree(nodes, model.getOrDefault(model.width))
+        return model
 
 
 class TreeClassifier(_Classifier):
@@ -143,7 +167,7 @@ class TreeClassifier(_Classifier):
         bins = [own.max_bins for own in settings]
         with TreeTrainer(examples, "features", width, classes, bins) as trainer:
             grown = trainer.grow(settings)
-        return (TreeModel(nodes=tree.nodes, width=width) for tree, _ in grown)
+        return (TreeModel(tree, width=width) for tree, _ in grown)
 
 
 class NetworkModel(_Fitted):
@@ -160,8 +184,8 @@ class NetworkModel(_Fitted):
 class NetworkClassifier(_Classifier):
     """Trains a dense network on 0/1 labels.
 
-    The rows have no key to be sharded by, so they are numbered once; the weights therefore depend
-    on their order. ``NetworkTrainer`` takes a key and does not.
+    A row's key is its content and its number among equal rows, so the weights depend on neither
+    the order nor the partitioning of the rows.
     """
 
     _DEFAULTS = NetworkSettings()
@@ -170,10 +194,11 @@ class NetworkClassifier(_Classifier):
     batch_size = _param("batch_size", "the rows per step", TypeConverters.toInt)
     rate = _param("rate", "Adam's learning rate", TypeConverters.toFloat)
     seed = _param("seed", "fixes the first weights and the batches", TypeConverters.toInt)
+    shard_rows = _param("shard_rows", "the rows between two averagings", TypeConverters.toInt)
 
     def _train(self, examples: DataFrame, width: int, settings: Sequence) -> Iterator[NetworkModel]:
-        added = {"key": F.monotonically_increasing_id(), "split": F.lit("fit")}
-        keyed = checkpoint(examples.withColumns(added))
+        added = {"key": F.xxhash64("features", "label", "copy"), "split": F.lit("fit")}
+        keyed = number_copies(examples, "copy").withColumns(added)
         for own in settings:
             with NetworkTrainer(keyed, "key", width, own) as trainer:
                 network = trainer.fit().network

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from classmill.models import blocks, network_training
 from classmill.models.named_network import NamedNetwork
 from classmill.models.network import Network
-from classmill.models.network_training import NetworkSettings, NetworkTrainer, shard_count
+from classmill.models.network_training import NetworkSettings, NetworkTrainer
 from classmill.sources.schemas import TABLES
 from classmill.sources.store import Progress
 from classmill.sources.tables import small_frame
@@ -19,7 +20,7 @@ X = RANDOM.normal(size=(250, 3))
 LABELS = (X[:, 0] * X[:, 1] > 0).astype(int)
 FIT_ROWS = 200
 SIZES = (3, 5, 4, 1)
-SHORT = NetworkSettings(hidden=(5, 4), epochs=3)
+SHORT = NetworkSettings(hidden=(5, 4), epochs=3, shard_rows=70)
 NETWORK = Network(SIZES, RANDOM.normal(size=len(Network.initial(SIZES, seed=0).parameters)))
 
 
@@ -79,7 +80,7 @@ class TestNetwork:
 
 
 class TestTraining:
-    def test_one_shard_is_plain_mini_batch_adam(self, examples, monkeypatch):
+    def test_one_shard_is_plain_mini_batch_adam(self, examples):
         def gradient_on(batch, parameters):
             return Network(SIZES, parameters).gradient(X[batch], LABELS[batch])[0] / len(batch)
 
@@ -91,12 +92,12 @@ class TestTraining:
         start = Network.initial(SIZES, SHORT.seed).parameters
         expected = brute_force.adam(start, [partial(gradient_on, batch) for batch in batches])
 
-        monkeypatch.setattr(network_training, "shard_count", lambda rows: 1)
-        assert train(examples).network.parameters == pytest.approx(expected, rel=1e-7)
+        whole = replace(SHORT, shard_rows=FIT_ROWS)
+        assert train(examples, whole).network.parameters == pytest.approx(expected, rel=1e-7)
 
     def test_several_shards_learn_what_no_linear_model_can(self, examples):
-        history = train(examples, NetworkSettings(hidden=(16,), batch_size=5, rate=0.02)).history
-        assert shard_count(FIT_ROWS) > 1
+        halves = NetworkSettings(hidden=(16,), batch_size=5, rate=0.02, shard_rows=FIT_ROWS // 2)
+        history = train(examples, halves).history
         assert history[-1].loss < history[0].loss / 2
         assert history[-1].val_acc > 0.85
 
@@ -123,16 +124,17 @@ class TestTraining:
         flipped = train(examples.withColumn("label", label))
         assert list(flipped.network.parameters) == list(train(examples).network.parameters)
 
-    def test_shards_grow_in_number_up_to_a_limit(self):
-        sizes = [0, 5_000, 10**6, 10**8, 10**12]
-        assert list(map(shard_count, sizes)) == [2, 3, 8, 500, network_training.MOST_SHARDS]
+    def test_shards_have_one_size_on_any_table(self):
+        sizes = [0, 2_000, 2_001, 10**6, 10**12]
+        assert list(map(NetworkSettings().shard_count, sizes)) == [1, 1, 2, 500, 500_000_000]
 
-    def test_a_shard_beyond_one_bundle_is_still_trained_on_whole(self, examples, monkeypatch):
+    def test_neither_blocks_nor_tasks_have_any_influence(self, examples, monkeypatch):
+        expected = train(examples)
         monkeypatch.setattr(blocks, "_VALUES_PER_BLOCK", 50)
-        monkeypatch.setattr(blocks, "_VALUES_PER_BUNDLE", 100)
-        state = train(examples, NetworkSettings(hidden=(5, 4), epochs=1))
+        monkeypatch.setattr(network_training, "_SINGLE_SHARD_TASKS", 2)
+        state = train(examples)
         assert (state.history[0].fit_rows, state.history[0].validation_rows) == (200, 50)
-        assert state.adam.steps > 5
+        assert state.network.parameters == pytest.approx(expected.network.parameters, rel=1e-7)
 
     def test_senseless_settings_are_refused(self):
         with pytest.raises(ValueError, match="positive"):

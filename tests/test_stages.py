@@ -59,9 +59,16 @@ def test_sparks_tuner_finds_that_depth_helps(examples):
         seed=1,
     )
     best = tuner.fit(examples.withColumn("features", F.array("a", "b"))).bestModel
-    assert best.to_tree().depth == 3
+    assert best.tree.depth == 3
 
 
 def test_fitting_without_rows_is_an_error(examples):
     with pytest.raises(ValueError, match="without rows"):
         SvmClassifier(labelCol="y").fit(examples.limit(0).withColumn("features", F.array("a")))
+
+
+def test_the_network_does_not_depend_on_the_layout_of_its_rows(examples):
+    network = NetworkClassifier(labelCol="y", hidden=[4], epochs=1, shard_rows=200)
+    rows = examples.union(examples.where("a > 1")).withColumn("features", F.array("a", "b"))
+    one, other = (network.fit(own) for own in (rows.coalesce(1), rows.repartition(4, "b")))
+    assert one.getOrDefault("weights") == other.getOrDefault("weights")
