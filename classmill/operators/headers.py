@@ -1,9 +1,12 @@
 """Header lines of delivered files, and the files' shapes and types as their lines show them.
 
 A file's header is its line with the lowest id. Copies of it may stand anywhere in the file, and
-one trailing carriage return makes no difference.
+one trailing carriage return makes no difference. Lines are compared by 120 bits of their SHA-256,
+held as two numbers, so headers are found by a hash aggregate and no text is sorted or looked up.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,36 +22,37 @@ from classmill.operators.joins import Lookup
 from classmill.sources.schemas import FILE_KEY
 from classmill.sources.tables import spread
 
+_FINGERPRINT = ["print_high", "print_low"]
+_HEX_DIGITS_PER_NUMBER = 15
 _SPELLINGS = ["empties", "unknowns", "integers", "decimals", "texts"]
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """``folder, file_name, header``. Each task sends one line per file, however long the file."""
-    first_line = F.min_by("line", "line_id")
-    return lines.groupBy(*FILE_KEY).agg(without_return(first_line).alias("header"))
-
-
-def mark_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add ``is_header`` to each line, and any further columns of its file's row in ``headers``."""
-    is_header = without_return(F.col("line")).eqNullSafe(F.col("header"))
-    return Lookup(headers, FILE_KEY).join(lines).withColumn("is_header", is_header).drop("header")
+def mark_headers(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Add ``is_header`` to some lines of the files that ``all_lines`` holds whole."""
+    marked = _with_header(_fingerprinted(lines), _fingerprinted(all_lines))
+    return marked.select(*lines.columns, "is_header")
 
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:
     """Drop every line that equals its file's header, wherever it stands."""
-    return mark_headers(lines, file_headers(lines)).where(~F.col("is_header")).select(lines.columns)
+    return mark_headers(lines, lines).where(~F.col("is_header")).drop("is_header")
+
+
+def is_list_of_names(line: Column, separator: str, width: int) -> Column:
+    """Whether a line is ``width`` column names: how a header is known where no line comes first."""
+    name = r'"?+[A-Za-z_][\w .]*+"?+'
+    pattern = rf"\A\uFEFF?+{name}(?:{re.escape(separator)}{name}){{{width - 1}}}\r?\z"
+    return F.coalesce(line.rlike(pattern), F.lit(False))
 
 
 def audit_files(lines: DataFrame, separator: str) -> DataFrame:
     """Per file: the header's width, and how many lines are header copies, data, or of odd width."""
-    header_fields = count_fields(F.col("header"), separator)
-    headers = file_headers(lines).withColumn("header_fields", header_fields)
+    fields = count_fields(F.col("_text"), separator).alias("fields")
+    shapes = _fingerprinted(lines).select(*FILE_KEY, "line_id", *_FINGERPRINT, fields)
     is_data = ~F.col("is_header")
     is_odd = F.coalesce(F.col("fields") != F.col("header_fields"), F.lit(True))
     return (
-        mark_headers(spread(lines), headers)
-        .withColumn("text", without_return(F.col("line")))
-        .withColumn("fields", count_fields(F.col("text"), separator))
+        _with_header(shapes, shapes, "fields")
         .groupBy(*FILE_KEY, "header_fields")
         .agg(
             F.count_if("is_header").alias("header_lines"),
@@ -89,6 +93,29 @@ def infer_types(lines: DataFrame, separator: str, width: int) -> DataFrame:
     )
 
 
+def _fingerprinted(lines: DataFrame) -> DataFrame:
+    def number(place: int) -> Column:
+        digits = F.substring("_digest", 1 + place * _HEX_DIGITS_PER_NUMBER, _HEX_DIGITS_PER_NUMBER)
+        return F.conv(digits, 16, 10).cast("bigint")
+
+    return (
+        lines.withColumn("_text", without_return(F.col("line")))
+        .withColumn("_digest", F.sha2("_text", 256))
+        .withColumns({name: number(place) for place, name in enumerate(_FINGERPRINT)})
+        .drop("_digest")
+    )
+
+
+def _with_header(lines: DataFrame, all_lines: DataFrame, *further: str) -> DataFrame:
+    """Add ``is_header``, and as ``header_<name>`` further number columns of the file's header."""
+    of_first_line = (
+        F.min_by(name, "line_id").alias(f"header_{name}") for name in (*_FINGERPRINT, *further)
+    )
+    headers = Lookup(all_lines.groupBy(*FILE_KEY).agg(*of_first_line), FILE_KEY)
+    high, low = (F.col(name).eqNullSafe(F.col(f"header_{name}")) for name in _FINGERPRINT)
+    return headers.join(lines).withColumn("is_header", high & low)
+
+
 def _spelling(cell: Column) -> Column:
     return (
         F.when(cell == "", "empties")

@@ -1,12 +1,16 @@
 """The plans read only what they need, and stay in the JVM wherever they can."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from classmill.operators import headers
+from classmill.operators.joins import Lookup
 from classmill.plans.digits import stored_tree
 from classmill.plans.pages import features, stored_network
-from classmill.plans.passengers import evaluation, preparation
+from classmill.plans.passengers import evaluation, preparation, scoring
+from classmill.sources.tables import read_table
 from tests.support import physical_plan
 
 
@@ -46,3 +50,20 @@ def test_the_network_runs_once_per_page_and_errors_are_cut_before_the_shuffle(sp
 def test_loaded_records_are_read_without_the_rejected_lines(spark, awkward_dir):
     plan = physical_plan(preparation.passenger_file_ingest(spark, awkward_dir))
     assert re.search(r"PartitionFilters: .*status#\d+ = accepted", plan)
+
+
+def test_headers_are_found_and_audited_without_sorting_or_moving_text(
+    spark, awkward_dir, no_broadcast
+):
+    with patch.object(headers, "Lookup", wraps=Lookup) as lookup:
+        audit = headers.audit_files(read_table(spark, awkward_dir, "digit_lines"), ",")
+    finding = physical_plan(lookup.call_args.args[0])
+    assert "Sort" not in finding
+    moved = re.findall(r"\) (?:Exchange|Sort)\nInput.*", finding + physical_plan(audit))
+    assert moved
+    assert not re.search(r"\b(line|_text)#", "".join(moved))
+
+
+def test_ranking_shuffles_its_checkpointed_rows_once(spark, awkward_dir, many_slices):
+    plan = physical_plan(scoring.passenger_ticket_ranking(spark, awkward_dir))
+    assert len(re.findall(r"\) Exchange\nInput.*passenger_id", plan)) == 1
