@@ -51,16 +51,26 @@ def drop_sentinel_rows(frame: DataFrame, sentinel: str = UNKNOWN) -> DataFrame:
     return frame.where(~has_sentinel(text_columns(frame), sentinel))
 
 
-def cast_numeric(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn the named columns into doubles, null where missing. Any other text is an error."""
+def cast_numeric(frame: DataFrame, names: Sequence[str], strict: bool = True) -> DataFrame:
+    """Turn the named columns into doubles, null where missing or unknown. Every row stays.
+
+    Other text that is no number is an error. If not ``strict``, it becomes null as well, and the
+    added column ``unparsable`` names the row's columns that held such text, with commas between.
+    """
     texts = text_columns(frame)
-    numbers = {}
+    numbers, faults = {}, []
     for name in names:
-        value = present(name, frame.schema[name].dataType)
+        value = number = present(name, frame.schema[name].dataType)
         if name in texts:
-            error = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), value))
-            value = F.when(value.isNotNull(), F.coalesce(parse_number(value), error))
-        numbers[name] = value.cast("double")
+            number = parse_number(value)
+            is_unparsable = (value != UNKNOWN) & number.isNull()
+            faults.append(F.when(is_unparsable, name))
+            if strict:
+                error = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), value))
+                number = F.when(is_unparsable, error).otherwise(number)
+        numbers[name] = number.cast("double")
+    if not strict:
+        numbers["unparsable"] = F.nullif(F.concat_ws(",", *faults), F.lit(""))
     return frame.withColumns(numbers)
 
 

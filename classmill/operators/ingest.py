@@ -6,7 +6,7 @@ A *parsed* table has one row per line: the line's own columns, the record's colu
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from classmill.functions.text import (
     split_fields,
     without_return,
 )
-from classmill.operators.headers import file_headers, mark_headers
-from classmill.sources.lines import read_lines
+from classmill.operators.headers import mark_headers
+from classmill.sources.lines import TextFiles, read_lines
 from classmill.sources.schemas import LABELED_FOLDER, LINES
 from classmill.sources.store import Store
 from classmill.sources.tables import spread
@@ -35,13 +35,14 @@ class Load:
     """The stored outcome of a load.
 
     ``counts`` gives the ``lines`` read, and how many were ``accepted``, ``quarantined`` or
-    ``headers``. Loads of the same lines have the same ``digest``.
+    ``headers``; for text files also the ``files`` read and the ``excluded_files``. Loads of the
+    same lines have the same ``digest``, if they were asked for one.
     """
 
     records: DataFrame
     quarantine: DataFrame
     counts: dict[str, int]
-    digest: str
+    digest: str | None
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,13 @@ class FileFormat:
     separator: str
     parse: Callable[[DataFrame], DataFrame]
 
-    def load(self, data_dir: str, store: Store) -> Load:
+    def load(
+        self, data_dir: str, store: Store, files: TextFiles = TextFiles(), with_digest: bool = False
+    ) -> Load:
         """Store a data folder's files of this kind as typed records and a quarantine."""
-        lines = read_lines(store.spark, data_dir, self.table)
-        return load_records(self.parse(spread(lines)), store)
+        lines, file_counts = read_lines(data_dir, self.table, store, files)
+        load = load_records(self.parse(spread(lines)), store, with_digest=with_digest)
+        return replace(load, counts=load.counts | file_counts)
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The lines that a load leaves out, header copies included, with their ``reason``."""
@@ -132,18 +136,19 @@ def parse_vectors(lines: DataFrame, name: str, length: int, classes: int) -> Dat
 
 
 def load_records(
-    parsed: DataFrame, store: Store, partition_by: Sequence[str] = ("status", "folder")
+    parsed: DataFrame,
+    store: Store,
+    partition_by: Sequence[str] = ("status", "folder"),
+    with_digest: bool = False,
 ) -> Load:
     """Write the tables ``records`` and ``quarantine``; header copies enter neither result.
 
     The lines are parsed once, by a write that divides them by ``status`` and ``folder``. Accepted
     records are then read from their own folders, and only rejected lines keep their text.
     """
-    measure = {
-        "lines": F.count("*"),
-        "accepted": F.count_if(F.isnull("reason")),
-        "digest": digest(parsed.columns),
-    }
+    measure = {"lines": F.count("*"), "accepted": F.count_if(F.isnull("reason"))}
+    if with_digest:
+        measure["digest"] = digest(parsed.columns)
     stored = store.write("records", with_status(parsed), partition_by, measure)
     # A copy of a line shares its fate, so an accepted first line need not be compared with any.
     rejected = _name_headers(select_status(stored, "rejected"), _with_folder(stored))
@@ -151,7 +156,7 @@ def load_records(
     quarantine = store.write("quarantine", faulty, measure={"quarantined": F.count("*")})
 
     counts = store.figures("records") | store.figures("quarantine")
-    lines_digest = counts.pop("digest")
+    lines_digest = counts.pop("digest", None)
     counts["headers"] = counts["lines"] - counts["accepted"] - counts["quarantined"]
     records = select_status(stored, "accepted").drop("line", "field_count", "reason")
     return Load(records, quarantine, counts, lines_digest)
@@ -176,7 +181,7 @@ def _with_folder(stored: DataFrame) -> DataFrame:
 
 def _name_headers(rejected: DataFrame, lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("is_header"), "header").otherwise(F.col("reason"))
-    marked = mark_headers(rejected.select(*_REJECTED_COLUMNS), file_headers(lines))
+    marked = mark_headers(rejected.select(*_REJECTED_COLUMNS), lines)
     return marked.withColumn("reason", reason).select(*_REJECTED_COLUMNS)
 
 

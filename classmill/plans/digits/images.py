@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from classmill.functions.arrays import is_complete, reshape
 from classmill.operators.ingest import FileFormat, parse_vectors
 from classmill.operators.splits import in_split, split_by_key
+from classmill.sources.lines import TextFiles
 from classmill.sources.store import Store
 from classmill.sources.tables import read_table, spread
 
@@ -67,10 +68,12 @@ def captioned(predicted: DataFrame) -> DataFrame:
     return predicted.withColumns({"image": pixel_matrix(), "caption": caption})
 
 
-def digit_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def digit_file_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: TextFiles = TextFiles()
+) -> DataFrame:
     """Load the digit files into a table of pixel arrays; quarantine the lines that do not fit."""
     store = Store(spark, output)
-    load = DIGIT_FILES.load(data_dir, store)
+    load = DIGIT_FILES.load(data_dir, store, files)
     store.report(**load.counts)
     return as_images(load.records).select("image_id", "folder", "label", "pixels")
 

@@ -7,7 +7,7 @@ from classmill.functions.arrays import array_total
 from classmill.operators.ingest import load_records, select_status
 from classmill.operators.joins import Lookup
 from classmill.plans.digits.images import DIGIT_FILES, as_images
-from classmill.sources.lines import read_lines
+from classmill.sources.lines import TextFiles, read_lines
 from classmill.sources.schemas import FILE_KEY
 from classmill.sources.store import Store
 from classmill.sources.tables import small_frame, spread
@@ -65,23 +65,23 @@ def summarize_files(images: DataFrame) -> DataFrame:
 
 
 def digit_delivery_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, most_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    most_files: int | None = None,
+    files: TextFiles = TextFiles(),
 ) -> DataFrame:
-    """Add the delivered digit files that the output folder lacks, and summarize all that it holds.
-
-    Text files have no ids of their own, so their lines are numbered on from the last stored one.
-    """
+    """Add the delivered digit files that the output folder lacks, and summarize all it holds."""
     store = Store(spark, output)
-    (first_id,) = _loaded(store, "files").agg(F.zeroifnull(F.max("last_line_id") + 1)).first()
-    lines = read_lines(spark, data_dir, DIGIT_FILES.table, first_id)
+    lines = read_lines(data_dir, DIGIT_FILES.table, store, files).lines
     store.report(new_files=load_new_files(lines, store, most_files))
     return summarize_files(loaded_images(store))
 
 
 def _loaded(store: Store, table: str) -> DataFrame:
-    """One table of all committed runs, as a single scan."""
+    """One table of all committed runs, as a single scan. A run writes each table once."""
     spark = store.spark
-    paths = [Store(spark, run.path).current(table).path for run in store.versions("loads")]
+    paths = [Store(spark, run).version_path(table, 1) for run in store.committed("loads")]
     if not paths:
         return small_frame(spark, [], _SCHEMAS[table])
     return spark.read.schema(_SCHEMAS[table]).parquet(*paths)

@@ -11,7 +11,7 @@ from classmill.operators.headers import infer_types
 from classmill.operators.ingest import FileFormat, parse_records
 from classmill.operators.splits import TWO_WAY, split_by_key
 from classmill.operators.statistics import per_column
-from classmill.sources.lines import read_lines
+from classmill.sources.lines import TextFiles, read_lines
 from classmill.sources.schemas import PAGE_MEASURES, PAGE_RECORD
 from classmill.sources.store import Store
 from classmill.sources.tables import read_table
@@ -74,18 +74,20 @@ def read_clean_pages(spark: SparkSession, data_dir: str, *keep: str) -> DataFram
 
 
 def web_page_file_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files: TextFiles = TextFiles()
 ) -> DataFrame:
     """Load the page files into a typed table, and quarantine the lines that do not fit."""
     store = Store(spark, output)
-    load = PAGE_FILES.load(data_dir, store)
+    load = PAGE_FILES.load(data_dir, store, files)
     store.report(**load.counts)
     return as_pages(load.records)
 
 
-def web_page_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_page_type_inference(
+    spark: SparkSession, data_dir: str, files: TextFiles = TextFiles()
+) -> DataFrame:
     """Infer each column's type from all lines of the page files, and show what keeps it text."""
-    lines = read_lines(spark, data_dir, PAGE_FILES.table)
+    lines = read_lines(data_dir, PAGE_FILES.table, Store(spark), files).lines
     return infer_types(lines, PAGE_FILES.separator, len(PAGE_RECORD))
 
 

@@ -10,11 +10,12 @@ from classmill.operators.splits import TWO_WAY, in_split
 from classmill.plans.pages.cleaning import PAGE_FILES, as_pages, clean_pages
 from classmill.plans.pages.model import PagePreparation
 from classmill.plans.pages.training import PageExamples
+from classmill.sources.lines import TextFiles
 from classmill.sources.store import Store
 
 
 def web_page_prepare_job(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files: TextFiles = TextFiles()
 ) -> DataFrame:
     """Load and clean the page files, scale every feature to 0..1, and write train and test sets.
 
@@ -22,7 +23,7 @@ def web_page_prepare_job(
     features' names, and a ``report`` of the lines read and the pages kept.
     """
     store = Store(spark, output)
-    load = PAGE_FILES.load(data_dir, store)
+    load = PAGE_FILES.load(data_dir, store, files)
     clean = clean_pages(as_pages(load.records))
     preparation = PagePreparation.fit(clean, range_splits=list(TWO_WAY))
     preparation.save(store)
@@ -38,6 +39,7 @@ def web_page_network_job(
     data_dir: str,
     output: str | None = None,
     settings: NetworkSettings = NetworkSettings(),
+    files: TextFiles = TextFiles(),
 ) -> DataFrame:
     """Load the page files, train the network, and score each kept page with its split's metrics.
 
@@ -45,7 +47,7 @@ def web_page_network_job(
     ``report`` with each split's pages, loss and accuracy.
     """
     store = Store(spark, output)
-    load = PAGE_FILES.load(data_dir, store)
+    load = PAGE_FILES.load(data_dir, store, files)
     examples = PageExamples.of(clean_pages(as_pages(load.records)), store)
     state = examples.train(settings)
     examples.publish(state)

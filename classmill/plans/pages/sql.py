@@ -10,6 +10,14 @@ _NUMBERS = [name for name in _TYPES if name not in _TEXTS]
 _TEXT_MEASURES = [name for name in PAGE_MEASURES.names if name in _TEXTS]
 
 MEASURES = ", ".join(PAGE_MEASURES.names)
+NUMERIC_MEASURES = ", ".join(
+    f"{sql.number(measure) if measure in _TEXTS else sql.finite(measure)} AS {measure}"
+    for measure in PAGE_MEASURES.names
+)
+UNPARSABLE_MEASURES = ", ".join(
+    f"CASE WHEN {text} NOT IN ('', '?') AND {sql.number(text)} IS NULL THEN '{text}' END"
+    for text in _TEXT_MEASURES
+)
 HAS_UNKNOWN = f"list_contains([{', '.join(_TEXTS)}], '?')"
 LOSS = """-ln(if(label = 1, least(greatest(probability, 1e-7), 1 - 1e-7),
     1 - least(greatest(probability, 1e-7), 1 - 1e-7)))"""
@@ -25,16 +33,12 @@ def _typed(name: str) -> str:
 
 def clean(source: str, name: str = "clean") -> str:
     """The clean pages of ``source`` with their split and numeric measures."""
-    measures = ", ".join(
-        f"{sql.number(measure) if measure in _TEXTS else sql.finite(measure)} AS {measure}"
-        for measure in PAGE_MEASURES.names
-    )
     are_numbers = " AND ".join(
         f"(coalesce({text}, '') = '' OR {sql.number(text)} IS NOT NULL)" for text in _TEXT_MEASURES
     )
     return f"""{name} AS MATERIALIZED (
     SELECT row_id, if({sql.uniform("row_id")} < 0.8e0, 'train', 'test') AS split, label,
-        nullif(alchemy_category, '') AS alchemy_category, {measures}
+        nullif(alchemy_category, '') AS alchemy_category, {NUMERIC_MEASURES}
     FROM (FROM {source} WHERE NOT {HAS_UNKNOWN} AND label IN (0, 1) AND {are_numbers}))"""
 
 

@@ -26,4 +26,7 @@ PAGES_WITHOUT_UNKNOWNS = f"SELECT * FROM web_pages WHERE NOT {pages.HAS_UNKNOWN}
 
 PAGE_MODEL_COLUMNS = f"SELECT label, alchemy_category, {pages.MEASURES} FROM web_pages"
 
-PAGE_NUMBERS = f"WITH {pages.CLEAN} SELECT row_id, {pages.MEASURES} FROM clean"
+PAGE_NUMBERS = f"""
+SELECT row_id, {pages.NUMERIC_MEASURES},
+    nullif(concat_ws(',', {pages.UNPARSABLE_MEASURES}), '') AS unparsable
+FROM web_pages"""

@@ -13,17 +13,20 @@ from classmill.operators.cleaning import (
 from classmill.operators.headers import drop_header_lines
 from classmill.operators.ordering import head
 from classmill.plans.digits.images import pixel_matrix, usable_scans
-from classmill.plans.pages.cleaning import MEASURES, page_fault
+from classmill.plans.pages.cleaning import MEASURES
 from classmill.plans.passengers.model import FEATURES
 from classmill.plans.passengers.preparation import PASSENGER_FILES, passenger_features
-from classmill.sources.lines import read_lines
+from classmill.sources.lines import TextFiles, read_lines
 from classmill.sources.schemas import PAGE_RECORD
+from classmill.sources.store import Store
 from classmill.sources.tables import read_table
 
 
-def passenger_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_data_lines(
+    spark: SparkSession, data_dir: str, files: TextFiles = TextFiles()
+) -> DataFrame:
     """The lines of the passenger files without any copy of their file's header."""
-    return drop_header_lines(read_lines(spark, data_dir, PASSENGER_FILES.table))
+    return drop_header_lines(read_lines(data_dir, PASSENGER_FILES.table, Store(spark), files).lines)
 
 
 def passengers_without_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,10 @@ def web_page_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_first(read_table(spark, data_dir, "web_pages").select(PAGE_RECORD.names), skip=3)
 
 
-def web_page_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures of the pages without fault as doubles. Text that is no number would fail it."""
-    pages = read_table(spark, data_dir, "web_pages").where(page_fault().isNull())
-    return cast_numeric(pages.select("row_id", *MEASURES), MEASURES)
+def web_page_numbers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every page's measures as doubles, with the names of those whose text is no number.
+
+    With ``strict``, such a text fails the job instead.
+    """
+    pages = read_table(spark, data_dir, "web_pages")
+    return cast_numeric(pages.select("row_id", *MEASURES), MEASURES, strict)

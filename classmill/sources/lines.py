@@ -1,59 +1,153 @@
 """Delivered text files as a table with one numbered row per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import fnmatch
+import posixpath
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 
 from classmill.operators.joins import Lookup
-from classmill.operators.ordering import running_totals
+from classmill.operators.ordering import number_rows
 from classmill.sources import filesystem
-from classmill.sources.schemas import FILE_KEY
+from classmill.sources.schemas import FILE_KEY, LABELED_FOLDER
 from classmill.sources.store import Store
-from classmill.sources.tables import read_table, table_path
+from classmill.sources.tables import read_table, small_frame, table_path
+
+# A line's id is its file's number times this, plus its place in the file.
+IDS_PER_FILE = 10**11
+
+_UNLABELED_FOLDER = "score"
+_NUMBER_SCHEMA = "folder string, file_name string, number bigint"
 
-TEXT_FILES = "*.{csv,tsv,txt}*"
 
+@dataclass(frozen=True)
+class TextFiles:
+    """Which text files are read, and which of them are labeled.
 
-def read_lines(spark: SparkSession, data_dir: str, table: str, first_id: int = 0) -> DataFrame:
-    """The lines of a delivery: the Parquet table of that name, or else the folder's text files.
+    ``train`` and ``score`` name files, folders or glob patterns, absolute or in the data folder.
+    Without either, all of the data folder is read. What lies in ``train/`` or is called
+    ``train.*`` is then labeled, and so is a single file that is given in place of the folder.
 
-    A table brings its own ids. The lines of text files are numbered from ``first_id``.
+    Folders are read to any depth, but for names that start with a dot or an underscore. A file
+    whose name does not match the glob ``pattern`` is left out and reported.
     """
-    if filesystem.exists(spark, table_path(data_dir, table)):
-        return read_table(spark, data_dir, table)
-    return read_text_lines(spark, data_dir, first_id)
 
+    train: tuple[str, ...] = ()
+    score: tuple[str, ...] = ()
+    pattern: str = "*"
+
+
+class Delivery(NamedTuple):
+    """``line_id, folder, file_name, line``; for text also ``files`` and ``excluded_files``."""
+
+    lines: DataFrame
+    counts: dict[str, int]
 
-def read_text_lines(spark: SparkSession, root: str, first_id: int = 0) -> DataFrame:
-    """``line_id, folder, file_name, line`` for the files ``<root>/<folder>/<file_name>``.
 
-    Lines are numbered in the order of folder, file name and place in the file, however Spark cuts
-    the files into pieces. The text is never sorted: each task numbers the lines that it reads, and
-    only the pieces' line counts are added up. The tasks' numbers are written out first, so that
-    counting and numbering see the same ones.
+def read_lines(data_dir: str, table: str, store: Store, files: TextFiles = TextFiles()) -> Delivery:
+    """The Parquet table of that name if the data folder holds tables, or else its text files."""
+    has_tables = any(filesystem.names_descending(store.spark, table_path(data_dir, "*")))
+    if has_tables and files == TextFiles():
+        return Delivery(read_table(store.spark, data_dir, table), {})
+    return read_text_lines(data_dir, store, files)
+
+
+def read_text_lines(root: str, store: Store, files: TextFiles = TextFiles()) -> Delivery:
+    """The lines of all chosen files, under ids that rise within each file.
+
+    A file gets its number once, in the store's table ``file_numbers``, so files that land later
+    change no id. The table ``excluded_files`` lists what the pattern leaves out.
+
+    The text is never sorted: each task numbers the lines that it reads, and only the line counts
+    of a file's pieces are added up. The tasks' numbers are written out first, so that counting and
+    numbering see the same ones.
     """
-    entries = (f"{root}/{name}" for name in filesystem.names_descending(spark, f"{root}/*"))
-    folders = [entry for entry in entries if filesystem.is_folder(spark, entry)]
-    if not folders:
-        raise FileNotFoundError(f"{root} holds no folder of text files")
-    text = spark.read.text(folders, lineSep="\n", pathGlobFilter=TEXT_FILES)
-    path = F.split("_metadata.file_path", "/")
-    placed = text.select(
-        _decoded(F.element_at(path, -2)).alias("folder"),
-        _decoded(F.element_at(path, -1)).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    lines = Store(spark).write("lines", placed)
+    spark = store.spark
+    is_wanted = _decoded("_metadata.file_name").rlike(rf"\A{fnmatch.translate(files.pattern)}")
+    listed = _scan(spark.read.format("binaryFile"), root, store, files, ~is_wanted, "length")
+    store.write("excluded_files", listed, measure={"excluded_files": F.count("*")})
+
+    reader = spark.read.format("text").option("lineSep", "\n")
+    start = F.col("_metadata.file_block_start").alias("start")
+    text = _scan(reader, root, store, files, is_wanted, start, F.col("value").alias("line"))
+    lines = Store(spark).write("lines", text.withColumn("place", F.monotonically_increasing_id()))
 
     piece = [*FILE_KEY, "start"]
     sizes = lines.groupBy(*piece).agg(F.count("*").alias("lines"), F.min("place").alias("first"))
-    shift = F.col("running_lines") - F.col("lines") - F.col("first") + first_id
-    shifts = running_totals(sizes, [], piece, ["lines"]).select(*piece, shift.alias("shift"))
+    numbers, file_count = _number_files(lines.select(*FILE_KEY).distinct(), store)
+    if not file_count:
+        raise FileNotFoundError(f"{root} holds no text file to read: {files}")
+    so_far = F.sum("lines").over(Window.partitionBy(*FILE_KEY).orderBy("start"))
+    too_long = F.format_string(f"%s/%s has more than {IDS_PER_FILE} lines", *FILE_KEY)
+    shift = F.col("number") * IDS_PER_FILE + so_far - F.col("lines") - F.col("first")
+    shift = F.when(so_far <= IDS_PER_FILE, shift).otherwise(F.raise_error(too_long))
+    shifts = sizes.join(numbers, FILE_KEY).select(*piece, shift.alias("shift"))
     line_id = (F.col("place") + F.col("shift")).alias("line_id")
-    return Lookup(shifts, piece).join(lines).select(line_id, *FILE_KEY, "line")
+    numbered = Lookup(shifts, piece).join(lines).select(line_id, *FILE_KEY, "line")
+    return Delivery(numbered, {"files": file_count, **store.figures("excluded_files")})
+
+
+def _scan(
+    reader: DataFrameReader,
+    root: str,
+    store: Store,
+    files: TextFiles,
+    is_chosen: Column,
+    *columns: Column | str,
+) -> DataFrame:
+    """``folder, file_name`` and the given columns of the chosen files. No other file is opened."""
+    spark, uri = store.spark, _decoded("_metadata.file_path")
+    is_output = uri.startswith(filesystem.qualified(spark, store.root) + "/")
+    root = filesystem.qualified(spark, root)
+    named = {LABELED_FOLDER: files.train, _UNLABELED_FOLDER: files.score}
+    if not filesystem.is_folder(spark, root):
+        root, only = posixpath.split(root)
+        named[LABELED_FOLDER] = (only, *files.train)
+    path = _without_start(uri, F.lit(root.rstrip("/") + "/"))
+
+    def scan(paths: list[str], folder: Column) -> DataFrame:
+        inside = F.concat(folder, F.lit("/"))
+        beside = F.concat(F.lit("../"), path)
+        file_name = F.when(path.startswith(inside), _without_start(path, inside)).otherwise(beside)
+        rows = reader.load(paths, recursiveFileLookup=True).where(is_chosen & ~is_output)
+        return rows.select(folder.alias("folder"), file_name.alias("file_name"), *columns)
+
+    if not any(named.values()):
+        return scan([root], F.regexp_extract(path, "^([^/]*(?=/)|[^.]*)", 1))
+    scans = (
+        scan([filesystem.resolve(spark, root, name) for name in names], F.lit(folder))
+        for folder, names in named.items()
+        if names
+    )
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _number_files(present: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """The numbers of all files that the store has seen, and how many files are present.
+
+    Labeled files get even numbers and all others odd ones, so even in a new store the files to
+    score have no influence on the ids of the labeled ones.
+    """
+    known = small_frame(store.spark, [], _NUMBER_SCHEMA)
+    if store.has("file_numbers"):
+        known = store.read("file_numbers").select(*known.columns)
+    parity = (F.col("folder") != LABELED_FOLDER).cast("int")
+    marked = present.withColumn("is_present", F.lit(True)).join(known, FILE_KEY, "full")
+    order = [F.asc_nulls_last("number"), *FILE_KEY]
+    placed = number_rows(marked.withColumn("parity", parity), ["parity"], order, "place")
+    number = (2 * F.col("place") + F.col("parity")).alias("number")
+    rows = placed.select(*FILE_KEY, number, "is_present")
+    stored = store.write("file_numbers", rows, measure={"files": F.count("is_present")})
+    return stored.drop("is_present"), store.figures("file_numbers")["files"]
+
+
+def _without_start(text: Column, start: Column) -> Column:
+    return F.when(text.startswith(start), F.substr(text, F.length(start) + 1)).otherwise(text)
 
 
-def _decoded(name: Column) -> Column:
-    """A name out of a URI's path, where a plus sign stands for itself."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+def _decoded(uri: str) -> Column:
+    """A URI or a part of its path as plain text. A plus sign stands for itself there."""
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))

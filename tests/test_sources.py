@@ -1,4 +1,3 @@
-import gzip
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,13 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from classmill.session import SHARED_FOLDER_SETTING, checkpoint, configured, shared_folder
+from classmill.session import SHARED_FOLDER_SETTING, checkpoint, shared_folder
 from classmill.sources import filesystem
 from classmill.sources.delimited import read_delimited, write_delimited
-from classmill.sources.lines import read_text_lines
 from classmill.sources.store import Progress, Store
 from classmill.sources.tables import collect_bounded, small_frame, spread
-from tests.support import line_rows, lose_executor, tuples, write_text_files
+from tests.support import lose_executor, tuples
 
 
 class TestSharedFolder:
@@ -52,6 +50,7 @@ class TestStore:
             store.write("numbers", failing)
         assert tuples(store.read("numbers")) == [(0,), (1,)]
         assert tuples(store.write("numbers", spark.range(1))) == [(0,)]
+        assert [path[-2:] for path in store.committed("numbers")] == ["01", "03"]
 
     def test_partition_columns_keep_their_place_and_type(self, spark, store):
         frame = small_frame(spark, [("01", 1), ("2", 2)], "part string, number int")
@@ -119,30 +118,3 @@ class TestDelimitedFiles:
         (tmp_path / "pages.tsv").write_text("a\tb\tc\n1\t1.5\t2\n2\t\t?\n")
         found = read_delimited(spark, str(tmp_path), separator="\t")
         assert found.dtypes == [("a", "int"), ("b", "double"), ("c", "string")]
-
-
-class TestTextLines:
-    @pytest.mark.usefixtures("many_slices")
-    def test_lines_are_numbered_in_file_order_however_the_files_are_cut(self, spark, tmp_path):
-        files = {
-            "score/a b+c%.csv": ["header\r", "", "inner\rreturn"],
-            "train/long.csv": [f"line {number}" for number in range(3_000)],
-            "train/short.tsv": ["倖存"],
-        }
-        expected = line_rows(files, first_id=100)
-        root = write_text_files(tmp_path, expected)
-        with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-            found = read_text_lines(spark, root, first_id=100)
-            assert tuples(found) == [tuple(row.values()) for row in expected]
-
-    def test_files_outside_any_folder_are_an_error(self, spark, tmp_path):
-        (tmp_path / "train.csv").write_text("one")
-        with pytest.raises(FileNotFoundError, match="no folder of text files"):
-            read_text_lines(spark, str(tmp_path))
-
-    def test_compressed_files_are_read_and_other_files_are_not(self, spark, tmp_path):
-        (tmp_path / "train").mkdir()
-        (tmp_path / "train/a.csv.gz").write_bytes(gzip.compress(b"one\ntwo"))
-        (tmp_path / "train/notes.md").write_text("not data")
-        found = read_text_lines(spark, str(tmp_path)).select("line_id", "line")
-        assert tuples(found) == [(0, "one"), (1, "two")]
