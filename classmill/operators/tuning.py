@@ -24,6 +24,16 @@ def sweep(base, parameter: str, values: Sequence) -> list[Trial]:
     return [Trial(replace(base, **{parameter: value}), parameter) for value in values]
 
 
+def sweeps(base, **values: Sequence) -> list[Trial]:
+    """Vary each of several parameters in turn."""
+    return [trial for name, own in values.items() for trial in sweep(base, name, own)]
+
+
+def value_lists(given, usual) -> dict[str, Sequence]:
+    """The lists in the fields of the dataclass ``given``; for an empty one, that of ``usual``."""
+    return {name: own or getattr(usual, name) for name, own in asdict(given).items()}
+
+
 def grid(base, **values: Sequence) -> list[Trial]:
     """Every combination of the given values, the last parameter changing fastest."""
     return [
@@ -41,14 +51,14 @@ class TrialPlan:
 
     @classmethod
     def for_mode(
-        cls, mode: Mode, default: Trial, sweeps: Sequence[Trial], combinations: Sequence[Trial]
+        cls, mode: Mode, default: Trial, varied: Sequence[Trial], combinations: Sequence[Trial]
     ) -> Self:
         """A sweep only informs, so it keeps the default model. A grid search replaces it."""
         if mode not in get_args(Mode):
             raise ValueError(f"mode must be one of {', '.join(get_args(Mode))}, not {mode!r}")
         if mode == "grid":
             return cls(combinations, None)
-        return cls(sweeps if mode == "sweep" else [default], default)
+        return cls(varied if mode == "sweep" else [default], default)
 
     @property
     def fitted(self) -> list[Trial]:

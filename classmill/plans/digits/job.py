@@ -7,27 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.encoding import decode_label
-from classmill.models.tree import predict_each
+from classmill.models.tree_table import rate_trees
 from classmill.models.tree_training import GrownTree, TreeSettings, TreeTrainer, fit_tree
 from classmill.operators.ingest import Load, in_labeled_folder
 from classmill.operators.metrics import is_correct
 from classmill.operators.splits import THREE_WAY, in_split, split_by_key
-from classmill.operators.tuning import Mode, Trial, TrialPlan, grid, sweep
+from classmill.operators.tuning import Mode, Trial, TrialPlan, grid, sweeps, value_lists
 from classmill.plans.digits.images import DIGIT_FILES, DIGITS, PIXELS, as_images, captioned
 from classmill.plans.digits.stored_tree import save_tree
+from classmill.sources.lines import TextFiles
 from classmill.sources.store import Progress, Store
 from classmill.sources.tables import small_frame
 
-# The values tried for each parameter, and what a sweep holds the other two at.
+
+@dataclass(frozen=True)
+class TreeValues:
+    """The values to try for each parameter. For an empty list, the mode's usual ones are tried."""
+
+    impurity: tuple[str, ...] = ()
+    max_depth: tuple[int, ...] = ()
+    max_bins: tuple[int, ...] = ()
+
+
+# The usual values of each mode, and what a sweep holds the other two parameters at.
+SWEEP_VALUES = TreeValues(("gini", "entropy"), (3, 5, 10, 15, 20, 25), (3, 5, 10, 50, 100, 200))
+GRID_VALUES = TreeValues(("gini", "entropy"), (3, 5, 10, 15), (3, 5, 10, 50))
 SWEEP_BASE = TreeSettings("gini", max_depth=10, max_bins=10)
-SWEEP = [
-    *sweep(SWEEP_BASE, "impurity", ["gini", "entropy"]),
-    *sweep(SWEEP_BASE, "max_depth", [3, 5, 10, 15, 20, 25]),
-    *sweep(SWEEP_BASE, "max_bins", [3, 5, 10, 50, 100, 200]),
-]
-GRID = grid(
-    SWEEP_BASE, impurity=["gini", "entropy"], max_depth=[3, 5, 10, 15], max_bins=[3, 5, 10, 50]
-)
 DEFAULT = Trial(TreeSettings())
 
 _SPLITS = [*THREE_WAY, "score"]
@@ -47,22 +52,33 @@ class DigitJobResult:
     accuracy: dict[str, float | None]
 
 
+def plan_trials(mode: Mode, values: TreeValues = TreeValues()) -> TrialPlan:
+    """The tree settings that a mode tries."""
+    lists = value_lists(values, GRID_VALUES if mode == "grid" else SWEEP_VALUES)
+    return TrialPlan.for_mode(mode, DEFAULT, sweeps(SWEEP_BASE, **lists), grid(SWEEP_BASE, **lists))
+
+
 def run_digit_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, mode: Mode = "default"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    mode: Mode = "default",
+    values: TreeValues = TreeValues(),
+    files: TextFiles = TextFiles(),
 ) -> DigitJobResult:
-    """Train on the files of folder ``train``, and classify the images of all folders.
+    """Train on the labeled files, and classify the images of all files.
 
     Mode ``sweep`` also rates one parameter at a time, but keeps the default tree. Mode ``grid``
     tries all combinations and keeps the best by validation accuracy, without training it again.
-    Trials share their passes, and each is charged its share of the seconds. The trees are saved
-    after every pass, so a restart on the same files keeps the finished ones and grows on the rest.
+    Trials share their passes; each is charged for binning, its own levels and its validation. The
+    trees are saved after every pass, so a restart on the same files grows on from there.
 
     Writes ``records``, ``quarantine``, ``tree``, ``predictions``, ``trials``, and a ``report`` with
     the line and split counts and the kept trial's parameters and accuracies.
     """
-    plan = TrialPlan.for_mode(mode, DEFAULT, SWEEP, GRID)
+    plan = plan_trials(mode, values)
     store = Store(spark, output)
-    load = DIGIT_FILES.load(data_dir, store)
+    load = DIGIT_FILES.load(data_dir, store, files, with_digest=True)
     images = _split_images(load)
 
     settings = [trial.settings for trial in plan.fitted]
@@ -87,29 +103,44 @@ def run_digit_job(
     return DigitJobResult(trials, predictions, accuracy)
 
 
-def digit_tree_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def digit_tree_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: TextFiles = TextFiles()
+) -> DataFrame:
     """Train the default tree from the files and classify every image, with its split's accuracy."""
-    result = run_digit_job(spark, data_dir, output)
+    result = run_digit_job(spark, data_dir, output, files=files)
     accuracy = decode_label(F.col("split"), result.accuracy).cast("double")
     return result.predictions.withColumn("split_accuracy", accuracy)
 
 
 def digit_tree_sweep_job(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    values: TreeValues = TreeValues(),
+    files: TextFiles = TextFiles(),
 ) -> DataFrame:
-    """Run the digit job and rate impurity, depth and bins one at a time, in fourteen trials."""
-    return run_digit_job(spark, data_dir, output, "sweep").trials.drop("is_best", "test_accuracy")
+    """Run the digit job and rate impurity, depth and bins one at a time; usually 14 trials."""
+    trials = run_digit_job(spark, data_dir, output, "sweep", values, files).trials
+    return trials.drop("is_best", "test_accuracy")
 
 
-def digit_tree_grid_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the digit job with the best of 32 tree settings, and list all trials."""
-    return run_digit_job(spark, data_dir, output, "grid").trials.drop("parameter")
+def digit_tree_grid_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    values: TreeValues = TreeValues(),
+    files: TextFiles = TextFiles(),
+) -> DataFrame:
+    """Run the digit job with the best of usually 32 tree settings, and list all trials."""
+    return run_digit_job(spark, data_dir, output, "grid", values, files).trials.drop("parameter")
 
 
-def digit_gallery_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def digit_gallery_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: TextFiles = TextFiles()
+) -> DataFrame:
     """Train the default tree, and write each unlabeled image as a matrix with class and caption."""
     store = Store(spark, output)
-    load = DIGIT_FILES.load(data_dir, store)
+    load = DIGIT_FILES.load(data_dir, store, files)
     images = _split_images(load)
     tree = fit_tree(images.where(in_split("train")), "pixels", PIXELS, DIGITS)
     gallery = captioned(tree.transform(images.where(~in_labeled_folder()), "pixels"))
@@ -129,22 +160,21 @@ def _split_images(load: Load) -> DataFrame:
 
 
 def _rate_trees(grown: Sequence[GrownTree], validation: DataFrame) -> list[dict]:
-    """Each tree's size and accuracy. One pass over the validation images serves all trees."""
-    answers = validation.select("label", predict_each((tree for tree, _ in grown), "pixels"))
-    shares = (f"avg(int(answers[{place}] <=> label))" for place in range(len(grown)))
-    rows, *accuracies = answers.toDF("label", "answers").selectExpr("count(*)", *shares).first()
+    """Each tree's size, its accuracies, and the time for its training and validation."""
+    ratings = rate_trees([tree for tree, _ in grown], validation, "pixels")
+    summaries = (tree.summary() for tree, _ in grown)
     return [
         {
-            "train_rows": tree.train_rows,
-            "validation_rows": rows,
-            "depth": tree.depth,
-            "leaves": len(tree.leaves),
-            "train_accuracy": tree.train_accuracy,
-            "validation_accuracy": accuracy,
+            "train_rows": summary.train_rows,
+            "validation_rows": rating.rows,
+            "depth": summary.depth,
+            "leaves": summary.leaves,
+            "train_accuracy": summary.train_accuracy,
+            "validation_accuracy": rating.accuracy,
             "is_best": False,
-            "seconds": seconds,
+            "seconds": own.seconds + rating.seconds,
         }
-        for (tree, seconds), accuracy in zip(grown, accuracies, strict=True)
+        for own, summary, rating in zip(grown, summaries, ratings, strict=True)
     ]
 
 

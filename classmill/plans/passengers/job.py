@@ -1,6 +1,7 @@
 """The whole passenger job: load the files, train, optionally tune, test, and predict."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +10,28 @@ from classmill.models.svm import SvmSettings
 from classmill.models.svm_trainer import SvmRun, target
 from classmill.operators.ingest import in_labeled_folder
 from classmill.operators.splits import THREE_WAY, in_split
-from classmill.operators.tuning import Mode, Trial, TrialPlan, grid, sweep
+from classmill.operators.tuning import Mode, Trial, TrialPlan, grid, sweeps, value_lists
 from classmill.plans.passengers.model import AUC_TOLERANCE, Examples, SurvivalModel, labeled
 from classmill.plans.passengers.preparation import PASSENGER_FILES
 from classmill.plans.passengers.scoring import publish_predictions
+from classmill.sources.lines import TextFiles
 from classmill.sources.store import Store
 from classmill.sources.tables import small_frame
 
-# The values tried for each parameter, and what a sweep holds the other two at.
-ITERATIONS = [1, 3, 5, 15, 25]
-STEPS = [10.0, 50.0, 100.0, 200.0]
-REGULARIZATIONS = [0.01, 0.1, 1.0]
-SWEEP_BASE = SvmSettings(iterations=25, step=100.0, regularization=1.0)
 
+@dataclass(frozen=True)
+class SvmValues:
+    """The values to try for each parameter. For an empty list, the usual ones are tried."""
+
+    iterations: tuple[int, ...] = (1, 3, 5, 15, 25)
+    step: tuple[float, ...] = (10.0, 50.0, 100.0, 200.0)
+    regularization: tuple[float, ...] = (0.01, 0.1, 1.0)
+
+
+# What a sweep holds the other two parameters at.
+SWEEP_BASE = SvmSettings(iterations=25, step=100.0, regularization=1.0)
 DEFAULT = Trial(SvmSettings())
-SWEEP = [
-    *sweep(SWEEP_BASE, "iterations", ITERATIONS),
-    *sweep(SWEEP_BASE, "step", STEPS),
-    *sweep(SWEEP_BASE, "regularization", REGULARIZATIONS),
-]
-GRID = grid(SWEEP_BASE, iterations=ITERATIONS, step=STEPS, regularization=REGULARIZATIONS)
+GRID = grid(SWEEP_BASE, **asdict(SvmValues()))
 
 _TRIAL_SCHEMA = (
     "trial int, parameter string, iterations int, step double, regularization double, "
@@ -48,26 +51,34 @@ class PassengerJobResult:
 
 
 def run_passenger_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, mode: Mode = "default"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    mode: Mode = "default",
+    values: SvmValues = SvmValues(),
+    files: TextFiles = TextFiles(),
 ) -> PassengerJobResult:
-    """Train on the files of folder ``train``, and predict the passengers of all other folders.
+    """Train on the labeled files, and predict the passengers of all others.
 
     Mode ``sweep`` also rates one parameter at a time, but keeps the default model. Mode ``grid``
     tries all combinations and keeps the best by validation AUC, without training it again. Trials
-    share their passes, and each is charged its share of the seconds.
+    share their passes, and each is charged its share of its iterations and of the validation.
 
     Writes ``records``, ``quarantine``, ``model``, ``predictions``, ``trials``, and a ``report``
     with the line and split counts and the kept trial's parameters and AUCs. Each is published
     whole, so a restart after a stop records each trial once.
     """
-    plan = TrialPlan.for_mode(mode, DEFAULT, SWEEP, GRID)
+    lists = value_lists(values, SvmValues())
+    plan = TrialPlan.for_mode(mode, DEFAULT, sweeps(SWEEP_BASE, **lists), grid(SWEEP_BASE, **lists))
     store = Store(spark, output)
-    load = PASSENGER_FILES.load(data_dir, store)
+    load = PASSENGER_FILES.load(data_dir, store, files)
     examples = Examples.of(labeled(load.records.where(in_labeled_folder())))
 
     with examples.trainer({split: target(in_split(split)) for split in THREE_WAY}) as trainer:
         states = trainer.fit([SvmRun(trial.settings) for trial in plan.fitted])
+        started = perf_counter()
         validations = trainer.evaluate([(state.weights, "validation") for state in states])
+        validating = (perf_counter() - started) / len(states)
         chosen = plan.choose([validation.auc for validation in validations], AUC_TOLERANCE)
         (test,) = trainer.evaluate([(states[chosen].weights, "test")])
 
@@ -80,7 +91,7 @@ def run_passenger_job(
 
     rows = plan.describe()
     for row, state, validation in zip(rows, states, validations, strict=True):
-        row.update(validation_auc=validation.auc, is_best=False, seconds=state.seconds)
+        row.update(validation_auc=validation.auc, is_best=False, seconds=state.seconds + validating)
     rows[chosen].update(is_best=True, test_auc=test.auc, predicted_survivors=counts["survivors"])
     reported = small_frame(spark, rows[: len(plan.reported)], _TRIAL_SCHEMA)
     trials = store.write_small("trials", reported)
@@ -94,9 +105,11 @@ def run_passenger_job(
     return PassengerJobResult(trials, predictions, validations[chosen].auc, test.auc)
 
 
-def passenger_svm_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def passenger_svm_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: TextFiles = TextFiles()
+) -> DataFrame:
     """Train the default SVM from the files and predict each unlabeled passenger."""
-    result = run_passenger_job(spark, data_dir, output)
+    result = run_passenger_job(spark, data_dir, output, files=files)
     return result.predictions.withColumns(
         {
             "validation_auc": F.lit(result.validation_auc).cast("double"),
@@ -106,15 +119,24 @@ def passenger_svm_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def passenger_svm_sweep_job(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    values: SvmValues = SvmValues(),
+    files: TextFiles = TextFiles(),
 ) -> DataFrame:
-    """Run the passenger job and rate one SVM parameter at a time, in twelve trials."""
-    trials = run_passenger_job(spark, data_dir, output, "sweep").trials
+    """Run the passenger job and rate one SVM parameter at a time; usually 12 trials."""
+    trials = run_passenger_job(spark, data_dir, output, "sweep", values, files).trials
     return trials.drop("is_best", "test_auc", "predicted_survivors")
 
 
 def passenger_svm_grid_job(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    values: SvmValues = SvmValues(),
+    files: TextFiles = TextFiles(),
 ) -> DataFrame:
-    """Run the passenger job with the best of 60 SVM settings, and list all trials."""
-    return run_passenger_job(spark, data_dir, output, "grid").trials.drop("parameter")
+    """Run the passenger job with the best of usually 60 SVM settings, and list all trials."""
+    trials = run_passenger_job(spark, data_dir, output, "grid", values, files).trials
+    return trials.drop("parameter")

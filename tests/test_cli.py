@@ -5,7 +5,7 @@ from classmill.catalog import JOBS
 from classmill.models.network_training import NetworkSettings
 from classmill.plans.pages import sql as page_sql
 from classmill.plans.passengers import sql as passenger_sql
-from tests.support import assert_matches_sql, sample_table, write_text_files
+from tests.support import assert_matches_sql, sample_table, tuples, write_text_files
 
 
 def test_every_job_has_a_command_with_help(capsys):
@@ -40,6 +40,21 @@ def test_the_passenger_job_runs_from_real_text_files(data_root, tmp_path, store,
     assert_matches_sql(store.read("predictions"), expected, samples)
 
 
+def test_a_flat_pair_of_files_runs_with_lists_of_values(data_root, tmp_path, store):
+    lines = sample_table(data_root / "sf0.001", "passenger_lines").to_pylist()
+    names = {"train": "known.csv", "score": "test.csv"}
+    flat = ({**line, "folder": "data", "file_name": names[line["folder"]]} for line in lines)
+    root = write_text_files(tmp_path, flat)
+    files = ["--train", "known.csv", "--score", "test.csv", "--output", store.root]
+    values = ["--iterations", "1", "2", "--step", "5", "--regularization", "0.5"]
+    cli.main(["run_passenger_job", f"{root}/data", "--mode", "grid", *files, *values])
+    tried = store.read("trials").select("iterations", "step", "regularization")
+    assert tuples(tried) == [(1, 5, 0.5), (2, 5, 0.5)]
+    report = store.load("report")
+    assert (report["files"], report["lines"]) == (2, len(lines))
+    assert min(report["splits"].values()) > 0
+
+
 def test_settings_reach_the_job_and_the_result_is_written(spark, awkward_dir, tmp_path):
     cli.main(["passenger_svm_fit", awkward_dir, "--iterations", "0", "--result", f"{tmp_path}/w"])
     assert [row.weight for row in spark.read.parquet(f"{tmp_path}/w").collect()] == [0.0] * 9

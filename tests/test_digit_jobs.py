@@ -6,6 +6,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from classmill.models import tree_table
 from classmill.models.tree_training import TreeSettings
 from classmill.plans.digits import incremental, job, stored_tree, training
 from classmill.plans.digits import sql as digit_sql
@@ -24,9 +25,22 @@ def images(awkward_dir):
 def test_the_default_tree_equals_an_exhaustive_search(spark, awkward_dir, images):
     _, splits, labels, pixels = images
     train = splits == "train"
-    nodes = training.digit_tree_reproducible_fit(spark, awkward_dir).drop("gain")
+    nodes = training.digit_tree_reproducible_fit(spark, awkward_dir)
     expected = brute_force.tree_nodes(pixels[train], labels[train], "entropy", 5, 5)
-    assert tuples(nodes) == [node[:5] for node in expected]
+    assert tuples(nodes.drop("gain")) == [node[:5] for node in expected]
+
+    reaching = {"T": train}
+    for path, pixel, threshold, gain, _, count in tuples(nodes):
+        if pixel is None:
+            assert gain is None
+            continue
+        left = pixels[:, pixel] <= threshold
+        reaching |= {path + "L": reaching[path] & left, path + "R": reaching[path] & ~left}
+        whole, *sides = (
+            reaching[own].sum() * brute_force.impurity(labels[reaching[own]], "entropy")
+            for own in (path, path + "L", path + "R")
+        )
+        assert gain == pytest.approx((whole - sum(sides)) / count)
 
 
 def test_one_against_the_rest_equals_ten_separate_svms(spark, awkward_dir, images, store):
@@ -85,6 +99,21 @@ def test_the_sweep_shows_that_depth_helps_but_keeps_the_default(spark, data_root
             assert trial.train_accuracy >= 0.93 > shallow.train_accuracy
             assert trial.validation_accuracy >= 0.55
     assert store.load("report")["model"]["max_depth"] == 5
+    seconds = [trial.seconds for trial in trials if trial.parameter == "max_depth"]
+    assert seconds == sorted(seconds)
+    assert shallow.seconds < seconds[-1]
+
+
+def test_a_search_gives_the_same_if_its_trees_are_too_large_to_hold(
+    spark, data_root, store, monkeypatch
+):
+    data_dir, values = str(data_root / "sf0.01"), job.TreeValues(("gini",), (2, 25), (10,))
+    held = job.run_digit_job(spark, data_dir, mode="grid", values=values)
+    monkeypatch.setattr(tree_table, "HELD_NODES", 40)
+    stored = job.run_digit_job(spark, data_dir, store.root, "grid", values)
+    assert store.read("tree").count() > 100
+    assert tuples(stored.trials.drop("seconds")) == tuples(held.trials.drop("seconds"))
+    assert tuples(stored.predictions) == tuples(held.predictions)
 
 
 def test_a_restarted_grid_grows_no_finished_tree_again(spark, data_root, store):
@@ -111,6 +140,14 @@ def test_the_gallery_shows_every_unlabeled_image_unchanged(spark, awkward_dir):
         assert row == (loaded["image_id"], matrix, row[2], f"prediction:{row[2]:.1f}")
 
 
+def test_the_gallery_mostly_agrees_with_the_stored_tree(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    gallery = job.digit_gallery_job(spark, data_dir)
+    own = gallery.selectExpr("prediction AS shown", "flatten(image) AS pixels")
+    both = stored_tree.read_tree(spark, data_dir).transform(own, "pixels")
+    assert both.where("shown = prediction").count() >= 0.55 * gallery.count() > 0
+
+
 def test_a_preview_starts_at_its_offset_and_has_at_most_25_images(spark, awkward_dir):
     first = tuples(stored_tree.digit_preview(spark, awkward_dir))
     later = tuples(stored_tree.digit_preview(spark, awkward_dir, offset=4, count=99))
