@@ -88,12 +88,12 @@ def passenger_svm_retrain(
 ) -> DataFrame:
     """Retrain with the arrivals whose outcome is now known; keep the model that validates better.
 
-    The training table is published whole, so a rerun adds no record twice. Both models are saved
-    under their names. The document ``model_in_use`` names the chosen one, which also becomes the
-    folder's ``model`` for the scoring jobs.
+    Each run appends to ``training_table`` the newly labeled records that it lacks, and trains on
+    ``passengers`` and all of that table. Both models are saved under their names. The document
+    ``model_in_use`` names the chosen one, which also becomes the folder's ``model`` for scoring.
     """
     store = Store(spark, output)
-    encoded = split_by_key(encode(labeled(_store_training_table(data_dir, store))), "passenger_id")
+    encoded = split_by_key(encode(labeled(_training_records(data_dir, store))), "passenger_id")
     moments = moments_by(encoded, "is_new", FEATURES)
     preparations = {
         "current": Preparation.from_parts(moments[is_new] for is_new in moments if not is_new),
@@ -124,10 +124,20 @@ def passenger_svm_retrain(
     return small_frame(spark, rows, _COMPARISON_SCHEMA)
 
 
-def _store_training_table(data_dir: str, store: Store) -> DataFrame:
-    """The labeled passengers and, marked ``is_new``, the arrivals that have an outcome."""
+def _training_records(data_dir: str, store: Store) -> DataFrame:
+    """The labeled passengers and, marked ``is_new``, the arrivals of all runs that had an outcome.
+
+    A record is known by its content, so it is stored as often as one delivery holds it, however
+    often it is offered again. An outcome that is reported now overrides the one stored with it.
+    """
     spark = store.spark
+    outcomes = read_outcomes(spark, data_dir)
+    arrivals = read_table(spark, data_dir, "passenger_arrivals")
+    if store.has("training_table"):
+        arrivals = arrivals.exceptAll(store.read_all("training_table").select(*arrivals.columns))
+    store.write("training_table", newly_labeled(outcomes.join(arrivals)))
+
+    stored = store.read_all("training_table").withColumnRenamed("survived", "first_outcome")
+    added = outcomes.join(stored).withColumn("survived", F.coalesce("survived", "first_outcome"))
     known = read_labeled(spark, data_dir).select(*PASSENGERS.names, F.lit(False).alias("is_new"))
-    paired = read_outcomes(spark, data_dir).join(read_table(spark, data_dir, "passenger_arrivals"))
-    additions = newly_labeled(paired).withColumn("is_new", F.lit(True))
-    return store.write("training_table", known.union(additions))
+    return known.union(added.select(*PASSENGERS.names, F.lit(True)))

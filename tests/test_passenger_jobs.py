@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from classmill.models.svm import SvmSettings
@@ -92,15 +93,30 @@ def test_a_stopped_descent_goes_on_and_gives_the_same_rows(spark, awkward_dir, s
 
 def test_retraining_again_adds_no_record_and_puts_the_winner_to_use(spark, awkward_dir, store):
     training.passenger_svm_retrain(spark, awkward_dir, store.root)
-    records = store.read("training_table").count()
+    records = store.read_all("training_table").count()
     models = training.passenger_svm_retrain(spark, awkward_dir, store.root)
     chosen = models.where("is_chosen").first().model
-    assert store.read("training_table").count() == records
+    assert store.read_all("training_table").count() == records
     assert store.load("model_in_use") == {"model": chosen}
     assert SurvivalModel.load(store) == SurvivalModel.load(store, chosen)
     assert SurvivalModel.load(store, "current") != SurvivalModel.load(store, "retrained")
 
 
+def test_every_delivery_stays_in_the_training_table_once(spark, awkward_dir, tmp_path, store):
+    arrivals = sample_table(awkward_dir, "passenger_arrivals")
+    thirds = np.array(arrivals["passenger_id"]) % 3
+    added = []
+    for number, delivered in enumerate([thirds == 0, thirds == 1, thirds == 0, thirds > 0]):
+        folder = tmp_path / f"delivery {number}"
+        for table in ("passengers", "passenger_outcomes"):
+            deliver(folder, table, sample_table(awkward_dir, table))
+        data_dir = deliver(folder, "passenger_arrivals", arrivals.filter(delivered))
+        models = training.passenger_svm_retrain(spark, data_dir, store.root)
+        added.append(store.read("training_table").count())
+    assert [count > 0 for count in added] == [True, True, False, True]
+    assert_matches_sql(models, passenger_sql.RETRAINING, awkward_dir)
+
+
 def test_merging_known_tickets_changes_no_code(spark, awkward_dir, store):
     before = tuples(dictionaries.ticket_dictionary_extend(spark, awkward_dir, store.root))
     arrivals = read_table(spark, awkward_dir, "passenger_arrivals")
@@ -129,10 +145,14 @@ def test_features_need_at_least_one_age(spark, tmp_path):
         preparation.passenger_features(spark, data_dir)
 
 
-def test_the_selected_model_is_the_best_one_and_beats_chance(spark, data_root, store):
+def test_the_selected_model_is_the_best_one_and_beats_chance(spark, data_root, store, tmp_path):
     trials = passenger_model_selection(spark, str(data_root / "sf0.001"), store.root).collect()
     best = max(trials, key=lambda trial: trial.validation_auc)
     assert [trial.model for trial in trials] == ["svm", "tree", "network"]
     assert [trial for trial in trials if trial.is_best or trial.test_auc] == [best]
     assert best.test_auc > 0.6
     assert store.has("pipeline_model")
+
+    records = sample_table(data_root / "sf0.001", "passengers")
+    again = passenger_model_selection(spark, deliver(tmp_path, "passengers", records, files=4))
+    assert tuples(again.drop("seconds")) == [trial[:3] + trial[4:] for trial in trials]
