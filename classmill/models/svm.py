@@ -99,14 +99,18 @@ class SvmState:
 
 
 def fit_svm(
-    examples: DataFrame, features: Sequence[str], settings: SvmSettings = SvmSettings()
+    examples: DataFrame,
+    features: Sequence[str],
+    settings: SvmSettings = SvmSettings(),
+    start: Sequence[float] | None = None,
 ) -> SvmState:
     """Train one SVM on all rows of a table with non-null feature columns and a 0/1 ``label``.
 
-    The products z * x are cached, and each iteration is one aggregate over them in the JVM.
+    The products z * x are cached, and each iteration is one aggregate over them in the JVM. The
+    descent begins at the weights ``start``, if there are any.
     """
     signed = examples.selectExpr(*(f"(2 * label - 1) * `{name}` AS `{name}`" for name in features))
-    state = SvmState.initial(len(features))
+    state = SvmState(list(start)) if start else SvmState.initial(len(features))
     signed.persist()
     try:
         while not state.is_final(settings):

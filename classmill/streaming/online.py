@@ -5,18 +5,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classmill.models.svm import SvmSettings, SvmState
-from classmill.models.svm_trainer import target
+from classmill.models.svm import SvmSettings, fit_svm
 from classmill.operators.scaling import MeanImputer, StandardScaler
 from classmill.operators.statistics import Moments, column_moments
-from classmill.plans.passengers.model import (
-    FEATURES,
-    Examples,
-    Preparation,
-    SurvivalModel,
-    encode,
-    labeled,
-)
+from classmill.plans.passengers.model import FEATURES, Preparation, SurvivalModel, encode, labeled
 from classmill.sources.store import Store
 from classmill.sources.tables import small_frame
 from classmill.streaming.runs import for_each_batch, stream_table
@@ -30,24 +22,24 @@ _WEIGHT_SCHEMA = (
 
 @dataclass(frozen=True)
 class OnlineSvm:
-    """The running statistics and the descent, after all batches up to and with ``batch``."""
+    """The running statistics and the weights, after all batches up to and with ``batch``."""
 
     batch: int
     moments: dict[str, Moments]
-    state: SvmState
+    weights: list[float]
 
     @classmethod
     def load(cls, store: Store) -> Self:
         """What the store holds as ``learner``, or else one that has seen nothing."""
         if not store.has("learner"):
-            return cls(-1, dict.fromkeys(FEATURES, Moments()), SvmState.initial(len(FEATURES)))
+            return cls(-1, dict.fromkeys(FEATURES, Moments()), [0.0] * len(FEATURES))
         saved = store.load("learner")
         moments = {name: Moments(**figures) for name, figures in saved["moments"].items()}
-        return cls(saved["batch"], moments, SvmState(**saved["state"]))
+        return cls(saved["batch"], moments, saved["weights"])
 
     def save(self, store: Store) -> None:
         """Save the ``model`` for scoring, and last the learner, which marks the batch as done."""
-        SurvivalModel(self.preparation, self.state.weights).save(store)
+        SurvivalModel(self.preparation, self.weights).save(store)
         store.save("learner", asdict(self))
 
     @property
@@ -58,18 +50,21 @@ class OnlineSvm:
         return Preparation(imputer, StandardScaler.from_moments(imputed))
 
     def learn(self, encoded: DataFrame, batch: int, settings: SvmSettings) -> Self:
-        """Merge a batch into the statistics, then descend on it at a rate that keeps falling."""
+        """Merge a batch into the statistics, and descend on it from the present weights.
+
+        The weights then move towards the result by the batch's share of all rows seen. So every
+        record has the same say, however the stream is cut into batches.
+        """
         arrived = column_moments(encoded, FEATURES)
         moments = {name: known.merge(arrived[name]) for name, known in self.moments.items()}
-        merged = OnlineSvm(batch, moments, replace(self.state, converged=False))
+        merged = OnlineSvm(batch, moments, self.weights)
         if not arrived["age"].rows:
             return merged
-        so_far = replace(settings, iterations=self.state.iteration + settings.iterations)
-        examples = Examples(merged.preparation, merged.preparation.transform(encoded))
-        with examples.trainer({"train": target()}) as trainer:
-            for state, _ in trainer.descend(so_far, merged.state):
-                merged = replace(merged, state=state)
-        return merged
+        prepared = merged.preparation.transform(encoded)
+        reached = fit_svm(prepared, FEATURES, settings, start=self.weights).weights
+        share = arrived["age"].rows / moments["age"].rows
+        pairs = zip(self.weights, reached, strict=True)
+        return replace(merged, weights=[old + share * (new - old) for old, new in pairs])
 
 
 def learn_from_batch(encoded: DataFrame, batch: int, store: Store, settings: SvmSettings) -> None:
@@ -84,7 +79,7 @@ def stream_svm_online_fit(
 ) -> DataFrame:
     """Keep updating the survival SVM from streaming labeled records, and list its current weights.
 
-    Each batch gets ``settings.iterations`` iterations, and the model is saved after every batch.
+    A batch gets ``settings.iterations`` iterations and counts by its rows. Each saves the model.
     """
     store = Store(spark, output)
     records = encode(labeled(stream_table(spark, data_dir, "passengers")))
@@ -95,7 +90,7 @@ def stream_svm_online_fit(
     for_each_batch(records.select("label", *FEATURES), store, "learner", learn)
     learner = OnlineSvm.load(store)
     rows = []
-    for name, weight in zip(FEATURES, learner.state.weights, strict=True):
+    for name, weight in zip(FEATURES, learner.weights, strict=True):
         moments = learner.moments[name].imputed()
         rows.append((len(rows), name, weight, moments.mean, moments.deviation, moments.rows))
     return small_frame(spark, rows, _WEIGHT_SCHEMA)
