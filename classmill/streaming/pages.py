@@ -13,6 +13,7 @@ from classmill.plans.pages.cleaning import (
     with_numeric_measures,
 )
 from classmill.plans.pages.model import PagePreparation, read_page_model
+from classmill.sources.schemas import PAGE_RECORD
 from classmill.sources.store import Store
 from classmill.streaming.runs import append_lines, keep_current, stream_lines, stream_table
 
@@ -23,21 +24,21 @@ def stream_web_page_prepare(
     """Turn each line of the page files into a network input once, as the files land.
 
     The first run fits the category list and ranges on ``web_pages`` and saves them; later runs keep
-    to them. A line is quarantined with the reason why it did not parse, or with its page's fault.
+    to them. A line that does not parse is quarantined, and a page with a fault only listed.
     """
     store = Store(spark, output)
     if not store.has("preparation"):
         PagePreparation.fit(read_clean_pages(spark, data_dir)).save(store)
 
-    parsed = PAGE_FILES.parse(stream_lines(spark, data_dir, PAGE_FILES.table))
-    checked = parsed.withColumn("reason", F.coalesce("reason", page_fault()))
+    parsed = PAGE_FILES.parse(stream_lines(spark, data_dir, PAGE_FILES, len(PAGE_RECORD)))
+    checked = parsed.withColumn("fault", page_fault())
     prepared = PagePreparation.load(store).transform(with_numeric_measures(checked))
     results = {
         "label": F.col("label"),
         "new_category": F.isnotnull(CATEGORY) & F.isnull("position"),
         "features": F.col("features"),
     }
-    accepted = append_lines(prepared, results, store, "prepared_lines")
+    accepted = append_lines(prepared, results, store, "prepared_lines", F.col("fault"))
     return accepted.select(F.col("line_id").alias("row_id"), *results)
 
 

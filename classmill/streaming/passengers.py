@@ -1,26 +1,19 @@
 """Score passengers, follow their statistics and match their outcomes while records stream in."""
 
-from dataclasses import asdict
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.missing import finite
 from classmill.operators.ingest import in_labeled_folder, load_records
-from classmill.operators.joins import HotKeys
 from classmill.operators.statistics import per_column
 from classmill.plans.passengers.model import Examples, SurvivalModel, labeled, saved_model
 from classmill.plans.passengers.outcomes import valid_reports
 from classmill.plans.passengers.preparation import NUMBERS, PASSENGER_FILES
+from classmill.sources.schemas import PASSENGER_RECORD
 from classmill.sources.store import Store
 from classmill.sources.tables import read_table, spread
-from classmill.streaming.runs import (
-    append_lines,
-    append_rows,
-    keep_current,
-    stream_lines,
-    stream_table,
-)
+from classmill.streaming.interval_join import IntervalJoin
+from classmill.streaming.runs import append_lines, keep_current, stream_lines, stream_table
 
 # An outcome counts for a record if it is reported within these seven days after it.
 MATCH_SECONDS = 168 * 3600
@@ -39,8 +32,9 @@ def stream_passenger_file_score(
         load = load_records(PASSENGER_FILES.parse(spread(known)), store)
         Examples.of(labeled(load.records)).fit().save(store)
 
-    lines = stream_lines(spark, data_dir, PASSENGER_FILES.table).where(~in_labeled_folder())
-    scored = SurvivalModel.load(store).score(PASSENGER_FILES.parse(lines))
+    lines = stream_lines(spark, data_dir, PASSENGER_FILES, width=len(PASSENGER_RECORD) - 1)
+    parsed = PASSENGER_FILES.parse(lines.where(~in_labeled_folder()))
+    scored = SurvivalModel.load(store).score(parsed)
     names = ["passenger_id", "margin", "prediction", "description"]
     accepted = append_lines(scored, {name: F.col(name) for name in names}, store, "scored_lines")
     return accepted.select("line_id", "file_name", *names)
@@ -70,64 +64,23 @@ def stream_passenger_statistics(
 
 
 def stream_outcome_match(
-    spark: SparkSession, data_dir: str, output: str | None = None, longest_delay: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Pair each arrival's prediction with the outcomes reported within seven days of it.
 
-    By default no row is too late, so all rows stay in the join's state. If lateness is known to be
-    bounded, ``longest_delay`` (such as ``"60 days"``) lets Spark release the older ones.
-
-    The week is part of the join key, so a row is compared only with rows that are near in time.
-    A passenger who is hot in either table at the first run is also salted over many tasks.
+    No row is ever too late. The table ``pairs`` grows by one version per batch.
     """
     store = Store(spark, output)
-    key = ["passenger_id"]
-    arrivals, hot_arrivals = _salted_stream(data_dir, "passenger_arrivals", store)
-    reports, hot_reports = _salted_stream(data_dir, "passenger_outcomes", store)
-    arrivals, reports = arrivals.dropna(subset="recorded_at"), valid_reports(reports).dropna()
-    if longest_delay:
-        arrivals = arrivals.withWatermark("recorded_at", longest_delay)
-        reports = reports.withWatermark("reported_at", longest_delay)
-
-    # Each side is repeated for the other's salts, so that every pair meets exactly once.
-    left = (
-        saved_model(store, data_dir)
-        .score(arrivals)
-        .select(*key, "recorded_at", "prediction", F.col("salt").alias("arrival_salt"))
-        .withColumn("report_salt", hot_reports.every_salt(key))
-        .withColumn("week", _week("recorded_at"))
-    )
-    right = (
-        reports.withColumnRenamed("salt", "report_salt")
-        .withColumn("arrival_salt", hot_arrivals.every_salt(key))
-        .withColumn("week", F.explode(F.array(_week("reported_at") - 1, _week("reported_at"))))
-    )
-    deadline = F.col("recorded_at") + F.expr(f"INTERVAL {MATCH_SECONDS} SECONDS")
-    in_time = F.col("reported_at").between(F.col("recorded_at"), deadline)
-    same = [left[name] == right[name] for name in (*key, "week", "arrival_salt", "report_salt")]
-    pairs = left.join(right, [*same, in_time]).select(
-        left.passenger_id,
+    arrivals = stream_table(spark, data_dir, "passenger_arrivals")
+    scored = saved_model(store, data_dir).score(arrivals)
+    predictions = scored.select("passenger_id", "recorded_at", "prediction")
+    reports = valid_reports(stream_table(spark, data_dir, "passenger_outcomes"))
+    join = IntervalJoin("passenger_id", "recorded_at", "reported_at", MATCH_SECONDS)
+    return join.run(predictions, reports, store, "pairs").select(
+        "passenger_id",
         "recorded_at",
         "reported_at",
         "prediction",
         "survived",
         (F.col("prediction") == F.col("survived")).alias("is_correct"),
     )
-    return append_rows(pairs, store, "pairs")
-
-
-def _salted_stream(data_dir: str, table: str, store: Store) -> tuple[DataFrame, HotKeys]:
-    """A table as a stream with each row's ``salt``, and its hot passengers.
-
-    These are found once and saved, because rows that wait in the join's state keep their salts.
-    """
-    spark, key, document = store.spark, ["passenger_id"], f"hot_keys_of_{table}"
-    if not store.has(document):
-        store.save(document, asdict(HotKeys.find(read_table(spark, data_dir, table), key)))
-    hot = HotKeys(**store.load(document))
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    return stream_table(spark, data_dir, table).withColumn("salt", hot.own_salt(key, place)), hot
-
-
-def _week(instant: str) -> Column:
-    return F.floor(F.unix_seconds(instant) / MATCH_SECONDS)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from classmill.operators.ingest import select_status, with_status
+from classmill.operators.headers import is_list_of_names
+from classmill.operators.ingest import FileFormat, select_status, with_status
 from classmill.sources import filesystem
 from classmill.sources.schemas import LINES, TABLES
 from classmill.sources.store import Store
@@ -35,9 +36,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, path, TABLES[name])
 
 
-def stream_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of lines as a stream, shared out for parsing if it has only a few files."""
-    return spread(stream_table(spark, data_dir, name), files_of=read_table(spark, data_dir, name))
+def stream_lines(spark: SparkSession, data_dir: str, files: FileFormat, width: int) -> DataFrame:
+    """A table of lines as a stream, shared out for parsing if it has only a few files.
+
+    A file's lines may come in any order and batch, so header copies cannot be told by its first.
+    A line is dropped as one if it consists of ``width`` column names.
+    """
+    is_header = is_list_of_names(F.col("line"), files.separator, width)
+    lines = stream_table(spark, data_dir, files.table).where(~is_header)
+    return spread(lines, files_of=read_table(spark, data_dir, files.table))
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -60,15 +67,25 @@ def append_rows(
 
 
 def append_lines(
-    parsed: DataFrame, results: Mapping[str, Column], store: Store, name: str
+    parsed: DataFrame,
+    results: Mapping[str, Column],
+    store: Store,
+    name: str,
+    fault: Column | None = None,
 ) -> DataFrame:
     """Add parsed lines to the folder ``name``, and return all the accepted ones that it holds.
 
     An accepted line is stored with its ``results``. A rejected one goes, with text and reason, to
-    the quarantine ``status=rejected`` inside that folder, so that one commit covers both.
+    the quarantine ``status=rejected`` inside that folder, so that one commit covers both. A valid
+    line whose record has a ``fault`` is listed with it under ``status=cleaned_out``, without text.
     """
+    rows = with_status(parsed)
+    if fault is not None:
+        is_cleaned_out = (F.col("status") == "accepted") & F.isnotnull("reason")
+        status = F.when(is_cleaned_out, "cleaned_out").otherwise(F.col("status"))
+        rows = rows.withColumn("reason", F.coalesce("reason", fault)).withColumn("status", status)
     if_accepted = (F.when(F.isnull("reason"), results[column]).alias(column) for column in results)
-    rows = with_status(parsed).select(*LINES.names, "reason", "status", *if_accepted)
+    rows = rows.select(*LINES.names, "reason", "status", *if_accepted)
     return select_status(append_rows(rows, store, name, partition_by=["status"]), "accepted")
 
 

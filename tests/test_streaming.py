@@ -4,15 +4,20 @@ import os
 import shutil
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from classmill.models.svm import SvmSettings
 from classmill.operators.metrics import Confusion
+from classmill.plans.pages.cleaning import PAGE_FILES
 from classmill.plans.passengers.model import Examples, SurvivalModel, read_labeled
 from classmill.session import configured
+from classmill.sources.schemas import PASSENGER_RECORD
+from classmill.sources.store import Store
 from classmill.streaming import digits, online, pages, passengers
 from classmill.streaming import sql as stream_sql
+from classmill.streaming.interval_join import IntervalJoin
 from classmill.streaming.runs import FILES_PER_BATCH_SETTING
 from tests.awkward_tables import NOON, PASSENGER
 from tests.support import assert_matches_sql, deliver, sample_table, tuples
@@ -75,27 +80,73 @@ def test_landing_files_are_scored_once_and_bad_lines_are_kept(spark, awkward_dir
     scored = passengers.stream_passenger_file_score(spark, data_dir, store.root)
     assert_matches_sql(scored, stream_sql.SCORED_PASSENGER_LINES, awkward_dir)
     quarantine = spark.read.parquet(store.path("scored_lines")).where("status = 'rejected'")
-    assert quarantine.dropna(subset=["line", "reason"]).count() == len(unlabeled) - scored.count()
+    header = ",".join(name for name in PASSENGER_RECORD.names if name != "survived")
+    records = [line for line in unlabeled if line["line"].removesuffix("\r") != header]
+    assert len(records) < len(unlabeled)
+    assert quarantine.dropna(subset=["line", "reason"]).count() == len(records) - scored.count()
 
 
-def test_a_bounded_delay_keeps_the_pairs_and_releases_old_rows(spark, tmp_path, store):
+def test_only_invalid_page_lines_are_quarantined(spark, data_root, store):
+    data_dir = str(data_root / "sf0.01")
+    prepared = pages.stream_web_page_prepare(spark, data_dir, store.root)
+    stored = spark.read.parquet(store.path("prepared_lines"))
+    load = PAGE_FILES.load(data_dir, Store(spark))
+    quarantine = stored.where("status = 'rejected'").select("line_id", "line", "reason")
+    assert tuples(quarantine) == tuples(load.quarantine.select(quarantine.columns))
+    listed = stored.where("status = 'cleaned_out' AND line IS NULL AND reason IS NOT NULL")
+    assert listed.count() == load.counts["accepted"] - prepared.count() > 0
+
+
+def test_a_very_late_row_is_joined_with_just_the_periods_near_it(spark, tmp_path, store):
+    arrivals = [{**PASSENGER, "recorded_at": NOON + timedelta(30 * month)} for month in range(24)]
     reports = [
         {"passenger_id": 1, "survived": 1, "reported_at": NOON + timedelta(days)}
-        for days in (-1, 0, 6, 8)
+        for days in (690, -1, 0, 7, 8)
     ]
     deliver(tmp_path, "passengers", [PASSENGER])
-    deliver(tmp_path, "passenger_arrivals", [PASSENGER])
+    deliver(tmp_path, "passenger_arrivals", arrivals)
+    data_dir = deliver(tmp_path, "passenger_outcomes", reports[:1])
+    assert passengers.stream_outcome_match(spark, data_dir, store.root).count() == 1
+
+    deliver(tmp_path, "passenger_outcomes", reports[1:])
+    with patch.object(IntervalJoin, "pairs", autospec=True, side_effect=IntervalJoin.pairs) as join:
+        assert passengers.stream_outcome_match(spark, data_dir, store.root).count() == 3
+    assert sum(call.args[1].count() for call in join.call_args_list) == 1
+    assert not Path(store.path("checkpoints/pairs/state")).exists()
+
+
+@pytest.mark.usefixtures("many_slices", "no_broadcast")
+def test_a_passenger_who_turns_hot_later_is_spread_over_tasks(spark, tmp_path, store):
+    reports = ({"passenger_id": key, "survived": 1, "reported_at": NOON} for key in range(500))
+    deliver(tmp_path, "passengers", [PASSENGER])
+    deliver(tmp_path, "passenger_arrivals", ({**PASSENGER, "passenger_id": -n} for n in range(500)))
     data_dir = deliver(tmp_path, "passenger_outcomes", reports)
-    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
-        assert passengers.stream_outcome_match(spark, data_dir, store.root, "60 days").count() == 2
-        next_year = NOON + timedelta(365)
-        deliver(tmp_path, "passenger_arrivals", [{**PASSENGER, "recorded_at": next_year}])
-        deliver(tmp_path, "passenger_outcomes", [{**reports[0], "reported_at": next_year}])
-        assert passengers.stream_outcome_match(spark, data_dir, store.root, "60 days").count() == 3
-
-    for side, time in (("left", "recorded_at"), ("right", "reported_at")):
-        state = spark.read.load(store.path("checkpoints/pairs"), "statestore", joinSide=side)
-        assert tuples(state.selectExpr(f"year(value.{time})").distinct()) == [(next_year.year,)]
+    passengers.stream_outcome_match(spark, data_dir, store.root)
+
+    deliver(tmp_path, "passenger_arrivals", [PASSENGER] * 4_000)
+    assert passengers.stream_outcome_match(spark, data_dir, store.root).count() == 4_001
+    per_task = store.read("pairs").groupBy("_metadata.file_name").count()
+    assert per_task.groupBy().max("count").first()[0] < 1_600
+
+
+def online_auc(spark, folder: Path, records, batches: int, unseen) -> float:
+    """Deliver the records as further batches, and rate the model that results."""
+    data_dir = deliver(folder, "passengers", records, files=batches)
+    with configured(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        online.stream_svm_online_fit(spark, data_dir, f"{folder}/output")
+    return Confusion.count(SurvivalModel.load(Store(spark, f"{folder}/output")).score(unseen)).auc
+
+
+def test_the_online_model_hardly_depends_on_its_batches(spark, data_root, tmp_path):
+    records = sample_table(data_root / "sf0.01", "passengers")
+    unseen = read_labeled(spark, str(data_root / "sf0.1"))
+    aucs = [online_auc(spark, tmp_path / str(count), records, count, unseen) for count in (1, 5)]
+    assert min(aucs) > 0.7
+    assert aucs[1] == pytest.approx(aucs[0], abs=0.02)
+
+    unlikely = {**PASSENGER, "survived": 0, "pclass": 1, "age": 4.0, "fare": 900.0}
+    after = online_auc(spark, tmp_path / "1", [unlikely], 1, unseen)
+    assert after == pytest.approx(aucs[0], abs=0.001)
 
 
 def test_the_online_model_learns_from_each_batch_once(spark, data_root, tmp_path, store):
