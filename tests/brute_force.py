@@ -1,5 +1,6 @@
 """Slow and obvious versions of the algorithms, on one machine, to compare the Spark ones with."""
 
+import hashlib
 import math
 from collections import Counter, defaultdict
 
@@ -29,6 +30,10 @@ def split_line(line: str, separator: str) -> list[str] | None:
     return None if state == "quoted" else fields
 
 
+def uniform(key: int, seed: int = 10) -> float:
+    return int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) / 2**32
+
+
 def pairwise_auc(labels, scores) -> float:
     positives = [score for label, score in zip(labels, scores, strict=True) if label == 1]
     negatives = [score for label, score in zip(labels, scores, strict=True) if label == 0]
