@@ -58,7 +58,7 @@ class Hmm(NamedTuple):
         return counts, float(np.log10(scales).sum())
 
     def _forward(self, steps: "_Steps", emitting: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distribution of each state given the symbols so far, and each symbol's probability."""
+        """Each state's distribution given the symbols so far, and each symbol's probability."""
         belief, scales = np.empty_like(emitting), np.empty(len(emitting))
         ones = np.ones(len(self.start))
         for earlier, now in [(None, steps.first), *steps.pairs]:

@@ -162,7 +162,7 @@ def _targets(rows: DataFrame, settings: MixSettings) -> DataFrame:
 
 def _weighted(sources: DataFrame, weights: Mapping | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = (F.when(F.col("source").eqNullSafe(name), float(own)) for name, own in weights.items())
+        named = (F.when(F.col("source").eqNullSafe(own), float(weights[own])) for own in weights)
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     cycle = F.lit([float(weight) for weight in weights])
     numbered = number_rows(sources, [], ["source_key"], "place")

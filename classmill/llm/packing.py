@@ -79,7 +79,7 @@ def pack_batches(
 
 
 def fill_batches(sequences: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
-    """``batch_id, padded_length, lengths, ids``: the batches of ``pack_batches``, ready to train on.
+    """``batch_id, padded_length, lengths, ids``: the planned batches, ready to train on.
 
     ``tokens`` has one row of ``doc_id, ids`` per document, as token files give it. A batch's
     ``ids`` are its padded sequences in the order of their slots, as little-endian 32-bit numbers.

@@ -12,11 +12,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.llm.corpus import draw_rows, materialize
 from classmill.llm.pivot_table import PivotTable, Vectors, farthest_first, pivot_distances
+from classmill.operators.ordering import top_per_group
 from classmill.session import task_count
 
 # Below this squared length, no inner product of two vectors leaves 64 bits.
@@ -94,9 +95,8 @@ class PivotIndex:
         asking = dealt(asked, "row", rows, "column", columns)
         offered = dealt(self.table, "column", columns, "row", rows)
         found = asking.cogroup(offered).applyInArrow(lambda a, b: _search_block(a, b, k), _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -115,8 +115,8 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = _matrix(batch["vector"].to_numpy(zero_copy_only=False), pivots.shape[1])
-            distances = pivot_distances(values, _matrix(pivots, values.shape[1]))
-            yield batch.append_column("distances", pa.array(list(distances), pa.list_(pa.float32())))
+            distances = list(pivot_distances(values, _matrix(pivots, values.shape[1])))
+            yield batch.append_column("distances", pa.array(distances, pa.list_(pa.float32())))
 
     return vectors.mapInArrow(measure, _INDEXED)
 

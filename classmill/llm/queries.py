@@ -142,7 +142,8 @@ def top_inner_products(
 ) -> DataFrame:
     """For every embedding whose id is divisible by ``query_every``, the ``k`` that match best."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    index = PivotIndex.build(embeddings.withColumn("vector", quantize(F.col("embedding"))), settings)
+    vectors = embeddings.withColumn("vector", quantize(F.col("embedding")))
+    index = PivotIndex.build(vectors, settings)
     return index.search(index.table.where(F.col("vec_id") % query_every == 0), k)
 
 

@@ -97,7 +97,8 @@ def random_strings(salt: Column) -> Column:
 def _transitions(token: Column) -> Column:
     """The number of each pair of consecutive states."""
     state_of = constant_array(_STATE_OF_CODE, "int")
-    states = F.transform(F.split(token, ""), lambda own: F.zeroifnull(F.get(state_of, F.ascii(own))))
+    letters = F.split(token, "")
+    states = F.transform(letters, lambda own: F.zeroifnull(F.get(state_of, F.ascii(own))))
 
     def pairs(known: Column) -> Column:
         return F.transform(

@@ -32,7 +32,8 @@ class _Rule(NamedTuple):
 _RULES = (
     _Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         least_length=12,
     ),
@@ -129,7 +130,8 @@ def _with_spans(rows: DataFrame, model: SecretModel, settings: ScanSettings) ->
             fields = {"end": found.end, "secret_start": secret_start, "order": F.lit(order)}
             return _struct(fields | {"start": found.start, "kind": F.lit(rule.kind)})
 
-        return F.transform(F.filter(located(text, rule.pattern, F.col(rule.kind)), counts), described)
+        found = located(text, rule.pattern, F.col(rule.kind))
+        return F.transform(F.filter(found, counts), described)
 
     # Sorted by end and secret, a token that a pattern has found comes right after that span.
     by_end = F.sort_array(F.concat(*(spans_of(order, rule) for order, rule in enumerate(rules))))

@@ -59,9 +59,9 @@ def replace_spans(text: Column, spans: Column, marker: str) -> Column:
             pairs, lambda pair, place: (pair[1] > 0) | (place == 0) | (place == F.size(ordered))
         )
 
-    def joined(characters: Column) -> Column:
+    def joined(letters: Column) -> Column:
         kept = let(F.sort_array(spans), stretches_between)
-        parts = F.transform(kept, lambda at: F.array_join(F.slice(characters, at[0] + 1, at[1]), ""))
+        parts = F.transform(kept, lambda at: F.array_join(F.slice(letters, at[0] + 1, at[1]), ""))
         return F.array_join(parts, marker)
 
     return F.when(F.size(spans) > 0, let(F.split(text, ""), joined)).otherwise(text)

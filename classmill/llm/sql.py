@@ -12,9 +12,9 @@ NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE
 worded AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-            AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))
+    ]) AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
@@ -61,11 +61,12 @@ SELECT doc_id, len(regexp_extract_all({_TEXT}, {_WORD})) AS size,
     (sum(size) OVER (PARTITION BY source))::bigint AS source_size
 FROM documents"""
 
-_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["'']?\x20*[:=]\x20*["'']?([a-z0-9+/_.=-]+)"""
+_NAMES = "password|passwd|secret|token|api_?key"
+_ASSIGN = rf"""({_NAMES})["'']?\x20*[:=]\x20*["'']?([a-z0-9+/_.=-]+)"""
 
 PATTERN_SECRET_COUNTS = f"""
 SELECT doc_id,
-    len([x FOR x IN regexp_extract_all({_LOWERED}, '{_ASSIGNMENT}', 2) IF len(x) >= 12]) AS n_assign,
+    len([x FOR x IN regexp_extract_all({_LOWERED}, '{_ASSIGN}', 2) IF len(x) >= 12]) AS n_assign,
     len([x FOR x IN regexp_extract_all({_TEXT}, 'AKIA[A-Z0-9]+') IF len(x) >= 18]) AS n_access,
     len([x FOR x IN regexp_extract_all({_TEXT}, '[0-9a-f]+') IF len(x) >= 16]) AS n_hex
 FROM documents"""

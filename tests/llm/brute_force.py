@@ -76,7 +76,8 @@ def mix_targets(sizes: dict, weights: dict, budget: float, most_epochs: int = 3)
     while free := [source for source in sizes if source not in targets]:
         level = (budget - sum(targets.values())) / sum(weights[source] for source in free)
         full = [own for own in free if level * weights[own] > most_epochs * sizes[own]]
-        targets |= {own: min(level * weights[own], most_epochs * sizes[own]) for own in full or free}
+        for own in full or free:
+            targets[own] = min(level * weights[own], most_epochs * sizes[own])
     return targets
 
 

@@ -79,7 +79,8 @@ class TestCorpus:
 
     def test_repeated_rows_each_train_and_a_null_id_is_scored(self, spark):
         documents = documents_of(spark, [(1, "a b"), (1, "a b"), (None, "a c")])
-        found = score_corpus(documents, F.col("doc_id") > 0, QUICK).scores.orderBy("doc_id").collect()
+        scores = score_corpus(documents, F.col("doc_id") > 0, QUICK).scores
+        found = scores.orderBy("doc_id").collect()
         assert [row[:5] for row in found] == [(None, False, 3, 2, 6), *[(1, True, 3, 3, 6)] * 2]
         assert found[1].score == pytest.approx(found[2].score)
 

@@ -75,7 +75,8 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 
 
 def test_a_hot_source_is_summed_by_many_tasks_and_without_python(spark, many_slices):
-    mix = mix_sources(frame_of(spark, [(at, "a b", "hot" if at % 9 else "") for at in range(4_000)]))
+    rows = [(doc_id, "a b", "hot" if doc_id % 9 else "") for doc_id in range(4_000)]
+    mix = mix_sources(frame_of(spark, rows))
     assert largest_partition(mix) < 1_000
     assert not re.search("Python|Pandas|Arrow", physical_plan(mix))
 

@@ -38,7 +38,7 @@ def texts(data_dir) -> dict:
 @pytest.fixture(scope="module")
 def token_ids(texts) -> dict:
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
-    encoded = tokenizer.encode_batch([own or "" for own in texts.values()], add_special_tokens=False)
+    encoded = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts.values())
     return {doc_id: np.array([*own.ids, 0], "<u4") for doc_id, own in zip(texts, encoded)}
 
 
