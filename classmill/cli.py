@@ -19,7 +19,7 @@ _OPTION_HELP = {
     "output": "the folder for models, tables and reports (default: a new one in the shared folder)",
     "model_dir": "the output folder of the training whose model is to be used",
     "train": "the labeled files, folders or glob patterns (default: train/ and train.*)",
-    "score": "the unlabeled files, folders or glob patterns (default: all others, if none is named)",
+    "score": "the unlabeled files, folders or glob patterns (default: all that are not labeled)",
     "pattern": "read only the files whose name matches this glob; the others are reported",
 }
 

@@ -24,10 +24,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The JVM only interprets a longer generated method, which is many times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The state of a streaming join soon outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
