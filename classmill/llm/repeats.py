@@ -42,7 +42,9 @@ _SEED_BLOCK_BYTES = 64 << 10
 
 _PASSAGES = "doc_id bigint, variant bigint, offset bigint, size bigint, text binary"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
+_RESULT = (
+    "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
+)
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,9 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
         .groupBy("doc_id", "variant")
         .agg(F.collect_list(F.array("offset", "size")).alias("spans"))
     )
-    return texts.join(spans, ["doc_id", "variant"], "left").mapInArrow(_cut_texts, _RESULT)
+    # The spans grow with the corpus, and Spark underrates their size: never broadcast them.
+    marked = texts.join(spans.hint("merge"), ["doc_id", "variant"], "left")
+    return marked.mapInArrow(_cut_texts, _RESULT)
 
 
 @dataclass(frozen=True)
