@@ -35,7 +35,9 @@ def owners(sizes: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + size - 1``, one after another."""
     offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    places = np.arange(offsets[-1])
+    places += np.repeat(starts - offsets[:-1], sizes)
+    return places
 
 
 def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

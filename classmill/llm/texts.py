@@ -40,6 +40,18 @@ class TextBlock(NamedTuple):
         whole = self.data.tobytes()
         return [whole[start:end] for start, end in pairwise(self.offsets.tolist())]
 
+    def to_arrow(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
+
+    def is_utf8(self) -> bool:
+        """Whether all texts are well formed. Spark passes on whatever bytes a file holds."""
+        try:
+            self.to_arrow().cast(pa.large_string())
+        except pa.ArrowInvalid:
+            return False
+        return True
+
     def lowered(self) -> Self:
         """The same texts with A to Z in lower case, and nothing else changed."""
         is_upper = self.data - np.uint8(ord("A")) < 26

@@ -12,7 +12,6 @@ Every task attempt writes files under names of its own, and only Spark's commit
 makes them part of the output. So a lost executor leaves no half file that a reader would open.
 """
 
-import math
 import struct
 import uuid
 from collections.abc import Iterator
@@ -155,11 +154,11 @@ _Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def _writing_tasks(texts: DataFrame) -> int:
-    """Enough to use all cores, but each with much text, as a task learns its words anew."""
+    """Whole waves for all cores, but each with much text, as a task learns its words anew."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, size // _LEAST_TEXT_BYTES_PER_TASK)
-    return max(1, busy, math.ceil(size / _TEXT_BYTES_PER_TASK))
+    return max(1, busy, cores * round(size / _TEXT_BYTES_PER_TASK / cores))
 
 
 def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Encoded]:

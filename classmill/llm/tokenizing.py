@@ -3,14 +3,17 @@
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models
+from tokenizers.pre_tokenizers import ByteLevel
 
 from classmill.llm.arrays import offsets_of, ranges
 from classmill.llm.texts import TextBlock, text_blocks
@@ -19,10 +22,11 @@ from classmill.sources import filesystem
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_BLOCK_BYTES = 2 << 20
 
-# A task forgets its words when they, or their ids, exceed these numbers.
-_MOST_WORDS = 600_000
-_MOST_IDS = 8_000_000
-_WORDS_PER_CALL = 512
+# A task forgets its words when they exceed either of these.
+_MOST_WORDS = 1 << 20
+_MOST_WORD_BYTES = 32 << 20
+_SLOT_BITS = 22
+_WORDS_PER_TEXT = 512
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
@@ -38,7 +42,7 @@ class Vocabulary:
     def load(cls, spark: SparkSession, path: str | None = None) -> "Vocabulary":
         """Read a tokenizer file; by default the byte-level one in the folder ``TOKENIZER_DIR``."""
         if path is None:
-            path = "file://" + os.path.abspath(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
+            path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
         definition = filesystem.read_text(spark, path)
         size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
         return cls(spark.sparkContext.broadcast(definition), size)
@@ -67,54 +71,83 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(self._tokenizer)
+        self.by_word = _keeps_words_apart(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._forget()
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block's texts end to end, and the offsets of the texts among them."""
-        if not self._by_word:
-            texts = [text.decode(errors="replace") for text in block.texts()]
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [np.array(own.ids, np.uint32) for own in encoded]
+        if not (self.by_word and block.is_utf8()):
+            ids = self._encode_whole(block)
             return np.concatenate(ids), offsets_of([len(own) for own in ids])
 
         cuts = _word_cuts(block)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(block.data)]
-        coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        entries = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False))
-        starts, ends = self._offsets[entries], self._offsets[entries + 1]
-        words = coded.indices.to_numpy()
-        sizes = (ends - starts)[words]
+        entries = self._look_up(block._replace(offsets=cuts))
+        starts = self._offsets[entries]
+        sizes = self._offsets[1:][entries] - starts
         offsets = offsets_of(sizes)[np.searchsorted(cuts, block.offsets)]
-        return self._ids[ranges(starts[words], sizes)], offsets
+        return self._ids[ranges(starts, sizes)], offsets
 
     def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """Know only the empty word, at which all slots then point."""
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words = pa.array([b""], pa.large_binary())
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(2, np.int32)
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        if len(self._entries) > _MOST_WORDS or len(self._ids) > _MOST_IDS:
+    def _look_up(self, block: TextBlock) -> np.ndarray:
+        """The place of each word among the known ones, which the new ones join at the end.
+
+        A word's hash picks a slot that points at some known word. Their bytes are then compared.
+        """
+        if len(self._words) > _MOST_WORDS or self._words.nbytes > _MOST_WORD_BYTES:
             self._forget()
-        entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._entries) + np.arange(len(new))
-        self._entries.update(zip(words[new], entries[new].tolist()))
-        self._learn([word.decode(errors="replace") for word in words[new]])
-        return entries
-
-    def _learn(self, words: list[str]) -> None:
-        ids, sizes = [self._ids], [np.diff(self._offsets)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(encoded.word_ids, minlength=len(some)))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(sizes))
+        hashes = block.hashes(block.offsets[:-1], block.offsets[1:])
+        slots, words = (hashes >> (64 - _SLOT_BITS)).view(np.int64), block.to_arrow()
+        places = self._slots[slots].astype(np.int64)
+        missed = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        new = words.take(missed).dictionary_encode()
+        self._slots[slots[missed]] = places[missed] = len(self._words) + new.indices.to_numpy()
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        for part in text_blocks(new.dictionary, ENCODING_BLOCK_BYTES):
+            self._learn(part)
+        return places
+
+    def _learn(self, words: TextBlock) -> None:
+        """Encode new words, joined into long texts wherever they would be cut apart again.
+
+        That is twice as fast as one by one. The tokens' lengths then show where each word ends.
+        """
+        bounds = words.offsets
+        is_safe = np.isin(bounds, _word_cuts(words._replace(offsets=bounds[:0])), kind="table")
+        is_safe[::_WORDS_PER_TEXT] = False
+        ids = np.concatenate(self._encode_whole(words._replace(offsets=bounds[~is_safe])))
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds[1:]) + 1
+        self._offsets = np.append(self._offsets, len(self._ids) + ends.astype(np.int32))
+        self._ids = np.append(self._ids, ids)
+
+    def _encode_whole(self, block: TextBlock) -> list[np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        texts = (text.decode(errors="replace") for text in block.texts())
+        return [np.array(encode([text])[0].ids, np.uint32) for text in texts]
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for, if the tokenizer is a byte-level one."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer is a plain byte-level BPE, which has a token for every byte."""
+    model = tokenizer.model
+    if not isinstance(model, models.BPE) or model.continuing_subword_prefix:
+        return False
+    if model.end_of_word_suffix or None in map(model.token_to_id, ByteLevel.alphabet()):
+        return False
     splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(splitter, pre_tokenizers.ByteLevel):
+    if tokenizer.normalizer or not isinstance(splitter, ByteLevel):
         return False
     reaching = (
         token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \n.,")

@@ -37,7 +37,9 @@ def tokenizer() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def encoder() -> Encoder:
-    return Encoder(definition_of())
+    by_words = Encoder(definition_of())
+    assert by_words.by_word
+    return by_words
 
 
 @pytest.fixture(scope="module")
@@ -91,10 +93,16 @@ class TestEncoder:
         for text in ODD_TEXTS:
             assert encoded(encoder, [text]) == [plain_ids(tokenizer, text)]
 
+    def test_malformed_bytes_count_as_the_replacement_character(self, tokenizer, encoder):
+        # The text is corrupted on purpose for this test.
+        (block,) = text_blocks(pa.array([b"cut \xe6\xbc off"]))
+        assert encoder.encode(block)[0].tolist() == plain_ids(tokenizer, "cut \ufffd off")
+
     def test_another_kind_of_tokenizer_gets_whole_texts(self):
         definition = definition_of("word_bpe_49k.json")
         other = Tokenizer.from_str(definition)
-        assert encoded(Encoder(definition), ODD_TEXTS) == [plain_ids(other, own) for own in ODD_TEXTS]
+        expected = [plain_ids(other, text) for text in ODD_TEXTS]
+        assert encoded(Encoder(definition), ODD_TEXTS) == expected
 
 
 class TestFiles:
@@ -132,7 +140,7 @@ class TestFiles:
         with pytest.raises(ValueError, match="no complete token file"):
             TokenFile((tmp_path / "shards/lost.tokens").as_uri())
 
-    def test_an_empty_table_gives_a_folder_that_is_not_overwritten(self, spark, vocabulary, tmp_path):
+    def test_even_an_empty_output_is_never_overwritten(self, spark, vocabulary, tmp_path):
         write_token_files(documents_of(spark, []), str(tmp_path), vocabulary)
         assert read_back(spark, tmp_path) == []
         with pytest.raises(FileExistsError):
