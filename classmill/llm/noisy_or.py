@@ -33,18 +33,19 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit_noisy_or(bags: Bags, features: int, sparsity: float, steps: int) -> tuple[np.ndarray, float]:
-    """Weights and bias by projected Adam on the bags' log loss, plus ``sparsity`` times the weights.
+def fit_noisy_or(bags: Bags, penalties: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
+    """Weights and bias by projected Adam on the bags' log loss, plus each weight times its penalty.
 
     Weights are never negative, so no feature can excuse another. A feature that only occurs in
     bags which others explain already is pulled back to zero.
     """
     instances = bags.plain.sum() + len(bags.instance_bag)
-    parameters = np.append(np.zeros(features), np.log((bags.labels.sum() + 0.01) / (instances + 1)))
+    first_bias = np.log((bags.labels.sum() + 0.01) / (instances + 1))
+    parameters = np.append(np.zeros(len(penalties)), first_bias)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
         gradient = loss_gradient(bags, parameters[:-1], parameters[-1])
-        gradient[:-1] += sparsity
+        gradient[:-1] += penalties
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _SCALE_MEMORY) * (gradient**2 - square)
         scale = np.sqrt(square / (1 - _SCALE_MEMORY**step)) + _TINY

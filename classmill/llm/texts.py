@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from classmill.llm.arrays import GOLDEN, mix, portions, ranges
+from classmill.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges
 
 # Small enough for the arrays made from one block to stay in the processor's cache.
 BLOCK_BYTES = 256 << 10
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_SPAN = 64
+_SKETCHED_WORDS = 5
 
 
 class Spans(NamedTuple):
@@ -126,3 +127,20 @@ def window_starts(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     """The starts of all windows that lie within one text, and each text's number of them."""
     counts = np.maximum(np.diff(offsets) - width + 1, 0)
     return ranges(offsets[:-1], counts), counts
+
+
+def min_hashes(block: TextBlock, count: int) -> np.ndarray:
+    """``count`` MinHash values of each text's runs of five words. Near copies share most of them.
+
+    A text with fewer words gets the hash of all its bytes.
+    """
+    words = block.words()
+    starts, counts = window_starts(words.offsets, _SKETCHED_WORDS)
+    runs = window_hashes(block.hashes(words.starts, words.ends), _SKETCHED_WORDS)[starts]
+    least = np.zeros((len(counts), count), np.uint64)
+    short = np.flatnonzero((counts == 0) & (words.counts > 0))
+    least[short] = block.hashes(block.offsets[short], block.offsets[short + 1])[:, None]
+    firsts = offsets_of(counts)[:-1][counts > 0]
+    for number in range(count):
+        least[counts > 0, number] = np.minimum.reduceat(runs * (GOLDEN + 2 * number), firsts)
+    return least

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from classmill.llm.arrays import GOLDEN, changes, distinct, mix, offsets_of, owners, segment_sums
 from classmill.llm.corpus import draw_rows, materialize
 from classmill.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
-from classmill.llm.texts import Spans, TextBlock, text_blocks
+from classmill.llm.texts import Spans, TextBlock, min_hashes, text_blocks
+from classmill.sources.tables import small_frame
 
 _OPENING_BYTES = (4, 6)
+_SKETCHES = 4
 _COUNTING_BLOCK_BYTES = 2 << 20
 _IS_SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 
@@ -33,14 +35,18 @@ class ToxicitySettings:
 
     The sample has at most ``most_documents`` labelled documents and ``most_bytes`` of their whole
     texts, chosen by a hash of the id. The ``most_cues`` features that lean most to the toxic
-    documents become cues, and ``sparsity`` is the L1 penalty on their weights.
+    documents become cues, if they raise the odds of one at least ``least_odds`` times. ``sparsity``
+    is the L1 penalty on the weight of a cue that may lean by chance. It fades where the
+    log-likelihood ratio passes ``sure_evidence``, so that a sure cue is not dropped for another.
     """
 
     most_documents: int = 30_000
     most_bytes: int = 128 << 20
     most_cues: int = 2_000
-    sparsity: float = 0.1
-    steps: int = 600
+    least_odds: float = 3.0
+    sure_evidence: float = 12.0
+    sparsity: float = 0.2
+    steps: int = 300
 
 
 @dataclass(frozen=True)
@@ -62,15 +68,16 @@ class ToxicityModel:
 
         Spark draws the sample, finds the cues and reduces each text to its cue hits; the weights
         are then fitted on these few numbers. Labels other than 0 and 1, and labels without a
-        document, are ignored. Equal texts count once, and of labels that disagree 1 wins. Without
+        document, are ignored. Copies count once, and of labels that disagree 1 wins. Without
         toxic examples, the model finds nothing toxic.
         """
-        sample = materialize(_sample(documents, labels, settings))
-        cues = _leaning_features(sample, settings.most_cues)
+        sample = _sample(documents, labels, settings)
+        cues, evidence = _leaning_features(sample, settings)
         bags = _bags(sample, cues)
         if not bags.labels.any():
             return cls(cues[:0], np.zeros(0), -np.inf)
-        weights, bias = fit_noisy_or(bags, len(cues), settings.sparsity, settings.steps)
+        doubt = probability(hazard(settings.sure_evidence - evidence))
+        weights, bias = fit_noisy_or(bags, settings.sparsity * doubt, settings.steps)
         return cls(cues[weights > 0], weights[weights > 0], bias)
 
     def assess(self, text: Column) -> Column:
@@ -170,27 +177,44 @@ def _hits(block: TextBlock, cues: pd.Index) -> tuple[Spans, np.ndarray, np.ndarr
 
 
 def _sample(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """``draw, text, label`` within both bounds. Only the drawn ids and sizes leave the tasks."""
+    """``draw, text, label`` within both bounds. Only lists of bounded length are broadcast.
+
+    Near copies with the same label count once, or all words of a much copied text would be cues.
+    """
+    spark = documents.sparkSession
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
     by_id = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     known = materialize(by_id.join(documents.select("doc_id").distinct(), "doc_id"))
-    drawn = draw_rows(known, "doc_id", settings.most_documents)
     texts = materialize(
         documents.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
+        .where(F.octet_length("text") <= settings.most_bytes)
+        .join(F.broadcast(draw_rows(known, "doc_id", settings.most_documents)), "doc_id")
         .groupBy("text")
         .agg(F.max("label").alias("label"))
         .withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
-        .where(F.col("size") <= settings.most_bytes)
+        .withColumn("sketches", F.arrow_udf(_sketches, "array<bigint>")("text"))
     )
-    sizes = texts.select("draw", "size").toArrow().sort_by("draw")
-    beyond = sizes["draw"].filter(np.cumsum(sizes["size"], dtype=np.int64) > settings.most_bytes)
-    chosen = texts.where(F.col("draw") < beyond[0].as_py()) if len(beyond) else texts
-    return chosen.drop("size").repartition(documents.sparkSession.sparkContext.defaultParallelism)
+    seen, draws, size = set(), [], 0
+    for row in sorted(texts.select("draw", "size", "label", "sketches").collect()):
+        marks = {(row.label, sketch) for sketch in row.sketches}
+        if seen.isdisjoint(marks) and size + row.size <= settings.most_bytes:
+            draws.append([row.draw])
+            size += row.size
+        seen |= marks
+    chosen = F.broadcast(small_frame(spark, draws, "draw bigint"))
+    return texts.join(chosen, "draw", "left_semi").select("draw", "text", "label")
+
+
+def _sketches(texts: pa.Array) -> pa.Array:
+    """For each text a few pairs of MinHash values, of which near copies share at least one."""
+    least = np.concatenate([min_hashes(block, 2 * _SKETCHES) for block in text_blocks(texts)])
+    return pa.array(list((mix(least[:, ::2]) + least[:, 1::2]).view(np.int64)))
 
 
-def _leaning_features(sample: DataFrame, count: int) -> np.ndarray:
-    """The features whose documents are toxic most clearly beyond chance, by likelihood ratio."""
+def _leaning_features(
+    sample: DataFrame, settings: ToxicitySettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose documents are toxic most clearly beyond chance, with their evidence."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,11 +230,13 @@ def _leaning_features(sample: DataFrame, count: int) -> np.ndarray:
         sample.mapInArrow(count_partition, "feature bigint, toxic bigint, all bigint")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
-        .where((toxic >= 2) & (toxic > rate * F.col("all")))
-        .orderBy(evidence.desc(), "feature")
-        .limit(count)
+        .where((toxic >= 2) & (toxic * (1 - rate) >= settings.least_odds * clean * rate))
+        .select("feature", evidence.alias("evidence"))
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(settings.most_cues)
+        .toArrow()
     )
-    return np.array([row.feature for row in best.collect()], np.int64).view(np.uint64)
+    return best["feature"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 
 def _document_counts(block: TextBlock, labels: np.ndarray) -> pa.RecordBatch:

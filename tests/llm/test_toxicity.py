@@ -10,7 +10,7 @@ from classmill.llm.noisy_or import Bags, loss_gradient
 from classmill.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic, score_toxicity
 from classmill.sources.tables import small_frame
 from tests.brute_force import numeric_gradient
-from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, edited, prose
 
 INSULTS = ["Zorkwit", "blarghead", "snivelmuck"]
 
@@ -35,6 +35,10 @@ def fit(spark, rows, chosen: ToxicitySettings = ToxicitySettings()) -> ToxicityM
     return ToxicityModel.fit(labelled, labelled.drop("text"), chosen)
 
 
+def scores_of(spark, model: ToxicityModel, *texts: str | None) -> dict:
+    return by_id(score_toxicity(documents_of(spark, list(enumerate(texts))), model))
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     rows = labelled_texts(400, seed=11)
@@ -43,7 +47,13 @@ def model(spark) -> ToxicityModel:
 
 
 def test_the_gradient_agrees_with_finite_differences():
-    bags = Bags(*map(np.array, ([1, 0, 1], [2, 5, 0], [0, 0, 1, 2], [0, 0, 1, 2, 3], [0, 1, 1, 1, 0])))
+    bags = Bags(
+        labels=np.array([1, 0, 1]),
+        plain=np.array([2, 5, 0]),
+        instance_bag=np.array([0, 0, 1, 2]),
+        hit_instance=np.array([0, 0, 1, 2, 3]),
+        hit_feature=np.array([0, 1, 1, 1, 0]),
+    )
 
     def loss(parameters: np.ndarray) -> float:
         first, second, bias = parameters
@@ -67,7 +77,7 @@ def test_offending_sentences_are_located_in_a_very_long_text(spark, model):
     rng, bad = random.Random(13), ["😀 you ZORKWIT there!", "“blarghead” on a line"]
     clean = " ".join(sentences(rng, 8_000))
     text = f"{clean} {bad[0]} {clean}\n{bad[1]}\nthe end"
-    found = by_id(score_toxicity(documents_of(spark, [(1, "é" + clean), (2, text), (3, bad[0])]), model))
+    found = scores_of(spark, model, "", "é" + clean, text, bad[0])
     assert found[1].score < 0.5 <= found[2].score
     assert [text[span.start : span.end] for span in found[2].offending] == bad
     assert [span[:2] for span in found[3].offending] == [(0, len(bad[0]))]
@@ -83,21 +93,30 @@ def test_sentences_are_located_within_their_own_text(spark, model):
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     mild = ToxicityModel(model.cues, model.weights / 10, bias=-2.0)
     parts = ["Plain words.", "What a zorkwit!", "Snivelmuck and blarghead?"]
-    found = by_id(score_toxicity(documents_of(spark, list(enumerate([*parts, " ".join(parts)]))), mild))
+    found = scores_of(spark, mild, *parts, " ".join(parts))
     assert 1 - found[3].score == pytest.approx(np.prod([1 - found[at].score for at in range(3)]))
 
 
 def test_odd_texts_are_not_toxic(spark, model):
-    found = by_id(score_toxicity(documents_of(spark, list(enumerate(ODD_TEXTS))), model))
+    found = scores_of(spark, model, *ODD_TEXTS)
     assert [found[place].score for place in range(3)] == [0, 0, 0]
     assert all(0 <= row.score < 0.5 and not row.offending for row in found.values())
 
 
+def test_the_words_of_a_much_copied_toxic_text_do_not_become_cues(spark):
+    rng = random.Random(20)
+    original = prose(rng, 300)
+    copies = [(-at, " ".join(["Zorkwit!", *edited(rng, original, 2)]), 1) for at in range(1, 300)]
+    rows, flooded = labelled_texts(300, seed=12), fit(spark, labelled_texts(400, seed=11) + copies)
+    kept = drop_toxic(documents_of(spark, rows, ", toxic int"), flooded)
+    assert sorted(by_id(kept)) == [doc_id for doc_id, _, toxic in rows if not toxic]
+
+
 def test_a_bounded_sample_is_the_same_in_any_row_order(spark):
     rows, chosen = labelled_texts(400, seed=11), ToxicitySettings(300, most_bytes=150_000)
     one, other = fit(spark, rows, chosen), fit(spark, rows[::-1], chosen)
     assert len(one.cues) and one.bias == other.bias
-    assert (one.cues.tolist(), one.weights.tolist()) == (other.cues.tolist(), other.weights.tolist())
+    assert dict(zip(one.cues, one.weights)) == dict(zip(other.cues, other.weights))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "Quite harmless.", 0)]])
