@@ -2,10 +2,11 @@
 
 Prose compresses to a narrow range of ratios that depends on its length. Text below the band
 repeats itself, and text above it is noise such as an encoded file. The ratio of the whole text
-finds repetition at any distance; those of fixed chunks find bad stretches that average out.
+finds repetition at any distance; those of fixed chunks find bad stretches that average out. The
+default bands are wide enough for prose in any script, and ``fit_bands`` narrows them to a corpus.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from classmill.llm.arrays import changes, mix, owners, segment_sums
-from classmill.llm.texts import Spans, TextBlock, text_blocks, window_hashes, window_starts
+from classmill.llm.texts import (
+    Spans,
+    TextBlock,
+    min_hashes,
+    text_blocks,
+    window_hashes,
+    window_starts,
+)
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _REPEAT_WINDOW = 3
+_STEPS_PER_BAND = 1_000
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _RATIOS = ["ratio", "least_ratio", "most_ratio", "repetitive_share", "incompressible_share"]
@@ -46,6 +55,7 @@ class QualityRules:
         (4_096, 0.22, 0.68),
         (16_384, 0.18, 0.62),
         (65_536, 0.15, 0.58),
+        (262_144, 0.13, 0.56),
     )
     chunk_bytes: int = 2_048
     most_odd_share: float = 0.3
@@ -63,6 +73,44 @@ class QualityRules:
         return np.interp(at, np.log(known), least), np.interp(at, np.log(known), most)
 
 
+def fit_bands(
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    fences: tuple[float, float] = (2.0, 6.0),
+    least_documents: int = 100,
+) -> QualityRules:
+    """The rules with each band narrowed to how the corpus's own texts of that length compress.
+
+    All texts inside the bands count, each for the band nearest to its length. A family of copies
+    counts once, so that it cannot set the limits. These lie ``fences`` interquartile ranges below
+    and above the quartiles. A band never widens, and one with fewer than ``least_documents`` texts
+    stays as it is, as do all for an empty table. Only a histogram of fixed size is collected.
+
+    Scripts compress differently, so fit each script of a mixed corpus by itself.
+    """
+
+    @F.arrow_udf("band bigint, step bigint, family bigint")
+    def place(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_band_places(block, rules) for block in text_blocks(texts)])
+
+    places = documents.select(place("text").alias("place")).select("place.*")
+    families = places.groupBy("band", "family").agg(F.floor(F.avg("step")).alias("step"))
+    steps = families.where(F.col("step").between(0, _STEPS_PER_BAND - 1)).groupBy("band", "step")
+    histogram = np.zeros((len(rules.bands), _STEPS_PER_BAND), np.int64)
+    for band, step, count in steps.count().collect():
+        histogram[band, step] = count
+
+    def narrowed(length: int, least: float, most: float, counts: np.ndarray) -> tuple:
+        if counts.sum() < least_documents:
+            return length, least, most
+        low, high = np.searchsorted(np.cumsum(counts) / counts.sum(), [0.25, 0.75]) + [0, 1]
+        limits = np.array([low - fences[0] * (high - low), high + fences[1] * (high - low)])
+        return length, *np.interp(limits, [0, _STEPS_PER_BAND], [least, most]).tolist()
+
+    bands = (narrowed(*band, counts) for band, counts in zip(rules.bands, histogram))
+    return replace(rules, bands=tuple(bands))
+
+
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The measures of every row of ``doc_id, text``, with ``base_failed, kept, reason``.
 
@@ -93,6 +141,21 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     return measured.select("doc_id", "measures.*").withColumns(verdict)
 
 
+def _band_places(block: TextBlock, rules: QualityRules) -> pa.StructArray:
+    """Each text's nearest band, how far up within its own limits it lies, and its family."""
+    compress = zstandard.ZstdCompressor(level=rules.level).compress
+    sizes = np.maximum(np.diff(block.offsets), 1)
+    ratios = np.array([len(compress(text)) for text in block.texts()]) / sizes
+    lengths, (least, most) = np.array(rules.bands)[:, 0], rules.band(sizes)
+    return pa.record_batch(
+        {
+            "band": np.searchsorted(np.sqrt(lengths[:-1] * lengths[1:]), sizes),
+            "step": np.floor(_STEPS_PER_BAND * (ratios - least) / (most - least)).astype(np.int64),
+            "family": min_hashes(block, 1).ravel().view(np.int64),
+        }
+    ).to_struct_array()
+
+
 def _measure(text: Column, rules: QualityRules) -> Column:
     @F.arrow_udf(from_arrow_type(_MEASURES))
     def measure(texts: pa.Array) -> pa.Array:

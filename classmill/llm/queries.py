@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.llm.compression import QualityRules, judge_quality
+from classmill.llm.compression import QualityRules, fit_bands, judge_quality
 from classmill.llm.corpus import fold_of, read_corpus_table
 from classmill.llm.jaccard import JoinSettings, jaccard_join
 from classmill.llm.language_model import LanguageModelSettings, score_corpus
@@ -30,8 +30,9 @@ def near_duplicate_classes(
 def quality_verdicts(
     spark: SparkSession, data_dir: str, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Each document's repetition counts and compression ratios, and whether it is kept."""
-    verdicts = judge_quality(_spread_documents(spark, data_dir), rules)
+    """Each document's repetition counts and ratios, and whether the corpus's bands keep it."""
+    documents = _spread_documents(spark, data_dir)
+    verdicts = judge_quality(documents, fit_bands(documents, rules))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     first = ["doc_id", *counts, "base_failed", "kept", "reason"]
     return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import zstandard
 
-from classmill.llm.compression import QualityRules, judge_quality
+from classmill.llm.compression import QualityRules, fit_bands, judge_quality
 from tests.llm.brute_force import repetition_counts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, numbered, prose
 from tests.support import physical_plan
@@ -62,6 +62,16 @@ def test_the_limits_depend_on_the_length():
     assert (np.diff(least) < 0).all() and (np.diff(most) < 0).all() and (least < most).all()
 
 
+def test_fitted_bands_reject_what_is_odd_for_the_corpus_however_often_it_is_copied(spark):
+    padded = " ".join(f"{word}***" for word in ordinary(150).split())
+    texts = [ordinary(100 + seed % 150, seed) for seed in range(300)] + [padded] * 900
+    fitted = fit_bands(documents_of(spark, numbered(texts + ODD_TEXTS)))
+    assert [new != old for new, old in zip(fitted.bands, QualityRules().bands)].count(True) == 1
+    assert reasons_for(spark, padded) == [None]
+    unseen = [ordinary(count, seed=999) for count in (60, 200, 2_000)]
+    assert reasons_for(spark, padded, *unseen, rules=fitted) == ["repetitive", None, None, None]
+
+
 def test_a_value_exactly_on_a_limit_passes(spark):
     words = [f"{word}{at}" for at, word in enumerate(ordinary(75).split())]
     half, over = (" ".join(words + words[:count]) for count in (25, 26))
@@ -85,6 +95,7 @@ def test_null_texts_null_ids_and_repeated_rows_are_each_judged(spark):
 
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(documents_of(spark, [])).collect() == []
+    assert fit_bands(documents_of(spark, [])) == QualityRules()
 
 
 def test_each_text_is_measured_once_and_never_shuffled(spark, data_root):

@@ -63,10 +63,14 @@ def test_a_job_takes_its_settings_from_the_command_line(spark, data_dir, tmp_pat
     assert tuples(reasons) == [("too_short",)]
 
 
-def test_the_bands_keep_what_is_labelled_good_and_passes_the_base_rules(spark, data_dir):
-    verdicts = by_id(queries.quality_verdicts(spark, data_dir))
-    good = [verdicts[key] for key, quality in pairs_of(data_dir, "labels", "quality") if quality]
-    assert np.mean([row.kept for row in good if not row.base_failed]) >= 0.99
+def test_the_bands_keep_good_texts_and_reject_bad_ones_that_pass_the_base_rules(spark, data_root):
+    data_dir, kept = str(data_root / "sf0.1"), {0: [], 1: []}
+    verdicts = by_id(queries.quality_verdicts(spark, data_dir).where("not base_failed"))
+    for doc_id, quality in pairs_of(data_dir, "labels", "quality"):
+        if doc_id in verdicts:
+            kept[quality].append(verdicts[doc_id].kept)
+    assert np.mean(kept[1]) >= 0.99
+    assert np.mean(kept[0]) < 0.5
 
 
 def test_token_files_hold_the_ids_of_every_text(spark, data_dir, token_ids):
