@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before has kept, and the folder of input
 tables. Its result is written as Parquet to the shared folder and read from there by the next, so
 no stage is computed twice and a lost executor costs only its running tasks.
+
+Every stage reads whole texts of any length, and makes an empty table of an empty one. All but the
+last pass on every column, whatever its name, and nulls in columns that they do not read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +22,46 @@ from classmill.llm.toxicity import ToxicityModel, drop_toxic
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the table ``labels``, and drop the documents that the model rejects."""
+    """Learn toxicity from the table ``labels``, and drop the documents that the model rejects.
+
+    A score of exactly 0.5 goes. Null and empty texts stay. A row is judged by its text alone, so a
+    null id makes no difference and repeated rows share their fate.
+    """
     return drop_toxic(docs, ToxicityModel.fit(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    A similarity of exactly 0.8 makes a copy. Of repeated rows one stays. Null and wordless texts,
+    and rows without an id, are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace keys and tokens by a marker. Every document stays."""
+    """Replace keys and tokens by a marker. Every row stays, repeated or not.
+
+    Null and empty texts stay as they are; ``n_chars`` follows a text that changes.
+    """
     return redact_secrets(docs, SecretModel.fit(labelled_samples(docs)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until each source has its share of the words."""
+    """Repeat or leave out whole documents until each source has its share of the words.
+
+    Null is a source of its own. Null and wordless texts add nothing and go. Repeated rows and rows
+    without an id each count; ties in the draw are decided by a hash of the row.
+    """
     return apply_mix(docs, mix_sources(docs, MixSettings(cut_last=False)))
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of token ids its length bucket, batch and slot."""
+    """Give every sequence of token ids its length bucket, batch and slot.
+
+    A null or empty text is its end id alone, and a long one is cut into several sequences. Each
+    copy that the mix has made is packed, as is a row without an id.
+    """
     return pack_batches(docs, Vocabulary.load(spark).token_count(F.col("text")) + 1)
 
 
