@@ -21,6 +21,8 @@ from classmill.llm.corpus import materialize
 from classmill.llm.prefix_tree import SetBlock, similar_sets
 from classmill.session import task_count
 
+# Blocks shrink to a task's share of all seats, but below this size a tree is not worth building.
+_LEAST_BLOCK_SETS = 48
 _MEETINGS_PER_BATCH = 1_000
 
 _MEETING = ["cell", "stored_block", "probing_block"]
@@ -34,11 +36,14 @@ class SetCells:
     within two blocks, and the least id that it reaches there. Pairs are never listed.
     """
 
-    def __init__(self, profiles: DataFrame, threshold: Fraction, most_sets: int, most_elements: int):
+    def __init__(
+        self, profiles: DataFrame, threshold: Fraction, most_sets: int, most_elements: int
+    ):
         self._profiles, self._threshold = profiles, threshold
         self._tasks = task_count(profiles.sparkSession)
         self._seats = materialize(_seats(profiles, threshold))
-        self._block_share = F.greatest(F.lit(1 / most_sets), F.col("n_shared") / most_elements)
+        sets = min(max(self._seats.count() // self._tasks, _LEAST_BLOCK_SETS), most_sets)
+        self._block_share = F.greatest(F.lit(1 / sets), F.col("n_shared") / most_elements)
 
     def all_links(self) -> DataFrame:
         """Every link, counted once. All blocks of a cell meet each other."""
@@ -61,8 +66,8 @@ class SetCells:
         grouped = waiting.join(groups, "first_id", "left")
         grouped = materialize(grouped.withColumn("group", F.coalesce("group", "first_id")))
         sizes = grouped.groupBy("cell", "group").count()
-        largest = materialize(sizes.groupBy("cell").agg(F.max_by("group", "count").alias("largest")))
-        seats = materialize(grouped.join(largest, "cell"))
+        largest = sizes.groupBy("cell").agg(F.max_by("group", "count").alias("largest"))
+        seats = materialize(grouped.join(materialize(largest), "cell"))
         return links.union(self._join(self._deal(seats, leads=F.col("group") != F.col("largest"))))
 
     def _deal(self, seats: DataFrame, leads: Column) -> DataFrame:
@@ -76,7 +81,8 @@ class SetCells:
         cells = materialize(seats.groupBy("cell").agg(*counts).where(F.col("leading") > 0))
         leading, following, draw = F.col("leading"), F.col("following"), F.xxhash64("node")
         block = F.when(leads, F.pmod(draw, leading)).otherwise(leading + F.pmod(draw, following))
-        return seats.join(cells, "cell").withColumns({"block": block, "blocks": leading + following})
+        places = {"block": block, "blocks": leading + following}
+        return seats.join(cells, "cell").withColumns(places)
 
     def _join(self, dealt: DataFrame) -> DataFrame:
         """The stored links of all pairs of blocks in which at least one leads."""
