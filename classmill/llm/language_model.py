@@ -72,7 +72,9 @@ class ScoredCorpus(NamedTuple):
 
 
 def score_corpus(
-    documents: DataFrame, training: Column, settings: LanguageModelSettings = LanguageModelSettings()
+    documents: DataFrame,
+    training: Column,
+    settings: LanguageModelSettings = LanguageModelSettings(),
 ) -> ScoredCorpus:
     """Train on the rows of ``doc_id, text`` for which ``training`` holds, and score all rows.
 
@@ -119,12 +121,17 @@ class _Symbols(NamedTuple):
 
     @classmethod
     def choose(cls, counts: DataFrame, most_common: int) -> "_Symbols":
-        last_byte = F.col("key").bitwiseAND(_CLASSES - 1)
-        tokens, words = np.zeros((2, _CLASSES), np.int64)
-        for own, total, size in counts.groupBy(last_byte).agg(F.sum("count"), F.count("*")).collect():
-            tokens[own], words[own] = total, size
-        recurring = counts.where(F.col("count") > 1)
-        top = recurring.orderBy(F.desc("count"), "key").limit(most_common).collect()
+        cell = F.col("key").bitwiseAND(_CLASSES - 1), F.length(F.bin("count")) - 1
+        cells = counts.groupBy(*cell).agg(F.sum("count"), F.count("*")).collect()
+        tokens, words = np.zeros((2, _CLASSES, 64), np.int64)
+        for last_byte, magnitude, total, size in cells:
+            tokens[last_byte, magnitude], words[last_byte, magnitude] = total, size
+        # The powers of two show how often a common word occurs at least, so few are sorted.
+        reaching = np.cumsum(words.sum(axis=0)[::-1])
+        least = 1 << max(int(np.count_nonzero(reaching > most_common)) - 1, 1)
+        tokens, words = tokens.sum(axis=1), words.sum(axis=1)
+        frequent = counts.where(F.col("count") >= least)
+        top = frequent.orderBy(F.desc("count"), "key").limit(most_common).collect()
         keys, totals = np.array(top, np.int64).reshape(-1, 2).T
         np.subtract.at(tokens, keys % _CLASSES, totals)
         np.subtract.at(words, keys % _CLASSES, 1)
@@ -149,7 +156,7 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _token_tally(rows: pa.Table) -> Tally:
-    """The tokens of all texts ask for their counts, but only those of training texts add to them."""
+    """The tokens of all texts ask for their counts, but only training texts add to them."""
     keys, lengths = map(np.concatenate, zip(*map(_tokens, text_blocks(rows["text"]))))
     codes, distinct_keys = pd.factorize(keys)
     trains = np.repeat(rows["training"].to_numpy(), lengths)
@@ -164,7 +171,8 @@ def _encode(rows: pa.Table, totals: Totals, symbols: _Symbols) -> pa.Table:
     parts = []
     for block in text_blocks(rows["text"]):
         keys, lengths = _tokens(block)
-        offsets, counts, place = offsets_of(lengths), totals.of(keys).counts, common.get_indexer(keys)
+        offsets, counts = offsets_of(lengths), totals.of(keys).counts
+        place = common.get_indexer(keys)
         symbol = np.where(place < 0, keys.astype(np.uint8), place + _CLASSES)
         own = segment_sums(np.log10(counts + 1), offsets)
         packed = [part.tobytes() for part in np.split(symbol.astype(_SYMBOL), offsets[1:-1])]
