@@ -197,7 +197,9 @@ class NetworkClassifier(_Classifier):
     shard_rows = _param("shard_rows", "the rows between two averagings", TypeConverters.toInt)
 
     def _train(self, examples: DataFrame, width: int, settings: Sequence) -> Iterator[NetworkModel]:
-        added = {"key": F.xxhash64("features", "label", "copy"), "split": F.lit("fit")}
+        # A scaler's last digits vary with the partitioning. The offset rounds them off near 0 too.
+        rounded = F.transform("features", lambda value: (value + F.pi()).cast("float"))
+        added = {"key": F.xxhash64(rounded, "label", "copy"), "split": F.lit("fit")}
         keyed = number_copies(examples, "copy").withColumns(added)
         for own in settings:
             with NetworkTrainer(keyed, "key", width, own) as trainer:

@@ -3,8 +3,10 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from classmill.models.network_training import NetworkSettings
 from classmill.plans.pages import cleaning, features, job, stored_network, training
 from classmill.plans.pages import sql as page_sql
 from classmill.plans.pages.cleaning import CATEGORY
@@ -98,6 +100,20 @@ def test_training_in_sittings_records_each_epoch_once_and_saves_a_good_model(
     assert test[3] >= 0.7
 
 
+@pytest.mark.parametrize(("page_count", "shards"), [(7_400, 3), (60_000, 17)])
+def test_the_network_learns_as_well_from_few_shards_as_from_many(
+    spark, data_root, tmp_path, store, page_count, shards
+):
+    pages = pa.concat_tables([sample_table(data_root / "sf0.1", "web_pages")] * 5)[:page_count]
+    data_dir = deliver(tmp_path, "web_pages", pages.set_column(0, "row_id", [range(page_count)]))
+    training.web_page_network_fit(spark, data_dir, store.root)
+    assert NetworkSettings().shard_count(store.read("history").first().fit_pages) == shards
+    unseen = str(data_root / "sf0.01")
+    _, rated = tuples(stored_network.web_page_network_evaluate(spark, unseen, store.root))
+    assert rated[2] < 0.6
+    assert rated[3] >= 0.7
+
+
 def test_the_comparison_ranks_the_network_above_a_constant_guess(spark, many_pages):
     comparison = training.web_page_model_comparison(spark, many_pages)
     rows = {row.model: row for row in comparison.collect()}
