@@ -64,9 +64,9 @@ class PivotIndex:
     @classmethod
     def build(cls, vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> Self:
         """Index all rows of ``vec_id, vector`` in which neither is null; see ``quantize``."""
-        usable = _usable(vectors)
-        drawn = draw_rows(usable, "vec_id", settings.sample_size).collect()
-        pivots = farthest_first(_matrix([row.vector for row in drawn]), settings.pivots)
+        usable = materialize(_usable(vectors))
+        drawn = draw_rows(usable, "vec_id", settings.sample_size).toArrow()
+        pivots = farthest_first(_matrix(drawn["vector"].to_numpy()), settings.pivots)
         return cls(pivots, materialize(_with_distances(usable, pivots)), settings)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
@@ -78,6 +78,8 @@ class PivotIndex:
         candidates are each ranked, and of queries that share an id the least vector is asked. An
         empty table gives no rows; other columns are ignored.
         """
+        if k < 1:
+            raise ValueError("k must be positive")
         asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
         asked = materialize(_with_distances(asked, self.pivots))
         rows = max(1, math.ceil(asked.count() / self.settings.query_block))

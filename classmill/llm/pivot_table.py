@@ -1,10 +1,15 @@
 """Exact top inner products within a bounded block of vectors, by elimination with pivots."""
 
+import math
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-_FIRST_BATCH = 32
+# Candidates are scored in batches that double in size between these two.
+_FIRST_BATCH, _LAST_BATCH = 64, 1_024
+# Bounds are rounded up to this many levels, which a radix sort puts in order.
+_LEVELS = (1 << 16) - 1
 # Bounds are computed from rounded distances. This much slack, relative to the largest distance,
 # keeps them on the safe side.
 _SLACK = 1e-6
@@ -44,9 +49,11 @@ class PivotTable:
     """
 
     def __init__(self, candidates: Vectors):
-        self._ids, self._values = candidates.ids, candidates.values
+        self._ids = candidates.ids
+        self._values_as = cache(candidates.values.astype)
         self._by_pivot = np.ascontiguousarray(candidates.distances.T)
-        self._squares = np.square(self._values, dtype=np.float64).sum(axis=1)
+        self._squares = np.square(candidates.values, dtype=np.float64).sum(axis=1)
+        self._longest = math.sqrt(self._squares.max())
         self._reach = float(self._by_pivot.max())
         self.evaluated = 0
 
@@ -54,28 +61,45 @@ class PivotTable:
         self, query: np.ndarray, distances: np.ndarray, count: int, without_id: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``count`` best, ties going to the smaller id."""
-        bounds = self._upper_bounds(query, distances)
-        order = np.argsort(-bounds)
-        order = order[self._ids[order] != without_id]
+        order, bounds = _falling(self._upper_bounds(query, distances))
+        exact_type = _exact_type(self._longest * np.linalg.norm(query))
+        values, query = self._values_as(exact_type), query.astype(exact_type)
         ids, scores = np.zeros((2, 0), np.int64)
-        done = 0
-        while done < len(order) and (len(ids) < count or bounds[order[done]] >= scores[-1]):
-            batch = order[done : done + max(done, count, _FIRST_BATCH)]
+        done, needed = 0, -math.inf
+        while done < len(order) and bounds[order[done]] >= needed:
+            batch = order[done : done + min(max(done, count, _FIRST_BATCH), _LAST_BATCH)]
             done += len(batch)
-            found = self._values[batch] @ query
-            if len(ids) == count:
-                batch, found = batch[found >= scores[-1]], found[found >= scores[-1]]
-            ids, scores = np.append(ids, self._ids[batch]), np.append(scores, found)
-            best = np.lexsort((ids, -scores))[:count]
-            ids, scores = ids[best], scores[best]
+            found = values.take(batch, axis=0) @ query
+            if len(good := np.flatnonzero(found >= needed)):
+                good = good[self._ids[batch[good]] != without_id]
+                ids = np.concatenate([ids, self._ids[batch[good]]])
+                scores = np.concatenate([scores, found[good].astype(np.int64)])
+                best = np.lexsort((ids, -scores))[:count]
+                ids, scores = ids[best], scores[best]
+                needed = scores[-1] if len(ids) == count else needed
         self.evaluated += done
         return ids, scores
 
     def _upper_bounds(self, query: np.ndarray, distances: np.ndarray) -> np.ndarray:
-        gaps = np.zeros(len(self._ids), np.float32)
+        gaps, gap = np.zeros((2, len(self._ids)), np.float32)
         for own, to_pivot in zip(distances, self._by_pivot):
-            np.maximum(gaps, np.abs(to_pivot - own), out=gaps)
+            np.maximum(gaps, np.abs(np.subtract(to_pivot, own, out=gap), out=gap), out=gaps)
         slack = _SLACK * max(self._reach, float(distances.max()))
         nearest = np.maximum(gaps.astype(np.float64) - slack, 0.0)
         square = np.square(query, dtype=np.float64).sum()
         return (square + self._squares - nearest**2) / 2 + slack**2
+
+
+def _falling(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order from the highest bound to the lowest, and the bounds as rounded up for it."""
+    top = bounds.max()
+    step = max((top - bounds.min()) / _LEVELS, 1.0)
+    levels = ((top - bounds) / step).astype(np.uint16)
+    return np.argsort(levels, kind="stable"), top - step * levels
+
+
+def _exact_type(largest_sum: float) -> type:
+    """The fastest type of number in which sums of whole numbers up to this size are exact."""
+    if largest_sum < 1 << 23:
+        return np.float32
+    return np.float64 if largest_sum < 1 << 52 else np.int64

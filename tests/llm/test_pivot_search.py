@@ -31,7 +31,7 @@ def search(spark, queries, candidates, k: int, chosen: SearchSettings = SMALL_BL
 @pytest.mark.parametrize("chosen", [SearchSettings(), SMALL_BLOCKS])
 def test_the_best_matches_equal_those_of_all_pairs(spark, chosen):
     vectors = clustered(200).tolist()
-    vectors += [vectors[0]] * 100 + [[0] * 12, [1] * 12, [10**7] * 12]
+    vectors += [vectors[0]] * 100 + [[0] * 12, [1] * 12, [10**5] * 12, [10**8 + 1] * 12]
     rows = list(zip(np.random.default_rng(18).permutation(len(vectors)).tolist(), vectors))
     queries = rows[::10] + rows[-2:]
     assert search(spark, queries, rows, 5, chosen) == best_matches(queries, rows, 5)
