@@ -75,7 +75,7 @@ def write_token_files(
     id_type = np.dtype("<u2" if max(vocabulary.size - 1, settings.end_id) < 1 << 16 else "<u4")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _encode(batches, Encoder(vocabulary.definition.value), settings.end_id)
+        encoded = _encode(batches, vocabulary.encoder(), settings.end_id)
         for sequence, first in enumerate(encoded):
             entry = _write_file(f"{folder}/shards", first, encoded, id_type, settings.ids_per_file)
             place = {"task": TaskContext.get().partitionId(), "sequence": sequence}
@@ -154,7 +154,7 @@ _Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def _writing_tasks(texts: DataFrame) -> int:
-    """Whole waves for all cores, but each with much text, as a task learns its words anew."""
+    """Whole waves for all cores, but each task with enough text for a large file."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, size // _LEAST_TEXT_BYTES_PER_TASK)

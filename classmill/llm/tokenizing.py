@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` vocabulary, with each distinct word encoded once per task."""
+"""Token ids from a ``tokenizers`` vocabulary, with each distinct word encoded once per worker."""
 
 import os
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from classmill.sources import filesystem
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_BLOCK_BYTES = 2 << 20
 
-# A task forgets its words when they exceed either of these.
+# An encoder forgets its words when they exceed either of these.
 _MOST_WORDS = 1 << 20
 _MOST_WORD_BYTES = 32 << 20
 _SLOT_BITS = 22
@@ -34,7 +34,7 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 class Vocabulary:
     """A tokenizer's definition, sent once to each executor. Its size is that of the one file."""
 
-    definition: Broadcast
+    shared: Broadcast
     size: int
 
     @classmethod
@@ -44,14 +44,21 @@ class Vocabulary:
             path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
         definition = filesystem.read_text(spark, path)
         size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(spark.sparkContext.broadcast(definition), size)
+        return cls(spark.sparkContext.broadcast({"definition": definition}), size)
+
+    def encoder(self) -> "Encoder":
+        """This worker's encoder. Kept in the broadcast value, it lasts from task to task."""
+        shared = self.shared.value
+        if "encoder" not in shared:
+            shared["encoder"] = Encoder(shared["definition"])
+        return shared["encoder"]
 
     def token_count(self, text: Column) -> Column:
         """The number of ids of a whole text; 0 for null."""
 
         @F.arrow_udf("bigint")
         def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(self.definition.value)
+            encoder = self.encoder()
             for texts in batches:
                 blocks = text_blocks(texts, ENCODING_BLOCK_BYTES)
                 yield pa.array(np.concatenate([np.diff(encoder.encode(own)[1]) for own in blocks]))
