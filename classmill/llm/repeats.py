@@ -129,10 +129,10 @@ def _search(passages: DataFrame, step: _Pass) -> DataFrame:
     bundle = F.pmod(F.xxhash64("cell"), bundles * 4**step.number)
     shared = materialize(shared).withColumn("bundle", bundle).drop("cell")
 
-    parts = F.ceil(F.sum("size") / step.index_bytes).alias("parts")
-    large = Lookup(shared.groupBy("bundle").agg(parts).where(F.col("parts") > 1), ["bundle"])
-    part = F.pmod(F.xxhash64("doc_id", "offset", F.spark_partition_id()), F.col("parts"))
     tasks = max(task_count(passages.sparkSession), bundles // _BUNDLES_PER_TASK)
+    large = Lookup(_large_bundles(shared, step, tasks), ["bundle"])
+    part = F.pmod(F.xxhash64("doc_id", "offset", F.spark_partition_id()), F.col("parts"))
+    in_turn = F.pmod(F.col("bundle") + F.col("part"), F.lit(tasks)).cast("int")
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, ["bundle", "part"]):
@@ -141,12 +141,28 @@ def _search(passages: DataFrame, step: _Pass) -> DataFrame:
     return (
         large.join(shared)
         .withColumn("part", F.zeroifnull(part))
-        .repartition(tasks, "bundle", "part")
+        .repartitionById(tasks, in_turn)
         .sortWithinPartitions("bundle", "part")
         .mapInArrow(search_partition, _PASSAGES)
     )
 
 
+def _large_bundles(shared: DataFrame, step: _Pass, tasks: int) -> DataFrame:
+    """The bundles that are too large to be searched whole, with their number of ``parts``.
+
+    The first pass has most of the work, so it also divides what exceeds two tasks' share, and into
+    small parts. Later passes fill the index, which makes sure that each leaves less than it got.
+    """
+    most_bytes = part_bytes = step.index_bytes
+    if not step.number:
+        share = (shared.agg(F.sum("size")).first()[0] or 0) // tasks
+        most_bytes = min(max(2 * share, step.index_bytes // 4), step.index_bytes)
+        part_bytes = most_bytes // 4
+    sizes = shared.groupBy("bundle").agg(F.sum("size").alias("size"))
+    parts = F.ceil(F.col("size") / part_bytes).alias("parts")
+    return sizes.where(F.col("size") > most_bytes).select("bundle", parts)
+
+
 class _Seeds(NamedTuple):
     """Runs of ``count`` windows, from ``start`` in the text of ``row``, around one seed."""
 
