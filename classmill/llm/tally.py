@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from classmill.llm.arrays import changes
+from classmill.llm.corpus import materialize
 from classmill.session import task_count
 
 SHARD_BYTES = 8 << 20
@@ -163,14 +164,18 @@ class Totals:
 class CorpusTally:
     """The keys of a table that has the column ``text``. The hash of a whole row chooses its shard.
 
-    One scan measures the text, so that shards and buckets have the same size on any corpus.
+    One scan measures the text, so that shards and buckets have the same size on any corpus. If the
+    repeats of one row would overfill a shard, rows are dealt by their place instead. A caller to
+    whom repeated rows mean nothing says ``may_merge``, and then gets each only once in that case.
     """
 
-    def __init__(self, texts: DataFrame, kind: KeyKind):
+    def __init__(self, texts: DataFrame, kind: KeyKind, may_merge: bool = False):
+        self.size, repeated_bytes = _measure(texts)
+        if may_merge and repeated_bytes > SHARD_BYTES:
+            texts, repeated_bytes = materialize(texts.distinct()), 0
         self._texts, self._kind = texts, kind
+        self._has_hot_row = repeated_bytes > SHARD_BYTES
         self._tasks = task_count(texts.sparkSession)
-        row_bytes = F.zeroifnull(F.octet_length("text")) + 8 * len(texts.columns)
-        self.size = texts.agg(F.sum(row_bytes)).first()[0] or 0
         self._shards = self._whole_waves(self.size / SHARD_BYTES)
         buckets = self._whole_waves(self.size / kind.bytes_per_key / _KEYS_PER_BUCKET)
         self._first_hop = _Hop(buckets, kind.exact, math.ceil(buckets / _MOST_RECEIVERS))
@@ -203,13 +208,18 @@ class CorpusTally:
         def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
             return use(rows, Totals(answers, first))
 
-        identity = F.xxhash64(*self._texts.columns)
-        dealt = self._texts.withColumn("sender", F.pmod(identity, self._shards).cast("int"))
-        shards = self._grouped(dealt, "sender", self._shards)
+        shards = self._grouped(self._dealt(), "sender", self._shards)
         answers = self._answers(self._received(shards.applyInArrow(ask, _PACKETS)))
         beside = shards.cogroup(self._grouped(answers, "sender", self._shards))
         return beside.applyInArrow(finish, schema)
 
+    def _dealt(self) -> DataFrame:
+        """The rows with their shard. Places may differ on a retry, so those deals are stored."""
+        identity = [F.monotonically_increasing_id()] if self._has_hot_row else self._texts.columns
+        sender = F.pmod(F.xxhash64(*identity), self._shards).cast("int")
+        dealt = self._texts.withColumn("sender", sender)
+        return materialize(dealt) if self._has_hot_row else dealt
+
     def _answers(self, received: GroupedData) -> DataFrame:
         """The replies of those who have received the shards' questions."""
         least, first, last = self._kind.least, self._first_hop, self._last_hop
@@ -250,6 +260,15 @@ class CorpusTally:
         return frame.repartitionById(tasks, number).groupBy(number)
 
 
+def _measure(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repeats of one row add. No text is moved."""
+    row_bytes = F.zeroifnull(F.octet_length("text")) + 8 * len(texts.columns)
+    alike = texts.groupBy(F.xxhash64(*texts.columns), row_bytes.alias("size")).count()
+    size, count = F.col("size"), F.col("count")
+    total, repeated = alike.agg(F.sum(size * count), F.max(size * (count - 1))).first()
+    return total or 0, repeated or 0
+
+
 def _shard_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of a partition in tables of about a shard's size, whatever size its batches have."""
     pending, size = [], 0

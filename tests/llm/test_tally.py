@@ -39,3 +39,19 @@ def test_every_shard_learns_the_totals_of_its_keys(spark, monkeypatch, exact, re
     found = counted.apply(use, "number bigint, total bigint, first bigint")
     assert tuples(found) == sorted((own, *known.get(own, (0, 0))) for own in totals.elements())
     assert tuples(counted.counts().select("count")) == sorted(own[:1] for own in known.values())
+
+
+def test_a_much_repeated_row_is_spread_over_the_shards_and_fully_counted(spark, monkeypatch):
+    def find(rows: pa.Table) -> Tally:
+        return Tally.of(mix(np.array(rows["text"].to_pylist(), np.uint64)))
+
+    def use(rows: pa.Table, totals) -> pa.Table:
+        counts = totals.of(find(rows).keys).counts
+        return pa.table({"total": counts, "shard_rows": np.full(len(rows), len(rows))})
+
+    monkeypatch.setattr(tally, "SHARD_BYTES", 1_000)
+    rows = [(at, str(at)) for at in range(1, 1_000)] + [(None, "0")] * 500
+    counted = CorpusTally(documents_of(spark, rows).select("doc_id", "text"), KeyKind(find, 4))
+    found = counted.apply(use, "total bigint, shard_rows bigint").collect()
+    assert Counter(row.total for row in found) == {0: 999, 500: 500}
+    assert max(row.shard_rows for row in found) < 100
