@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     texts = documents.select(doc_id(), F.xxhash64("text").alias("variant"), text)
-    spans = (
+    spans = materialize(
         _repeated_ranges(texts.where(F.col("doc_id").isNotNull()), settings)
         .groupBy("doc_id", "variant")
         .agg(F.collect_list(F.array("offset", "size")).alias("spans"))
@@ -122,7 +123,7 @@ def _repeated_ranges(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
 def _search(passages: DataFrame, step: _Pass) -> DataFrame:
     """Repeated ranges, whose text is null, and the passages that are still undecided."""
     seeds = KeyKind(partial(_seed_tally, step=step), (step.window - step.seed + 2) / 2)
-    tally = CorpusTally(passages, seeds)
+    tally = CorpusTally(passages, seeds, may_merge=True)
     shared = tally.apply(partial(_shared_passages, step=step), f"{_PASSAGES}, cell bigint")
     bundles = 1 + tally.size // min(_CORPUS_BYTES_PER_BUNDLE, step.index_bytes // 4)
     # Later passes have far more bundles, so that cells which met by chance do not meet again.
@@ -131,7 +132,7 @@ def _search(passages: DataFrame, step: _Pass) -> DataFrame:
 
     tasks = max(task_count(passages.sparkSession), bundles // _BUNDLES_PER_TASK)
     large = Lookup(_large_bundles(shared, step, tasks), ["bundle"])
-    part = F.pmod(F.xxhash64("doc_id", "offset", F.spark_partition_id()), F.col("parts"))
+    part = F.pmod(F.xxhash64("doc_id", "variant", "offset"), F.col("parts"))
     in_turn = F.pmod(F.col("bundle") + F.col("part"), F.lit(tasks)).cast("int")
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,8 +214,16 @@ def _doublings(width: int, goal: int) -> Iterator[int]:
         width += shift
 
 
+def _once_each(rows: pa.Table) -> pa.Table:
+    """A shard without its repeated rows, which are one document."""
+    places = rows.drop_columns("text").append_column("size", pc.binary_length(rows["text"]))
+    again = places.to_pandas().duplicated().to_numpy()
+    return rows.filter(~again) if again.any() else rows
+
+
 def _seed_tally(rows: pa.Table, step: _Pass) -> Tally:
     """Each seed is marked with a hash of the stretch it lies in; the least mark names its cell."""
+    rows = _once_each(rows)
     seeds = _find_seeds(rows["text"], step)
     ids, variants = (rows[name].to_numpy().view(np.uint64) for name in ("doc_id", "variant"))
     stretch = (rows["offset"].to_numpy()[seeds.row] + seeds.start) // step.stretch
@@ -224,6 +233,7 @@ def _seed_tally(rows: pa.Table, step: _Pass) -> Tally:
 
 def _shared_passages(rows: pa.Table, totals: Totals, step: _Pass) -> pa.Table:
     """The windows whose seed recurs, joined into passages as long as their cell is the same."""
+    rows = _once_each(rows)
     seeds = _find_seeds(rows["text"], step)
     _, counts, marks = totals.of(seeds.key)
     cell = np.where(counts > 1, marks.astype(np.int64), -1)
@@ -282,9 +292,7 @@ def _search_bundle(rows: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
 
     yield from covered_by(windows[is_later], with_text=False)
     if rows["parts"][0].is_valid:
-        # Repeated rows hold one window several times, and one of these is enough to go on.
-        _, once = np.unique(places[~is_later], return_index=True)
-        yield from covered_by(windows[~is_later][once], with_text=True)
+        yield from covered_by(windows[~is_later], with_text=True)
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from classmill.llm import repeats, tally
 from classmill.llm.bwt import StringIndex
 from classmill.llm.repeats import RepeatSettings, remove_repeats
 from tests.llm.brute_force import without_repeats
@@ -64,5 +65,37 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_are_kept(spark):
     assert kept == [*rows[:41], (2, ""), (2, "")]
 
 
+@pytest.fixture
+def small_index(monkeypatch) -> RepeatSettings:
+    """Settings with a small index, and an error wherever a task builds a much larger one."""
+    chosen = RepeatSettings(index_bytes=8_000)
+
+    def bounded_index(strings: list[bytes]) -> StringIndex:
+        if sum(map(len, strings)) > 2 * chosen.index_bytes:
+            raise MemoryError("the index is too large")
+        return StringIndex(strings)
+
+    monkeypatch.setattr(repeats, "StringIndex", bounded_index)
+    return chosen
+
+
+@pytest.mark.parametrize("shard_bytes", [64_000, tally.SHARD_BYTES])
+def test_a_much_repeated_row_overfills_no_index(spark, monkeypatch, small_index, shard_bytes):
+    monkeypatch.setattr(tally, "SHARD_BYTES", shard_bytes)
+    rng = random.Random(5)
+    passage = prose(rng, 40)
+    rows = [(at, " ".join(prose(rng, 60) + passage * (at < 5))) for at in range(100)]
+    found = remove_repeats(documents_of(spark, rows + [rows[3]] * 600), small_index)
+    assert found.count() == 700
+    assert cuts_of(found.distinct()) == without_repeats(rows, small_index.min_length)
+
+
+def test_many_texts_under_one_id_overfill_no_index(spark, small_index):
+    passage = " ".join(prose(random.Random(6), 40))
+    rows = [(1, f"{passage} {at:03d}") for at in range(900)]
+    found = remove_repeats(documents_of(spark, rows), small_index).collect()
+    assert (len(found), sum(passage.encode() in row.kept for row in found)) == (900, 1)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents_of(spark, [])).collect() == []
