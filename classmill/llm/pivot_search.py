@@ -67,7 +67,7 @@ class PivotIndex:
         usable = materialize(_usable(vectors))
         drawn = draw_rows(usable, "vec_id", settings.sample_size).toArrow()
         pivots = farthest_first(_matrix(drawn["vector"].to_numpy()), settings.pivots)
-        return cls(pivots, materialize(_with_distances(usable, pivots)), settings)
+        return cls(pivots, _indexed(usable, pivots), settings)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` highest inner products of each query.
@@ -81,17 +81,17 @@ class PivotIndex:
         if k < 1:
             raise ValueError("k must be positive")
         asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-        asked = materialize(_with_distances(asked, self.pivots))
+        asked = _indexed(asked, self.pivots)
         rows = max(1, math.ceil(asked.count() / self.settings.query_block))
         columns = max(1, math.ceil(self.table.count() / self.settings.candidate_block))
         least_tasks = min(task_count(queries.sparkSession), rows * columns)
         tasks = max(least_tasks, rows * columns // _MEETINGS_PER_TASK)
 
         def dealt(frame: DataFrame, own: str, blocks: int, other: str, others: int):
-            placed = frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+            placed = frame.withColumn(own, F.pmod("draw", F.lit(blocks)))
             placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
             meeting = (F.col("row") * columns + F.col("column")).cast("int").alias("meeting")
-            met = placed.select(*frame.columns, meeting)
+            met = placed.select("vec_id", "vector", "distances", meeting)
             return met.repartitionById(tasks, "meeting").groupBy("meeting")
 
         asking = dealt(asked, "row", rows, "column", columns)
@@ -113,14 +113,17 @@ def _matrix(vectors: Sequence[Sequence[int]], width: int = 0) -> np.ndarray:
     return matrix
 
 
-def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _indexed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """The stored rows with their distances, and a ``draw`` that parts even rows of one id."""
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = _matrix(batch["vector"].to_numpy(zero_copy_only=False), pivots.shape[1])
             distances = list(pivot_distances(values, _matrix(pivots, values.shape[1])))
             yield batch.append_column("distances", pa.array(distances, pa.list_(pa.float32())))
 
-    return vectors.mapInArrow(measure, _INDEXED)
+    draw = F.xxhash64(F.monotonically_increasing_id())
+    return materialize(vectors.mapInArrow(measure, _INDEXED).withColumn("draw", draw))
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from classmill.llm import pivot_search
 from classmill.llm.pivot_search import PivotIndex, SearchSettings, quantize
 from classmill.llm.pivot_table import PivotTable, Vectors, farthest_first, pivot_distances
 from classmill.sources.tables import small_frame
@@ -37,6 +38,19 @@ def test_the_best_matches_equal_those_of_all_pairs(spark, chosen):
     assert search(spark, queries, rows, 5, chosen) == best_matches(queries, rows, 5)
 
 
+def test_candidates_that_share_an_id_overfill_no_block(spark, monkeypatch):
+    most = 2 * SMALL_BLOCKS.candidate_block
+
+    def bounded_table(candidates: Vectors) -> PivotTable:
+        if len(candidates.ids) > most:
+            raise MemoryError("the block is too large")
+        return PivotTable(candidates)
+
+    monkeypatch.setattr(pivot_search, "PivotTable", bounded_table)
+    rows = [(min(at, 400), vector) for at, vector in enumerate(clustered(600).tolist())]
+    assert search(spark, rows[:9], rows, 5) == best_matches(rows[:9], rows, 5)
+
+
 def test_bounds_spare_most_candidates_of_clustered_data():
     values = clustered(5_000)
     distances = pivot_distances(values, farthest_first(values[:500], 32))
