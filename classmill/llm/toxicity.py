@@ -68,8 +68,9 @@ class ToxicityModel:
 
         Spark draws the sample, finds the cues and reduces each text to its cue hits; the weights
         are then fitted on these few numbers. Labels other than 0 and 1, and labels without a
-        document, are ignored. Copies count once, and of labels that disagree 1 wins. Without
-        toxic examples, the model finds nothing toxic.
+        document, are ignored. Copies count once, and of labels that disagree 1 wins. Of texts that
+        share an id, the one with the least hash counts. Without toxic examples, the model finds
+        nothing toxic.
         """
         sample = _sample(documents, labels, settings)
         cues, evidence = _leaning_features(sample, settings)
@@ -190,12 +191,13 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings)
         .where(F.octet_length("text") <= settings.most_bytes)
         .join(F.broadcast(draw_rows(known, "doc_id", settings.most_documents)), "doc_id")
         .groupBy("text")
-        .agg(F.max("label").alias("label"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
         .withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
         .withColumn("sketches", F.arrow_udf(_sketches, "array<bigint>")("text"))
     )
+    first = F.min(F.struct("draw", "size", "label", "sketches")).alias("first")
     seen, draws, size = set(), [], 0
-    for row in sorted(texts.select("draw", "size", "label", "sketches").collect()):
+    for row in sorted(texts.groupBy("doc_id").agg(first).select("first.*").collect()):
         marks = {(row.label, sketch) for sketch in row.sketches}
         if seen.isdisjoint(marks) and size + row.size <= settings.most_bytes:
             draws.append([row.draw])

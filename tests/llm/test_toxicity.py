@@ -112,6 +112,14 @@ def test_the_words_of_a_much_copied_toxic_text_do_not_become_cues(spark):
     assert sorted(by_id(kept)) == [doc_id for doc_id, _, toxic in rows if not toxic]
 
 
+def test_many_texts_under_one_labelled_id_count_as_one(spark):
+    rng = random.Random(21)
+    crowd = [(-1, " ".join(sentences(rng, 8)), 1) for _ in range(600)]
+    rows, crowded = labelled_texts(300, seed=12), fit(spark, labelled_texts(400, seed=11) + crowd)
+    kept = drop_toxic(documents_of(spark, rows, ", toxic int"), crowded)
+    assert sorted(by_id(kept)) == [doc_id for doc_id, _, toxic in rows if not toxic]
+
+
 def test_a_bounded_sample_is_the_same_in_any_row_order(spark):
     rows, chosen = labelled_texts(400, seed=11), ToxicitySettings(300, most_bytes=150_000)
     one, other = fit(spark, rows, chosen), fit(spark, rows[::-1], chosen)
