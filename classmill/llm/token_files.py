@@ -82,8 +82,9 @@ def write_token_files(
             columns = {name: pa.array([value], pa.int32()) for name, value in place.items()}
             yield pa.record_batch(columns | {name: [value] for name, value in entry.items()})
 
-    texts = documents.select(doc_id(), "text")
-    order = ["doc_id", F.xxhash64("text")]
+    # Even a run of repeated rows is cut into ranges, by the input partition that each comes from.
+    texts = documents.select(doc_id(), "text", F.spark_partition_id().alias("origin"))
+    order = ["doc_id", F.xxhash64("text"), "origin"]
     ordered = texts.repartitionByRange(_writing_tasks(texts), *order).sortWithinPartitions(*order)
     files = materialize(ordered.mapInArrow(write_partition, _WRITTEN))
     start = (F.col("running_n_tokens") - F.col("n_tokens")).alias("start")

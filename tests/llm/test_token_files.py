@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from classmill.llm import tokenizing
+from classmill.llm import token_files, tokenizing
 from classmill.llm.elias_fano import EliasFano
 from classmill.llm.texts import text_blocks
 from classmill.llm.token_files import (
@@ -119,6 +119,15 @@ class TestFiles:
         expected = [(doc_id, [*plain_ids(tokenizer, text), 0]) for doc_id, text in rows]
         assert read_back(spark, tmp_path) == expected
 
+    def test_a_much_repeated_row_is_written_by_several_tasks(
+        self, spark, tokenizer, vocabulary, tmp_path, monkeypatch
+    ):
+        monkeypatch.setattr(token_files, "_TEXT_BYTES_PER_TASK", 100)
+        documents = documents_of(spark, [(7, "same text")] * 300)
+        manifest = write_token_files(documents, str(tmp_path), vocabulary)
+        assert max(entry.n_documents for entry in manifest.collect()) < 150
+        assert read_back(spark, tmp_path) == [(7, [*plain_ids(tokenizer, "same text"), 0])] * 300
+
     @pytest.mark.parametrize(("end_id", "width"), [(0, 2), (70_000, 4)])
     def test_a_trainer_reads_any_document_of_a_file(
         self, spark, tokenizer, vocabulary, tmp_path, end_id, width
