@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from classmill.models.blocks import Batches, Block, Blocks, bundles, packed_row, unpack
 from classmill.models.tree import NODE_SCHEMA
 from classmill.models.tree_growth import GrowingTree, OpenNode
-from classmill.models.tree_splits import Split, SplitSearch
+from classmill.models.tree_splits import Candidates, Split, SplitSearch
 from classmill.models.tree_table import node_depth
 from classmill.session import task_count
 
@@ -24,10 +25,14 @@ SUBTREE_SCHEMA = f"tree int, {NODE_SCHEMA}"
 ByNode = Iterator[tuple[int, Block]]
 # How many rows a pass has searched for each tree at each depth.
 Work = Counter[tuple[GrowingTree, int]]
+# Given a node's number and all that was extracted for it, gives the rows of a result.
+Finder = Callable[[int, Iterator[Block]], Iterable[dict]]
 
 _SPLIT_SCHEMA = "node int, candidate bigint, gain double, left array<bigint>, right array<bigint>"
 # A task keeps adding up its histograms for as long as they fit this many cells.
 _HELD_CELLS = 1 << 23
+# A task hands on the nodes that it finds this many at a time.
+_NODES_PER_BATCH = 1 << 12
 
 
 class TreePass:
@@ -74,17 +79,17 @@ class TreePass:
         A node's rows go to one task, so they must be few. Only their count comes back from there.
         """
         starts = [(tree.number, tree.search, path, tree.max_depth) for tree, path, _ in self._nodes]
+        sizes = [node.rows for node in self._nodes]
 
         def shrink(reached: ByNode) -> ByNode:
             for node, rows in reached:
                 yield node, {**starts[node][1].candidates.shrink(rows["x"]), "label": rows["label"]}
 
-        def finish(node: int, pieces: Iterator[Block]) -> list[dict]:
+        def finish(node: int, pieces: Iterator[Block]) -> Iterator[dict]:
             number, search, path, max_depth = starts[node]
-            parts = ((search.candidates.expand(piece), piece["label"]) for piece in pieces)
-            levels, labels = map(np.concatenate, zip(*parts, strict=True))
+            levels, labels = _gather(pieces, search.candidates, sizes[node])
             found = search.subtree(levels, labels, path, max_depth)
-            return [{"tree": number, **own._asdict()} for own in found]
+            return ({"tree": number, **own._asdict()} for own in found)
 
         rows = self._map(shrink, "marks", "bins", "label")
         self._reduce(rows, finish, SUBTREE_SCHEMA).write.parquet(folder)
@@ -115,14 +120,12 @@ class TreePass:
         schema = ", ".join(["node int", *(f"{name} binary" for name in arrays)])
         return self._blocks.frame.mapInArrow(emit, schema)
 
-    def _reduce(
-        self, extracts: DataFrame, find: Callable[[int, Iterator[Block]], list[dict]], schema: str
-    ) -> DataFrame:
+    def _reduce(self, extracts: DataFrame, find: Finder, schema: str) -> DataFrame:
         """The rows that each node's task finds in all that was extracted for the node."""
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def find_rows(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-            if rows := find(key[0].as_py(), unpack(batches)):
+            for rows in batched(find(key[0].as_py(), unpack(batches)), _NODES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
         # The work per byte is high, so the task count is set here rather than from shuffle sizes.
@@ -131,6 +134,18 @@ class TreePass:
         return by_node.applyInArrow(find_rows, schema)
 
 
+def _gather(
+    pieces: Iterable[Block], candidates: Candidates, rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The levels and labels of a node's rows. Each shrunk piece is expanded into its place."""
+    levels, labels, filled = candidates.zero_levels(rows), [], 0
+    for piece in pieces:
+        start, filled = filled, filled + len(piece["label"])
+        levels[start:filled] = candidates.expand(piece)
+        labels.append(piece["label"])
+    return levels, np.concatenate(labels)
+
+
 def _count(reached: ByNode, searches: Sequence[SplitSearch]) -> ByNode:
     """One histogram for each node and task, or a few where the task cannot hold them all."""
     held, cells = defaultdict(list), 0

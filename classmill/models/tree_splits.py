@@ -74,11 +74,15 @@ class Candidates:
         """Levels that each candidate divides just as it did those given to ``shrink``."""
         used, firsts = np.unique(self.feature, return_index=True)
         rows, columns = np.nonzero(np.unpackbits(shrunk["marks"], axis=1))
-        shape = len(shrunk["marks"]), len(self._offset) - 1
-        levels = np.zeros(shape, np.min_scalar_type(self.level.max(initial=0) + 1))
+        levels = self.zero_levels(len(shrunk["marks"]))
         levels[rows, used[columns]] = self.level[firsts[columns] + shrunk["bins"] - 1] + 1
         return levels
 
+    def zero_levels(self, rows: int) -> np.ndarray:
+        """So many rows at level 0, in the smallest type that holds what ``expand`` gives."""
+        shape = rows, len(self._offset) - 1
+        return np.zeros(shape, np.min_scalar_type(self.level.max(initial=0) + 1))
+
 
 @dataclass(frozen=True)
 class SplitSearch:
@@ -92,12 +96,19 @@ class SplitSearch:
     impurity: str
     classes: int
 
-    def histogram(self, levels: np.ndarray, labels: np.ndarray) -> Block:
-        """Count some rows of a node. Values at level 0, in sparse data the most, cost nothing."""
+    def histogram(
+        self, levels: np.ndarray, labels: np.ndarray, rows: np.ndarray | None = None
+    ) -> Block:
+        """Count the rows at the places ``rows``, or else all. Only a few are copied at a time."""
+        rows = np.arange(len(labels)) if rows is None else rows
         step = max(_VALUES_AT_ONCE // levels.shape[1], 1)
-        if len(levels) > step:
-            parts = (slice(start, start + step) for start in range(0, len(levels), step))
-            return self.add(self.histogram(levels[part], labels[part]) for part in parts)
+        if len(rows) <= step:
+            return self._count(levels[rows], labels[rows])
+        parts = (rows[start : start + step] for start in range(0, len(rows), step))
+        return self.add(self._count(levels[part], labels[part]) for part in parts)
+
+    def _count(self, levels: np.ndarray, labels: np.ndarray) -> Block:
+        """Count a few rows at once. Values at level 0, in sparse data the most, cost nothing."""
         places = np.flatnonzero(levels != 0)
         rows = places // levels.shape[1]
         features = places - rows * levels.shape[1]
@@ -147,7 +158,7 @@ class SplitSearch:
             path, rows = waiting.pop()
             counts = np.bincount(labels[rows]).tolist()
             may_split = len(path) - 1 < max_depth and max(counts) < len(rows)
-            split = may_split and self.best_split(self.histogram(levels[rows], labels[rows]))
+            split = may_split and self.best_split(self.histogram(levels, labels, rows))
             if not split:
                 yield self.node(path, counts)
                 continue

@@ -31,6 +31,7 @@ from classmill.models.blocks import (
     bundles,
     pack,
     repack,
+    small_batches,
     unpack,
 )
 from classmill.models.tree_growth import GrowingTree
@@ -95,7 +96,7 @@ class TreeTrainer(BlockTrainer):
         self.classes = classes
         self._spark = examples.sparkSession
         rows = examples.select(F.col(features).alias("x"), F.col("label").cast("int"))
-        with Blocks(pack(spread(rows))) as values:
+        with small_batches(self._spark), Blocks(pack(spread(rows))) as values:
             own = _find_thresholds(values.frame, width, sorted(set(bins)))
             known = [np.unique(np.concatenate(edges)) for edges in zip(*own.values(), strict=True)]
             self.blocks = Blocks(repack(values.frame, "x", lambda x: to_levels(x, known)))
@@ -119,7 +120,8 @@ class TreeTrainer(BlockTrainer):
             growing[impurity, bins] = GrowingTree(number, search, depth, self._totals)
 
         trees = list(growing.values())
-        subtrees = self._grow_together(trees, progress)
+        with small_batches(self._spark):
+            subtrees = self._grow_together(trees, progress)
         tops = [tree.top(self.width) for tree in trees]
         whole = complete_trees(tops, subtrees, [tree.stored_nodes for tree in trees])
 

@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import astuple
 from math import nan
 from unittest.mock import patch
@@ -13,6 +14,7 @@ from classmill.models.tree import DecisionTree, Node, predict_each
 from classmill.models.tree_table import StoredTree, load_tree, rate_trees
 from classmill.models.tree_training import TreeSettings, TreeTrainer, fit_tree
 from classmill.operators.binning import exact_thresholds, value_counts
+from classmill.session import configured
 from classmill.sources.store import Progress
 from classmill.sources.tables import small_frame
 from classmill.streaming.runs import append_rows, stream_files
@@ -143,6 +145,56 @@ class TestGrowing:
         ]
 
 
+class TestWorkerMemory:
+    def test_one_fraction_among_bytes_does_not_swell_a_bundle(self):
+        given = [{"x": np.full((256, 1_024), number, np.uint8)} for number in range(70)]
+        given[30] = {"x": np.full((256, 1_024), 0.5)}
+        found = [bundle["x"] for bundle in blocks.bundles(given)]
+        assert max(x.nbytes for x in found) <= 8 << 20
+        assert len(found) < len(given) / 10
+        firsts = np.concatenate([x[:, 0] for x in found])
+        assert np.array_equal(firsts, np.concatenate([block["x"][:, 0] for block in given]))
+
+    def test_a_subtree_grows_without_a_copy_of_its_rows(self):
+        labels = np.arange(40_000) % 2
+        levels = np.zeros((len(labels), 784), np.uint8)
+        levels[:, 5] = labels
+        edges = [np.zeros(1)] * 784
+        search = tree_splits.SplitSearch(tree_splits.Candidates(edges, edges), "gini", 2)
+        tracemalloc.start()
+        try:
+            nodes = list(search.subtree(levels, labels, "T", 3))
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        found = sorted((node.node_path, node.feature, node.row_count) for node in nodes)
+        assert found == [("T", 5, 40_000), ("TL", None, 20_000), ("TR", None, 20_000)]
+        assert peak < levels.nbytes / 4
+
+    def test_workers_get_small_batches_whatever_the_session_says(self, spark, monkeypatch):
+        def unpack_small(batches):
+            for batch in batches:
+                if batch.nbytes > 4 << 20:
+                    raise ValueError(f"a batch of {batch.nbytes} bytes")
+                yield from blocks.unpack([batch])
+
+        monkeypatch.setattr(tree_training, "unpack", unpack_small)
+        monkeypatch.setattr(tree_passes, "unpack", unpack_small)
+        label = (F.col("id") % 2).cast("int")
+        columns = F.array_repeat(label, 784).alias("x"), label.alias("label")
+        examples = spark.range(8_000, numPartitions=1).select(*columns)
+        setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+        with configured(spark, {setting: "64m"}):
+            tree = fit_tree(examples, "x", 784, 2)
+            assert spark.conf.get(setting) == "64m"
+        assert tree.summary() == (1, 2, 8_000, 8_000)
+
+    def test_a_subtree_may_be_handed_on_in_pieces(self, trainer, expected, monkeypatch):
+        monkeypatch.setattr(tree_training, "SUBTREE_SHARE", 2)
+        monkeypatch.setattr(tree_passes, "_NODES_PER_BATCH", 3)
+        assert nodes_of(trainer.grow(SETTINGS)) == expected
+
+
 class TestWalking:
     def walk(self, spark, nodes, vectors):
         frame = small_frame(spark, zip(vectors), "x array<int>")
