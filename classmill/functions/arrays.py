@@ -42,9 +42,10 @@ def vector_length(vector: Column | str) -> Column:
 def is_complete(numbers: Column, length: int) -> Column:
     """Whether a numeric array has exactly ``length`` elements, none of them null."""
     # A search for an absent value gives null just when an element is null. Unlike ``exists``,
-    # this is compiled with the rest of the stage.
-    others = F.when(F.array_contains(numbers, _PROBE), F.array_remove(numbers, _PROBE))
-    has_no_null = F.array_contains(others.otherwise(numbers), _PROBE).isNotNull()
+    # this is compiled with the rest of the stage. One search settles most arrays; only those that
+    # hold the value or a null are searched again, without the value.
+    second_search = F.array_contains(F.array_remove(numbers, _PROBE), _PROBE).isNotNull()
+    has_no_null = F.when(~F.array_contains(numbers, _PROBE), True).otherwise(second_search)
     return F.array_size(numbers).eqNullSafe(length) & has_no_null
 
 
