Only count blank pixels in digit_pixel_statistics

Symptom: The few tasks that aggregate pixels take nearly all of the query's time on 100,000 images.
Evidence: They get equal rows, but each of 77 million values, mostly zeros, updated six aggregates: 4.6 CPU s, longest task 1.28 s (means of three paired runs).
Fix: position_statistics now only counts zeros and merges them into each pixel's figures at the end. Results are equal but for last-digit rounding of deviation, which already varies with the file layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 167 -> 146 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 457 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 198 -> 135 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -114,27 +114,40 @@ def estimate_distinct(frame: DataFrame, names: Sequence[str], precision: int = 1
 def position_statistics(frame: DataFrame, vectors: str, width: int) -> DataFrame:
     """``position, rows, nonzero, mean, deviation, minimum, maximum`` of a numeric array column.
 
-    The deviation is the sample's, and exactly 0 at a position that never varies.
+    The deviation is the sample's, and exactly 0 at a position that never varies. Zeros, which fill
+    most of a sparse vector such as a scanned digit, are only counted and join the figures last.
     """
     # One array of nulls counts in no figure, but gives each position a row even in an empty table.
     nulls = F.array_repeat(F.lit(None), width).cast(frame.schema[vectors].dataType)
     arrays = frame.select(vectors).union(frame.sparkSession.range(1, numPartitions=1).select(nulls))
-    value = F.col("value")
-    deviation = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_samp(value))
+    rows, nonzero = F.count("value"), _without_zeros("count(value)")
+    zeros = rows - nonzero
+    total = F.zeroifnull(_without_zeros("sum(double(value))"))
+    zero_if_seen = F.when(zeros > 0, 0).cast(frame.schema[vectors].dataType.elementType)
+    minimum = F.least(_without_zeros("min(value)"), zero_if_seen)
+    maximum = F.greatest(_without_zeros("max(value)"), zero_if_seen)
+    # The zeros are merged with the other values as in ``Moments.merge``.
+    gap = F.try_divide(total, nonzero)
+    squares = nonzero * (_without_zeros("var_pop(value)") + gap * gap * F.try_divide(zeros, rows))
+    deviation = F.when(minimum == maximum, 0.0).otherwise(F.sqrt(F.try_divide(squares, rows - 1)))
     return (
         arrays.select(F.posexplode(vectors).alias("position", "value"))
         .groupBy("position")
         .agg(
-            F.count(value).alias("rows"),
-            F.count_if(value != 0).alias("nonzero"),
-            F.avg(value).alias("mean"),
+            rows.alias("rows"),
+            nonzero.alias("nonzero"),
+            F.try_divide(total, rows).alias("mean"),
             deviation.alias("deviation"),
-            F.min(value).alias("minimum"),
-            F.max(value).alias("maximum"),
+            minimum.alias("minimum"),
+            maximum.alias("maximum"),
         )
     )
 
 
+def _without_zeros(aggregate: str) -> Column:
+    return F.expr(f"{aggregate} FILTER (WHERE value != 0)")
+
+
 def _moment_aggregates(names: Sequence[str]) -> list[Column]:
     summary = "struct(count(`{0}`), avg(`{0}`), var_pop(`{0}`), min(`{0}`), max(`{0}`))"
     return [F.count("*"), *(F.expr(summary.format(name)) for name in names)]

@@ -4,11 +4,14 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from classmill.operators.statistics import position_statistics
 from classmill.plans.digits import sql as digit_sql
 from classmill.plans.digits.images import PIXELS
 from classmill.plans.digits.pixels import digit_pixel_statistics
-from tests.support import assert_matches_sql, deliver, physical_plan, tuples
+from classmill.sources.tables import small_frame
+from tests.support import assert_matches_sql, assert_same_table, deliver, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +49,38 @@ def test_every_pixel_has_a_row_without_any_labeled_image(spark, images, tmp_path
 def test_a_sound_image_is_accepted_after_one_search(spark, data_dir):
     plan = physical_plan(digit_pixel_statistics(spark, data_dir))
     assert re.search(r"CASE WHEN NOT array_contains\(pixels#\d+, -1\) THEN true", plan)
+
+
+def test_a_blank_pixel_is_only_counted(spark, data_dir):
+    plan = physical_plan(digit_pixel_statistics(spark, data_dir))
+    (functions,) = re.findall(r"Functions \[\d+\]: \[partial_(.*)\]", plan)
+    unfiltered = [call for call in functions.split(", partial_") if "FILTER" not in call]
+    assert [call.partition("(")[0] for call in unfiltered] == ["count"]
+
+
+@pytest.mark.parametrize(
+    ("element_type", "arrays"),
+    [
+        ("int", []),
+        ("int", [None, [], [None, None]]),
+        ("int", [[0, 5, None]]),
+        ("int", [[0, 9, -9], [0, 0, 0], [0, 9, -9], [0, 9, -4]]),
+        ("int", [[2**31 - 1, -(2**31), 10**9], [2**31 - 1, 0, 10**9 + 1], [0, 2**31 - 1, None]]),
+        ("tinyint", [[1], [-1, 0], [0, None, 3, 0], None, [0, 2, 4, 0, 7]]),
+        ("double", [[0.1, float("nan"), 0.0], [0.1, 0.0, -0.5], [0.1, 1.0, 0.25]]),
+    ],
+)
+def test_odd_arrays_get_the_figures_of_aggregates_over_every_value(spark, element_type, arrays):
+    # The arrays are made up for the test: missing, ragged, constant, negative and extreme ones.
+    frame = small_frame(spark, ([array] for array in arrays), f"x array<{element_type}>")
+    every_position = small_frame(spark, [([None] * 3,)], f"x array<{element_type}>")
+    cells = frame.union(every_position).select(F.posexplode("x").alias("position", "v"))
+    expected = cells.groupBy("position").agg(
+        F.expr("count(v) AS rows"),
+        F.expr("count_if(v != 0) AS nonzero"),
+        F.expr("avg(v) AS mean"),
+        F.expr("if(min(v) = max(v), 0, stddev_samp(v)) AS deviation"),
+        F.expr("min(v) AS minimum"),
+        F.expr("max(v) AS maximum"),
+    )
+    assert_same_table(position_statistics(frame, "x", 3).toArrow(), expected.toArrow())
